@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -63,17 +64,29 @@ def ready_for_fitting(examples: DataFrame) -> DataFrame:
     return materialize(stored.repartition(tasks, "user_id").sortWithinPartitions("user_id"))
 
 
-def count_examples(examples: DataFrame) -> int:
-    """The number of examples, after making sure that a classifier can be fitted on them."""
-    size, churners = examples.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    if churners in (0, size):
-        raise SingleClassError(
-            f"Cannot fit a churn model on one class: {churners} of {size} customers churned."
-        )
-    return size
+def mllib_vectors(examples: DataFrame) -> DataFrame:
+    """Examples as the ``features`` vector and the ``label`` that MLlib expects."""
+    vector = array_to_vector(F.col(FEATURES))
+    return examples.select(vector.alias("features"), F.col(LABEL).cast("double").alias("label"))
 
 
-def mllib_examples(examples: DataFrame, values: Column | None = None) -> DataFrame:
-    """The ``features`` vector and the ``label`` under the names that MLlib expects."""
-    vector = array_to_vector(F.col(FEATURES) if values is None else values)
-    return examples.select(vector.alias("features"), F.col(LABEL).cast("double").alias("label"))
+@dataclass(frozen=True)
+class TrainingSet:
+    """The ``mllib_vectors`` of some examples, with their counts."""
+
+    vectors: DataFrame
+    size: int
+    churners: int
+    width: int
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> TrainingSet:
+        """Raises ``SingleClassError`` if no classifier can be fitted on the examples."""
+        size, churners, width = examples.agg(
+            F.count("*"), F.count_if(F.col(LABEL) == 1), F.max(F.size(FEATURES))
+        ).first()
+        if churners in (0, size):
+            raise SingleClassError(
+                f"Cannot fit a churn model on one class: {churners} of {size} customers churned."
+            )
+        return cls(mllib_vectors(examples), size, churners, width)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import double_array, double_sql
-from lapsewatch.models.base import FEATURES, count_examples, mllib_examples
-from lapsewatch.operators.scaling import scale_of
+from lapsewatch.models.base import FEATURES, TrainingSet, mllib_vectors
 from lapsewatch.sources.files import Record
 
 _TERMS_PER_SUM = 32
+# An axis with less variance than this holds nothing but floating-point error.
+_NOISE_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -57,22 +62,62 @@ class LinearModel:
         return cls(record["intercept"], record["scales"], record["weights"])
 
 
+def _population_scales(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's deviation with divisor n, or 1 if it is constant; and which ones vary."""
+    summary = Summarizer.metrics("min", "max", "variance").summary(F.col("features"))
+    ((lowest, highest, variance),) = data.vectors.select(summary).first()
+    varies = lowest.toArray() < highest.toArray()
+    deviations = np.sqrt(variance.toArray() * (data.size - 1) / data.size)
+    return np.where(varies, deviations, 1.0), varies
+
+
+def _principal_axes(data: TrainingSet, varies: np.ndarray) -> np.ndarray:
+    """As columns, the orthogonal directions in which the scaled features vary."""
+    correlations = Correlation.corr(data.vectors, "features").first()[0].toArray()
+    variances, directions = np.linalg.eigh(np.nan_to_num(correlations[varies][:, varies]))
+    axes = np.zeros((data.width, len(variances)))
+    axes[varies] = directions
+    return axes[:, variances > _NOISE_VARIANCE]
+
+
+def _times(vectors: Column, matrix: np.ndarray) -> Column:
+    """Each array of a column multiplied by a matrix, one Arrow batch at a time."""
+    inputs, outputs = matrix.shape
+
+    def multiply(batch: pa.Array) -> pa.Array:
+        products = batch.flatten().to_numpy().reshape(-1, inputs) @ matrix
+        return pa.FixedSizeListArray.from_arrays(products.ravel(), outputs).cast(batch.type)
+
+    return F.arrow_udf(multiply, "array<double>")(vectors)
+
+
 @dataclass(frozen=True)
 class LogisticLearner:
-    """Minimises the summed log loss plus ``1 / (2 * c)`` times the squared feature weights."""
+    """Minimises the summed log loss plus ``1 / (2 * c)`` times the squared feature weights.
+
+    One very busy account makes frequency and spend almost collinear, which costs the solver
+    hundreds of passes over the data. The fit therefore runs on the principal axes of the scaled
+    features. That is a rotation, so it changes neither the loss nor the penalty.
+    """
 
     c: float = 1.0
     max_iterations: int = 300
     name: str = "LogReg"
 
     def fit(self, examples: DataFrame) -> LinearModel:
-        size = count_examples(examples)
-        width = examples.select(F.size(FEATURES)).first()[0]
-        values = [F.col(FEATURES)[at] for at in range(width)]
-        scales = list(examples.agg(*map(scale_of, values)).first())
-        scaled = F.array(*(value / scale for value, scale in zip(values, scales)))
-        # MLlib averages the loss over the rows, so the penalty shrinks by the same factor.
+        data = TrainingSet.of(examples)
+        scales, varies = _population_scales(data)
+        if not varies.any():
+            log_odds = math.log(data.churners / (data.size - data.churners))
+            return LinearModel(log_odds, scales.tolist(), [0.0] * data.width)
+
+        axes = _principal_axes(data, varies)
+        rotated = _times(F.col(FEATURES), axes / scales[:, np.newaxis])
         fitted = LogisticRegression(
-            maxIter=self.max_iterations, regParam=1 / (self.c * size), standardization=False
-        ).fit(mllib_examples(examples, scaled))
-        return LinearModel(fitted.intercept, scales, fitted.coefficients.toArray().tolist())
+            maxIter=self.max_iterations,
+            # MLlib averages the loss over the rows, so the penalty shrinks by the same factor.
+            regParam=1 / (self.c * data.size),
+            standardization=False,
+        ).fit(mllib_vectors(examples.withColumn(FEATURES, rotated)))
+        weights = axes @ fitted.coefficients.toArray()
+        return LinearModel(fitted.intercept, scales.tolist(), weights.tolist())

@@ -18,7 +18,9 @@ from lapsewatch.functions.dates import (
 )
 from lapsewatch.functions.strict_json import as_number, as_text, bind, json_members
 from lapsewatch.models.releases import Deployment
+from lapsewatch.operators.layout import spread
 from lapsewatch.operators.ordered import BLOCK, accumulate, before
+from lapsewatch.sources.workspace import materialize
 
 THRESHOLD_TOLERANCE = 1e-9
 
@@ -27,7 +29,8 @@ def judge_probes(probes: DataFrame) -> DataFrame:
     """Add the members of the ``answer``, and ``ok``: code 200 and a JSON status of "ok"."""
     status = bind(F.col("answer")["status"], as_text)
     answer = F.when(F.col("http_status") == 200, json_members(F.col("body")))
-    return probes.withColumn("answer", answer).withColumn("ok", status.eqNullSafe("ok"))
+    answered = spread(probes, ["probe_id"]).withColumn("answer", answer)
+    return answered.withColumn("ok", status.eqNullSafe("ok"))
 
 
 def _hour() -> Column:
@@ -69,7 +72,9 @@ def outages(probes: DataFrame) -> DataFrame:
     """
     ok = F.col("ok")
     judged = judge_probes(probes).select("replica", "ts", "probe_id", ok, _hour().alias(BLOCK))
-    counted = accumulate(judged, ["replica"], ["ts", "probe_id"], run=before(ok.cast("int")))
+    counted = accumulate(
+        materialize(judged), ["replica"], ["ts", "probe_id"], run=before(ok.cast("int"))
+    )
     first_failure = F.min(F.when(~ok, F.struct("ts", "probe_id")))
     duration = F.unix_micros("recovered_at") - F.unix_micros("first.ts")
     return (

@@ -13,7 +13,7 @@ def numbered_history(orders: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Number each customer's orders from 1, with the days since the one before.
 
     A busy account is split over many tasks. So are the copies of one row, which are told apart
-    by the input split that they come from.
+    by the input split that they come from. The result's partitions follow each other in order.
     """
     order = [F.asc_nulls_last(name) for name in ("order_date", "order_id", "amount")]
     history = order_history(orders, snapshot).select(

@@ -7,9 +7,8 @@ blocks after it, and put in front of the block as one extra row. The window then
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,11 @@ from lapsewatch.sources.workspace import materialize
 
 BLOCK = "_block"
 _OPENING = "_opening"
+_BLOCK_COUNT = "block_count"
+
+_THROUGH = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_OVERALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -28,22 +32,22 @@ class Measure:
 
     value: Column
     aggregate: Aggregate
-    span: Literal["through", "before", "overall"]
+    span: tuple[int, int]
 
 
 def through(value: Column, aggregate: Aggregate = F.sum) -> Measure:
     """Over the rows up to and including this one."""
-    return Measure(value, aggregate, "through")
+    return Measure(value, aggregate, _THROUGH)
 
 
 def before(value: Column, aggregate: Aggregate = F.sum) -> Measure:
     """Over the rows before this one; null on the first."""
-    return Measure(value, aggregate, "before")
+    return Measure(value, aggregate, _BEFORE)
 
 
 def overall(value: Column, aggregate: Aggregate = F.sum) -> Measure:
     """Over the whole group."""
-    return Measure(value, aggregate, "overall")
+    return Measure(value, aggregate, _OVERALL)
 
 
 def row_number() -> Measure:
@@ -51,13 +55,34 @@ def row_number() -> Measure:
     return through(F.lit(1))
 
 
+def in_even_blocks(rows: DataFrame, block: Column, count: int) -> DataFrame:
+    """Declare ``count`` blocks of about equal size, numbered from 0, so that each gets one task."""
+    return rows.select(*rows.drop(BLOCK).columns, block.alias(BLOCK, metadata={_BLOCK_COUNT: count}))
+
+
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Cut rows into blocks of about equal size, however their values are distributed.
+    """Cut rows into even blocks along ``order``, however their values are distributed.
 
     Rows that are equal in all of ``order`` share a block, so aggregate ties first or break them.
     The cuts come from a sample, and the result is stored so that all readers see the same ones.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    stored = materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    return in_even_blocks(stored, F.col(BLOCK), stored.rdd.getNumPartitions())
+
+
+def _opening_balances(
+    blocks: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per group and block. Only these rows of a group ever meet in one task."""
+    totals = blocks.groupBy(*by, BLOCK).agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    )
+    across = Window.partitionBy(*by).orderBy(BLOCK)
+    balances = {}
+    for name, measure in measures.items():
+        span = _OVERALL if measure.span == _OVERALL else _BEFORE
+        balances[name] = measure.aggregate(name).over(across.rowsBetween(*span))
+    return totals.withColumns(balances | {_OPENING: F.lit(True)})
 
 
 def accumulate(
@@ -68,29 +93,26 @@ def accumulate(
     ``blocks`` has a ``BLOCK`` column that never falls along ``order``: the one that ``in_ranges``
     adds, or a natural one such as the hour of a timestamp.
     """
-    across = Window.partitionBy(*by).orderBy(BLOCK)
+    count = blocks.schema[BLOCK].metadata.get(_BLOCK_COUNT)
+    if count == 1:
+        whole = Window.partitionBy(*by, BLOCK).orderBy(*order)
+        direct = {
+            name: measure.aggregate(measure.value).over(whole.rowsBetween(*measure.span))
+            for name, measure in measures.items()
+        }
+        return blocks.withColumns(direct).drop(BLOCK)
+
+    # A measure of the whole group is complete in the opening row; the other rows add nothing.
+    amounts = {name: m.value for name, m in measures.items() if m.span != _OVERALL}
+    rows = blocks.withColumns(amounts | {_OPENING: F.lit(False)}).unionByName(
+        _opening_balances(blocks, by, measures), allowMissingColumns=True
+    )
+    if count:
+        rows = rows.repartitionById(count, BLOCK)
     within = Window.partitionBy(*by, BLOCK).orderBy(F.desc(_OPENING), *order)
-    earlier_blocks = across.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
-    rows_so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    totals, balances, amounts, results = [], {}, {}, {}
+    results = []
     for name, measure in measures.items():
-        combined = measure.aggregate(name)
-        totals.append(measure.aggregate(measure.value).alias(name))
-        if measure.span == "overall":
-            balances[name] = combined.over(all_blocks)
-        else:
-            balances[name] = combined.over(earlier_blocks)
-            amounts[name] = measure.value
-        results[name] = combined.over(earlier_rows if measure.span == "before" else rows_so_far)
-
-    openings = blocks.groupBy(*by, BLOCK).agg(*totals).withColumns(balances | {_OPENING: F.lit(True)})
-    return (
-        blocks.withColumns(amounts | {_OPENING: F.lit(False)})
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumns(results)
-        .where(~F.col(_OPENING))
-        .drop(_OPENING, BLOCK)
-    )
+        span = _BEFORE if measure.span == _BEFORE else _THROUGH
+        results.append(measure.aggregate(name).over(within.rowsBetween(*span)).alias(name))
+    kept = blocks.drop(BLOCK).columns
+    return rows.select(*kept, *results, _OPENING).where(~F.col(_OPENING)).drop(_OPENING)

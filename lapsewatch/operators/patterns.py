@@ -7,18 +7,16 @@ an *emerging pattern* (Dong and Li, 1999), and only the most general ones are re
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.levels import level_or_unknown
 from lapsewatch.operators.features import join_profiles, merge_total, order_totals, spend_features
+from lapsewatch.operators.layout import lookup_table
 from lapsewatch.operators.snapshot import Snapshot, order_history
 from lapsewatch.sources.workspace import materialize
 
 TRAITS = ("main_category", "canal", "frequency", "basket", "coupon_use")
-ANY = "*"
 
 
 def _doubling_band(value: Column) -> Column:
@@ -41,8 +39,11 @@ def buying_traits(users: DataFrame, orders: DataFrame, window: Snapshot) -> Data
     )
     rate = F.col("coupon_rate")
     coupon_use = F.when(rate == 0, "never").when(rate < 0.5, "sometimes").otherwise("mostly")
-    described = join_profiles(customers, users).select("main_category", "canal", *spend_features())
+    described = join_profiles(customers, users).select(
+        "user_id", "main_category", "canal", *spend_features()
+    )
     return described.select(
+        "user_id",
         "main_category",
         level_or_unknown("canal").alias("canal"),
         _doubling_band(F.col("freq_180")).alias("frequency"),
@@ -52,60 +53,63 @@ def buying_traits(users: DataFrame, orders: DataFrame, window: Snapshot) -> Data
     )
 
 
+def _generalisations(rows: DataFrame) -> DataFrame:
+    """Add one row per way of leaving some of the traits in ``own`` open, as ``pattern``."""
+    choices = rows.withColumn("open", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(TRAITS) - 1))))
+    pattern = F.expr("transform(own, (trait, at) -> if(getbit(open, at) = 1, NULL, trait))")
+    return choices.withColumn("pattern", pattern).drop("open")
+
+
 def _most_general(patterns: DataFrame) -> DataFrame:
     """Drop every pattern that merely adds traits to another one of the table."""
-    subsets = patterns.select(
-        "pattern", F.explode(F.expr(f"sequence(1, {2 ** len(TRAITS) - 1})")).alias("hidden")
-    )
-    wider = F.expr("transform(pattern, (trait, at) -> if(getbit(hidden, at) = 1, NULL, trait))")
-    explained = (
-        subsets.select("pattern", wider.alias("wider"))
-        .where("wider != pattern")
-        .join(patterns.selectExpr("pattern AS wider"), "wider", "left_semi")
-    )
+    wider = _generalisations(patterns.selectExpr("pattern AS own")).where("pattern != own")
+    explained = wider.join(patterns, "pattern", "left_semi").selectExpr("own AS pattern")
     return patterns.join(explained, "pattern", "left_anti")
 
 
+def _least_odds(hits: Column, misses: Column, z_score: float) -> Column:
+    """The lower end of the Wilson interval for ``hits / misses``."""
+    margin = z_score * F.sqrt(hits / (hits + misses) * misses + z_score**2 / 4)
+    return (hits + z_score**2 / 2 - margin) / (misses + z_score**2 / 2 + margin)
+
+
 def emerging_patterns(
-    users: DataFrame,
-    orders: DataFrame,
-    trained_on: date,
-    today: date,
-    window_days: int = 90,
-    min_growth: float = 3.0,
-    min_z_score: float = 3.0,
+    training: DataFrame, current: DataFrame, min_growth: float = 3.0, z_score: float = 3.0
 ) -> DataFrame:
-    """One row per emerging pattern, with ``ANY`` for the traits that it leaves open.
+    """One row per emerging pattern of two tables of ``buying_traits``; an open trait is null.
 
-    ``growth`` is the current share of customers over the training share, null for a pattern that
-    nobody had. ``z_score`` is the two-proportion test statistic, which keeps chance groups out.
+    ``growth_at_least`` is a lower confidence bound on the current share of customers over the
+    training share, which keeps chance groups out. A pattern emerges if the bound reaches
+    ``min_growth``, or if nobody had it in training and the bound shows any growth at all.
     """
-    then, now = (
-        buying_traits(users, orders, Snapshot(day, lookback_days=window_days))
-        for day in (trained_on, today)
-    )
-    customers = then.withColumn("now", F.lit(False)).union(now.withColumn("now", F.lit(True)))
-    counts = ("training_customers", "current_customers", "current_spend")
+    customers = training.withColumn("now", F.lit(False)).union(current.withColumn("now", F.lit(True)))
     finest = customers.groupBy(*TRAITS).agg(
         F.expr("count_if(NOT now) AS training_customers"),
         F.expr("count_if(now) AS current_customers"),
         F.expr("sum(if(now, spend_total, 0)) AS current_spend"),
     )
+    counts = finest.drop(*TRAITS).columns
     combinations = finest.cube(*TRAITS).agg(*(F.sum(name).alias(name) for name in counts))
-    cube = materialize(combinations.select(F.array(*TRAITS).alias("pattern"), *counts))
+    cube = materialize(combinations.withColumn("pattern", F.array(*TRAITS)))
     before, after = F.col("training_customers"), F.col("current_customers")
     all_before, all_after = (size or 1 for size in cube.agg(F.max(before), F.max(after)).first())
 
-    share_before, share_after = before / all_before, after / all_after
-    pooled = (before + after) / (all_before + all_after)
-    noise = F.sqrt(pooled * (1 - pooled) * (1 / all_before + 1 / all_after))
-    emerging = cube.withColumns(
-        {
-            "training_share": share_before,
-            "current_share": share_after,
-            "growth": F.try_divide(share_after, share_before),
-            "z_score": F.try_divide(share_after - share_before, noise),
-        }
-    ).where((share_after >= min_growth * share_before) & (F.col("z_score") >= min_z_score))
-    traits = [F.coalesce(F.get("pattern", at), F.lit(ANY)).alias(t) for at, t in enumerate(TRAITS)]
-    return _most_general(emerging).select(*traits, *emerging.columns[1:])
+    growth = _least_odds(after, before, z_score) * all_before / all_after
+    emerging = cube.where((growth >= min_growth) | ((before == 0) & (growth > 1)))
+    return _most_general(emerging).select(
+        *TRAITS,
+        *counts,
+        (before / all_before).alias("training_share"),
+        (after / all_after).alias("current_share"),
+        growth.alias("growth_at_least"),
+    )
+
+
+def pattern_members(current: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The customers who fit an emerging pattern, with their traits and the patterns' number."""
+    known = patterns.select(F.array(*TRAITS).alias("pattern"))
+    profiles = current.select(*TRAITS).distinct().withColumn("own", F.array(*TRAITS))
+    matches = _generalisations(profiles).distinct().join(known, "pattern")
+    fitting = matches.groupBy(*TRAITS).agg(F.count("*").alias("patterns"))
+    members = current.join(lookup_table(fitting), list(TRAITS))
+    return members.select(*current.columns, "patterns")

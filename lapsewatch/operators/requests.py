@@ -1,18 +1,17 @@
 """Decoding and validation of scoring requests. A bad request gets a reason; it stops nothing.
 
 A *sparse* body is ``{"features": {name: number, ...}}`` with any names. A *typed* body is one flat
-object with a fixed list of fields. Everything here takes tables and streams alike, except the
-audit.
+object with a fixed list of fields. Decoding, aligning and encoding take tables and streams alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.levels import lenient_one_hot
+from lapsewatch.functions.levels import one_hot, respell
 from lapsewatch.functions.strict_json import (
     as_object,
     as_text,
@@ -22,7 +21,7 @@ from lapsewatch.functions.strict_json import (
     json_members,
 )
 from lapsewatch.operators.layout import spread
-from lapsewatch.operators.vocabulary import STANDARD
+from lapsewatch.operators.vocabulary import CANALS, REGIONS, STANDARD, Vocabulary
 
 # The fields of a typed request, all required, and how each is read.
 TYPED_FIELDS = {
@@ -47,6 +46,21 @@ def without_retries(requests: DataFrame) -> DataFrame:
     return spread(requests, ["request_id"]).distinct()
 
 
+def answer_once(requests: DataFrame, answer: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """``answer(requests, *arguments)`` with one row per request.
+
+    Retries are dropped from the answers, which are much smaller to shuffle than the bodies.
+    """
+    return answer(spread(requests, ["request_id"]), *arguments).distinct()
+
+
+def verdict_columns() -> list[Column | str]:
+    """What every answer starts with. Only a rejected request keeps its body."""
+    accepted = F.col("reject_reason").isNull()
+    body = F.when(~accepted, F.col("body")).alias("body")
+    return ["request_id", "received_at", "user_id", accepted.alias("accepted"), "reject_reason", body]
+
+
 def decode_sparse(requests: DataFrame) -> DataFrame:
     """Add ``sent``, the map of feature names to numbers. It is null if any value is no number."""
 
@@ -123,12 +137,20 @@ def decode_typed(requests: DataFrame) -> DataFrame:
     )
 
 
-def encode_typed() -> dict[str, Column]:
-    """The standard features of a decoded typed request. Unknown levels count as the baseline."""
-    numbers = {name: F.col(name) for name in TYPED_FIELDS if name in STANDARD.names}
-    flags = {
-        f"{column}_{level}": lenient_one_hot(F.col(column), level)
-        for column, levels in (("region", STANDARD.regions), ("canal", STANDARD.canals))
-        for level in levels
+def validate_typed(requests: DataFrame) -> DataFrame:
+    """The verdict on each typed request, with its ``bad_fields``."""
+    return decode_typed(requests).select(*verdict_columns(), "bad_fields")
+
+
+def encode_typed(vocabulary: Vocabulary = STANDARD) -> dict[str, Column]:
+    """The features of a decoded typed request, by name.
+
+    The known regions and channels match in any case and with any outer spaces. A level that the
+    vocabulary lacks sets no flag, and so counts as the baseline.
+    """
+    region, canal = respell(F.col("region"), REGIONS), respell(F.col("canal"), CANALS)
+    return {
+        **{name: F.col(name) for name, read in TYPED_FIELDS.items() if read is not as_text},
+        **{f"region_{level}": one_hot(region, level) for level in vocabulary.regions},
+        **{f"canal_{level}": one_hot(canal, level) for level in vocabulary.canals},
     }
-    return numbers | flags

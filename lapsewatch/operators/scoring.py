@@ -13,7 +13,13 @@ from lapsewatch.models.base import FEATURES
 from lapsewatch.models.bundle import Bundle, BundleError
 from lapsewatch.models.releases import Deployment
 from lapsewatch.operators.layout import union_all
-from lapsewatch.operators.requests import align_sparse, decode_sparse, decode_typed, encode_typed
+from lapsewatch.operators.requests import (
+    align_sparse,
+    decode_sparse,
+    decode_typed,
+    encode_typed,
+    verdict_columns,
+)
 
 # The request fields that the prediction log keeps, as the caller sent them.
 LOGGED_FIELDS = ("freq_180", "spend_total", "recency_days", "tenure_days", "region", "canal")
@@ -27,36 +33,36 @@ def _version(bundle: Bundle | None) -> Column:
     return F.lit(bundle and bundle.model_version).cast("bigint").alias("model_version")
 
 
-def _outcome_columns() -> list[Column | str]:
-    """What every answer starts with. Only a rejected request keeps its body."""
-    body = F.when(~_accepted(), F.col("body")).alias("body")
-    accepted = _accepted().alias("accepted")
-    return ["request_id", "received_at", "user_id", accepted, "reject_reason", body]
+def _score_decoded(decoded: DataFrame, bundle: Bundle) -> DataFrame:
+    aligned = align_sparse(decoded, bundle.feature_cols)
+    return bundle.score(aligned.withColumn(FEATURES, F.when(_accepted(), F.col("aligned")))).select(
+        *verdict_columns(),
+        "proba_churn",
+        is_top_risk(F.col("proba_churn"), bundle.threshold_top10).alias("is_top10_risk"),
+        F.when(_accepted(), bundle.threshold_top10).alias("threshold_top10"),
+    )
 
 
 def score_sparse(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """Answer sparse requests. A rejected one has its reason, and null in the response columns."""
-    aligned = align_sparse(decode_sparse(requests), bundle.feature_cols)
-    scored = bundle.score(aligned.withColumn(FEATURES, F.when(_accepted(), F.col("aligned"))))
+    return _score_decoded(decode_sparse(requests), bundle)
+
+
+def with_model_facts(answers: DataFrame, bundle: Bundle) -> DataFrame:
+    """Tell each accepted caller which model answered, and which features it uses."""
     model_info = F.struct(
         F.lit(type(bundle.model).__name__).alias("type"),
         F.lit(bundle.best_model_name).alias("best_model_name"),
     )
-    return scored.select(
-        *_outcome_columns(),
-        "proba_churn",
-        is_top_risk(F.col("proba_churn"), bundle.threshold_top10).alias("is_top10_risk"),
-        F.when(_accepted(), bundle.threshold_top10).alias("threshold_top10"),
-        F.when(_accepted(), model_info).alias("model_info"),
-        F.when(_accepted(), F.lit(list(bundle.feature_cols))).alias("input_used_features"),
-    )
+    facts = {"model_info": model_info, "input_used_features": F.lit(list(bundle.feature_cols))}
+    return answers.withColumns({name: F.when(_accepted(), fact) for name, fact in facts.items()})
 
 
 def score_typed(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """Answer typed requests, keeping the fields that the prediction log needs."""
-    vector = F.when(_accepted(), bundle.align(encode_typed()))
+    vector = F.when(_accepted(), bundle.align(encode_typed(bundle.vocabulary)))
     return bundle.score(decode_typed(requests).withColumn(FEATURES, vector)).select(
-        *_outcome_columns(),
+        *verdict_columns(),
         "bad_fields",
         "proba_churn",
         risk_label(F.col("proba_churn"), bundle.threshold_top10).alias("riesgo"),
@@ -78,10 +84,11 @@ def replay_sparse(requests: DataFrame, deployments: Sequence[Deployment]) -> Dat
 
     Every deployment reads only its own stretch of time, so each body is decoded once.
     """
+    decoded = decode_sparse(requests)
 
     def replay(deployment: Deployment) -> DataFrame:
         bundle = deployment.bundle
-        received = requests.where(deployment.covers(F.col("received_at")))
+        received = decoded.where(deployment.covers(F.col("received_at")))
         if bundle is None:
             answers = received.withColumns(
                 {
@@ -91,12 +98,12 @@ def replay_sparse(requests: DataFrame, deployments: Sequence[Deployment]) -> Dat
                 }
             )
         else:
-            answers = score_sparse(received, bundle)
+            answers = _score_decoded(received, bundle)
         return answers.select(
             "request_id", _version(bundle), "reject_reason", "proba_churn", "is_top10_risk"
         )
 
-    return union_all(map(replay, deployments)).distinct()
+    return union_all(map(replay, deployments))
 
 
 def _with_customer_score(features: DataFrame, bundle: Bundle) -> DataFrame:
@@ -104,11 +111,11 @@ def _with_customer_score(features: DataFrame, bundle: Bundle) -> DataFrame:
     return bundle.score(features.withColumn(FEATURES, bundle.align(values)))
 
 
-def score_customers(features: DataFrame, bundle: Bundle, *kept: str) -> DataFrame:
+def score_customers(features: DataFrame, bundle: Bundle) -> DataFrame:
     """Score and label the rows of a feature table that was built with the bundle's vocabulary."""
     label = risk_label(F.col("proba_churn"), bundle.threshold_top10).alias("riesgo")
     scored = _with_customer_score(features, bundle)
-    return scored.select("user_id", _version(bundle), "proba_churn", label, *kept)
+    return scored.select("user_id", _version(bundle), "proba_churn", label)
 
 
 def compare_bundles(features: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:

@@ -83,27 +83,31 @@ def daily_service_levels(
 
     ``availability`` has the observed and the ok seconds per replica and day.
     """
-    errors = (
-        _calls_once(log, "status")
+    latency = F.when(is_timed_prediction(), F.col("latency_ms")).alias("value")
+    # Calls without a usable latency gather under the null value, which has no ties to rank.
+    counts = (
+        _calls_once(log, latency, is_error(expected).alias("failed"))
+        .groupBy("day", "value")
+        .agg(
+            F.count("value").alias("ties"),
+            F.count("*").alias("calls"),
+            F.count_if("failed").alias("errors"),
+        )
+    )
+    calls = (
+        rank_values(counts, ["day"])
         .groupBy("day")
-        .agg(F.count("*").alias("requests"), F.count_if(is_error(expected)).alias("errors"))
+        .agg(F.sum("calls").alias("requests"), F.sum("errors").alias("errors"), *_latency_figures())
     )
-    timed = _calls_once(log.where(is_timed_prediction()), "latency_ms")
-    ranked = rank_values(value_counts(timed, ["day"], "latency_ms"), ["day"])
-    latency = ranked.groupBy("day").agg(*_latency_figures())
     uptime = availability.groupBy("day").agg(
         (F.sum("ok_seconds") / F.sum("observed_seconds")).alias("availability")
     )
-    return (
-        errors.join(latency, "day", "left")
-        .join(uptime, "day", "full")
-        .select(
-            "day",
-            F.zeroifnull("requests").alias("requests"),
-            (F.col("errors") / F.col("requests")).alias("error_rate"),
-            "mean_ms",
-            "p95_ms",
-            (F.col("p95_ms") >= target_ms).alias("latency_breach"),
-            "availability",
-        )
+    return calls.join(uptime, "day", "full").select(
+        "day",
+        F.zeroifnull("requests").alias("requests"),
+        (F.col("errors") / F.col("requests")).alias("error_rate"),
+        "mean_ms",
+        "p95_ms",
+        (F.col("p95_ms") >= target_ms).alias("latency_breach"),
+        "availability",
     )

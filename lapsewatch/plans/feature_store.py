@@ -43,7 +43,7 @@ def store_scales(features: DataFrame, columns: Sequence[str], folder: str) -> di
 
 def store_history(orders: DataFrame, snapshot: Snapshot, folder: str) -> DataFrame:
     """Write the numbered order history to ``folder/history``, sorted by customer, then date."""
-    history = numbered_history(orders, snapshot).orderBy("user_id", "order_no")
+    history = numbered_history(orders, snapshot).sortWithinPartitions("user_id", "order_no")
     return replace_table(history, folder, "history")
 
 

@@ -10,8 +10,20 @@ from pyspark.sql import functions as F
 from lapsewatch.models.bundle import Bundle
 from lapsewatch.operators import retention
 from lapsewatch.operators.features import customer_features
-from lapsewatch.operators.requests import decode_sparse, decode_typed, without_retries
-from lapsewatch.operators.scoring import log_entries, score_customers, score_sparse, score_typed
+from lapsewatch.operators.requests import (
+    answer_once,
+    decode_sparse,
+    validate_typed,
+    verdict_columns,
+    without_retries,
+)
+from lapsewatch.operators.scoring import (
+    log_entries,
+    score_customers,
+    score_sparse,
+    score_typed,
+    with_model_facts,
+)
 from lapsewatch.operators.snapshot import Snapshot
 from lapsewatch.sources.sinks import log_predictions, replace_table
 from lapsewatch.sources.store import AppendTable, KeyedTable
@@ -29,23 +41,20 @@ def _quarantine(judged: DataFrame, folder: str, *details: str) -> None:
     rejected_requests(judged.sparkSession, folder).upsert(kept)
 
 
-def _store_judged(requests: DataFrame, *kept: str) -> DataFrame:
-    body = F.when(F.col("reject_reason").isNotNull(), F.col("body")).alias("body")
-    return materialize(requests.select("request_id", "received_at", "reject_reason", body, *kept))
-
-
 def run_sparse_parsing(requests: DataFrame, folder: str) -> DataFrame:
     """One row per valid request and feature sent. Invalid bodies are quarantined."""
     decoded = decode_sparse(without_retries(requests))
     reason = F.when(F.col("sent").isNull(), "invalid")
-    judged = _store_judged(decoded.withColumn("reject_reason", reason), "sent")
+    judged = materialize(
+        decoded.withColumn("reject_reason", reason).select(*verdict_columns(), "sent")
+    )
     _quarantine(judged, folder)
     return judged.select("request_id", F.explode("sent").alias("feature", "value"))
 
 
 def run_typed_validation(requests: DataFrame, folder: str) -> DataFrame:
     """The verdict on every typed request. Rejected ones are quarantined."""
-    judged = _store_judged(decode_typed(without_retries(requests)), "bad_fields")
+    judged = materialize(answer_once(requests, validate_typed))
     _quarantine(judged, folder, "bad_fields")
     return judged.select("request_id", "reject_reason", "bad_fields")
 
@@ -55,7 +64,7 @@ def run_sparse_scoring(requests: DataFrame, bundle: Bundle, folder: str) -> Data
 
     The responses replace ``folder/responses``, as JSON lines. Rejected requests are quarantined.
     """
-    answers = materialize(score_sparse(without_retries(requests), bundle))
+    answers = with_model_facts(materialize(answer_once(requests, score_sparse, bundle)), bundle)
     responses = answers.where("accepted").drop("accepted", "reject_reason", "body")
     responses.write.json(f"{folder}/responses", mode="overwrite")
     _quarantine(answers, folder)
@@ -67,7 +76,7 @@ def run_typed_scoring(requests: DataFrame, bundle: Bundle, folder: str) -> DataF
 
     Predictions are appended to ``folder/prediction_log``. Rejected requests are quarantined.
     """
-    answers = materialize(score_typed(without_retries(requests), bundle))
+    answers = materialize(answer_once(requests, score_typed, bundle))
     _quarantine(answers, folder, "bad_fields")
     log_predictions(log_entries(answers), f"{folder}/prediction_log")
     return answers
@@ -95,7 +104,7 @@ class CustomerRiskTable:
 
     def apply(self, load: DataFrame) -> None:
         named = load.where(F.col("user_id").isNotNull())
-        unseen = named.select(*retention.PREDICTION_FIELDS, "user_id").dropDuplicates(["prediction_id"])
+        unseen = named.select(*retention.PREDICTION_FIELDS, "user_id").distinct()
         if self._ledger.exists():
             unseen = unseen.join(self._ledger.read(), "prediction_id", "left_anti")
         self._ledger.append(unseen)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.operators import approximate, drift, outcomes, patterns, signals
 from lapsewatch.operators.features import customer_features
+from lapsewatch.operators.snapshot import Snapshot
 from lapsewatch.plans.maintenance import MaintenanceCycle
 from lapsewatch.plans.monitoring import run_model_monitoring, run_outcome_labelling
 from lapsewatch.queries.calendar import AS_OF, TRAINING
 from lapsewatch.sources.tables import Tables
-from lapsewatch.sources.workspace import run_folder
+from lapsewatch.sources.workspace import materialize, run_folder
 
 PROFILE_PERCENTILES = (5, 25, 50, 75, 95)
+PATTERN_WINDOW_DAYS = 90
 
 
 def _training_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -71,10 +75,24 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.sketched_percentiles(values, ["month", "feature"], PROFILE_PERCENTILES)
 
 
+def _recent_traits(tables: Tables, day: date) -> DataFrame:
+    window = Snapshot(day, lookback_days=PATTERN_WINDOW_DAYS)
+    return patterns.buying_traits(tables.users, tables.orders, window)
+
+
 def new_purchase_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of current customers whose buying pattern was absent or rare in training."""
     tables = Tables(spark, data_dir)
-    return patterns.emerging_patterns(tables.users, tables.orders, TRAINING.day, AS_OF)
+    training, current = _recent_traits(tables, TRAINING.day), _recent_traits(tables, AS_OF)
+    return patterns.emerging_patterns(training, current)
+
+
+def new_pattern_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers in those groups, for whom the model's scores are the least trustworthy."""
+    tables = Tables(spark, data_dir)
+    current = materialize(_recent_traits(tables, AS_OF))
+    emerging = patterns.emerging_patterns(_recent_traits(tables, TRAINING.day), current)
+    return patterns.pattern_members(current, emerging)
 
 
 def business_change_signal(spark: SparkSession, data_dir: str) -> DataFrame:

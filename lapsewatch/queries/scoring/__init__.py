@@ -74,7 +74,8 @@ def typed_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests_by_live_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the sparse requests, each with the version that was deployed when it came in."""
     tables = Tables(spark, data_dir)
-    return replay_sparse(tables.read("sparse_requests"), releases.deployments(tables.releases))
+    deployments = releases.deployments(tables.releases)
+    return requests.answer_once(tables.read("sparse_requests"), replay_sparse, deployments)
 
 
 def score_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:

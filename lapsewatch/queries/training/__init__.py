@@ -16,7 +16,7 @@ from lapsewatch.models.releases import released_bundles
 from lapsewatch.operators import sampling
 from lapsewatch.operators.features import LABEL, churn_features, churn_labels
 from lapsewatch.operators.layout import union_all
-from lapsewatch.operators.requests import without_retries
+from lapsewatch.operators.requests import answer_once
 from lapsewatch.operators.scaling import apply_scales
 from lapsewatch.operators.scoring import score_sparse, score_typed
 from lapsewatch.operators.vocabulary import STANDARD
@@ -135,7 +135,7 @@ def train_then_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     save_bundle(spark, trial.bundle, folder)
     bundle = load_bundle(spark, folder)
     return union_all(
-        score(without_retries(tables.read(f"{source}_requests")), bundle).select(
+        answer_once(tables.read(f"{source}_requests"), score, bundle).select(
             F.lit(source).alias("source"),
             "request_id",
             "accepted",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.ordered import BLOCK, accumulate, row_number
 
 _WELL_FORMED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
 
 
 @dataclass(frozen=True)
@@ -90,6 +89,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))
+
+
 def parse_lines(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
     """Add the typed fields and a ``reject_reason`` to every line after the header.
 
@@ -99,19 +103,28 @@ def parse_lines(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
     """
     line = F.col("raw_line")
     well_formed = line.rlike(r"\A" + ",".join([_WELL_FORMED_FIELD] * len(extract.fields)) + r"\z")
-    as_texts = ", ".join(f"{name} STRING" for name in extract.names)
-    split = lines.where("line_no != 1").withColumn(
-        "texts", F.when(well_formed, F.from_csv(line, as_texts, _CSV_OPTIONS))
-    )
-    texts = {name: F.nullif(F.col(f"texts.{name}"), F.lit("")) for name in extract.names}
-    typed = split.withColumns({field.name: field.value(texts[field.name]) for field in extract.fields})
+    # Spark's own CSV parser would repair broken quoting and drop control characters.
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_WELL_FORMED_FIELD}),"))
+    split = lines.where("line_no != 1").withColumn("fields", F.when(well_formed, fields))
+    texts = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(extract.names)}
+    typed = split.withColumns({each.name: each.value(texts[each.name]) for each in extract.fields})
 
     lost = [text.isNotNull() & F.col(name).isNull() for name, text in texts.items()]
     bad_value = F.greatest(F.col(extract.key).isNull(), *lost)
-    reason = F.when(F.col("texts").isNull(), "malformed").when(bad_value, "bad_value")
+    reason = F.when(F.col("fields").isNull(), "malformed").when(bad_value, "bad_value")
     accepted = F.col("reject_reason").isNull()
     return (
         typed.withColumn("reject_reason", reason)
         .withColumns({name: F.when(accepted, F.col(name)) for name in extract.names})
-        .drop("texts")
+        .drop("fields")
     )
+
+
+def read_extract(spark: SparkSession, path: str, extract: ExtractFormat) -> DataFrame:
+    """A CSV file or folder as a typed table. Reading fails on a line that does not fit the schema.
+
+    This is for clean files; the ingestion job sets bad lines aside instead.
+    """
+    schema = ", ".join(f"{field.name} {field.type}" for field in extract.fields)
+    reader = spark.read.schema(schema).options(header="true", escape='"', enforceSchema="false")
+    return reader.csv(path, mode="FAILFAST")

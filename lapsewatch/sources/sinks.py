@@ -40,12 +40,12 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
 def export_scores(scored: DataFrame, folder: str, per_run: bool = False) -> DataFrame:
     """Replace ``folder/holdout_scores`` by these scores and labels as CSV, and read them back.
 
-    With ``per_run``, each ``run_id`` has a folder of its own and other runs' folders are kept.
+    With ``per_run``, each ``run_id`` has a folder of its own.
     """
     path = f"{folder}/holdout_scores"
     runs = ["run_id"] if per_run else []
     writer = scored.select("proba_churn", "y_true", "user_id", "candidate", *runs).write
-    writer = writer.partitionBy(runs).options(partitionOverwriteMode="dynamic", **CSV_FORMAT)
+    writer = writer.partitionBy(runs).options(partitionOverwriteMode="static", **CSV_FORMAT)
     writer.csv(path, mode="overwrite")
     schema = SCORE_EXPORT_SCHEMA + (", run_id BIGINT" if per_run else "")
     return scored.sparkSession.read.schema(schema).options(**CSV_FORMAT).csv(path)

@@ -11,6 +11,7 @@ from lapsewatch.functions.dates import utc_day
 from lapsewatch.functions.numeric import outside
 from lapsewatch.functions.risk import labelled_high_risk
 from lapsewatch.operators import drift
+from lapsewatch.operators.layout import union_all
 from lapsewatch.operators.outcomes import dated_predictions, with_outcome
 from lapsewatch.operators.snapshot import HORIZON_DAYS
 from lapsewatch.sources.store import AppendTable, KeyedTable
@@ -70,6 +71,12 @@ def _confusion(events: DataFrame, horizon_days: int, sign: int) -> DataFrame:
     return with_outcome(predictions, orders, horizon_days).selectExpr(*_DAY_AND_VERSION, *cells)
 
 
+def _affected(earlier: DataFrame, new: DataFrame, horizon_days: int) -> DataFrame:
+    """The earlier events that new ones can bear on. The date bound lets the scan skip old loads."""
+    (reach,) = new.agg(F.date_sub(F.min("day"), horizon_days)).first()
+    return earlier.where(F.col("day") >= reach).join(new.select("user_id"), "user_id", "left_semi")
+
+
 def flag_outcomes(
     log: DataFrame, orders: DataFrame, folder: str, horizon_days: int = HORIZON_DAYS
 ) -> StreamJob:
@@ -93,12 +100,13 @@ def flag_outcomes(
         applied, loads = counts.progress() or 0, ledger.loads()
         if applied == loads:
             return
-        changes = _confusion(ledger.read(), horizon_days, +1)
+        new = ledger.read(applied)
         if applied:
-            new = ledger.read(applied)
-            earlier = ledger.read(0, applied).join(new.select("user_id"), "user_id", "left_semi")
-            changes = _confusion(earlier.unionByName(new), horizon_days, +1)
-            changes = changes.union(_confusion(earlier, horizon_days, -1)).union(counts.read())
+            earlier = _affected(ledger.read(0, applied), new, horizon_days)
+            now = _confusion(earlier.unionByName(new), horizon_days, +1)
+            changes = union_all([counts.read(), _confusion(earlier, horizon_days, -1), now])
+        else:
+            changes = _confusion(new, horizon_days, +1)
         totals = changes.groupBy(_DAY_AND_VERSION).agg(*(F.sum(n).alias(n) for n in _CONFUSION))
         counts.replace(totals, loads)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lapsewatch.models.bundle import Bundle
-from lapsewatch.operators.scoring import score_sparse, score_typed
+from lapsewatch.operators.scoring import score_sparse, score_typed, with_model_facts
 from lapsewatch.streaming.job import StreamJob, each_once
 
 
@@ -22,7 +22,7 @@ def sparse_scoring(
 ) -> StreamJob:
     """Append the answers to sparse requests to ``folder/answers``."""
     fresh = each_once(requests, "request_id", "received_at", late_limit)
-    return _appending(score_sparse(fresh, bundle), folder)
+    return _appending(with_model_facts(score_sparse(fresh, bundle), bundle), folder)
 
 
 def typed_scoring(
