@@ -9,17 +9,21 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from importlib import import_module
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import lapsewatch.queries
 from lapsewatch.queries.statements import statement
+from lapsewatch.sources.files import Folder
 from lapsewatch.sources.tables import SCHEMAS
 
 
@@ -81,8 +85,11 @@ def stated_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def _sort_key(row: Mapping) -> tuple:
-    exact = [(v is None, v) for v in row.values() if not isinstance(v, float) and v is not None]
-    return [value is None for value in row.values()], exact
+    """Floats come last, so that their noise orders only rows that are otherwise equal."""
+    present = [value for value in row.values() if value is not None]
+    floats = [round(value, 7) for value in present if isinstance(value, float)]
+    others = [value for value in present if not isinstance(value, float | dict | list)]
+    return [value is None for value in row.values()], others, floats
 
 
 def _same(left, right) -> bool:
@@ -103,6 +110,28 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert all(map(_same, left.values(), right.values())), f"{left} instead of {right}"
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(path_part: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped just before a journal below ``path_part`` is written.
+
+    The first ``after`` such writes go through.
+    """
+    create, passed = Folder.create, count()
+
+    def create_or_stop(folder: Folder, name: str, record: dict) -> None:
+        if path_part in folder.path and next(passed) >= after:
+            raise Stop("stopped for the test")
+        create(folder, name, record)
+
+    with patch.object(Folder, "create", create_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in settings}
