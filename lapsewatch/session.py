@@ -30,7 +30,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
+    """The running session, or a new one. Without ``master``, ``spark-submit`` chooses it."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("lapsewatch").config(map=SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from importlib import import_module
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -21,23 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import lapsewatch.queries
 from lapsewatch.queries.statements import statement
 from lapsewatch.sources.files import Folder
 from lapsewatch.sources.tables import SCHEMAS
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    topics = pkgutil.iter_modules(lapsewatch.queries.__path__, "lapsewatch.queries.")
-    return {
-        name: function
-        for topic in topics
-        if topic.ispkg
-        for name, function in inspect.getmembers(import_module(topic.name), inspect.isfunction)
-        if function.__module__ == topic.name and not name.startswith("_")
-    }
-
-
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
