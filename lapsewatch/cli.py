@@ -94,7 +94,9 @@ def _retrain(tables: Tables, args: Namespace) -> DataFrame:
 
 def _roll_back(tables: Tables, args: Namespace) -> None:
     """Make the next lower version of a registry current."""
-    print(f"Version {ModelRegistry(tables.spark, args.registry).roll_back()} is current.")
+    registry = ModelRegistry(tables.spark, args.registry)
+    before = registry.current_version()
+    print(f"Version {registry.roll_back()} is current; it was {before}.")
 
 
 def _score_customers(tables: Tables, args: Namespace) -> DataFrame:
@@ -133,9 +135,12 @@ def _maintain(tables: Tables, args: Namespace) -> DataFrame:
 def _stream_job(tables: Tables, args: Namespace) -> StreamJob:
     stream, out, late = tables.stream, args.out, {"late_limit": args.late_limit}
     match args.kind:
-        case "sparse" | "typed":
-            job = live_scoring.sparse_scoring if args.kind == "sparse" else live_scoring.typed_scoring
-            return job(stream(f"{args.kind}_requests"), _bundle(tables, args), out, **late)
+        case "sparse":
+            bundle = _bundle(tables, args)
+            return live_scoring.sparse_scoring(stream("sparse_requests"), bundle, out, **late)
+        case "typed":
+            bundle = _bundle(tables, args)
+            return live_scoring.typed_scoring(stream("typed_requests"), bundle, out, **late)
         case "aggregates":
             return live_customers.aggregates(stream("shop_orders"), out)
         case "lapses":
@@ -147,7 +152,8 @@ def _stream_job(tables: Tables, args: Namespace) -> StreamJob:
         case "errors":
             return live_service.error_rate(stream("service_log"), out, **late)
         case "outcomes":
-            return live_monitoring.flag_outcomes(stream("prediction_log"), stream("shop_orders"), out)
+            log, orders = stream("prediction_log"), stream("shop_orders")
+            return live_monitoring.flag_outcomes(log, orders, out)
         case "drift" if args.snapshot:
             baseline = customer_features(tables.users, tables.orders, Snapshot(args.snapshot))
             return live_monitoring.mean_drift(stream("prediction_log"), baseline, out, **late)
@@ -201,6 +207,7 @@ def _parser() -> ArgumentParser:
         _option("--late-limit", help='release state after this long, such as "7 days"'),
     ]
     resume = _option("--resume", action="store_true", help="skip the finished months")
+    baseline = _day("--snapshot", required=False)
     commands: dict[Command, list[ArgumentParser]] = {
         _ingest: [_option("kind", choices=["user", "order"]), out, _option("--csv")],
         _backfill: [out, _day("--first"), _day("--last"), horizon, resume],
@@ -212,7 +219,7 @@ def _parser() -> ArgumentParser:
         _service_report: [out, _day("--first", required=False), _day("--last", required=False)],
         _monitor: [out, _day("--snapshot"), _day("--as-of"), *policy],
         _maintain: [out, _day("--as-of"), *policy, candidates],
-        _stream: [_option("kind", choices=streams), out, *pacing, *model, _day("--snapshot", False)],
+        _stream: [_option("kind", choices=streams), out, *pacing, *model, baseline],
         _query: [_option("name", nargs="?", choices=all_queries(), metavar="name")],
     }
 

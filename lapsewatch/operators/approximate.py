@@ -101,8 +101,9 @@ def rolling_rebuyers(
     Each order day is sketched once, and the sketches are merged for the horizons that cover it.
     """
     day = F.col("order_date")
+    in_some_horizon = day.between(first, last + timedelta(horizon_days))
     daily = (
-        orders.where(F.col("user_id").isNotNull() & day.between(first, last + timedelta(horizon_days)))
+        orders.where(F.col("user_id").isNotNull() & in_some_horizon)
         .groupBy(day)
         .agg(
             F.count("*").alias("orders"),

@@ -37,9 +37,9 @@ def snapshot_series(
         raise ValueError("At least one snapshot day is needed.")
     branches = " ".join(f"WHEN order_date <= DATE'{day}' THEN {at}" for at, day in enumerate(days))
     period = F.expr(f"CASE {branches} ELSE {len(days)} END")
-    relevant = F.col("user_id").isNotNull() & Snapshot(days[-1], horizon_days).in_history_or_horizon()
+    relevant = Snapshot(days[-1], horizon_days).in_history_or_horizon()
     periods = (
-        orders.where(relevant)
+        orders.where(F.col("user_id").isNotNull() & relevant)
         .groupBy("user_id", period.alias("period"))
         .agg(F.min("order_date").alias("first_date"), *order_totals(vocabulary.categories))
     )

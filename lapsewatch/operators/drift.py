@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import utc_month
 from lapsewatch.functions.levels import level_or_unknown
 from lapsewatch.functions.numeric import exceeds, is_finite, outside, population_std
 from lapsewatch.functions.risk import labelled_high_risk
-from lapsewatch.operators.layout import lookup_table
+from lapsewatch.operators.layout import lookup_table, union_all
 from lapsewatch.operators.ordered import BLOCK, accumulate, in_ranges, overall, through
 from lapsewatch.operators.quantiles import value_counts
+from lapsewatch.sources.workspace import materialize
 
 # The features that the prediction log records.
 NUMERIC_FEATURES = ("freq_180", "spend_total", "recency_days", "tenure_days")
 CATEGORICAL_FEATURES = ("region", "canal")
 
+_MIX = ["month", "feature"]
+
 
 @dataclass(frozen=True)
 class DriftLimits:
@@ -95,38 +98,42 @@ def moment_drift(
     )
 
 
-def _level_shares(rows: DataFrame, *by: str) -> DataFrame:
-    levels = rows.unpivot(list(by), list(CATEGORICAL_FEATURES), "feature", "level")
-    counts = levels.groupBy(*by, "feature", level_or_unknown("level").alias("level")).count()
-    total = F.sum("count").over(Window.partitionBy(*by, "feature"))
-    return counts.select(*by, "feature", "level", (F.col("count") / total).alias("share"))
-
-
-def mix_drift(training: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()) -> DataFrame:
+def mix_drift(
+    training: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()
+) -> DataFrame:
     """Monthly shares of regions and channels against the training table's.
 
-    ``distance`` is the total variation distance between the two mixes of a feature.
+    ``distance`` is the total variation distance between the two mixes of a feature. Callers can
+    send any text as a level, so not even the distinct levels are assumed to be few.
     """
-    baseline = _level_shares(training).withColumnRenamed("share", "base_share")
-    current = _level_shares(_monthly_predictions(log, *CATEGORICAL_FEATURES), "month")
-    months = log.select(utc_month("logged_at").alias("month")).distinct()
-    watched = months.withColumn("feature", F.explode(F.lit(list(CATEGORICAL_FEATURES))))
-    shares = (
-        watched.join(baseline, "feature")
-        .join(current, ["month", "feature", "level"], "full")
+    monthly = _monthly_predictions(log, *CATEGORICAL_FEATURES)
+    both = union_all([monthly, training.select(*CATEGORICAL_FEATURES)])
+    levels = both.unpivot("month", list(CATEGORICAL_FEATURES), "feature", "level")
+    counts = materialize(levels.groupBy(*_MIX, level_or_unknown("level").alias("level")).count())
+    baseline, current = counts.where("month IS NULL"), counts.where("month IS NOT NULL")
+    (base_cells,) = baseline.agg(F.sum("count")).first()
+    base_share = F.col("count") * len(CATEGORICAL_FEATURES) / F.lit(base_cells)
+
+    def per_mix(rows: DataFrame, total: Column) -> DataFrame:
+        """Two rows per calendar month, however large the input."""
+        return F.broadcast(rows.groupBy(_MIX).agg(total))
+
+    sizes = per_mix(current, F.sum("count").alias("size"))
+    compared = materialize(
+        baseline.select("feature", "level", base_share.alias("base_share"))
+        .join(sizes, "feature")
+        .join(current.join(sizes, _MIX), [*_MIX, "size", "level"], "full")
         .select(
-            "month",
-            "feature",
+            *_MIX,
             "level",
             F.zeroifnull("base_share").alias("base_share"),
-            F.zeroifnull("share").alias("current_share"),
+            (F.zeroifnull("count") / F.col("size")).alias("current_share"),
             F.col("base_share").isNull().alias("unseen"),
         )
     )
-    gap = F.abs(F.col("current_share") - F.col("base_share"))
-    distance = F.sum(gap).over(Window.partitionBy("month", "feature")) / 2
-    measured = shares.withColumn("distance", distance)
-    return measured.withColumn("drifted", exceeds(F.col("distance"), limits.mix_distance))
+    distances = per_mix(compared, F.expr("sum(abs(current_share - base_share)) / 2 AS distance"))
+    drifted = exceeds(F.col("distance"), limits.mix_distance)
+    return compared.join(distances, _MIX).withColumn("drifted", drifted)
 
 
 def _with_gap_to_baseline(counts: DataFrame, group: str, in_baseline: Column) -> DataFrame:

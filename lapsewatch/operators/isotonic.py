@@ -32,8 +32,7 @@ def _fitted_spans(blocks: DataFrame, by: Sequence[str], score: str) -> DataFrame
         for size, churners in zip(spans["customers"].tolist(), spans["churners"].tolist()):
             members = 1
             while pools and pools[-1][2] * size >= churners * pools[-1][1]:
-                earlier = pools.pop()
-                members, size, churners = earlier[0] + members, earlier[1] + size, earlier[2] + churners
+                members, size, churners = map(sum, zip(pools.pop(), (members, size, churners)))
             pools.append((members, size, churners))
         found = pd.DataFrame(pools, columns=["members", "size", "churners"])
         rates = (found["churners"] / found["size"]).repeat(found["members"])

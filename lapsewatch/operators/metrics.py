@@ -60,7 +60,7 @@ def ranking_metrics(curve: DataFrame, by: Sequence[str], *more: Column) -> DataF
 
 
 def pr_curve(curve: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Precision and recall at every distinct score, and the end point at which nobody is flagged."""
+    """Precision and recall at every distinct score, and at the end point that flags nobody."""
     point = """named_struct(
         'point', point, 'threshold', value, 'flagged', at_or_above,
         'true_positives', true_positives, 'precision', true_positives / at_or_above,

@@ -57,7 +57,7 @@ def row_number() -> Measure:
 
 def in_even_blocks(rows: DataFrame, block: Column, count: int) -> DataFrame:
     """Declare ``count`` blocks of about equal size, numbered from 0, so that each gets one task."""
-    return rows.select(*rows.drop(BLOCK).columns, block.alias(BLOCK, metadata={_BLOCK_COUNT: count}))
+    return rows.withColumn(BLOCK, block).withMetadata(BLOCK, {_BLOCK_COUNT: count})
 
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:

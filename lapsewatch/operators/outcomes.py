@@ -132,9 +132,9 @@ def serving_skew(
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = days.drop(*_CUSTOMER_DAY, "asked").columns
     running = days.withColumns({name: merge_total(name).over(so_far) for name in totals})
-    recomputed = join_profiles(running.where("asked AND last_date IS NOT NULL"), users).select(
-        *_CUSTOMER_DAY, F.struct(*feature_columns(F.col("predicted_on"), Vocabulary())).alias("rule")
-    )
+    by_rule = F.struct(*feature_columns(F.col("predicted_on"), Vocabulary())).alias("rule")
+    with_history = running.where("asked AND last_date IS NOT NULL")
+    recomputed = join_profiles(with_history, users).select(*_CUSTOMER_DAY, by_rule)
 
     gaps = [
         F.abs(F.col(name).cast("double") - F.col(f"rule.{name}")).alias(name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.levels import level_or_unknown
 from lapsewatch.operators.features import join_profiles, merge_total, order_totals, spend_features
-from lapsewatch.operators.layout import lookup_table
+from lapsewatch.operators.layout import lookup_table, union_all
 from lapsewatch.operators.snapshot import Snapshot, order_history
 from lapsewatch.sources.workspace import materialize
 
@@ -82,9 +82,9 @@ def emerging_patterns(
     training share, which keeps chance groups out. A pattern emerges if the bound reaches
     ``min_growth``, or if nobody had it in training and the bound shows any growth at all.
     """
-    customers = training.withColumn("now", F.lit(False)).union(current.withColumn("now", F.lit(True)))
+    customers = union_all([training, current.withColumn("now", F.lit(True))])
     finest = customers.groupBy(*TRAITS).agg(
-        F.expr("count_if(NOT now) AS training_customers"),
+        F.expr("count_if(now IS NULL) AS training_customers"),
         F.expr("count_if(now) AS current_customers"),
         F.expr("sum(if(now, spend_total, 0)) AS current_spend"),
     )

@@ -6,7 +6,7 @@ object with a fixed list of fields. Decoding, aligning and encoding take tables
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,14 @@ def verdict_columns() -> list[Column | str]:
     """What every answer starts with. Only a rejected request keeps its body."""
     accepted = F.col("reject_reason").isNull()
     body = F.when(~accepted, F.col("body")).alias("body")
-    return ["request_id", "received_at", "user_id", accepted.alias("accepted"), "reject_reason", body]
+    request = ["request_id", "received_at", "user_id"]
+    return [*request, accepted.alias("accepted"), "reject_reason", body]
+
+
+def _model_inputs(judged: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    accepted = F.col("reject_reason").isNull()
+    shown = [F.when(accepted, value.cast("double")).alias(name) for name, value in values.items()]
+    return judged.select("request_id", "reject_reason", *shown)
 
 
 def decode_sparse(requests: DataFrame) -> DataFrame:
@@ -88,6 +95,13 @@ def align_sparse(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     return decoded.withColumn("aligned", aligned).withColumn("reject_reason", reason)
 
 
+def sparse_model_inputs(requests: DataFrame) -> DataFrame:
+    """The verdict and the standard features of each sparse request; null for a rejected one."""
+    aligned = align_sparse(decode_sparse(requests), STANDARD.names)
+    values = {name: F.get("aligned", at) for at, name in enumerate(STANDARD.names)}
+    return _model_inputs(aligned, values)
+
+
 def audit_feature_names(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """Which names callers send that the model drops, and which it fills with zero.
 
@@ -127,7 +141,8 @@ def decode_typed(requests: DataFrame) -> DataFrame:
     members = F.col("_members")
     fields = {name: bind(members[name], read) for name, read in TYPED_FIELDS.items()}
     failing = F.concat_ws(",", *(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in fields))
-    reason = F.when(members.isNull(), "malformed").when(F.col("bad_fields").isNotNull(), "bad_fields")
+    any_fails = F.col("bad_fields").isNotNull()
+    reason = F.when(members.isNull(), "malformed").when(any_fails, "bad_fields")
     return (
         requests.withColumn("_members", json_members(F.col("body")))
         .withColumns(fields)
@@ -154,3 +169,8 @@ def encode_typed(vocabulary: Vocabulary = STANDARD) -> dict[str, Column]:
         **{f"region_{level}": one_hot(region, level) for level in vocabulary.regions},
         **{f"canal_{level}": one_hot(canal, level) for level in vocabulary.canals},
     }
+
+
+def typed_model_inputs(requests: DataFrame) -> DataFrame:
+    """The verdict and the standard features of each typed request; null for a rejected one."""
+    return _model_inputs(decode_typed(requests), encode_typed())

@@ -22,14 +22,15 @@ def risk_summaries(predictions: DataFrame) -> DataFrame:
     Spark applies the rank limit before the shuffle too, so a busy account sends only two rows
     from each task.
     """
-    newest_first = Window.partitionBy("user_id").orderBy(F.desc("logged_at"), F.desc("prediction_id"))
+    newest_first = Window.partitionBy("user_id").orderBy(*map(F.desc, PREDICTION_FIELDS[:2]))
     latest = (
         predictions.withColumn("age", F.row_number().over(newest_first))
         .where("age <= 2")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct(*PREDICTION_FIELDS)), asc=False).alias("latest"))
     )
-    return latest.join(predictions.groupBy("user_id").agg(F.count("*").alias("predictions")), "user_id")
+    counts = predictions.groupBy("user_id").agg(F.count("*").alias("predictions"))
+    return latest.join(counts, "user_id")
 
 
 def merge_risk_summaries(new: DataFrame, stored: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def business_changes(
     users: DataFrame, orders: DataFrame, policy: RetrainPolicy = RetrainPolicy()
 ) -> DataFrame:
     """Per month with orders: new product categories, new sales channels and changed campaigns."""
-    dated = orders.where("order_date IS NOT NULL").withColumn("month", F.trunc("order_date", "month"))
+    dated = orders.dropna(subset="order_date").withColumn("month", F.trunc("order_date", "month"))
     sales = materialize(
         dated.groupBy("month", "category").agg(
             F.count("*").alias("orders"),
@@ -47,7 +47,7 @@ def business_changes(
             F.count("coupon_flag").alias("coupon_flags"),
         )
     )
-    first_orders = dated.groupBy("user_id").agg(F.min("month").alias("month")).join(users, "user_id")
+    first_orders = dated.groupBy("user_id").agg(F.min("month").alias("month"))
     months = sales.groupBy("month").agg(
         F.sum("orders").alias("orders"),
         F.try_divide(F.sum("coupons"), F.sum("coupon_flags")).alias("coupon_rate"),
@@ -64,7 +64,7 @@ def business_changes(
     return (
         months.join(month_before, "month", "left")
         .join(_debuts(sales, "category", "new_categories"), "month", "left")
-        .join(_debuts(first_orders, "canal", "new_canals"), "month", "left")
+        .join(_debuts(first_orders.join(users, "user_id"), "canal", "new_canals"), "month", "left")
         .select(
             "month",
             "orders",
@@ -127,6 +127,32 @@ def retrain_decisions(
     return reasons.select(*reasons.columns[:-1], retrain, "drifted_features")
 
 
+def floor_breaches(
+    backtest: DataFrame, min_precision: float, min_recall: float, z_score: float = 2.0
+) -> DataFrame:
+    """Per version and month: is the flag's precision or recall ``below_floor``?
+
+    Small months miss a floor by chance, so ``beyond_chance`` says whether the shortfall is more
+    than ``z_score`` standard errors. The floors lie strictly between 0 and 1.
+    """
+
+    def shortfall(metric: str, floor: float, trials: str) -> Column:
+        return (floor - F.col(metric)) * F.sqrt(F.col(trials) / (floor * (1 - floor)))
+
+    worst = F.greatest(
+        shortfall("precision_top10", min_precision, "flagged"),
+        shortfall("recall_top10", min_recall, "churners"),
+    )
+    return backtest.select(
+        "model_version",
+        "month",
+        "precision_top10",
+        "recall_top10",
+        _false_if_null(worst > 0).alias("below_floor"),
+        _false_if_null(worst > z_score).alias("beyond_chance"),
+    )
+
+
 def rollback_decisions(backtest: DataFrame, policy: RetrainPolicy = RetrainPolicy()) -> DataFrame:
     """Each version against the next lower one that served in the same month."""
     by_version = Window.partitionBy("month").orderBy("model_version")

@@ -44,7 +44,8 @@ class Vocabulary:
     def names(self) -> tuple[str, ...]:
         """All feature names, in model order."""
         groups = zip(_PREFIXES, (self.categories, self.regions, self.canals))
-        return BASE_FEATURES + tuple(prefix + level for prefix, levels in groups for level in levels)
+        learned = [prefix + level for prefix, levels in groups for level in levels]
+        return (*BASE_FEATURES, *learned)
 
     @property
     def columns(self) -> dict[str, str]:

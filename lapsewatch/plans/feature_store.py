@@ -119,6 +119,7 @@ class SnapshotTable:
         flipped = F.coalesce(F.col(LABEL) != F.col(f"earlier.{LABEL}"), F.lit(False))
         return (
             with_change(now, earlier, "user_id", now.drop("user_id").columns)
-            .withColumns({"spend_total": F.col("spend_total").cast("double"), "label_flipped": flipped})
+            .withColumn("spend_total", F.col("spend_total").cast("double"))
+            .withColumn("label_flipped", flipped)
             .drop("earlier")
         )

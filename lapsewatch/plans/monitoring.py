@@ -64,7 +64,7 @@ def run_model_monitoring(
     policy: signals.RetrainPolicy = signals.RetrainPolicy(),
     limits: drift.DriftLimits = drift.DriftLimits(),
 ) -> DataFrame:
-    """Backtest, measure drift from ``baseline``, look for business change, and decide on retraining.
+    """Backtest, measure drift from ``baseline`` and business change, and decide on retraining.
 
     Each of these becomes a table in ``folder``, partitioned by month. Returns the decisions.
     """

@@ -47,7 +47,8 @@ def risk_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out customer, marked as in or out of the riskiest tenth."""
-    flagged = metrics.flag_top_risk(_scores(spark, data_dir), risk_threshold(spark, data_dir), _GROUP)
+    thresholds = risk_threshold(spark, data_dir)
+    flagged = metrics.flag_top_risk(_scores(spark, data_dir), thresholds, _GROUP)
     return flagged.select(*_GROUP, "user_id", "proba_churn", "is_top10_risk", "riesgo")
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.operators import approximate, design, features, quality
 from lapsewatch.operators.snapshot import HORIZON_DAYS, order_history
 from lapsewatch.plans import feature_store
-from lapsewatch.queries.calendar import AS_OF, BACKFILL_DAYS, FIRST_BUILD, FIRST_TRADING_DAY, TRAINING
+from lapsewatch.queries.calendar import (
+    AS_OF,
+    BACKFILL_DAYS,
+    FIRST_BUILD,
+    FIRST_TRADING_DAY,
+    TRAINING,
+)
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workspace import run_folder
 

@@ -18,6 +18,9 @@ from lapsewatch.sources.workspace import materialize, run_folder
 
 PROFILE_PERCENTILES = (5, 25, 50, 75, 95)
 PATTERN_WINDOW_DAYS = 90
+# What the business asks of the risk flag. Flagging a tenth at random would recall 0.10.
+MIN_PRECISION = 0.80
+MIN_RECALL = 0.12
 
 
 def _training_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,7 +35,7 @@ def label_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking metrics and the flag's precision and recall on real outcomes, by version and month."""
+    """Ranking metrics, precision and recall on real outcomes, by model version and month."""
     tables = Tables(spark, data_dir)
     return outcomes.monthly_backtest(tables.predictions, tables.orders, AS_OF)
 
@@ -106,6 +109,11 @@ def rollback_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.rollback_decisions(backtest_metrics(spark, data_dir))
 
 
+def business_floor_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the flag's precision or recall fell below what makes a campaign worth running."""
+    return signals.floor_breaches(backtest_metrics(spark, data_dir), MIN_PRECISION, MIN_RECALL)
+
+
 def retrain_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model monitoring job, and return its decision for each version and month."""
     folder = run_folder(spark, "monitoring")

@@ -30,6 +30,18 @@ def validate_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.run_typed_validation(typed, run_folder(spark, "typed-validation"))
 
 
+def align_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 values that a model sees for each sparse request, to explain a surprising score."""
+    sparse = Tables(spark, data_dir).read("sparse_requests")
+    return requests.answer_once(sparse, requests.sparse_model_inputs)
+
+
+def encode_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 values that a model sees for each typed request, region and channel flags included."""
+    typed = Tables(spark, data_dir).read("typed_requests")
+    return requests.answer_once(typed, requests.typed_model_inputs)
+
+
 def sparse_feature_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which names in sparse requests the current model drops, and which it fills with zero."""
     tables = Tables(spark, data_dir)

@@ -6,7 +6,8 @@ WITH per_fold AS (
     FROM inputs
     JOIN model_bundles USING (model_version)
 ), margins AS (
-    SELECT *, intercept + list_sum([weights[i] * x[i] / scales[i] FOR i IN range(1, len(x) + 1)]) AS m
+    SELECT *,
+           intercept + list_sum([weights[i] * x[i] / scales[i] FOR i IN range(1, len(x) + 1)]) AS m
     FROM per_fold
 ), placed AS (
     SELECT *, len([knot FOR knot IN knots_x IF knot <= m]) AS k FROM margins

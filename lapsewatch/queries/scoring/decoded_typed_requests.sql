@@ -13,7 +13,8 @@ expected AS (
 ), checked AS (
     SELECT *,
            CASE WHEN number = floor(number) THEN coalesce(
-               try_cast(spelling AS BIGINT), if(abs(number) < 1e18, try_cast(number AS BIGINT), NULL)
+               try_cast(spelling AS BIGINT),
+               if(abs(number) < 1e18, try_cast(number AS BIGINT), NULL)
            ) END AS whole,
            CASE WHEN name IN ('region', 'canal') THEN json_type(member) IS DISTINCT FROM 'VARCHAR'
                 WHEN name IN ('freq_180', 'recency_days', 'tenure_days') THEN whole IS NULL

@@ -6,7 +6,8 @@ WITH stretches AS (
     SELECT *, epoch_us(least(till, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(since, midnight))
         AS micros
     FROM (
-        SELECT *, unnest(generate_series(date_trunc('day', since), till, INTERVAL 1 DAY)) AS midnight
+        SELECT *,
+               unnest(generate_series(date_trunc('day', since), till, INTERVAL 1 DAY)) AS midnight
         FROM stretches
     )
 )

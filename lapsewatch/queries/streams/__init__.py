@@ -19,7 +19,9 @@ def stream_score_sparse_requests(spark: SparkSession, data_dir: str) -> DataFram
     tables, folder = Tables(spark, data_dir), run_folder(spark, "sparse-stream")
     bundle = released_bundle(tables.releases)
     answers = scoring.sparse_scoring(tables.stream("sparse_requests"), bundle, folder).catch_up()
-    return answers.select("request_id", "received_at", "reject_reason", "proba_churn", "is_top10_risk")
+    return answers.select(
+        "request_id", "received_at", "reject_reason", "proba_churn", "is_top10_risk"
+    )
 
 
 def stream_score_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

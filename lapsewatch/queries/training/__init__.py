@@ -26,7 +26,11 @@ from lapsewatch.queries.calendar import RETRAINING, TRAINING, WALK_FORWARD_DAYS
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workspace import materialize, run_folder
 
-_PROBABILITY_COLUMNS = {"LogReg": "proba_logreg", "RandomForest": "proba_forest", "GBM": "proba_gbm"}
+_PROBABILITY_COLUMNS = {
+    "LogReg": "proba_logreg",
+    "RandomForest": "proba_forest",
+    "GBM": "proba_gbm",
+}
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,8 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store each feature's scale, and return the features at unit deviation."""
     tables = Tables(spark, data_dir)
     features = materialize(churn_features(tables.users, tables.orders, TRAINING).drop(LABEL))
-    return apply_scales(features, store_scales(features, STANDARD.names, run_folder(spark, "scales")))
+    scales = store_scales(features, STANDARD.names, run_folder(spark, "scales"))
+    return apply_scales(features, scales)
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,8 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_score(tables: Tables, learner: ForestLearner | BoostingLearner) -> DataFrame:
     examples = training.split_examples(tables.users, tables.orders, TRAINING)
-    scored = learner.fit(examples.where("split = 'train'")).with_probability(examples, "proba_churn")
+    model = learner.fit(examples.where("split = 'train'"))
+    scored = model.with_probability(examples, "proba_churn")
     return scored.select("user_id", LABEL, "split", "proba_churn")
 
 
@@ -81,8 +87,8 @@ def cross_validated_calibration(spark: SparkSession, data_dir: str) -> DataFrame
 
 def churn_train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job; return the customers with each candidate's score on the holdout."""
-    tables = Tables(spark, data_dir)
-    trial = training.run_training(tables.users, tables.orders, TRAINING, run_folder(spark, "training"))
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "training")
+    trial = training.run_training(tables.users, tables.orders, TRAINING, folder)
     winner, threshold = trial.bundle.best_model_name, trial.bundle.threshold_top10
     scores = trial.holdout_scores.groupBy("user_id").agg(
         *(

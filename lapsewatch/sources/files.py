@@ -28,7 +28,8 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def names(self) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child("")))
+        entries = self._files.listStatus(self._as_path(self.path))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read(self, name: str) -> Record:
         stream = self._files.open(self._child(name))

@@ -113,5 +113,6 @@ class KeyedTable(_StoredTable):
         untouched = base.join(changes.select(self.key), self.key, "left_anti")
         if len(upserts) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("_upsert"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            aged = changes.withColumn("_age", F.row_number().over(newest_first))
+            changes = aged.where("_age = 1")
         return changes.select(base.columns).unionByName(untouched)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 _CSV_LINES = "line_id BIGINT, file_name STRING, exported_at TIMESTAMP, line_no INT, raw_line STRING"
 _REQUESTS = "request_id BIGINT, received_at TIMESTAMP, user_id BIGINT, body STRING"
 
@@ -49,10 +51,16 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up files as they are added."""
+        """The table as a stream that picks up files as they are added.
+
+        A backlog is worked off in batches that suit the cluster's size, or of ``files_per_batch``.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         # The file source takes a single file only when it is named by a glob pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -50,9 +52,21 @@ def bounded_lateness(stream: DataFrame, time: str, late_limit: str | None) -> Da
     return stream.withWatermark(time, late_limit) if late_limit else stream
 
 
-def each_once(stream: DataFrame, identifier: str, time: str, late_limit: str | None) -> DataFrame:
-    """Drop the copies of a row, also those that arrive in a later batch."""
-    return bounded_lateness(stream, time, late_limit).dropDuplicates([identifier, time])
+def each_once(
+    stream: DataFrame, identifier: str, time: str, late_limit: str | None = None
+) -> DataFrame:
+    """Drop the copies of a row, also those that arrive in a later batch.
+
+    Streaming deduplication has no map-side step, so a storm of retries would all go to one task.
+    Copies that are read together are therefore dropped before the shuffle.
+    """
+
+    def first_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk[identifier].to_numpy(False), return_index=True)[1])
+
+    thinned = stream.mapInArrow(first_copies, stream.schema)
+    return bounded_lateness(thinned, time, late_limit).dropDuplicates([identifier, time])
 
 
 def upserting(aggregates: DataFrame, key: Sequence[str], folder: str) -> StreamJob:

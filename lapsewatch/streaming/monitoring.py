@@ -53,8 +53,9 @@ def mean_drift(
         days.upsert(judged, batch)
 
     watched = log.select("prediction_id", "logged_at", *drift.NUMERIC_FEATURES)
+    predictions = each_once(watched, "prediction_id", "logged_at", late_limit)
     means = (
-        drift.numeric_values(each_once(watched, "prediction_id", "logged_at", late_limit), "logged_at")
+        drift.numeric_values(predictions, "logged_at")
         .groupBy(F.window("logged_at", "1 day"), "feature")
         .agg(F.count("*").alias("n"), F.avg("value").alias("current_mean"))
         .select(utc_day("window.start").alias("day"), "feature", "n", "current_mean")
@@ -110,16 +111,15 @@ def flag_outcomes(
         totals = changes.groupBy(_DAY_AND_VERSION).agg(*(F.sum(n).alias(n) for n in _CONFUSION))
         counts.replace(totals, loads)
 
-    predictions = dated_predictions(log).select(
-        "prediction_id",
+    logged = log.select("prediction_id", "logged_at", "user_id", "model_version", "riesgo")
+    predictions = dated_predictions(each_once(logged, "prediction_id", "logged_at")).select(
         "user_id",
         F.col("predicted_on").alias("day"),
         "model_version",
         labelled_high_risk().alias("flagged"),
     )
     purchases = orders.selectExpr("user_id", "order_date AS day").dropna()
-    once = predictions.dropDuplicates(["prediction_id"]).drop("prediction_id")
-    events = once.unionByName(purchases, allowMissingColumns=True)
+    events = predictions.unionByName(purchases, allowMissingColumns=True)
     return StreamJob(events.writeStream.foreachBatch(store), folder, counts.read)
 
 

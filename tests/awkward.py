@@ -180,7 +180,8 @@ def _json_object(random: Random, members: dict) -> str:
 
 
 def _damaged(random: Random, body: str) -> str:
-    wrappings = ["[{}]", "{} x", "{}]", "{},{{}}", "{0}{0}", " \n{}\t", "﻿{}", "{}}}", "/**/{}"]
+    wrappings = ["[{}]", "{} x", "{}]", "{},{{}}", "{0}{0}", "{}}}", "/**/{}"]
+    wrappings += [" \n{}\t", "\ufeff{}"]
     damaged = [
         random.choice(wrappings).format(body),
         body[: random.randrange(len(body))],
@@ -336,10 +337,11 @@ def _service_log(random: Random) -> list[dict]:
 
 def _probes(random: Random) -> list[dict]:
     def body() -> str | None:
+        threshold = 0.5 + random.choice([4, 5, 9]) / 97
         answer = {
             "status": random.choice(["ok"] * 12 + ["OK", "degraded"]),
             "n_features_expected": random.choice([15, 15.0, 17, 17, "15"]),
-            "threshold_top10": 0.5 + random.choice([4, 5, 9]) / 97 + random.choice([0, 1e-10, 1e-8]),
+            "threshold_top10": threshold + random.choice([0, 1e-10, 1e-8]),
         }
         return _maybe(random, _damaged(random, _json_object(random, answer)))
 

@@ -57,7 +57,8 @@ def test_a_folder_of_files_gives_the_same_lines_as_the_table(spark, awkward, fol
 def test_clean_files_can_be_read_directly_and_dirty_ones_fail(spark, folder):
     path = Path(folder, "users.csv")
     path.write_text('user_id,signup_date,region,canal\n7,2024-02-29,"Sur, ""rural""",\n')
-    assert read_extract(spark, folder, USERS).collect() == [(7, date(2024, 2, 29), 'Sur, "rural"', None)]
+    (user,) = read_extract(spark, folder, USERS).collect()
+    assert user == (7, date(2024, 2, 29), 'Sur, "rural"', None)
     path.write_text("user_id,signup_date,region,canal\nU-7,2024-02-29,Sur,Web\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_extract(spark, folder, USERS).collect()
@@ -79,8 +80,9 @@ def test_ingesting_again_or_after_a_stop_adds_no_rows(spark, awkward, folder):
 
 @pytest.mark.parametrize("files", [(0, 1, 2), (2, 0, 2, 1)])
 def test_order_files_can_be_merged_in_any_order_and_twice(spark, awkward, folder, files):
+    lines = awkward.read("order_csv_lines")
     for number in files:
-        merged = refresh_orders(awkward.orders, _file(awkward.read("order_csv_lines"), number), folder)
+        merged = refresh_orders(awkward.orders, _file(lines, number), folder)
     assert_same_rows(merged, stated_rows(awkward.folder, "refresh_orders_upsert"))
     rejected = [r for r in stated_rows(awkward.folder, "ingest_orders_csv") if r["reject_reason"]]
     assert AppendTable(spark, f"{folder}/quarantine").read().count() == len(rejected)

@@ -86,7 +86,8 @@ def test_without_any_variation_the_logistic_model_is_the_churn_odds(spark):
 
 def test_the_widest_linear_model_can_be_scored(spark):
     model = LinearModel(0.5, [2.0] * MAX_MODEL_FEATURES, [1e-5] * MAX_MODEL_FEATURES)
-    row = spark.range(4, 5).select(F.array_repeat(F.col("id") / 1, MAX_MODEL_FEATURES).alias("features"))
+    fours = F.array_repeat(F.col("id").cast("double"), MAX_MODEL_FEATURES)
+    row = spark.range(4, 5).withColumn("features", fours)
     assert model.with_raw_score(row, "score").first().score == pytest.approx(0.52)
 
 

@@ -18,6 +18,7 @@ from lapsewatch.sources.sinks import read_prediction_log
 from tests.awkward import ODD_BODIES
 from tests.helpers import by_key, records, stated_rows, stored_rows, table, utc
 
+JSON_NUMBER = re.compile(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?")
 RECORD = dict(
     zip(STANDARD.names, [5, 120_000, 24_000, 0.2, 15, 240, 15_000, 0.05, 0.25, 0.20, 0.50])
 )
@@ -45,7 +46,7 @@ def _decoded_by_python(body: str | None) -> dict | None:
         raise ValueError(constant)
 
     def number(value) -> float:
-        if isinstance(value, str) and not re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", value):
+        if isinstance(value, str) and not JSON_NUMBER.fullmatch(value):
             refuse(value)
         return float(value) if math.isfinite(float(value)) else refuse(value)
 
@@ -58,7 +59,7 @@ def _decoded_by_python(body: str | None) -> dict | None:
 
 def test_decoding_agrees_with_python_on_randomly_damaged_bodies(spark):
     random = Random(0)
-    intact = '{"a": ["x", ":"], "features": {"k\\"": "1.5", "b": true, "c": -2e3, "b": 0}, "z": "\\\\"}'
+    intact = r'{"a":["x", ":"], "features": {"k\"": "1.5", "b":true, "c":-2e3, "b":0}, "z":"\\"}'
     pieces = [*'{}[]":,\\\' \n-+.e019', "", "true", "null", '""', '"features"', "\\u0041", "é"]
     bodies = [*ODD_BODIES, json.dumps({"features": {f"sku_{n}": str(n) for n in range(20_000)}})]
     for _ in range(20_000):
@@ -132,7 +133,8 @@ def test_the_sparse_job_writes_nested_responses_and_keeps_rejects_once(spark, aw
 
     assert by_key(responses + rejected, "request_id").keys() == expected.keys()
     for response in responses:
-        assert response["proba_churn"] == pytest.approx(expected[response["request_id"]]["proba_churn"])
+        score = expected[response["request_id"]]["proba_churn"]
+        assert response["proba_churn"] == pytest.approx(score)
         assert response["model_info"] == {"type": "CalibratedModel", "best_model_name": "LogReg"}
         assert response["input_used_features"] == bundle.feature_cols
     bodies = {r["request_id"]: r["body"] for r in stored_rows(awkward.folder, "sparse_requests")}
@@ -144,12 +146,15 @@ def test_the_sparse_job_writes_nested_responses_and_keeps_rejects_once(spark, aw
 def test_the_typed_job_appends_to_its_log(spark, bundle, folder):
     record = RECORD | {"region": " sur, zona ", "canal": ""}
     scoring.run_typed_scoring(_requests(spark, [record, {"arpu": 1}]), bundle, folder)
-    scoring.run_typed_scoring(_requests(spark, [record] * 3).where("request_id = 2"), bundle, folder)
+    later = _requests(spark, [record]).withColumn("request_id", F.col("request_id") + 2)
+    scoring.run_typed_scoring(later, bundle, folder)
 
     entries = read_prediction_log(spark, f"{folder}/prediction_log").orderBy("request_id")
     logged = entries.select("request_id", "region", "canal").collect()
     assert logged == [(0, " sur, zona ", ""), (2, " sur, zona ", "")]
-    header = "timestamp,proba_churn,riesgo,freq_180,spend_total,recency_days,tenure_days,region,canal"
+    header = (
+        "timestamp,proba_churn,riesgo,freq_180,spend_total,recency_days,tenure_days,region,canal"
+    )
     assert all(path.read_text().startswith(header) for path in Path(folder).glob("pred*/*.csv"))
     (rejected,) = scoring.rejected_requests(spark, folder).read().collect()
     assert (rejected.body, rejected.reject_reason) == ('{"arpu": 1}', "bad_fields")
@@ -163,5 +168,23 @@ def test_the_typed_job_appends_to_its_log(spark, bundle, folder):
 def test_the_checking_jobs_quarantine_bad_bodies(spark, folder, job, reason):
     fits_both = RECORD | {"region": "Sur", "canal": "Web", "features": {}}
     job(_requests(spark, [fits_both, "{'a': 1}"]), folder)
-    rejected = scoring.rejected_requests(spark, folder).read()
-    assert rejected.select("request_id", "body", "reject_reason").collect() == [(1, "{'a': 1}", reason)]
+    (rejected,) = scoring.rejected_requests(spark, folder).read().collect()
+    assert (rejected.request_id, rejected.body, rejected.reject_reason) == (1, "{'a': 1}", reason)
+
+
+@pytest.mark.parametrize("score", [score_sparse, score_typed])
+def test_hostile_bodies_do_not_stop_a_scorer(spark, bundle, score):
+    huge = dict.fromkeys(RECORD, 1.7e308) | {"freq_180": 1, "recency_days": 1, "tenure_days": 1}
+    bodies = [
+        huge | {"region": "", "canal": "", "features": huge},
+        '{"features": ' + "[" * 200_000,
+        '{"features": ' + '{"a":' * 5_000 + "1" + "}" * 5_001,
+        '{"features": {"arpu": ' + "9" * 100_000 + "}}",
+        '{"features": {"' + "\\" * 400_001,
+        '"a":' * 200_000,
+        '{"features": {' + ",".join(['"x": 1'] * 100_000) + "}}",
+        '{"features": {"\\ud800": 1, "\\ud801": 2}}',
+    ]
+    overflowing, *others = score(_requests(spark, bodies), bundle).orderBy("request_id").collect()
+    assert 0 <= overflowing.proba_churn <= 1
+    assert [answer.accepted for answer in others] == [False] * 7

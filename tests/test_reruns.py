@@ -116,4 +116,5 @@ def test_model_monitoring_follows_its_limits_and_replaces_the_months_it_covers(a
     assert_same_rows(decisions, stated_rows(awkward.folder, "retrain_signal"))
     for name, stated in (("backtest", "backtest_metrics"), ("numeric_drift", "numeric_drift")):
         expected = [row for row in stated_rows(awkward.folder, stated) if row["month"] <= AS_OF]
-        assert_same_rows(awkward.spark.read.parquet(f"{folder}/{name}").select(*expected[0]), expected)
+        stored = awkward.spark.read.parquet(f"{folder}/{name}")
+        assert_same_rows(stored.select(*expected[0]), expected)

@@ -99,7 +99,8 @@ def test_availability(feed):
 
 
 def test_error_rate(feed):
-    feed.assert_matches(feed.run_with_restart("service_log", service.error_rate), "stream_error_rate")
+    result = feed.run_with_restart("service_log", service.error_rate)
+    feed.assert_matches(result, "stream_error_rate")
 
 
 def test_latency(spark, feed):
@@ -136,6 +137,18 @@ def test_flag_outcomes_whichever_stream_runs_ahead(feed, ahead, behind):
     feed.assert_matches(monitoring.decided_days(catch_up(), AS_OF), "stream_prediction_outcomes")
 
 
+def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(feed):
+    copies = [{"log_id": 1, "ts": utc(2025, 1, 1)}] * 50_000
+    feed.put("service_log", 0, arrow_table("service_log", copies))
+    job = service.error_rate(feed.stream("service_log"), feed.job_folder)
+    query = job.start("0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    (dedupe,) = [s for s in query.recentProgress[0].stateOperators if s.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 50
+    assert [row.requests for row in job.read().collect()] == [1] * 4
+
+
 def test_a_lateness_limit_releases_state_and_leaves_later_rows_out(feed):
     def calls(*days: int):
         return arrow_table("service_log", [{"log_id": d, "ts": utc(2025, 1, d)} for d in days])
