@@ -8,8 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def periods_since_epoch(micros: Column, period_micros: int) -> Column:

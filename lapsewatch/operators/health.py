@@ -1,6 +1,6 @@
 """Availability, outages and release checks from the health probes of the service's replicas.
 
-A replica's probes are put in order hour by hour, so that no task holds a whole replica.
+Probes are put in order range by range, so that no task holds all of a busy replica's.
 """
 
 from __future__ import annotations
@@ -10,16 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import (
-    MICROS_PER_DAY,
-    MICROS_PER_HOUR,
-    MICROS_PER_SECOND,
-    periods_since_epoch,
-)
+from lapsewatch.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, periods_since_epoch
 from lapsewatch.functions.strict_json import as_number, as_text, bind, json_members
 from lapsewatch.models.releases import Deployment
 from lapsewatch.operators.layout import spread
-from lapsewatch.operators.ordered import BLOCK, accumulate, before
+from lapsewatch.operators.ordered import Measure, accumulate, before, in_ranges
 from lapsewatch.sources.workspace import materialize
 
 THRESHOLD_TOLERANCE = 1e-9
@@ -33,8 +28,10 @@ def judge_probes(probes: DataFrame) -> DataFrame:
     return answered.withColumn("ok", status.eqNullSafe("ok"))
 
 
-def _hour() -> Column:
-    return periods_since_epoch(F.unix_micros("ts"), MICROS_PER_HOUR)
+def _along_replicas(probes: DataFrame, order: Sequence[Column], **measures: Measure) -> DataFrame:
+    """The judged probes with measures taken per replica. Storing them decodes each body once."""
+    judged = materialize(judge_probes(probes).select("replica", "ts", "probe_id", "ok"))
+    return accumulate(in_ranges(judged, "replica", *order), ["replica"], order, **measures)
 
 
 def availability_by_replica(probes: DataFrame) -> DataFrame:
@@ -42,13 +39,9 @@ def availability_by_replica(probes: DataFrame) -> DataFrame:
 
     A probe's state lasts until the replica's next probe, and is divided among the days it touches.
     """
-    newest_first = judge_probes(probes).select(
-        "replica", "probe_id", "ok", F.unix_micros("ts").alias("start"), (-_hour()).alias(BLOCK)
-    )
-    start, end, day = F.col("start"), F.col("end"), F.col("day")
-    stretches = accumulate(
-        newest_first, ["replica"], [start.desc(), F.desc("probe_id")], end=before(start, F.min)
-    ).where(end > start)
+    start, end, day = F.unix_micros("ts"), F.col("end"), F.col("day")
+    newest_first = [F.desc("ts"), F.desc("probe_id")]
+    stretches = _along_replicas(probes, newest_first, end=before(start, F.min)).where(end > start)
 
     days = F.sequence(*(periods_since_epoch(edge, MICROS_PER_DAY) for edge in (start, end - 1)))
     covered = F.least(end, (day + 1) * MICROS_PER_DAY) - F.greatest(start, day * MICROS_PER_DAY)
@@ -71,10 +64,8 @@ def outages(probes: DataFrame) -> DataFrame:
     The probes of a run and the ok probe after it have the same number of ok probes before them.
     """
     ok = F.col("ok")
-    judged = judge_probes(probes).select("replica", "ts", "probe_id", ok, _hour().alias(BLOCK))
-    counted = accumulate(
-        materialize(judged), ["replica"], ["ts", "probe_id"], run=before(ok.cast("int"))
-    )
+    oldest_first = [F.asc("ts"), F.asc("probe_id")]
+    counted = _along_replicas(probes, oldest_first, run=before(ok.cast("int")))
     first_failure = F.min(F.when(~ok, F.struct("ts", "probe_id")))
     duration = F.unix_micros("recovered_at") - F.unix_micros("first.ts")
     return (

@@ -13,16 +13,19 @@ from lapsewatch.sources.workspace import materialize
 BROADCAST_ROWS = 100_000
 
 
-def lookup_table(narrow_rows: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare per-group figures for a join back to the rows of their groups.
+def broadcast_if_few(stored: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and have a join broadcast it only if they are few.
 
-    They are counted, and broadcast only if they are few. Otherwise the join shuffles; as the
-    figures are stored by then, adaptive execution can split its hot groups.
+    Otherwise the join shuffles, and adaptive execution splits the other side's hot keys.
     """
-    stored = materialize(narrow_rows)
     return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
 
 
+def lookup_table(figures: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store per-group figures for a join back to the rows of their groups."""
+    return broadcast_if_few(materialize(figures), broadcast_rows)
+
+
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give every core a share of a table with few input splits, ahead of costly parsing.
 

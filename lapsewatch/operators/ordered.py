@@ -91,7 +91,7 @@ def accumulate(
     """Add one column per measure, taken along ``order`` within the groups of ``by``.
 
     ``blocks`` has a ``BLOCK`` column that never falls along ``order``: the one that ``in_ranges``
-    adds, or a natural one such as the hour of a timestamp.
+    adds, or a natural one such as the offset of a file split.
     """
     count = blocks.schema[BLOCK].metadata.get(_BLOCK_COUNT)
     if count == 1:

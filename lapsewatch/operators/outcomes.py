@@ -1,8 +1,9 @@
 """Logged predictions set against what the customers really did.
 
-Predictions and orders meet on a *timeline* with one row per customer and day. The calendar bounds
-a customer's timeline however many orders and predictions they have, and the predictions are joined
-back by customer and day, which spreads a busy account over many tasks.
+Predictions and orders meet on a *timeline*, which has a few rows per customer and day: one for the
+day's orders, and one for each *lane* that the day's predictions hash into. The calendar bounds a
+timeline however busy the customer is. The predictions are joined back by customer, day and lane,
+which spreads even a single busy day over many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import utc_day
@@ -19,19 +20,33 @@ from lapsewatch.functions.numeric import is_finite
 from lapsewatch.functions.risk import labelled_high_risk
 from lapsewatch.operators.drift import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lapsewatch.operators.features import feature_columns, join_profiles, merge_total, order_totals
+from lapsewatch.operators.layout import union_all
 from lapsewatch.operators.metrics import ranking_metrics, score_curve
 from lapsewatch.operators.snapshot import HORIZON_DAYS
 from lapsewatch.operators.vocabulary import Vocabulary
 
+_LANES = 64
 _CUSTOMER_DAY = ["user_id", "predicted_on"]
+_SLOT = [*_CUSTOMER_DAY, "lane"]
 
 
-def _timeline(predictions: DataFrame, orders: DataFrame) -> DataFrame:
-    """The dated orders of known customers, and one row marked ``asked`` per prediction."""
+def _in_lanes(predictions: DataFrame) -> DataFrame:
+    """Predictions without an id have been counted per day already, and need only one lane."""
+    if "prediction_id" not in predictions.columns:
+        return predictions.withColumn("lane", F.lit(0))
+    return predictions.withColumn("lane", F.pmod(F.hash("prediction_id"), _LANES))
+
+
+def _timeline(predictions: DataFrame, orders: DataFrame, totals: Sequence[Column]) -> DataFrame:
+    """The ``totals`` of each order day, with a null lane, and an empty row per lane in use."""
     dated = orders.dropna(subset=["user_id", "order_date"])
-    asked = predictions.select(*_CUSTOMER_DAY, F.lit(True).alias("asked"))
     bought = dated.withColumn("predicted_on", F.col("order_date"))
-    return bought.unionByName(asked, allowMissingColumns=True)
+    return union_all([bought, predictions.select(_SLOT)]).groupBy(_SLOT).agg(*totals)
+
+
+def _so_far(*order: Column) -> WindowSpec:
+    along = Window.partitionBy("user_id").orderBy(*order)
+    return along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def dated_predictions(log: DataFrame) -> DataFrame:
@@ -48,22 +63,16 @@ def with_outcome(
     predictions: DataFrame, orders: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Add the ``first_rebuy_date`` in the horizon after ``predicted_on``, and ``churned``."""
-    days = (
-        _timeline(predictions, orders.select("user_id", "order_date"))
-        .groupBy(_CUSTOMER_DAY)
-        .agg(F.max("order_date").alias("order_date"), F.max("asked").alias("asked"))
-    )
-    backwards = Window.partitionBy("user_id").orderBy(F.desc("predicted_on"))
-    next_order = F.min("order_date").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    in_horizon = F.datediff("next_order", "predicted_on") <= horizon_days
+    asking = _in_lanes(predictions)
+    timeline = _timeline(asking, orders, [F.max("order_date").alias("order_date")])
+    later_days = _so_far(F.desc("predicted_on"), F.asc_nulls_last("lane"))
     answers = (
-        days.withColumn("next_order", next_order)
-        .where("asked")
-        .where(in_horizon)
-        .select(*_CUSTOMER_DAY, F.col("next_order").alias("first_rebuy_date"))
+        timeline.select(*_SLOT, F.min("order_date").over(later_days).alias("first_rebuy_date"))
+        .where("lane IS NOT NULL")
+        .where(F.datediff("first_rebuy_date", "predicted_on") <= horizon_days)
     )
     churned = F.col("first_rebuy_date").isNull().cast("int").alias("churned")
-    answered = predictions.join(answers, _CUSTOMER_DAY, "left")
+    answered = asking.join(answers, _SLOT, "left")
     return answered.select(*predictions.columns, "first_rebuy_date", churned)
 
 
@@ -122,19 +131,15 @@ def serving_skew(
     log: DataFrame, users: DataFrame, orders: DataFrame, tolerance: float = 0.005
 ) -> DataFrame:
     """Per month and feature: how often callers sent another value than training would compute."""
-    predictions = dated_predictions(log).select("prediction_id", *_CUSTOMER_DAY, *NUMERIC_FEATURES)
-    days = (
-        _timeline(predictions, orders)
-        .groupBy(_CUSTOMER_DAY)
-        .agg(F.max("asked").alias("asked"), *order_totals())
-    )
-    in_order = Window.partitionBy("user_id").orderBy("predicted_on")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = days.drop(*_CUSTOMER_DAY, "asked").columns
-    running = days.withColumns({name: merge_total(name).over(so_far) for name in totals})
+    logged = dated_predictions(log).select("prediction_id", *_CUSTOMER_DAY, *NUMERIC_FEATURES)
+    predictions = _in_lanes(logged)
+    timeline = _timeline(predictions, orders, order_totals())
+    history = _so_far(F.asc("predicted_on"), F.asc_nulls_first("lane"))
+    totals = timeline.drop(*_SLOT).columns
+    running = timeline.withColumns({name: merge_total(name).over(history) for name in totals})
     by_rule = F.struct(*feature_columns(F.col("predicted_on"), Vocabulary())).alias("rule")
-    with_history = running.where("asked AND last_date IS NOT NULL")
-    recomputed = join_profiles(with_history, users).select(*_CUSTOMER_DAY, by_rule)
+    with_history = running.where("lane IS NOT NULL AND last_date IS NOT NULL")
+    recomputed = join_profiles(with_history, users).select(*_SLOT, by_rule)
 
     gaps = [
         F.abs(F.col(name).cast("double") - F.col(f"rule.{name}")).alias(name)
@@ -143,7 +148,7 @@ def serving_skew(
     gap = F.col("gap")
     return (
         predictions.distinct()
-        .join(recomputed, _CUSTOMER_DAY)
+        .join(recomputed, _SLOT)
         .select(F.trunc("predicted_on", "month").alias("month"), *gaps)
         .unpivot("month", list(NUMERIC_FEATURES), "feature", "gap")
         .where(is_finite(gap))

@@ -27,6 +27,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def has_file(self, name: str) -> bool:
+        return self._files.isFile(self._child(name))
+
     def names(self) -> list[str]:
         entries = self._files.listStatus(self._as_path(self.path))
         return sorted(entry.getPath().getName() for entry in entries)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.sources.files import Folder
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 _CSV_LINES = "line_id BIGINT, file_name STRING, exported_at TIMESTAMP, line_no INT, raw_line STRING"
@@ -61,8 +63,11 @@ class Tables:
         else:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-        # The file source takes a single file only when it is named by a glob pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        entry = f"{name}.parquet"
+        if Folder(self.spark, self.folder).has_file(entry):
+            # The file source takes a single file only when it is named by a glob pattern.
+            entry = f"{{{entry}}}"
+        return reader.parquet(f"{self.folder}/{entry}")
 
     @property
     def users(self) -> DataFrame:
