@@ -1,13 +1,15 @@
-"""Finite values, safe deviations and piecewise linear maps."""
+"""Finite values, safe deviations, limits and exact literals."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TERMS_PER_SUM = 32
+
 
 def is_finite(value: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above them; null for null."""
@@ -34,27 +36,11 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D"
 
 
-def double_array(values: Iterable[float]) -> Column:
-    return F.expr(f"array({', '.join(map(double_sql, values))})")
-
-
-def piecewise_linear(x: Column, knots_x: Column, knots_y: Column) -> Column:
-    """Interpolate between knots, and stay flat outside them. Null for a null ``x``.
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL that adds the terms up. Partial sums keep the expression shallow if there are many."""
+    starts = range(0, len(terms), _TERMS_PER_SUM)
+    return " + ".join(f"({' + '.join(terms[at : at + _TERMS_PER_SUM])})" for at in starts)
 
-    ``knots_x`` rises strictly and ``knots_y`` never falls. The segment is found by bisection, so
-    the expression has the same size for any number of knots.
-    """
-    last = F.size(knots_x) - 1
 
-    def advance(found: Column, power: Column) -> Column:
-        further = found + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get(knots_x, further) <= x, further).otherwise(found)
-
-    def interpolate(left: Column) -> Column:
-        x0, x1 = F.get(knots_x, left), F.get(knots_x, left + 1)
-        y0, y1 = F.get(knots_y, left), F.get(knots_y, left + 1)
-        between = F.least(y0 + (y1 - y0) * ((x - x0) / (x1 - x0)), y1)
-        return F.when((left == last) | (x <= x0), y0).otherwise(between)
-
-    powers = F.sequence(F.log2(F.size(knots_x)).cast("int"), F.lit(0), F.lit(-1))
-    return F.when(x.isNotNull(), F.aggregate(powers, F.lit(0), advance, interpolate))
+def double_array(values: Iterable[float]) -> Column:
+    return F.expr(f"array({', '.join(map(double_sql, values))})")

@@ -9,11 +9,10 @@ read a member, and give null for one of another kind.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.evaluation import bind
 from lapsewatch.functions.numeric import is_finite
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -21,13 +20,7 @@ _STRING_MARK = "'"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 # Everything up to the next string that is not a member name, and then the rest of that string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
-_PLAIN_WHOLE_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.0++)?\z"
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+_SPELT_NUMBER = rf"\A{_STRING_MARK}-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 
 def _last_of_each_name(members: Column) -> Column:
@@ -76,27 +69,28 @@ def as_text(member: Column) -> Column:
 
 def as_number(member: Column) -> Column:
     """A finite JSON number, as a double."""
-    number = F.when(member.rlike(_NUMBER), member.try_cast("double"))
-    return bind(number, lambda value: F.when(is_finite(value), value))
+    return bind(member.try_cast("double"), lambda number: F.when(is_finite(number), number))
 
 
-def _spelling(member: Column) -> Column:
+def _as_number_text(member: Column) -> Column:
+    """Booleans, and strings that spell a JSON number, rewritten as number members."""
+    spells_number = member.startswith(_STRING_MARK) & member.rlike(_SPELT_NUMBER)
     booleans = F.when(member == "true", "1").when(member == "false", "0")
-    return F.coalesce(as_text(member), booleans, member)
+    return booleans.when(spells_number, as_text(member)).otherwise(member)
 
 
 def coerce_number(member: Column) -> Column:
     """A finite number, a string that spells one, or a boolean (1 or 0), as a double."""
-    return bind(_spelling(member), as_number)
+    return as_number(_as_number_text(member))
 
 
 def coerce_whole_number(member: Column) -> Column:
     """As ``coerce_number``, but a bigint, and null unless the value is whole and fits 64 bits."""
 
-    def whole(spelling: Column) -> Column:
-        number = as_number(spelling)
-        fits = (number == F.rint(number)) & (number >= -(2.0**63)) & (number < 2.0**63)
-        digits = F.substring_index(spelling, ".", 1).try_cast("bigint")
-        return F.when(spelling.rlike(_PLAIN_WHOLE_NUMBER), digits).when(fits, number.cast("bigint"))
+    def whole(text: Column) -> Column:
+        number = text.try_cast("double")
+        fits = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
+        # Plain digits are read directly, because a double cannot hold every 64-bit integer.
+        return F.coalesce(text.try_cast("bigint"), F.when(fits, number.cast("bigint")))
 
-    return bind(_spelling(member), whole)
+    return bind(_as_number_text(member), whole)

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
-from lapsewatch.functions.numeric import double_array, piecewise_linear
 from lapsewatch.models.base import Learner, Model
 from lapsewatch.operators.features import LABEL
-from lapsewatch.operators.isotonic import isotonic_knots
+from lapsewatch.operators.isotonic import isotonic_knots, with_interpolated
 from lapsewatch.operators.layout import union_all
 from lapsewatch.operators.sampling import FOLDS
 
@@ -36,20 +35,18 @@ class CalibratedModel:
 
     folds: Sequence[Fold]
 
-    def with_fold_scores(self, rows: DataFrame, name: str = "proba_churn") -> DataFrame:
-        """Add ``margin_k`` and ``proba_k`` for every fold k, and their mean probability."""
-        probabilities = {}
+    def with_fold_scores(self, rows: DataFrame) -> DataFrame:
+        """Add ``margin_k`` and ``proba_k`` for every fold k, and the mean as ``proba_churn``."""
         for k, fold in enumerate(self.folds):
             rows = fold.model.with_raw_score(rows, f"margin_{k}")
-            probabilities[f"proba_{k}"] = piecewise_linear(
-                F.col(f"margin_{k}"), double_array(fold.knots_x), double_array(fold.knots_y)
-            )
-        mean = F.expr(" + ".join(probabilities)) / len(self.folds)
-        return rows.withColumns(probabilities).withColumn(name, mean)
-
-    def with_probability(self, rows: DataFrame, name: str = "proba_churn") -> DataFrame:
-        """Add only the mean probability. It is null for null features."""
-        return self.with_fold_scores(rows, name).select(*rows.drop(name).columns, name)
+        for k, fold in enumerate(self.folds):
+            rows = with_interpolated(rows, f"margin_{k}", fold.knots_x, fold.knots_y, f"proba_{k}")
+        total = F.expr(" + ".join(f"proba_{k}" for k in range(len(self.folds))))
+        return rows.withColumn("proba_churn", total / len(self.folds))
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add only ``proba_churn``. It is null for null features."""
+        return self.with_fold_scores(rows).select(*rows.columns, "proba_churn")
 
 
 def fit_calibrated(

@@ -13,11 +13,11 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numeric import double_array, double_sql
+from lapsewatch.functions.evaluation import compiled_apart
+from lapsewatch.functions.numeric import double_array, double_sql, sum_sql
 from lapsewatch.models.base import FEATURES, TrainingSet, mllib_vectors
 from lapsewatch.sources.files import Record
 
-_TERMS_PER_SUM = 32
 # An axis with less variance than this holds nothing but floating-point error.
 _NOISE_VARIANCE = 1e-12
 
@@ -37,10 +37,7 @@ class LinearModel:
             f"{double_sql(weight)} * {FEATURES}[{at}] / {double_sql(scale)}"
             for at, (weight, scale) in enumerate(zip(self.weights, self.scales, strict=True))
         ]
-        # Partial sums keep the expression of a wide model shallow.
-        starts = range(0, len(terms), _TERMS_PER_SUM)
-        sums = [" + ".join(terms[start : start + _TERMS_PER_SUM]) for start in starts]
-        return F.expr(" + ".join(f"({partial})" for partial in sums))
+        return compiled_apart(F.expr(sum_sql(terms)))
 
     def with_raw_score(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, self.margin())

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numeric import piecewise_linear
+from lapsewatch.models.base import FEATURES
 from lapsewatch.models.bundle import Bundle, BundleError
 from lapsewatch.models.calibration import CalibratedModel, Fold
 from lapsewatch.models.logistic import LinearModel
+from lapsewatch.operators.layout import union_all
 
 MAX_RELEASES = 1_000
 
@@ -89,25 +90,21 @@ def release_health(releases: DataFrame) -> DataFrame:
 
     Raises ``BundleError`` if there is no release or one is incomplete.
     """
-    complete = F.expr("size(folds) > 0 AND size(feature_cols) > 0 AND threshold_top10 IS NOT NULL")
-    version = F.col("model_version")
-    current, broken = releases.agg(
-        F.max(version), F.min(F.when(~complete.eqNullSafe(True), version))
-    ).first()
-    if current is None:
+    bundles = released_bundles(releases)
+    if not bundles:
         raise BundleError("No model bundle has been released.")
-    if broken is not None:
-        raise BundleError(f"Model bundle {broken} lacks its model, feature list or threshold.")
+    version = F.col("model_version")
 
-    def add_fold(total: Column, fold: Column) -> Column:
-        return total + piecewise_linear(fold["intercept"], fold["knots_x"], fold["knots_y"])
+    def score_zero_row(bundle: Bundle) -> DataFrame:
+        release = releases.where(version == bundle.model_version)
+        return bundle.score(release.withColumn(FEATURES, bundle.align({})))
 
-    return releases.select(
+    return union_all(map(score_zero_row, bundles)).select(
         version,
         F.lit("ok").alias("status"),
         F.lit(True).alias("model_loaded"),
         F.size("feature_cols").alias("n_features_expected"),
         "threshold_top10",
-        (F.aggregate("folds", F.lit(0.0), add_fold) / F.size("folds")).alias("zero_row_proba"),
-        (version == current).alias("is_current"),
+        F.col("proba_churn").alias("zero_row_proba"),
+        (version == bundles[-1].model_version).alias("is_current"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, periods_since_epoch
-from lapsewatch.functions.strict_json import as_number, as_text, bind, json_members
+from lapsewatch.functions.strict_json import as_number, as_text, json_members
 from lapsewatch.models.releases import Deployment
 from lapsewatch.operators.layout import spread
 from lapsewatch.operators.ordered import Measure, accumulate, before, in_ranges
@@ -22,7 +22,7 @@ THRESHOLD_TOLERANCE = 1e-9
 
 def judge_probes(probes: DataFrame) -> DataFrame:
     """Add the members of the ``answer``, and ``ok``: code 200 and a JSON status of "ok"."""
-    status = bind(F.col("answer")["status"], as_text)
+    status = as_text(F.col("answer")["status"])
     answer = F.when(F.col("http_status") == 200, json_members(F.col("body")))
     answered = spread(probes, ["probe_id"]).withColumn("answer", answer)
     return answered.withColumn("ok", status.eqNullSafe("ok"))
@@ -100,7 +100,7 @@ def release_confirmations(probes: DataFrame, deployments: Sequence[Deployment])
             live = F.when(deployment.covers(F.col("ts")), facts).otherwise(live)
 
     def answered(name: str) -> Column:
-        return bind(F.col("answer")[name], as_number)
+        return as_number(F.col("answer")[name])
 
     confirms = (
         F.col("ok")

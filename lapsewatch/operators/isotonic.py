@@ -7,12 +7,15 @@ Those are few: their churn rates are distinct fractions, so n rows leave at most
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.numeric import double_array
 from lapsewatch.operators.ordered import BLOCK, in_ranges
 
 
@@ -76,3 +79,23 @@ def isotonic_fit(
         .select(*by, score, "customers", "churners", rate_so_far.alias("calibrated"))
         .where(F.col("customers").isNotNull())
     )
+
+
+def with_interpolated(
+    rows: DataFrame, score: str, knots_x: Sequence[float], knots_y: Sequence[float], name: str
+) -> DataFrame:
+    """Map a score through knots: linear between them, flat outside, and null for null.
+
+    ``knots_x`` rises strictly and ``knots_y`` never falls. The segment is found by bisection, so
+    the plan has the same size for any number of knots.
+    """
+    splits = [-math.inf, *knots_x, math.inf]
+    passed = Bucketizer(splits=splits, inputCol=score, outputCol="_passed", handleInvalid="keep")
+    right = F.col("_passed").cast("int")
+    (x0, x1), (y0, y1) = (
+        (F.get(knots, right - 1), F.get(knots, right))
+        for knots in (double_array(knots_x), double_array(knots_y))
+    )
+    between = F.least(y0 + (y1 - y0) * ((F.col(score) - x0) / (x1 - x0)), y1)
+    mapped = F.when(right == 0, knots_y[0]).when(right >= len(knots_x), knots_y[-1])
+    return passed.transform(rows).withColumn(name, mapped.otherwise(between)).drop("_passed")

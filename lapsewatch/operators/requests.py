@@ -11,11 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.evaluation import bind
 from lapsewatch.functions.levels import one_hot, respell
+from lapsewatch.functions.numeric import sum_sql
 from lapsewatch.functions.strict_json import (
     as_object,
     as_text,
-    bind,
     coerce_number,
     coerce_whole_number,
     json_members,
@@ -87,10 +88,11 @@ def align_sparse(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """
     sent = F.col("sent")
     aligned = F.array(*(F.coalesce(sent[name], F.lit(0.0)) for name in feature_cols))
+    total = F.expr(sum_sql([f"aligned[{at}]" for at in range(len(feature_cols))]))
     reason = (
         F.when(sent.isNull(), "invalid")
         .when(F.size(sent) == 0, "empty")
-        .when(F.expr("aggregate(aligned, 0D, (total, value) -> total + value) = 0"), "zero_sum")
+        .when(total == 0, "zero_sum")
     )
     return decoded.withColumn("aligned", aligned).withColumn("reject_reason", reason)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.evaluation import compiled_apart
 from lapsewatch.operators.ordered import BLOCK, accumulate, row_number
 
 _WELL_FORMED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -91,7 +92,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def parse_lines(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
@@ -106,15 +107,19 @@ def parse_lines(lines: DataFrame, extract: ExtractFormat) -> DataFrame:
     # Spark's own CSV parser would repair broken quoting and drop control characters.
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_WELL_FORMED_FIELD}),"))
     split = lines.where("line_no != 1").withColumn("fields", F.when(well_formed, fields))
-    texts = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(extract.names)}
-    typed = split.withColumns({each.name: each.value(texts[each.name]) for each in extract.fields})
+    values, lost = {}, []
+    for at, field in enumerate(extract.fields):
+        written = F.get("fields", at)
+        filled = ~written.isin("", '""')
+        values[field.name] = compiled_apart(F.when(filled, field.value(_unquoted(written))))
+        lost.append(filled & F.col(field.name).isNull())
 
-    lost = [text.isNotNull() & F.col(name).isNull() for name, text in texts.items()]
     bad_value = F.greatest(F.col(extract.key).isNull(), *lost)
     reason = F.when(F.col("fields").isNull(), "malformed").when(bad_value, "bad_value")
     accepted = F.col("reject_reason").isNull()
     return (
-        typed.withColumn("reject_reason", reason)
+        split.withColumns(values)
+        .withColumn("reject_reason", reason)
         .withColumns({name: F.when(accepted, F.col(name)) for name in extract.names})
         .drop("fields")
     )

@@ -5,9 +5,9 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numeric import double_array, piecewise_linear
+from lapsewatch.functions.numeric import double_array
 from lapsewatch.operators import metrics
-from lapsewatch.operators.isotonic import isotonic_knots
+from lapsewatch.operators.isotonic import isotonic_knots, with_interpolated
 from lapsewatch.queries import evaluation
 from tests import brute_force
 from tests.helpers import records, stored_rows
@@ -61,10 +61,10 @@ def test_knots_pool_ties_and_violators(spark):
 
 
 @pytest.mark.parametrize("knots", [1, 2, 3, 4, 7, 8, 9, 500])
-def test_piecewise_linear_equals_numpy(spark, knots):
+def test_interpolation_between_knots_equals_numpy(spark, knots):
     random = np.random.default_rng(knots)
     xs, ys = np.sort(random.normal(size=knots)), np.sort(random.random(knots).round(1))
     points = [*xs, *random.normal(size=200, scale=2), -1e300, 1e300]
     rows = spark.range(1).select(F.explode(double_array(points)).alias("x"))
-    mapped = rows.select(piecewise_linear(F.col("x"), double_array(xs), double_array(ys)))
-    assert [y for (y,) in mapped.collect()] == pytest.approx(np.interp(points, xs, ys))
+    mapped = with_interpolated(rows, "x", xs.tolist(), ys.tolist(), "y")
+    assert [row.y for row in mapped.collect()] == pytest.approx(np.interp(points, xs, ys))

@@ -11,13 +11,15 @@ from lapsewatch.operators.backfill import snapshot_series
 from lapsewatch.operators.features import churn_features, churn_labels
 from lapsewatch.operators.layout import lookup_table
 from lapsewatch.operators.retention import risk_summaries
-from lapsewatch.operators.scoring import replay_sparse, score_sparse, score_typed
+from lapsewatch.operators.scoring import replay_sparse, score_customers, score_sparse, score_typed
 from lapsewatch.queries.calendar import BACKFILL_DAYS, TRAINING
+from lapsewatch.sources.extracts import ORDERS, parse_lines
+from tests.helpers import configured
 
 
-def _plan(rows) -> str:
+def _plan(rows, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -51,6 +53,19 @@ def test_scoring_decodes_each_body_once_in_the_jvm_without_a_shuffle(small, scor
     assert _count(plan, "Exchange") == 0 and "Python" not in plan
 
 
+def test_scoring_and_parsing_stay_within_the_method_size_that_the_jvm_compiles(spark, small):
+    bundle = released_bundle(small.releases)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stages = [
+            score_typed(small.read("typed_requests"), bundle),
+            score_sparse(small.read("sparse_requests"), bundle),
+            score_customers(churn_features(small.users, small.orders, TRAINING), bundle),
+            parse_lines(small.read("order_csv_lines"), ORDERS),
+        ]
+        code = "".join(_plan(rows, "codegen") for rows in stages)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_a_replay_pushes_each_deployment_period_to_the_scan(small):
     plan = _plan(replay_sparse(small.read("sparse_requests"), deployments(small.releases)))
     assert len(re.findall(r"PushedFilters: .*Than\w*\(received_at", plan)) == _count(plan, "Scan")
