@@ -20,7 +20,7 @@ from lapsewatch.sources.workspace import materialize
 THRESHOLD_TOLERANCE = 1e-9
 
 
-def judge_probes(probes: DataFrame) -> DataFrame:
+def assess_probes(probes: DataFrame) -> DataFrame:
     """Add the members of the ``answer``, and ``ok``: code 200 and a JSON status of "ok"."""
     status = as_text(F.col("answer")["status"])
     answer = F.when(F.col("http_status") == 200, json_members(F.col("body")))
@@ -29,9 +29,9 @@ def judge_probes(probes: DataFrame) -> DataFrame:
 
 
 def _along_replicas(probes: DataFrame, order: Sequence[Column], **measures: Measure) -> DataFrame:
-    """The judged probes with measures taken per replica. Storing them decodes each body once."""
-    judged = materialize(judge_probes(probes).select("replica", "ts", "probe_id", "ok"))
-    return accumulate(in_ranges(judged, "replica", *order), ["replica"], order, **measures)
+    """The assessed probes with measures taken per replica. Storing them decodes each body once."""
+    assessed = materialize(assess_probes(probes).select("replica", "ts", "probe_id", "ok"))
+    return accumulate(in_ranges(assessed, "replica", *order), ["replica"], order, **measures)
 
 
 def availability_by_replica(probes: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def release_confirmations(probes: DataFrame, deployments: Sequence[Deployment])
         & (F.abs(answered("threshold_top10") - F.col("live.threshold")) <= THRESHOLD_TOLERANCE)
     )
     return (
-        judge_probes(probes.withColumn("live", live).where("live IS NOT NULL"))
+        assess_probes(probes.withColumn("live", live).where("live IS NOT NULL"))
         .select("live.model_version", "replica", "ts", "ok", confirms.alias("confirms"))
         .groupBy("model_version", "replica")
         .agg(

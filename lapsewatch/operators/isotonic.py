@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -31,17 +32,19 @@ def _fitted_spans(blocks: DataFrame, by: Sequence[str], score: str) -> DataFrame
 
     def pool(spans: pd.DataFrame) -> pd.DataFrame:
         spans = spans.sort_values("low", ignore_index=True)
-        pools: list[tuple[int, int, int]] = []
-        for size, churners in zip(spans["customers"].tolist(), spans["churners"].tolist()):
-            members = 1
-            while pools and pools[-1][2] * size >= churners * pools[-1][1]:
-                members, size, churners = map(sum, zip(pools.pop(), (members, size, churners)))
-            pools.append((members, size, churners))
-        found = pd.DataFrame(pools, columns=["members", "size", "churners"])
-        rates = (found["churners"] / found["size"]).repeat(found["members"])
-        merged = spans.assign(rate=rates.to_numpy()).groupby([rates.index, spans[BLOCK]])
-        rules = {"high": "last", "customers": "sum", "churners": "sum"}
-        return merged.agg({name: rules.get(name, "first") for name in spans}).reset_index(drop=True)
+        customers, churners = ([0, *spans[n].cumsum().tolist()] for n in ("customers", "churners"))
+
+        def rate(start: int, end: int) -> float:
+            return (churners[end] - churners[start]) / (customers[end] - customers[start])
+
+        cuts = [0]
+        for end in range(1, len(spans) + 1):
+            while len(cuts) > 1 and rate(cuts[-2], cuts[-1]) >= rate(cuts[-1], end):
+                cuts.pop()
+            cuts.append(end)
+        spans["rate"] = np.repeat(list(map(rate, cuts, cuts[1:])), np.diff(cuts))
+        pooled = spans.groupby([*by, BLOCK, "rate"], as_index=False, dropna=False)
+        return pooled.agg({"low": "min", "high": "max", "customers": "sum", "churners": "sum"})
 
     spans = blocks.select(
         *by,

@@ -27,7 +27,7 @@ def lookup_table(figures: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Da
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give every core a share of a table with few input splits, ahead of costly parsing.
+    """Give every core a share of a table with few input splits, ahead of costly work per row.
 
     A larger table, or a stream, is returned as it is.
     """

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import utc_day
+from lapsewatch.functions.dates import on_utc_days, utc_day
 from lapsewatch.functions.levels import level_or_unknown
 from lapsewatch.functions.numeric import is_finite
 from lapsewatch.functions.risk import labelled_high_risk
@@ -56,7 +56,8 @@ def dated_predictions(log: DataFrame) -> DataFrame:
 
 def decided_predictions(log: DataFrame, as_of: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The ``dated_predictions`` whose horizon has ended by ``as_of``."""
-    return dated_predictions(log).where(F.col("predicted_on") <= as_of - timedelta(horizon_days))
+    last_decided = as_of - timedelta(horizon_days)
+    return dated_predictions(log.where(on_utc_days("logged_at", last=last_decided)))
 
 
 def with_outcome(

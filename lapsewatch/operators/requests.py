@@ -55,7 +55,7 @@ def answer_once(requests: DataFrame, answer: Callable[..., DataFrame], *argument
     return answer(spread(requests, ["request_id"]), *arguments).distinct()
 
 
-def verdict_columns() -> list[Column | str]:
+def status_columns() -> list[Column | str]:
     """What every answer starts with. Only a rejected request keeps its body."""
     accepted = F.col("reject_reason").isNull()
     body = F.when(~accepted, F.col("body")).alias("body")
@@ -63,10 +63,10 @@ def verdict_columns() -> list[Column | str]:
     return [*request, accepted.alias("accepted"), "reject_reason", body]
 
 
-def _model_inputs(judged: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+def _model_inputs(assessed: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     accepted = F.col("reject_reason").isNull()
     shown = [F.when(accepted, value.cast("double")).alias(name) for name, value in values.items()]
-    return judged.select("request_id", "reject_reason", *shown)
+    return assessed.select("request_id", "reject_reason", *shown)
 
 
 def decode_sparse(requests: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def align_sparse(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
 
 
 def sparse_model_inputs(requests: DataFrame) -> DataFrame:
-    """The verdict and the standard features of each sparse request; null for a rejected one."""
+    """The status and the standard features of each sparse request; null for a rejected one."""
     aligned = align_sparse(decode_sparse(requests), STANDARD.names)
     values = {name: F.get("aligned", at) for at, name in enumerate(STANDARD.names)}
     return _model_inputs(aligned, values)
@@ -155,8 +155,8 @@ def decode_typed(requests: DataFrame) -> DataFrame:
 
 
 def validate_typed(requests: DataFrame) -> DataFrame:
-    """The verdict on each typed request, with its ``bad_fields``."""
-    return decode_typed(requests).select(*verdict_columns(), "bad_fields")
+    """The status of each typed request, with its ``bad_fields``."""
+    return decode_typed(requests).select(*status_columns(), "bad_fields")
 
 
 def encode_typed(vocabulary: Vocabulary = STANDARD) -> dict[str, Column]:
@@ -174,5 +174,5 @@ def encode_typed(vocabulary: Vocabulary = STANDARD) -> dict[str, Column]:
 
 
 def typed_model_inputs(requests: DataFrame) -> DataFrame:
-    """The verdict and the standard features of each typed request; null for a rejected one."""
+    """The status and the standard features of each typed request; null for a rejected one."""
     return _model_inputs(decode_typed(requests), encode_typed())

@@ -18,7 +18,7 @@ from lapsewatch.operators.requests import (
     decode_sparse,
     decode_typed,
     encode_typed,
-    verdict_columns,
+    status_columns,
 )
 
 # The request fields that the prediction log keeps, as the caller sent them.
@@ -36,7 +36,7 @@ def _version(bundle: Bundle | None) -> Column:
 def _score_decoded(decoded: DataFrame, bundle: Bundle) -> DataFrame:
     aligned = align_sparse(decoded, bundle.feature_cols)
     return bundle.score(aligned.withColumn(FEATURES, F.when(_accepted(), F.col("aligned")))).select(
-        *verdict_columns(),
+        *status_columns(),
         "proba_churn",
         is_top_risk(F.col("proba_churn"), bundle.threshold_top10).alias("is_top10_risk"),
         F.when(_accepted(), bundle.threshold_top10).alias("threshold_top10"),
@@ -62,7 +62,7 @@ def score_typed(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """Answer typed requests, keeping the fields that the prediction log needs."""
     vector = F.when(_accepted(), bundle.align(encode_typed(bundle.vocabulary)))
     return bundle.score(decode_typed(requests).withColumn(FEATURES, vector)).select(
-        *verdict_columns(),
+        *status_columns(),
         "bad_fields",
         "proba_churn",
         risk_label(F.col("proba_churn"), bundle.threshold_top10).alias("riesgo"),
@@ -125,14 +125,14 @@ def compare_bundles(features: DataFrame, bundles: Sequence[Bundle]) -> DataFrame
     """
     if not bundles:
         raise BundleError("There is no model bundle to compare.")
-    verdicts = []
+    results = []
     for at, bundle in enumerate(sorted(bundles, key=lambda bundle: bundle.model_version)):
         features = _with_customer_score(features, bundle).withColumnRenamed("proba_churn", f"p{at}")
         score = F.col(f"p{at}")
         flag = is_top_risk(score, bundle.threshold_top10)
-        verdicts.append(F.struct(_version(bundle), score.alias("score"), flag.alias("flag")))
+        results.append(F.struct(_version(bundle), score.alias("score"), flag.alias("flag")))
     return (
-        features.select(verdicts[-1].alias("current"), F.inline(F.array(*verdicts)))
+        features.select(results[-1].alias("current"), F.inline(F.array(*results)))
         .groupBy("model_version")
         .agg(
             F.count("*").alias("customers"),

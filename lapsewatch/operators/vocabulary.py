@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.ordered import accumulate, in_ranges, through
 from lapsewatch.operators.snapshot import Snapshot, order_history
+from lapsewatch.sources.workspace import materialize
 
 # The features that every model starts with, in model order.
 BASE_FEATURES = (
@@ -84,20 +85,40 @@ class Vocabulary:
 STANDARD = Vocabulary(CATEGORIES, REGIONS[1:], CANALS[1:])
 
 
+def _level_occurrences(users: DataFrame, orders: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The ``level`` of every order in history and of every buyer; ``kind`` indexes the prefixes."""
+    history = order_history(orders, snapshot)
+    buyers = users.join(history.select("user_id").distinct(), "user_id", "left_semi")
+    categories = history.selectExpr("0 AS kind", "category AS level")
+    return categories.union(buyers.selectExpr("stack(2, 1, region, 2, canal)")).dropna()
+
+
+def common_vocabulary(
+    users: DataFrame, orders: DataFrame, snapshot: Snapshot, min_share: float = 0.005
+) -> Vocabulary:
+    """Like ``learn_vocabulary``, but only of the levels that at least ``min_share`` of rows have.
+
+    New products and channels become features, while misspellings do not, and the share bounds the
+    number of levels whatever the data.
+    """
+    levels = _level_occurrences(users, orders, snapshot)
+    counts = materialize(levels.groupBy("kind", "level").count())
+    one_row_per_kind = F.broadcast(counts.groupBy("kind").agg(F.sum("count").alias("total")))
+    is_common = F.col("count") >= min_share * F.col("total")
+    rows = counts.join(one_row_per_kind, "kind").where(is_common).collect()
+    categories, regions, canals = (
+        tuple(sorted(row.level for row in rows if row.kind == kind)) for kind in range(3)
+    )
+    return Vocabulary(categories, regions[1:], canals[1:])
+
+
 def learn_vocabulary(users: DataFrame, orders: DataFrame, snapshot: Snapshot) -> DataFrame:
     """One row per feature, with its ``position`` and ``level``.
 
     Levels are taken as stored and sorted by code point. The first region and the first channel
     are the baselines and get no flag.
     """
-    history = order_history(orders, snapshot)
-    buyers = users.join(history.select("user_id").distinct(), "user_id", "left_semi")
-    levels = (
-        history.selectExpr("0 AS kind", "category AS level")
-        .union(buyers.selectExpr("stack(2, 1, region, 2, canal)"))
-        .where("level IS NOT NULL")
-        .distinct()
-    )
+    levels = _level_occurrences(users, orders, snapshot).distinct()
     kind = F.col("kind")
     counted = accumulate(
         in_ranges(levels, "kind", "level"),

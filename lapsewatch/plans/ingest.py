@@ -20,10 +20,10 @@ def _sort_out(lines: DataFrame, extract: ExtractFormat) -> tuple[DataFrame, Data
     """The accepted records and the rejected lines, from one pass of parsing."""
     parsed = parse_lines(spread(lines, ["line_id"]), extract)
     refused = F.col("reject_reason").isNotNull()
-    judged = materialize(parsed.withColumn("raw_line", F.when(refused, F.col("raw_line"))))
+    assessed = materialize(parsed.withColumn("raw_line", F.when(refused, F.col("raw_line"))))
     return (
-        judged.where(~refused).select(*_LINE, "exported_at", *extract.names),
-        judged.where(refused).select(*_LINE, "line_no", "raw_line", "reject_reason"),
+        assessed.where(~refused).select(*_LINE, "exported_at", *extract.names),
+        assessed.where(refused).select(*_LINE, "line_no", "raw_line", "reject_reason"),
     )
 
 

@@ -14,7 +14,7 @@ from lapsewatch.operators.requests import (
     answer_once,
     decode_sparse,
     validate_typed,
-    verdict_columns,
+    status_columns,
     without_retries,
 )
 from lapsewatch.operators.scoring import (
@@ -35,28 +35,28 @@ def rejected_requests(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/rejected", ["request_id"])
 
 
-def _quarantine(judged: DataFrame, folder: str, *details: str) -> None:
-    rejected = judged.where(F.col("reject_reason").isNotNull())
+def _quarantine(assessed: DataFrame, folder: str, *details: str) -> None:
+    rejected = assessed.where(F.col("reject_reason").isNotNull())
     kept = rejected.select("request_id", "received_at", "body", "reject_reason", *details)
-    rejected_requests(judged.sparkSession, folder).upsert(kept)
+    rejected_requests(assessed.sparkSession, folder).upsert(kept)
 
 
 def run_sparse_parsing(requests: DataFrame, folder: str) -> DataFrame:
     """One row per valid request and feature sent. Invalid bodies are quarantined."""
     decoded = decode_sparse(without_retries(requests))
     reason = F.when(F.col("sent").isNull(), "invalid")
-    judged = materialize(
-        decoded.withColumn("reject_reason", reason).select(*verdict_columns(), "sent")
+    assessed = materialize(
+        decoded.withColumn("reject_reason", reason).select(*status_columns(), "sent")
     )
-    _quarantine(judged, folder)
-    return judged.select("request_id", F.explode("sent").alias("feature", "value"))
+    _quarantine(assessed, folder)
+    return assessed.select("request_id", F.explode("sent").alias("feature", "value"))
 
 
 def run_typed_validation(requests: DataFrame, folder: str) -> DataFrame:
-    """The verdict on every typed request. Rejected ones are quarantined."""
-    judged = materialize(answer_once(requests, validate_typed))
-    _quarantine(judged, folder, "bad_fields")
-    return judged.select("request_id", "reject_reason", "bad_fields")
+    """The status of every typed request. Rejected ones are quarantined."""
+    assessed = materialize(answer_once(requests, validate_typed))
+    _quarantine(assessed, folder, "bad_fields")
+    return assessed.select("request_id", "reject_reason", "bad_fields")
 
 
 def run_sparse_scoring(requests: DataFrame, bundle: Bundle, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH lines AS (FROM order_csv_lines),
-judged AS (
+assessed AS (
     SELECT line_id, f,
            CASE WHEN len(f) IS DISTINCT FROM 6 THEN 'malformed'
                 WHEN NOT regexp_full_match(f[1], '-?\d+')
@@ -14,4 +14,4 @@ judged AS (
 )
 SELECT line_id, v[1]::BIGINT AS user_id, v[2] AS order_id, v[3]::DATE AS order_date,
        v[4]::DECIMAL(18, 2) AS amount, v[5] AS category, v[6]::INT AS coupon_flag, reject_reason
-FROM (SELECT *, if(reject_reason IS NULL, f, NULL) AS v FROM judged)
+FROM (SELECT *, if(reject_reason IS NULL, f, NULL) AS v FROM assessed)

@@ -1,5 +1,5 @@
 WITH lines AS (FROM user_csv_lines),
-judged AS (
+assessed AS (
     SELECT line_id, f,
            CASE WHEN len(f) IS DISTINCT FROM 4 THEN 'malformed'
                 WHEN try_cast(f[1] AS BIGINT) IS NULL OR NOT regexp_full_match(f[1], '-?\d+')
@@ -10,4 +10,4 @@ judged AS (
 )
 SELECT line_id, v[1]::BIGINT AS user_id, v[2]::DATE AS signup_date, v[3] AS region, v[4] AS canal,
        reject_reason
-FROM (SELECT *, if(reject_reason IS NULL, f, NULL) AS v FROM judged)
+FROM (SELECT *, if(reject_reason IS NULL, f, NULL) AS v FROM assessed)

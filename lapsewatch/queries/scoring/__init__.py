@@ -25,7 +25,7 @@ def parse_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed request's verdict and failing fields; rejected ones are quarantined."""
+    """Every typed request's status and failing fields; rejected ones are quarantined."""
     typed = Tables(spark, data_dir).read("typed_requests")
     return scoring.run_typed_validation(typed, run_folder(spark, "typed-validation"))
 

@@ -19,7 +19,7 @@ WITH aligned AS (
 ), summed AS (
     SELECT *, list_sum(list_value(*COLUMNS(* EXCLUDE (request_id, valid, sent)))) AS total
     FROM aligned
-), judged AS (
+), assessed AS (
     SELECT * EXCLUDE (valid, sent, total),
            CASE WHEN NOT valid THEN 'invalid'
                 WHEN sent IS NULL THEN 'empty'
@@ -29,4 +29,4 @@ WITH aligned AS (
 )
 SELECT request_id, reject_reason,
        if(reject_reason IS NULL, COLUMNS(* EXCLUDE (request_id, reject_reason)), NULL) AS "\0"
-FROM judged
+FROM assessed

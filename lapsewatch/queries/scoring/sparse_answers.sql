@@ -1,6 +1,6 @@
 -- Answers to the decoded requests of `routed`, which the enclosing query defines with the
 -- model_version that serves each.
-WITH judged AS (
+WITH assessed AS (
     SELECT *,
            CASE WHEN model_version IS NULL THEN 'no_model'
                 WHEN NOT valid THEN 'invalid'
@@ -11,8 +11,8 @@ WITH judged AS (
     FROM routed
     LEFT JOIN model_bundles USING (model_version)
 ), inputs AS (
-    SELECT request_id AS id, model_version, sent AS named FROM judged WHERE reject_reason IS NULL
+    SELECT request_id AS id, model_version, sent AS named FROM assessed WHERE reject_reason IS NULL
 )
-SELECT judged.*, proba_churn, proba_churn >= threshold_top10 AS is_top10_risk
-FROM judged
-LEFT JOIN $bundle_scores scores ON scores.id = judged.request_id
+SELECT assessed.*, proba_churn, proba_churn >= threshold_top10 AS is_top10_risk
+FROM assessed
+LEFT JOIN $bundle_scores scores ON scores.id = assessed.request_id

@@ -3,7 +3,7 @@ WITH checked AS (
            ok AND try_cast(answered_width::VARCHAR AS DOUBLE) = len(feature_cols)
               AND abs(try_cast(answered_threshold::VARCHAR AS DOUBLE) - threshold_top10) <= 1e-9
                AS confirms
-    FROM $judged_probes probes
+    FROM $assessed_probes probes
     ASOF JOIN $deployments live ON ts >= deployed_at
 )
 SELECT model_version, replica,

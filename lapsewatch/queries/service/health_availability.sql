@@ -1,7 +1,7 @@
 WITH stretches AS (
     SELECT replica, ok, ts AT TIME ZONE 'UTC' AS since,
            lead(ts AT TIME ZONE 'UTC') OVER (PARTITION BY replica ORDER BY ts, probe_id) AS till
-    FROM $judged_probes
+    FROM $assessed_probes
 ), pieces AS (
     SELECT *, epoch_us(least(till, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(since, midnight))
         AS micros

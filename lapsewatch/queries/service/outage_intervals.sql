@@ -1,7 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER in_order AS place, lag(ok) OVER in_order AS ok_before,
            count(*) OVER (PARTITION BY replica) AS probes
-    FROM $judged_probes
+    FROM $assessed_probes
     WINDOW in_order AS (PARTITION BY replica ORDER BY ts, probe_id)
 )
 SELECT probe_id AS first_probe_id, replica, ts AS started_at,

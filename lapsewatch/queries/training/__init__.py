@@ -15,7 +15,7 @@ from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.models.releases import released_bundles
 from lapsewatch.operators import sampling
 from lapsewatch.operators.features import LABEL, churn_features, churn_labels
-from lapsewatch.operators.layout import union_all
+from lapsewatch.operators.layout import spread, union_all
 from lapsewatch.operators.requests import answer_once
 from lapsewatch.operators.scaling import apply_scales
 from lapsewatch.operators.scoring import score_sparse, score_typed
@@ -63,7 +63,7 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_score(tables: Tables, learner: ForestLearner | BoostingLearner) -> DataFrame:
     examples = training.split_examples(tables.users, tables.orders, TRAINING)
     model = learner.fit(examples.where("split = 'train'"))
-    scored = model.with_probability(examples, "proba_churn")
+    scored = model.with_probability(spread(examples, ["user_id"]), "proba_churn")
     return scored.select("user_id", LABEL, "split", "proba_churn")
 
 

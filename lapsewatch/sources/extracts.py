@@ -1,4 +1,4 @@
-"""CSV extracts of users and orders. Every line is judged on its own."""
+"""CSV extracts of users and orders. Every line is assessed on its own."""
 
 from __future__ import annotations
 

@@ -37,6 +37,11 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """These files never hold null text, so an empty text field was an empty string."""
+    return spark.read.schema(schema).options(multiLine="true", **CSV_FORMAT).csv(path).fillna("")
+
+
 def export_scores(scored: DataFrame, folder: str, per_run: bool = False) -> DataFrame:
     """Replace ``folder/holdout_scores`` by these scores and labels as CSV, and read them back.
 
@@ -48,7 +53,7 @@ def export_scores(scored: DataFrame, folder: str, per_run: bool = False) -> Data
     writer = writer.partitionBy(runs).options(partitionOverwriteMode="static", **CSV_FORMAT)
     writer.csv(path, mode="overwrite")
     schema = SCORE_EXPORT_SCHEMA + (", run_id BIGINT" if per_run else "")
-    return scored.sparkSession.read.schema(schema).options(**CSV_FORMAT).csv(path)
+    return _read_csv(scored.sparkSession, path, schema)
 
 
 def log_predictions(entries: DataFrame, path: str) -> None:
@@ -60,7 +65,5 @@ def log_predictions(entries: DataFrame, path: str) -> None:
 
 def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
     """The entries that ``log_predictions`` has written."""
-    reader = spark.read.schema(PREDICTION_LOG_SCHEMA).options(multiLine="true", **CSV_FORMAT)
-    # Region and channel are required in a request, so an empty field was an empty string.
-    entries = reader.csv(path).fillna("", ["region", "canal"])
+    entries = _read_csv(spark, path, PREDICTION_LOG_SCHEMA)
     return entries.withColumnRenamed("timestamp", "logged_at")

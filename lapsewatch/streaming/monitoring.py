@@ -47,10 +47,10 @@ def mean_drift(
     def store(changed: DataFrame, batch: int) -> None:
         shift = drift.mean_shift()
         drifted = outside(shift, -limits.mean_shift, limits.mean_shift)
-        judged = changed.join(one_row_per_feature, "feature", "left").select(
+        assessed = changed.join(one_row_per_feature, "feature", "left").select(
             *changed.columns, shift.alias("mean_shift"), drifted.alias("drifted")
         )
-        days.upsert(judged, batch)
+        days.upsert(assessed, batch)
 
     watched = log.select("prediction_id", "logged_at", *drift.NUMERIC_FEATURES)
     predictions = each_once(watched, "prediction_id", "logged_at", late_limit)
@@ -64,7 +64,7 @@ def mean_drift(
 
 
 def _confusion(events: DataFrame, horizon_days: int, sign: int) -> DataFrame:
-    """What the predictions among ``events`` add to the counts, judged by the orders among them."""
+    """What the predictions among ``events`` add to the counts, given the orders among them."""
     is_order = F.col("model_version").isNull()
     orders = events.where(is_order).selectExpr("user_id", "day AS order_date")
     predictions = events.where(~is_order).withColumnRenamed("day", "predicted_on")

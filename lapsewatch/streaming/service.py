@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.approximate import RANK_ACCURACY
-from lapsewatch.operators.health import judge_probes
+from lapsewatch.operators.health import assess_probes
 from lapsewatch.operators.service import (
     EXPECTED_REFUSALS,
     LATENCY_QUANTILE,
@@ -50,7 +50,7 @@ def availability(probes: DataFrame, folder: str, late_limit: str | None = None)
         hours.upsert(figures, batch)
 
     counts = (
-        judge_probes(bounded_lateness(probes, "ts", late_limit))
+        assess_probes(bounded_lateness(probes, "ts", late_limit))
         .groupBy(F.window("ts", "1 hour"), "replica")
         .agg(F.count("*").alias("probes"), F.count_if("ok").alias("ok_probes"))
     )
