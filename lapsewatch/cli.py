@@ -153,7 +153,7 @@ def _stream_job(tables: Tables, args: Namespace) -> StreamJob:
             return live_service.error_rate(stream("service_log"), out, **late)
         case "outcomes":
             log, orders = stream("prediction_log"), stream("shop_orders")
-            return live_monitoring.flag_outcomes(log, orders, out)
+            return live_monitoring.flag_outcomes(log, orders, out, **late)
         case "drift" if args.snapshot:
             baseline = customer_features(tables.users, tables.orders, Snapshot(args.snapshot))
             return live_monitoring.mean_drift(stream("prediction_log"), baseline, out, **late)

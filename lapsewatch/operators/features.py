@@ -80,15 +80,18 @@ def feature_columns(day: Column, vocabulary: Vocabulary) -> list[Column]:
 
 
 def snapshot_totals(
-    orders: DataFrame, snapshot: Snapshot, categories: Sequence[str] = ()
+    orders: DataFrame,
+    snapshot: Snapshot,
+    categories: Sequence[str] = (),
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Totals of history, and whether the customer ``rebought``.
+    """Totals of history and the flag ``rebought``, per customer and any ``also_by`` columns.
 
     Customers who first buy in the horizon are included, with a null ``last_date``.
     """
     return (
         orders.where(F.col("user_id").isNotNull() & snapshot.in_history_or_horizon())
-        .groupBy("user_id")
+        .groupBy("user_id", *also_by)
         .agg(
             *order_totals(categories, snapshot.in_history()),
             F.max(snapshot.in_horizon()).alias("rebought"),

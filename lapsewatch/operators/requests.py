@@ -23,6 +23,7 @@ from lapsewatch.functions.strict_json import (
 )
 from lapsewatch.operators.layout import spread
 from lapsewatch.operators.vocabulary import CANALS, REGIONS, STANDARD, Vocabulary
+from lapsewatch.sources.workspace import materialize
 
 # The fields of a typed request, all required, and how each is read.
 TYPED_FIELDS = {
@@ -105,35 +106,30 @@ def sparse_model_inputs(requests: DataFrame) -> DataFrame:
 
 
 def audit_feature_names(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
-    """Which names callers send that the model drops, and which it fills with zero.
-
-    Each request also yields one entry without a name. The count of those is the number of
-    requests, and is handed to every known name.
-    """
-    known = F.lit(list(feature_cols))
-    entries = F.when(F.size("sent") > 0, F.array_append(F.map_entries("sent"), F.lit(None)))
-    counts = (
-        decoded.select(F.inline(entries))
-        .groupBy("key")
-        .agg(F.count("*").alias("entries"), F.count_if(F.col("value") != 0).alias("non_zero"))
-    )
-    nameless = F.col("key").isNull()
-    names = F.when(nameless, known).otherwise(F.array("key"))
-    requests = F.sum(F.when(nameless, F.col("entries")).otherwise(0))
-    sent = F.sum("entries") - requests
-    is_known = F.array_contains(known, F.col("feature"))
-    unsent = decoded.sparkSession.tvf.explode(known).selectExpr(
-        "col AS feature", "col AS key", "0L AS entries", "0L AS non_zero"
-    )
-    return (
-        counts.withColumn("feature", F.explode(names))
-        .unionByName(unsent)
+    """Which names callers send that the model drops, and which it fills with zero."""
+    # The outer form keeps Spark from inferring a filter that would decode each body twice.
+    counts = materialize(
+        decoded.select(F.posexplode_outer("sent").alias("place", "feature", "value"))
         .groupBy("feature")
         .agg(
-            is_known.alias("known"),
-            sent.alias("sent"),
-            F.sum("non_zero").alias("sent_non_zero"),
-            F.when(is_known, requests - sent).otherwise(0).alias("filled_with_zero"),
+            F.count("*").alias("sent"),
+            F.count_if(F.col("value") != 0).alias("sent_non_zero"),
+            F.count_if(F.col("place") == 0).alias("sent_first"),
+        )
+    )
+    (requests,) = counts.agg(F.zeroifnull(F.sum("sent_first"))).first()
+    expected = decoded.sparkSession.tvf.explode(F.lit(list(feature_cols))).toDF("feature")
+    known = F.col("feature").isin(list(feature_cols))
+    return (
+        counts.dropna(subset="feature")
+        .join(expected, "feature", "full")
+        .fillna(0)
+        .select(
+            "feature",
+            known.alias("known"),
+            "sent",
+            "sent_non_zero",
+            F.when(known, requests - F.col("sent")).otherwise(0).alias("filled_with_zero"),
         )
     )
 

@@ -79,14 +79,19 @@ def _affected(earlier: DataFrame, new: DataFrame, horizon_days: int) -> DataFram
 
 
 def flag_outcomes(
-    log: DataFrame, orders: DataFrame, folder: str, horizon_days: int = HORIZON_DAYS
+    log: DataFrame,
+    orders: DataFrame,
+    folder: str,
+    horizon_days: int = HORIZON_DAYS,
+    late_limit: str | None = None,
 ) -> StreamJob:
     """Per prediction day and model version: hits and misses of the risk flag so far.
 
     A stream-to-stream join cannot take back an outcome that a late order disproves. Both streams
     are therefore counted into a ledger by customer and day. Each batch takes the customers that it
     touches, subtracts what they had added to the counts, and adds what they add now.
-    ``decided_days`` keeps the days whose horizon has ended.
+    ``decided_days`` keeps the days whose horizon has ended. ``late_limit`` applies to predictions
+    only; orders always count.
     """
     spark = log.sparkSession
     ledger = AppendTable(spark, f"{folder}/ledger")
@@ -112,7 +117,8 @@ def flag_outcomes(
         counts.replace(totals, loads)
 
     logged = log.select("prediction_id", "logged_at", "user_id", "model_version", "riesgo")
-    predictions = dated_predictions(each_once(logged, "prediction_id", "logged_at")).select(
+    once = each_once(logged, "prediction_id", "logged_at", late_limit)
+    predictions = dated_predictions(once).select(
         "user_id",
         F.col("predicted_on").alias("day"),
         "model_version",

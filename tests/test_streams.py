@@ -165,15 +165,15 @@ def test_a_lateness_limit_releases_state_and_leaves_later_rows_out(feed):
     assert kept == [2, 2 * windows_per_call]
 
 
-def test_every_windowed_job_takes_a_lateness_limit(feed):
+def test_the_other_monitoring_streams_release_state_too(feed):
     source, folder = feed.source, feed.job_folder
     training = customer_features(source.users, source.orders, TRAINING)
+    log, orders = source.stream("prediction_log"), source.stream("shop_orders")
     jobs = [
         service.availability(source.stream("health_probes"), f"{folder}/a", late_limit="1 day"),
         service.latency(source.stream("service_log"), f"{folder}/b", late_limit="1 day"),
-        monitoring.mean_drift(
-            source.stream("prediction_log"), training, f"{folder}/c", late_limit="1 day"
-        ),
+        monitoring.mean_drift(log, training, f"{folder}/c", late_limit="1 day"),
+        monitoring.flag_outcomes(log, orders, f"{folder}/d", late_limit="1 day"),
     ]
     for job in jobs:
         query = job.start("0 seconds")
