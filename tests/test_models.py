@@ -3,10 +3,10 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from lapsewatch.models.base import SingleClassError, ready_for_fitting
+from lapsewatch.models.base import SingleClassError, mllib_vectors, ready_for_fitting
 from lapsewatch.models.boosting import BoostingLearner
 from lapsewatch.models.forest import ForestLearner
 from lapsewatch.models.logistic import LinearModel, LogisticLearner
@@ -91,32 +91,47 @@ def test_the_widest_linear_model_can_be_scored(spark):
     assert model.with_raw_score(row, "score").first().score == pytest.approx(0.52)
 
 
-def test_flattened_trees_score_as_mllib_does(planted, monkeypatch):
-    groves, fit = [], RandomForestClassifier.fit
+@pytest.fixture(scope="module")
+def noisy(planted):
+    return planted.withColumn("churn_30d", F.expr("int(hash(user_id, 2) > 0)"))
+
+
+def test_flattened_trees_score_as_mllib_does(noisy, monkeypatch):
+    groves, fit = [], RandomForestRegressor.fit
 
     def fit_and_keep(estimator, vectors):
         groves.append(grove := fit(estimator, vectors))
         return grove
 
-    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_keep)
-    noisy = planted.withColumn("churn_30d", F.expr("int(hash(user_id, 2) > 0)"))
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_keep)
     forest = ForestLearner(trees=45).fit(noisy)
-    assert sum(grove.getNumTrees for grove in groves) == forest.trees.num_rows == 45
+    assert len(set(map(tuple, forest.trees["value"].to_pylist()))) == 45
 
-    vectors = noisy.select("user_id", array_to_vector("features").alias("features")).sort("user_id")
+    vectors = mllib_vectors(noisy)
     votes = sum(
-        np.array(grove.transform(vectors).select(vector_to_array("rawPrediction")[1]).collect())
+        grove.getNumTrees * np.array(grove.transform(vectors).select("prediction").collect())
         for grove in groves
     )
-    scores = [row.score for row in forest.with_raw_score(noisy, "score").sort("user_id").collect()]
+    scores = [row.score for row in forest.with_raw_score(noisy, "score").collect()]
     assert scores == pytest.approx(votes.ravel() / 45)
 
 
-def test_the_size_of_a_forest_is_bounded_whatever_the_data(planted):
-    noisy = planted.withColumn("churn_30d", F.expr("int(hash(user_id, 2) > 0)"))
-    forest = ForestLearner(trees=5, max_leaves=20).fit(noisy)
-    leaves = [sum(feature < 0 for feature in tree) for tree in forest.trees["feature"].to_pylist()]
-    assert 5 < max(leaves) <= 20
+def test_trees_split_where_a_gini_classifier_does(planted):
+    stumps = ForestLearner(trees=20, depth=1).fit(planted)
+    classifier = RandomForestClassifier(numTrees=20, maxDepth=1, featureSubsetStrategy="2", seed=42)
+    vectors = mllib_vectors(planted)
+    by_gini = [row.probability[1] for row in classifier.fit(vectors).transform(vectors).collect()]
+    scores = [row.score for row in stumps.with_raw_score(planted, "score").collect()]
+    assert scores == pytest.approx(by_gini)
+
+
+def test_the_size_of_a_forest_is_bounded_on_large_data_only(noisy):
+    def most_leaves(fully_grown_rows: int) -> int:
+        learner = ForestLearner(trees=5, fully_grown_rows=fully_grown_rows, max_leaves=20)
+        trees = learner.fit(noisy).trees["feature"].to_pylist()
+        return max(sum(feature < 0 for feature in tree) for tree in trees)
+
+    assert 5 < most_leaves(599) <= 20 < most_leaves(600)
 
 
 def test_each_fold_is_fitted_on_the_others_and_calibrated_on_itself(spark, small_dir):
