@@ -64,7 +64,7 @@ def _merge(original: DataFrame, lines: DataFrame, extract: ExtractFormat, folder
         later = F.col("held").isNull() | (F.struct(*_PRECEDENCE) > F.col("held"))
         winners = winners.join(held, extract.key, "left").where(later).drop("held")
     else:
-        table.replace(union_all([template, original]))
+        table.start_from(union_all([template, original]))
     _append_new_lines(rejected, f"{folder}/quarantine")
     table.upsert(union_all([template, winners]))
     return table.read()

@@ -1,15 +1,14 @@
 """Parquet tables that a job can change without ever leaving them half written.
 
-Every write goes to a new folder and counts only once the table's journal lists it. A stop before
-that leaves the earlier table as it was. Each table has one writer at a time and any number of
-readers. Nothing is deleted here; ``unused_folders`` names what housekeeping may remove.
+Every write goes to a new folder, a *part*, and counts only once the table's journal lists it. A
+stop before that leaves the earlier table as it was. Each table has one writer at a time and any
+number of readers. Nothing is deleted here; ``unused_folders`` names what housekeeping may remove.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,12 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.sources.files import Folder, Journal, Record
 
+# Every stored row carries the number of the write that brought it in.
+_LOAD = "_load"
+_NEW_TABLE = {"schema": None, "parts": [], "loads": 0, "progress": None, "hot_keys": []}
+_HOT_SHARE = 0.01
+_SALTS = 256
+
 
 class _StoredTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -24,56 +29,73 @@ class _StoredTable:
         self.path = path
         self._journal = Journal(spark, f"{path}/_journal")
 
+    def loads(self) -> int:
+        """How many writes have been committed."""
+        return self._state()["loads"]
+
     def exists(self) -> bool:
-        return self._journal.length() > 0
+        return self.loads() > 0
 
     def progress(self) -> int | None:
         """The bookmark that the writer committed together with its last rows."""
-        state = self._journal.last()
-        return state["progress"] if state else None
+        return self._state()["progress"]
 
     def unused_folders(self) -> list[str]:
-        """Folders left over from stopped writes and from earlier states of the table."""
+        """Folders left by stopped writes and earlier states. Ask while no job uses the table."""
         in_use = {*self._state()["parts"], "_journal"}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
     def _state(self) -> Record:
-        state = self._journal.last()
-        if state is None:
-            raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        return state
-
-    def _parts(self) -> list[str]:
-        state = self._journal.last()
-        return state["parts"] if state else []
+        return self._journal.last() or _NEW_TABLE
 
     def _scan(self, state: Record, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"No table has been stored at {self.path}.")
         reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
-        rows = reader.parquet(*[f"{self.path}/{part}" for part in parts or state["parts"][:1]])
-        return rows if parts else rows.limit(0)
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _commit(self, rows: DataFrame, kept: Sequence[str], progress: int | None) -> DataFrame:
+    def _write(self, rows: DataFrame) -> str:
         part = f"part-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{part}")
-        state = {"schema": rows.schema.jsonValue(), "parts": [*kept, part], "progress": progress}
-        self._journal.append(state)
-        return self._scan(state, [part])
+        return part
+
+    def _stage(self, rows: DataFrame, progress: int | None, keep_earlier: bool) -> Record:
+        """Write a load, and return the state that the table has once that is journalled."""
+        state = self._state()
+        numbered = rows.withColumn(_LOAD, F.lit(state["loads"]))
+        return state | {
+            "schema": numbered.schema.jsonValue(),
+            "parts": [*(state["parts"] if keep_earlier else []), self._write(numbered)],
+            "loads": state["loads"] + 1,
+            "progress": progress,
+        }
 
 
 class AppendTable(_StoredTable):
-    """A table that grows by whole loads, numbered from 0."""
+    """A table that grows by whole loads, numbered from 0.
 
-    def loads(self) -> int:
-        return len(self._parts())
+    Every ``fan_in`` parts of one size are merged into one, so even a stream leaves few parts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 32):
+        super().__init__(spark, path)
+        self.fan_in = fan_in
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        self._commit(rows, self._parts(), progress)
+        state = self._stage(rows, progress, keep_earlier=True)
+        merged_loads = self.fan_in
+        while state["loads"] % merged_loads == 0:
+            older, newest = state["parts"][: -self.fan_in], state["parts"][-self.fan_in :]
+            state["parts"] = [*older, self._write(self._scan(state, newest))]
+            merged_loads *= self.fan_in
+        self._journal.append(state)
 
     def read(self, start: int = 0, stop: int | None = None) -> DataFrame:
         """The rows of the loads from ``start`` up to, but not including, ``stop``."""
         state = self._state()
-        return self._scan(state, state["parts"][start:stop])
+        wanted = F.col(_LOAD).between(start, (state["loads"] if stop is None else stop) - 1)
+        return self._scan(state, state["parts"]).where(wanted).drop(_LOAD)
 
 
 class KeyedTable(_StoredTable):
@@ -88,31 +110,47 @@ class KeyedTable(_StoredTable):
         self.key = list(key)
         self.max_upserts = max_upserts
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Unlike later rows, they may repeat a key or lack one.
+
+        The most frequent keys are noted, so that readers can spread their rows over many tasks.
+        """
+        state = self._stage(rows, None, keep_earlier=False)
+        hashes = self._scan(state, state["parts"]).select(F.xxhash64(*self.key).alias("hash"))
+        (state["hot_keys"],) = hashes.freqItems(["hash"], _HOT_SHARE).first()
+        self._journal.append(state)
+
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Make ``rows`` the whole table. They may repeat a key or lack one."""
-        self._commit(rows, [], progress)
+        """Make ``rows`` the whole table."""
+        self._journal.append(self._stage(rows, progress, keep_earlier=False))
 
     def upsert(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, and return them as stored. Keys are distinct and not null."""
-        parts = self._parts()
-        stored = self._commit(rows, parts, progress)
-        if len(parts) >= self.max_upserts:
+        state = self._stage(rows, progress, keep_earlier=True)
+        self._journal.append(state)
+        if len(state["parts"]) > self.max_upserts:
             self.replace(self.read(), progress)
-        return stored
+        return self._scan(state, state["parts"][-1:]).drop(_LOAD)
 
     def read(self) -> DataFrame:
         state = self._state()
-        base, *upserts = [self._scan(state, [part]) for part in state["parts"]]
+        base, upserts = self._scan(state, state["parts"][:1]), state["parts"][1:]
         if not upserts:
-            return base
-        changes = reduce(
-            DataFrame.union,
-            [rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts)],
-        )
-        # Both sides are plain scans, so adaptive execution can split a hot key of the base.
-        untouched = base.join(changes.select(self.key), self.key, "left_anti")
+            return base.drop(_LOAD)
+        changes = self._scan(state, upserts)
+        untouched = self._without_keys(base, changes.select(self.key), state["hot_keys"])
         if len(upserts) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_upsert"))
-            aged = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = aged.where("_age = 1")
-        return changes.select(base.columns).unionByName(untouched)
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_LOAD)))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return changes.unionByName(untouched).drop(_LOAD)
+
+    def _without_keys(self, base: DataFrame, keys: DataFrame, hot_keys: list[int]) -> DataFrame:
+        """The rows of a hot key are salted by their place in the file; its upsert goes to all."""
+        if not hot_keys:
+            return base.join(keys, self.key, "left_anti")
+        is_hot = F.xxhash64(*self.key).isin(hot_keys)
+        place = F.hash("_metadata.file_name", "_metadata.row_index")
+        salted = base.withColumn("_salt", F.when(is_hot, F.pmod(place, _SALTS)).otherwise(0))
+        all_salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+        replaced = keys.withColumn("_salt", F.explode(all_salts))
+        return salted.join(replaced, [*self.key, "_salt"], "left_anti").drop("_salt")

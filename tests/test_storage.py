@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.sources.files import Folder, Journal
 from lapsewatch.sources.store import AppendTable, KeyedTable
@@ -32,7 +33,7 @@ def test_a_record_cannot_be_written_twice(spark, folder):
 @pytest.mark.parametrize("max_upserts", [1, 2, 32])
 def test_upserts_replace_every_row_of_their_key_and_no_other(spark, folder, max_upserts):
     stored = KeyedTable(spark, folder, ["key"], max_upserts)
-    stored.replace(_rows(spark, (1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")))
+    stored.start_from(_rows(spark, (1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")))
     before = stored.read()
     stored.upsert(_rows(spark, (1, "e"), (3, "f")), progress=7)
     stored.upsert(_rows(spark, (3, "g")), progress=8)
@@ -43,6 +44,18 @@ def test_upserts_replace_every_row_of_their_key_and_no_other(spark, folder, max_
     assert bool(stored.unused_folders()) == (max_upserts < 4)
 
 
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_a_key_with_half_of_the_rows_is_read_by_many_tasks(spark, folder, as_if_large, hot_key):
+    key = f"int(if(id % 2 = 0, {hot_key}, id)) AS key"
+    stored = KeyedTable(spark, folder, ["key"])
+    stored.start_from(spark.range(8_000).selectExpr(key, "'old' AS value"))
+    stored.upsert(_rows(spark, (1, "new")))
+    sizes = [size for _, size in stored.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 2_000
+    stored.upsert(_rows(spark, (-1, "new")))
+    assert stored.read().count() == (4_001 if hot_key == "-1" else 8_001)
+
+
 def test_an_unfinished_load_is_invisible(spark, folder):
     stored = AppendTable(spark, folder)
     with pytest.raises(FileNotFoundError):
@@ -57,6 +70,15 @@ def test_an_unfinished_load_is_invisible(spark, folder):
     assert len(stored.unused_folders()) == 1
 
 
+def test_merging_parts_keeps_every_load_apart(spark, folder):
+    stored = AppendTable(spark, folder, fan_in=2)
+    for load in range(5):
+        stored.append(spark.range(load, load + 1, numPartitions=1))
+    assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 2
+    assert sorted(row.id for row in stored.read().collect()) == [0, 1, 2, 3, 4]
+    assert sorted(row.id for row in stored.read(1, 3).collect()) == [1, 2]
+
+
 def test_runs_write_below_the_folder_that_the_session_names(spark):
     assert run_folder(spark, "job").startswith(spark.conf.get(CHECKPOINT_SETTING) + "/job-")
     assert run_folder(spark, "job") != run_folder(spark, "job")
