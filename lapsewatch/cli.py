@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lapsewatch.functions.dates import month_starts
+from lapsewatch.functions.dates import month_starts, on_utc_days
 from lapsewatch.models.base import Learner, SingleClassError
 from lapsewatch.models.bundle import Bundle, BundleError
 from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.models.releases import released_bundle, released_bundles
-from lapsewatch.operators.features import customer_features
+from lapsewatch.operators.features import LABEL, customer_features
 from lapsewatch.operators.signals import RetrainPolicy
 from lapsewatch.operators.snapshot import HORIZON_DAYS, Snapshot
 from lapsewatch.plans import feature_store, ingest, maintenance, monitoring, scoring, training
@@ -64,6 +64,14 @@ def _backfill(tables: Tables, args: Namespace) -> DataFrame:
     return stored.groupBy("snapshot_date").count().orderBy("snapshot_date")
 
 
+def _refresh_snapshot(tables: Tables, args: Namespace) -> DataFrame:
+    """Bring a stored snapshot up to date with the orders loaded since its last refresh."""
+    snapshot = Snapshot(args.snapshot, args.horizon_days)
+    table = feature_store.SnapshotTable(tables.spark, args.out, snapshot)
+    table.refresh(tables.orders)
+    return table.customers().groupBy(LABEL).count()
+
+
 def _train(tables: Tables, args: Namespace) -> DataFrame:
     """Train the candidates, publish the best one and write its reports."""
     users, orders = (
@@ -114,6 +122,20 @@ def _score_requests(tables: Tables, args: Namespace) -> DataFrame:
     return answers.groupBy("reject_reason").count()
 
 
+def _customer_risk(tables: Tables, args: Namespace) -> DataFrame:
+    """Upsert the prediction log into the table of current risk per customer."""
+    table = scoring.CustomerRiskTable(tables.spark, args.out)
+    table.apply(tables.predictions.where(on_utc_days("logged_at", args.since)))
+    return table.read().groupBy("riesgo", "previous_riesgo").count()
+
+
+def _label_outcomes(tables: Tables, args: Namespace) -> DataFrame:
+    """Write whether each prediction's customer bought again."""
+    log = tables.predictions.where(on_utc_days("logged_at", args.since))
+    outcomes = monitoring.run_outcome_labelling(log, tables.orders, args.as_of, args.out)
+    return outcomes.groupBy("riesgo", "churned").count()
+
+
 def _service_report(tables: Tables, args: Namespace) -> DataFrame:
     """Write availability, latency and error rate per day."""
     log, probes = tables.read("service_log"), tables.read("health_probes")
@@ -122,8 +144,9 @@ def _service_report(tables: Tables, args: Namespace) -> DataFrame:
 
 def _monitor(tables: Tables, args: Namespace) -> DataFrame:
     """Backtest the logged predictions, measure drift and decide on retraining."""
-    baseline = Snapshot(args.snapshot)
-    return monitoring.run_model_monitoring(tables, baseline, args.as_of, args.out, _policy(args))
+    return monitoring.run_model_monitoring(
+        tables, Snapshot(args.snapshot), args.as_of, args.out, _policy(args), since=args.since
+    )
 
 
 def _maintain(tables: Tables, args: Namespace) -> DataFrame:
@@ -208,16 +231,20 @@ def _parser() -> ArgumentParser:
     ]
     resume = _option("--resume", action="store_true", help="skip the finished months")
     baseline = _day("--snapshot", required=False)
+    since = _day("--since", required=False)
     commands: dict[Command, list[ArgumentParser]] = {
         _ingest: [_option("kind", choices=["user", "order"]), out, _option("--csv")],
         _backfill: [out, _day("--first"), _day("--last"), horizon, resume],
+        _refresh_snapshot: [out, _day("--snapshot"), horizon],
         _train: [*fitting, *csv],
         _retrain: [*fitting, *csv],
         _roll_back: [_option("--registry", required=True)],
         _score_customers: [out, _day("--snapshot"), *model],
         _score_requests: [_option("kind", choices=["sparse", "typed"]), out, *model],
+        _customer_risk: [out, since],
+        _label_outcomes: [out, _day("--as-of"), since],
         _service_report: [out, _day("--first", required=False), _day("--last", required=False)],
-        _monitor: [out, _day("--snapshot"), _day("--as-of"), *policy],
+        _monitor: [out, _day("--snapshot"), _day("--as-of"), since, *policy],
         _maintain: [out, _day("--as-of"), *policy, candidates],
         _stream: [_option("kind", choices=streams), out, *pacing, *model, baseline],
         _query: [_option("name", nargs="?", choices=all_queries(), metavar="name")],

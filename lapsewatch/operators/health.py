@@ -6,14 +6,20 @@ Probes are put in order range by range, so that no task holds all of a busy repl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, periods_since_epoch
+from lapsewatch.functions.dates import (
+    MICROS_PER_DAY,
+    MICROS_PER_SECOND,
+    on_utc_days,
+    periods_since_epoch,
+)
 from lapsewatch.functions.strict_json import as_number, as_text, json_members
 from lapsewatch.models.releases import Deployment
-from lapsewatch.operators.layout import spread
+from lapsewatch.operators.layout import spread, union_all
 from lapsewatch.operators.ordered import Measure, accumulate, before, in_ranges
 from lapsewatch.sources.workspace import materialize
 
@@ -34,14 +40,28 @@ def _along_replicas(probes: DataFrame, order: Sequence[Column], **measures: Meas
     return accumulate(in_ranges(assessed, "replica", *order), ["replica"], order, **measures)
 
 
-def availability_by_replica(probes: DataFrame) -> DataFrame:
-    """The share of observed time in the ok state, per replica and day.
+def _bearing_on(probes: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The probes of these days, and each replica's nearest probe on either side of them."""
+    probe = F.struct("ts", "probe_id", "http_status", "body")
+    pieces = [probes.where(on_utc_days("ts", first, last))]
+    for bounds, nearest in (((first, None), F.max), ((None, last), F.min)):
+        if any(bounds):
+            beyond = probes.where(~on_utc_days("ts", *bounds)).groupBy("replica")
+            pieces.append(beyond.agg(nearest(probe).alias("probe")).select("replica", "probe.*"))
+    return union_all(pieces)
+
+
+def availability_by_replica(
+    probes: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The share of observed time in the ok state, per replica and day from ``first`` to ``last``.
 
     A probe's state lasts until the replica's next probe, and is divided among the days it touches.
     """
     start, end, day = F.unix_micros("ts"), F.col("end"), F.col("day")
     newest_first = [F.desc("ts"), F.desc("probe_id")]
-    stretches = _along_replicas(probes, newest_first, end=before(start, F.min)).where(end > start)
+    relevant = _bearing_on(probes, first, last)
+    stretches = _along_replicas(relevant, newest_first, end=before(start, F.min)).where(end > start)
 
     days = F.sequence(*(periods_since_epoch(edge, MICROS_PER_DAY) for edge in (start, end - 1)))
     covered = F.least(end, (day + 1) * MICROS_PER_DAY) - F.greatest(start, day * MICROS_PER_DAY)
@@ -55,6 +75,7 @@ def availability_by_replica(probes: DataFrame) -> DataFrame:
             (healthy / observed).alias("availability"),
         )
         .withColumn("day", F.date_from_unix_date(day.cast("int")))
+        .where(day.between(first or day, last or day))
     )
 
 

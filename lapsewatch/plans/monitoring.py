@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
-from lapsewatch.functions.dates import on_utc_days
+from lapsewatch.functions.dates import month_start, on_utc_days
 from lapsewatch.operators import drift, signals
 from lapsewatch.operators.features import customer_features
 from lapsewatch.operators.health import availability_by_replica
@@ -20,6 +20,12 @@ from lapsewatch.sources.sinks import replace_partitions
 from lapsewatch.sources.tables import Tables
 
 
+def _by_time(rows: DataFrame, *order: str) -> DataFrame:
+    """Ranges in which a short period becomes one file, and a busy one is written by many tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, *order)
+
+
 def run_service_report(
     log: DataFrame,
     probes: DataFrame,
@@ -29,24 +35,13 @@ def run_service_report(
     target_ms: float = LATENCY_TARGET_MS,
     expected: Sequence[int] = EXPECTED_REFUSALS,
 ) -> DataFrame:
-    """Write the days from ``first`` to ``last`` to ``folder/service_levels``; return the table.
-
-    Probes of other days are read too, because a probe's state can last into the chosen days.
-    """
-    availability = availability_by_replica(probes).where(
-        F.col("day").between(first or F.col("day"), last or F.col("day"))
-    )
+    """Write the days ``first`` to ``last`` to ``folder/service_levels``, and return the table."""
+    availability = availability_by_replica(probes, first, last)
     calls = log.where(on_utc_days("ts", first, last))
     report = daily_service_levels(calls, availability, target_ms, expected)
     return replace_partitions(_by_time(report, "day"), f"{folder}/service_levels", "day")
 
 
-def _by_time(rows: DataFrame, *order: str) -> DataFrame:
-    """Ranges in which a short period becomes one file, and a busy one is written by many tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *order)
-
-
 def run_outcome_labelling(log: DataFrame, orders: DataFrame, as_of: date, folder: str) -> DataFrame:
     """Write outcomes to ``folder/outcomes`` by prediction day, and return the table.
 
@@ -63,16 +58,20 @@ def run_model_monitoring(
     folder: str,
     policy: signals.RetrainPolicy = signals.RetrainPolicy(),
     limits: drift.DriftLimits = drift.DriftLimits(),
+    since: date | None = None,
 ) -> DataFrame:
     """Backtest, measure drift from ``baseline`` and business change, and decide on retraining.
 
-    Each of these becomes a table in ``folder``, partitioned by month. Returns the decisions.
+    Each of these becomes a table in ``folder``, partitioned by month. With ``since``, only the
+    months from that day's on are redone, on top of the stored ones. Returns the decisions.
     """
-    log = tables.predictions.where(on_utc_days("logged_at", last=as_of))
-    orders = tables.orders.where(F.col("order_date") <= as_of)
+    first, month, dated = since and month_start(since), F.col("month"), F.col("order_date")
+    log = tables.predictions.where(on_utc_days("logged_at", first, as_of))
+    orders = tables.orders.where(dated <= as_of)
+    recent_orders = orders.where(dated >= first) if first else orders
     training = customer_features(tables.users, tables.orders, baseline)
     measures = {
-        "backtest": lambda: monthly_backtest(log, orders, as_of),
+        "backtest": lambda: monthly_backtest(log, recent_orders, as_of),
         "numeric_drift": lambda: drift.moment_drift(training, log, limits),
         "categorical_drift": lambda: drift.mix_drift(training, log, limits),
         "business_change": lambda: signals.business_changes(tables.users, orders, policy),
@@ -84,5 +83,5 @@ def run_model_monitoring(
     backtest, numeric, categorical, changes = side_by_side(tables.spark, write, measures)
     drifted = signals.drifted_feature_counts(numeric, categorical)
     decisions = signals.retrain_decisions(backtest, tables.releases, changes, drifted, policy)
-    covered = decisions.where(F.col("month") <= as_of)
+    covered = decisions.where(month.between(first or month, as_of))
     return replace_partitions(covered, f"{folder}/decisions", "month")

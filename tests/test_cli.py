@@ -36,6 +36,9 @@ def test_from_csv_files_to_scores_and_back_a_version(run, small, folder):
         ("retrain --snapshot 2025-06-01 --candidates LogReg", "is_best"),
         ("score-requests sparse --version 2", "invalid"),
         ("score-requests typed", "bad_fields"),
+        ("refresh-snapshot --snapshot 2024-12-01", "churn_30d"),
+        ("customer-risk", "ALTO"),
+        ("label-outcomes --since 2025-05-01 --as-of 2025-06-30", "BAJO"),
         ("service-report --first 2025-01-05 --last 2025-01-06", "2025-01-06"),
         ("monitor --snapshot 2024-12-01 --as-of 2025-06-30", "sustained_drop"),
         ("maintain --as-of 2025-03-31 --candidates LogReg", "2025-03-01"),

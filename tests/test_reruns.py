@@ -106,6 +106,14 @@ def test_rerunning_a_day_of_the_service_report_takes_in_late_rows(awkward, folde
     assert _files(folder, "day=2025-01-02") == other_day
 
 
+def test_monitoring_recent_months_on_top_of_stored_ones_equals_a_full_run(awkward, folder):
+    run_model_monitoring(awkward, TRAINING, date(2025, 1, 15), folder)
+    november = list(Path(folder, "decisions", "month=2024-11-01").iterdir())
+    decisions = run_model_monitoring(awkward, TRAINING, AS_OF, folder, since=date(2024, 12, 9))
+    assert_same_rows(decisions, stated_rows(awkward.folder, "retrain_signal"))
+    assert all(path.exists() for path in november)
+
+
 def test_model_monitoring_follows_its_limits_and_replaces_the_months_it_covers(awkward, folder):
     lenient = RetrainPolicy(max_age_months=99, metric_floor=0, coupon_shift=1)
     early = run_model_monitoring(awkward, TRAINING, date(2024, 10, 15), folder, lenient).collect()
