@@ -2,13 +2,17 @@
 
 Validation needs three things that ``from_json`` does not give by itself: text after the closing
 brace must be refused, the last of a repeated name must count, and ``"true"`` must differ from
-``true``. Objects are therefore decoded to maps of *members*. A member is the JSON text of a value,
-except that a string is held decoded, behind a mark. ``as_text``, ``as_number`` and ``as_object``
-read a member, and give null for one of another kind.
+``true``. Most texts are *plain*: their shape rules these cases out, and one typed parse reads them.
+
+Any other text is decoded to a map of *members*. A member is the JSON text of a value, except that
+a string is held decoded, behind a mark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +25,12 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 # Everything up to the next string that is not a member name, and then the rest of that string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
 _SPELT_NUMBER = rf"\A{_STRING_MARK}-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+# With no other braces and no escapes in it, an object ends where it seems to.
+_FLAT_OBJECT = r"\{[^{}\\]*+\}"
+
+
+def _has_shape(text: Column, *tokens: str) -> Column:
+    return text.rlike(r"[ \t\r\n]*+".join([r"\A", *tokens, r"\z"]))
 
 
 def _last_of_each_name(members: Column) -> Column:
@@ -42,7 +52,7 @@ def _last_of_each_name(members: Column) -> Column:
     return F.when(repeats, rebuilt).otherwise(members)
 
 
-def json_members(text: Column) -> Column:
+def _members(text: Column) -> Column:
     """The members of the object that ``text`` spells; null if it is anything but one object."""
     marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
     # The parser reaches this closing element only if the text before it was exactly one value.
@@ -57,40 +67,85 @@ def json_members(text: Column) -> Column:
     return bind(bind(parsed, sole_object), _last_of_each_name)
 
 
-def as_object(member: Column) -> Column:
-    """The members of a nested object."""
+def _as_object(member: Column) -> Column:
     nested = F.when(member.startswith("{"), member)
     return bind(F.from_json(nested, "map<string, string>", _STRICT), _last_of_each_name)
 
 
-def as_text(member: Column) -> Column:
+def _as_text(member: Column) -> Column:
     return F.when(member.startswith(_STRING_MARK), F.substr(member, F.lit(2)))
 
 
-def as_number(member: Column) -> Column:
-    """A finite JSON number, as a double."""
-    return bind(member.try_cast("double"), lambda number: F.when(is_finite(number), number))
+def _if_finite(number: Column) -> Column:
+    return F.when(is_finite(number), number)
+
 
+def _as_number(member: Column) -> Column:
+    return bind(member.try_cast("double"), _if_finite)
 
-def _as_number_text(member: Column) -> Column:
+
+def _as_whole_number(member: Column) -> Column:
+    number = member.try_cast("double")
+    fits = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
+    # Plain digits are read directly, because a double cannot hold every 64-bit integer.
+    return F.coalesce(member.try_cast("bigint"), F.when(fits, number.cast("bigint")))
+
+
+def _coerced(member: Column) -> Column:
     """Booleans, and strings that spell a JSON number, rewritten as number members."""
     spells_number = member.startswith(_STRING_MARK) & member.rlike(_SPELT_NUMBER)
     booleans = F.when(member == "true", "1").when(member == "false", "0")
-    return booleans.when(spells_number, as_text(member)).otherwise(member)
+    return booleans.when(spells_number, _as_text(member)).otherwise(member)
+
+
+@dataclass(frozen=True)
+class Kind:
+    """What a field may hold: its Spark type, and how a member is read as that or as null."""
+
+    type: str
+    read: Callable[[Column], Column]
+
+
+TEXT = Kind("string", _as_text)
+NUMBER = Kind("double", _as_number)
+# These also take a string that spells a JSON number, and a boolean as 1 or 0.
+LENIENT_NUMBER = Kind("double", lambda member: _as_number(_coerced(member)))
+LENIENT_WHOLE_NUMBER = Kind("bigint", lambda member: bind(_coerced(member), _as_whole_number))
+
+
+def json_record(text: Column, fields: Mapping[str, Kind]) -> Column:
+    """A struct of the named fields; null unless the text is a strict JSON object.
+
+    A field that is missing, of another kind or not finite is null.
+    """
+    texts = "|".join(name for name, kind in fields.items() if kind is TEXT)
+    is_plain = _has_shape(text, _FLAT_OBJECT) & ~text.rlike(rf'"(?:{texts})"\s*+:\s*+[^"]')
+    schema = "".join(f"{name} {kind.type}, " for name, kind in fields.items()) + "_unread string"
+    options = _STRICT | {"columnNameOfCorruptRecord": "_unread"}
+
+    def from_plain(record: Column) -> Column:
+        values = [
+            (_if_finite(record[name]) if kind.type == "double" else record[name]).alias(name)
+            for name, kind in fields.items()
+        ]
+        return F.when(record.isNotNull() & record["_unread"].isNull(), F.struct(*values))
 
+    def from_members(members: Column) -> Column:
+        values = [bind(members[name], kind.read).alias(name) for name, kind in fields.items()]
+        return F.when(members.isNotNull(), F.struct(*values))
 
-def coerce_number(member: Column) -> Column:
-    """A finite number, a string that spells one, or a boolean (1 or 0), as a double."""
-    return as_number(_as_number_text(member))
+    plain = F.from_json(F.when(is_plain, text), schema, options)
+    return F.coalesce(bind(plain, from_plain), bind(_members(text), from_members))
 
 
-def coerce_whole_number(member: Column) -> Column:
-    """As ``coerce_number``, but a bigint, and null unless the value is whole and fits 64 bits."""
+def json_number_map(text: Column, name: str) -> Column:
+    """The object in the member ``name``, as a map; null unless it holds only lenient numbers."""
+    is_plain = _has_shape(text, r"\{", f'"{name}"', ":", _FLAT_OBJECT, r"\}")
+    plain = F.from_json(F.when(is_plain, text), "map<string, map<string, double>>", _STRICT)[name]
+    members = bind(_members(text)[name], _as_object)
+    coerced = F.transform_values(members, lambda _, member: LENIENT_NUMBER.read(member))
 
-    def whole(text: Column) -> Column:
-        number = text.try_cast("double")
-        fits = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
-        # Plain digits are read directly, because a double cannot hold every 64-bit integer.
-        return F.coalesce(text.try_cast("bigint"), F.when(fits, number.cast("bigint")))
+    def if_all_finite(numbers: Column) -> Column:
+        return F.when(F.forall(F.map_values(numbers), is_finite), numbers)
 
-    return bind(_as_number_text(member), whole)
+    return bind(F.coalesce(bind(plain, _last_of_each_name), coerced), if_all_finite)

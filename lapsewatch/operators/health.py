@@ -17,21 +17,22 @@ from lapsewatch.functions.dates import (
     on_utc_days,
     periods_since_epoch,
 )
-from lapsewatch.functions.strict_json import as_number, as_text, json_members
+from lapsewatch.functions.strict_json import NUMBER, TEXT, json_record
 from lapsewatch.models.releases import Deployment
 from lapsewatch.operators.layout import spread, union_all
 from lapsewatch.operators.ordered import Measure, accumulate, before, in_ranges
 from lapsewatch.sources.workspace import materialize
 
+# What a replica tells about itself in the answer to a health check.
+ANSWER_FIELDS = {"status": TEXT, "n_features_expected": NUMBER, "threshold_top10": NUMBER}
 THRESHOLD_TOLERANCE = 1e-9
 
 
 def assess_probes(probes: DataFrame) -> DataFrame:
-    """Add the members of the ``answer``, and ``ok``: code 200 and a JSON status of "ok"."""
-    status = as_text(F.col("answer")["status"])
-    answer = F.when(F.col("http_status") == 200, json_members(F.col("body")))
+    """Add the decoded ``answer``, and ``ok``: code 200 and a JSON status of "ok"."""
+    answer = F.when(F.col("http_status") == 200, json_record(F.col("body"), ANSWER_FIELDS))
     answered = spread(probes, ["probe_id"]).withColumn("answer", answer)
-    return answered.withColumn("ok", status.eqNullSafe("ok"))
+    return answered.withColumn("ok", F.col("answer.status").eqNullSafe("ok"))
 
 
 def _along_replicas(probes: DataFrame, order: Sequence[Column], **measures: Measure) -> DataFrame:
@@ -120,13 +121,10 @@ def release_confirmations(probes: DataFrame, deployments: Sequence[Deployment])
             )
             live = F.when(deployment.covers(F.col("ts")), facts).otherwise(live)
 
-    def answered(name: str) -> Column:
-        return as_number(F.col("answer")[name])
-
     confirms = (
         F.col("ok")
-        & (answered("n_features_expected") == F.col("live.width"))
-        & (F.abs(answered("threshold_top10") - F.col("live.threshold")) <= THRESHOLD_TOLERANCE)
+        & (F.col("answer.n_features_expected") == F.col("live.width"))
+        & (F.abs(F.col("answer.threshold_top10") - F.col("live.threshold")) <= THRESHOLD_TOLERANCE)
     )
     return (
         assess_probes(probes.withColumn("live", live).where("live IS NOT NULL"))

@@ -11,35 +11,34 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.evaluation import bind
 from lapsewatch.functions.levels import one_hot, respell
 from lapsewatch.functions.numeric import sum_sql
 from lapsewatch.functions.strict_json import (
-    as_object,
-    as_text,
-    coerce_number,
-    coerce_whole_number,
-    json_members,
+    LENIENT_NUMBER,
+    LENIENT_WHOLE_NUMBER,
+    TEXT,
+    json_number_map,
+    json_record,
 )
 from lapsewatch.operators.layout import spread
 from lapsewatch.operators.vocabulary import CANALS, REGIONS, STANDARD, Vocabulary
 from lapsewatch.sources.workspace import materialize
 
-# The fields of a typed request, all required, and how each is read.
+# The fields of a typed request, all required, and what each may hold.
 TYPED_FIELDS = {
-    "freq_180": coerce_whole_number,
-    "spend_total": coerce_number,
-    "spend_avg": coerce_number,
-    "coupon_rate": coerce_number,
-    "recency_days": coerce_whole_number,
-    "tenure_days": coerce_whole_number,
-    "arpu": coerce_number,
-    "share_Accesorio": coerce_number,
-    "share_Cerveza": coerce_number,
-    "share_Destilado": coerce_number,
-    "share_Vino": coerce_number,
-    "region": as_text,
-    "canal": as_text,
+    "freq_180": LENIENT_WHOLE_NUMBER,
+    "spend_total": LENIENT_NUMBER,
+    "spend_avg": LENIENT_NUMBER,
+    "coupon_rate": LENIENT_NUMBER,
+    "recency_days": LENIENT_WHOLE_NUMBER,
+    "tenure_days": LENIENT_WHOLE_NUMBER,
+    "arpu": LENIENT_NUMBER,
+    "share_Accesorio": LENIENT_NUMBER,
+    "share_Cerveza": LENIENT_NUMBER,
+    "share_Destilado": LENIENT_NUMBER,
+    "share_Vino": LENIENT_NUMBER,
+    "region": TEXT,
+    "canal": TEXT,
 }
 
 
@@ -72,13 +71,7 @@ def _model_inputs(assessed: DataFrame, values: Mapping[str, Column]) -> DataFram
 
 def decode_sparse(requests: DataFrame) -> DataFrame:
     """Add ``sent``, the map of feature names to numbers. It is null if any value is no number."""
-
-    def if_all_numbers(values: Column) -> Column:
-        return F.when(F.forall(F.map_values(values), lambda value: value.isNotNull()), values)
-
-    members = bind(json_members(F.col("body"))["features"], as_object)
-    numbers = F.transform_values(members, lambda _, member: coerce_number(member))
-    return requests.withColumn("sent", bind(numbers, if_all_numbers))
+    return requests.withColumn("sent", json_number_map(F.col("body"), "features"))
 
 
 def align_sparse(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
@@ -136,17 +129,15 @@ def audit_feature_names(decoded: DataFrame, feature_cols: Sequence[str]) -> Data
 
 def decode_typed(requests: DataFrame) -> DataFrame:
     """Add the typed fields, the ``reject_reason``, and the names of the ``bad_fields``."""
-    members = F.col("_members")
-    fields = {name: bind(members[name], read) for name, read in TYPED_FIELDS.items()}
-    failing = F.concat_ws(",", *(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in fields))
-    any_fails = F.col("bad_fields").isNotNull()
-    reason = F.when(members.isNull(), "malformed").when(any_fails, "bad_fields")
+    malformed = F.col("_record").isNull()
+    names = [F.expr(f"if(_record.{name} IS NULL, '{name}', NULL)") for name in TYPED_FIELDS]
+    failing = F.when(~malformed, F.nullif(F.concat_ws(",", *names), F.lit("")))
+    reason = F.when(malformed, "malformed").when(F.col("bad_fields").isNotNull(), "bad_fields")
     return (
-        requests.withColumn("_members", json_members(F.col("body")))
-        .withColumns(fields)
-        .withColumn("bad_fields", F.when(members.isNotNull(), F.nullif(failing, F.lit(""))))
+        requests.withColumn("_record", json_record(F.col("body"), TYPED_FIELDS))
+        .select("*", "_record.*", failing.alias("bad_fields"))
         .withColumn("reject_reason", reason)
-        .drop("_members")
+        .drop("_record")
     )
 
 
@@ -163,7 +154,7 @@ def encode_typed(vocabulary: Vocabulary = STANDARD) -> dict[str, Column]:
     """
     region, canal = respell(F.col("region"), REGIONS), respell(F.col("canal"), CANALS)
     return {
-        **{name: F.col(name) for name, read in TYPED_FIELDS.items() if read is not as_text},
+        **{name: F.col(name) for name, kind in TYPED_FIELDS.items() if kind is not TEXT},
         **{f"region_{level}": one_hot(region, level) for level in vocabulary.regions},
         **{f"canal_{level}": one_hot(canal, level) for level in vocabulary.canals},
     }

@@ -3,12 +3,14 @@
 import json
 import math
 import re
+from numbers import Real
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.strict_json import LENIENT_NUMBER, LENIENT_WHOLE_NUMBER, TEXT, json_record
 from lapsewatch.models.releases import released_bundle
 from lapsewatch.operators.requests import decode_sparse, encode_typed
 from lapsewatch.operators.scoring import score_sparse, score_typed
@@ -41,36 +43,83 @@ def _requests(spark, bodies):
     return table(spark, "sparse_requests", rows)
 
 
-def _decoded_by_python(body: str | None) -> dict | None:
+def _object_by_python(body: str | None) -> dict | None:
     def refuse(constant):
         raise ValueError(constant)
 
-    def number(value) -> float:
-        if isinstance(value, str) and not JSON_NUMBER.fullmatch(value):
-            refuse(value)
-        return float(value) if math.isfinite(float(value)) else refuse(value)
-
     try:
-        features = json.loads(body, parse_constant=refuse)["features"]
-        return {name: number(value) for name, value in features.items()}
-    except (ValueError, TypeError, KeyError, AttributeError, OverflowError):
+        parsed = json.loads(body or "", parse_constant=refuse)
+    except ValueError:
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def _number_by_python(value) -> float | None:
+    usable = JSON_NUMBER.fullmatch(value) if isinstance(value, str) else isinstance(value, Real)
+    return float(value) if usable and math.isfinite(float(value)) else None
+
+
+def _map_by_python(body: str | None) -> dict | None:
+    features = (_object_by_python(body) or {}).get("features")
+    if not isinstance(features, dict):
         return None
+    numbers = {name: _number_by_python(value) for name, value in features.items()}
+    return None if None in numbers.values() else numbers
 
 
-def test_decoding_agrees_with_python_on_randomly_damaged_bodies(spark):
-    random = Random(0)
-    intact = r'{"a":["x", ":"], "features": {"k\"": "1.5", "b":true, "c":-2e3, "b":0}, "z":"\\"}'
-    pieces = [*'{}[]":,\\\' \n-+.e019', "", "true", "null", '""', '"features"', "\\u0041", "é"]
-    bodies = [*ODD_BODIES, json.dumps({"features": {f"sku_{n}": str(n) for n in range(20_000)}})]
+def _record_by_python(body: str | None) -> tuple | None:
+    if (sent := _object_by_python(body)) is None:
+        return None
+    count, text = _number_by_python(sent.get("n")), sent.get("t")
+    whole = count is not None and count.is_integer() and abs(count) < 2**63
+    return (
+        int(count) if whole else None,
+        _number_by_python(sent.get("x")),
+        text if isinstance(text, str) else None,
+    )
+
+
+def _randomly_damaged(intact: str) -> list[str]:
+    random, bodies = Random(0), []
+    pieces = [*'{}[]":,\\\' \n\f-+.e019', "", "true", "null", '""', '"features"', "\\u0041", "é"]
     for _ in range(20_000):
         body = intact
         for _ in range(random.randint(1, 3)):
             at = random.randrange(len(body) + 1)
             body = body[:at] + random.choice(pieces) + body[at + random.randrange(2) :]
         bodies.append(body)
+    return [*ODD_BODIES, *bodies]
+
 
-    decoded = decode_sparse(_requests(spark, bodies)).select("body", "sent").collect()
-    assert [body for body, sent in decoded if sent != _decoded_by_python(body)] == []
+@pytest.mark.parametrize(
+    "intact",
+    [
+        r'{"a":["x", ":"], "features": {"k\"": "1.5", "b":true, "c":-2e3, "b":0}, "z":"\\"}',
+        '{"features": {"k": 1.5, "b":7e99, "c":-2, "b":0}}',
+    ],
+    ids=["mixed", "plain"],
+)
+def test_feature_maps_agree_with_python_on_randomly_damaged_bodies(spark, intact):
+    very_long = json.dumps({"features": {f"sku_{n}": str(n) for n in range(20_000)}})
+    requests = _requests(spark, [very_long, *_randomly_damaged(intact)])
+    decoded = decode_sparse(requests).select("body", "sent").collect()
+    assert [body for body, sent in decoded if sent != _map_by_python(body)] == []
+    assert 1_000 < sum(sent is not None for _, sent in decoded) < 19_000
+
+
+@pytest.mark.parametrize(
+    "intact",
+    [
+        r'{"n": "5.0", "x": true, "t": "a", "\u0074": 7, "o": {"t": "\""}}',
+        '{"t": "", "n": 1, "x": 7e99, "o": [1, "p"], "q": "r", "t": " a:", "n": 5}',
+        '{"t": "a", "n": 5, "x": 2, "t": 7}',
+    ],
+    ids=["mixed", "plain", "number-for-text"],
+)
+def test_records_agree_with_python_on_randomly_damaged_bodies(spark, intact):
+    record = json_record(F.col("body"), {"n": LENIENT_WHOLE_NUMBER, "x": LENIENT_NUMBER, "t": TEXT})
+    decoded = _requests(spark, _randomly_damaged(intact)).select("body", record).collect()
+    assert [body for body, sent in decoded if sent != _record_by_python(body)] == []
     assert 1_000 < sum(sent is not None for _, sent in decoded) < 19_000
 
 
