@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.workspace import materialize
@@ -37,6 +37,26 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *key)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_group_figures(
+    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], **figures: Column
+) -> DataFrame:
+    """Add aggregates of each row's group, without ever bringing a group into one task.
+
+    Rows are salted by ``spread_by``, and a group's figures are sent to the salts it occupies.
+    ``key`` must not be null.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(shuffle_partitions(rows))))
+    groups = salted.groupBy(*key).agg(
+        F.collect_set("_salt").alias("_salt"), *(f.alias(name) for name, f in figures.items())
+    )
+    per_salt = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(per_salt, [*key, "_salt"]).select(*rows.columns, *figures)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.workspace import materialize
+from lapsewatch.sources.workspace import materialize, write_aside
 
 BLOCK = "_block"
 _OPENING = "_opening"
@@ -70,6 +70,19 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return in_even_blocks(stored, F.col(BLOCK), stored.rdd.getNumPartitions())
 
 
+def with_rank(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``rank``, each row's place from 0 along ``order``, with a single shuffle of the rows."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = {BLOCK: F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    stored = write_aside(in_order.withColumns(numbered), "ranked")
+    # One row per shuffle partition.
+    blocks = stored.groupBy(BLOCK).agg(F.count("*").alias("size"), F.min("rank").alias("lowest"))
+    earlier = F.sum("size").over(Window.orderBy(BLOCK).rowsBetween(*_THROUGH)) - F.col("size")
+    shifts = blocks.select(BLOCK, (earlier - F.col("lowest")).alias("_shift"))
+    rank = (F.col("rank") + F.col("_shift")).alias("rank")
+    return stored.join(F.broadcast(shifts), BLOCK).select(*rows.columns, rank)
+
+
 def _opening_balances(
     blocks: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setting_up = threading.Lock()
 
@@ -37,3 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them where the loss of an executor cannot change them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_aside(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as compressed columns, which suits large or wide results.
+
+    Readers can skip columns and partitions, and Spark releases the shuffles behind the table as
+    soon as it is written, so that the steps of a long job do not add up on disk.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, name)
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
