@@ -62,22 +62,25 @@ def backfill_snapshots(
     """
     spark, path = orders.sparkSession, f"{folder}/snapshots"
     journal = Journal(spark, f"{folder}/_finished")
-    finished = {date.fromisoformat(day) for day in (journal.last() or {"days": []})["days"]}
+    number, record = journal.head()
+    finished = {date.fromisoformat(day) for day in (record or {"days": []})["days"]}
     pending = set(snapshot_days) - (finished if resume else set())
     if not pending:
         stored = spark.read.parquet(path)
         return stored.select("snapshot_date", *stored.drop("snapshot_date").columns)
     series = snapshot_series(users, orders, pending, horizon_days)
     stored = replace_partitions(series, path, "snapshot_date")
-    journal.append({"days": sorted(day.isoformat() for day in finished | pending)})
+    journal.append({"days": sorted(day.isoformat() for day in finished | pending)}, number)
     return stored
 
 
 class SnapshotTable:
     """The customer totals of one snapshot, kept current as orders are loaded late.
 
-    The table remembers the latest ``loaded_at`` that it has taken in. A refresh reads only the
-    orders after it and rewrites only their customers, so repeating a refresh changes nothing.
+    The table remembers the latest ``loaded_at`` that it has taken in, and how many orders that
+    were. A refresh adds the orders after that mark and rewrites only their customers, so repeating
+    it changes nothing. If orders have turned up at or behind the mark, as when one load lands as
+    several files, all totals are worked out again and those that differ are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: Snapshot):
@@ -85,23 +88,31 @@ class SnapshotTable:
         self._totals = KeyedTable(spark, f"{folder}/totals-{snapshot.day}", ["user_id"])
 
     def refresh(self, orders: DataFrame, loaded_before: datetime | None = None) -> None:
-        """Take in the orders loaded since the last refresh; all of one instant come together."""
-        loaded_at, mark = F.col("loaded_at"), self._totals.progress()
-        if mark is not None:
-            orders = orders.where(loaded_at > F.timestamp_micros(F.lit(mark)))
+        """Take in the rows of the table ``orders`` that the totals do not include yet."""
+        totals, loaded_at = self._totals.pinned(), F.col("loaded_at")
+        mark, taken = totals.progress() or (None, 0)
+        is_behind = F.lit(False) if mark is None else loaded_at <= F.timestamp_micros(F.lit(mark))
         if loaded_before is not None:
-            orders = orders.where(loaded_at < loaded_before)
-        (new_mark,) = orders.agg(F.unix_micros(F.max(loaded_at))).first()
-        load = snapshot_totals(orders, self.snapshot)
-        if not self._totals.exists():
-            self._totals.replace(load, new_mark)
-        elif new_mark is not None:
-            affected = self._totals.read().join(load, "user_id", "left_semi")
+            orders = orders.where(is_behind | (loaded_at < loaded_before))
+        new_mark, behind, ahead = orders.agg(
+            F.greatest(F.unix_micros(F.max(loaded_at)), F.lit(mark)),
+            F.count_if(is_behind),
+            F.count_if(~is_behind),
+        ).first()
+        progress = (new_mark, max(taken, behind) + ahead)
+
+        if not totals.exists():
+            totals.replace(snapshot_totals(orders, self.snapshot), progress)
+        elif behind > taken:
+            totals.upsert(snapshot_totals(orders, self.snapshot).subtract(totals.read()), progress)
+        elif ahead:
+            load = snapshot_totals(orders.where(~is_behind), self.snapshot)
+            affected = totals.read().join(load, "user_id", "left_semi")
             merged = [
                 merge_total(field.name).cast(field.dataType).alias(field.name)
                 for field in load.drop("user_id").schema
             ]
-            self._totals.upsert(affected.union(load).groupBy("user_id").agg(*merged), new_mark)
+            totals.upsert(affected.union(load).groupBy("user_id").agg(*merged), progress)
 
     def customers(self) -> DataFrame:
         """The labelled customers as stored now; later refreshes do not affect the result."""

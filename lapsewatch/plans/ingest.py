@@ -11,14 +11,16 @@ from lapsewatch.sources.extracts import ORDERS, USERS, ExtractFormat, parse_line
 from lapsewatch.sources.store import AppendTable, KeyedTable
 from lapsewatch.sources.workspace import materialize
 
-_LINE = ["file_name", "line_id"]
+# A line is the same as a stored one if it has the same text at the same place of the same file.
+_LINE = ["file_name", "line_id", "text_hash"]
 # Of two lines for one record, the greater in these columns wins.
 _PRECEDENCE = ["exported_at", "line_id"]
 
 
 def _sort_out(lines: DataFrame, extract: ExtractFormat) -> tuple[DataFrame, DataFrame]:
     """The accepted records and the rejected lines, from one pass of parsing."""
-    parsed = parse_lines(spread(lines, ["line_id"]), extract)
+    hashed = spread(lines, ["line_id"]).withColumn("text_hash", F.xxhash64("raw_line"))
+    parsed = parse_lines(hashed, extract)
     refused = F.col("reject_reason").isNotNull()
     assessed = materialize(parsed.withColumn("raw_line", F.when(refused, F.col("raw_line"))))
     return (
@@ -28,8 +30,13 @@ def _sort_out(lines: DataFrame, extract: ExtractFormat) -> tuple[DataFrame, Data
 
 
 def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
-    table = AppendTable(rows.sparkSession, path)
-    table.append(rows.join(table.read(), _LINE, "left_anti") if table.exists() else rows)
+    """Only the stored lines in the range of these file names are read for the comparison."""
+    table = AppendTable(rows.sparkSession, path).pinned()
+    if table.exists():
+        first, last = rows.agg(F.min("file_name"), F.max("file_name")).first()
+        known = table.read().where(F.col("file_name").between(first, last))
+        rows = rows.join(known, _LINE, "left_anti")
+    table.append(rows)
     return table.read()
 
 
@@ -48,9 +55,10 @@ def _merge(original: DataFrame, lines: DataFrame, extract: ExtractFormat, folder
     """Upsert each record's latest accepted line into ``folder/table``, a copy of ``original``.
 
     The table remembers which line each row came from and takes only later ones, so files can be
-    applied in any order and more than once.
+    applied in any order and more than once. The merge rewrites the stored files that it affects,
+    and the result is a plain scan.
     """
-    table = KeyedTable(lines.sparkSession, f"{folder}/table", [extract.key])
+    table = KeyedTable(lines.sparkSession, f"{folder}/table", [extract.key], max_upserts=1).pinned()
     template = union_all([original.limit(0), lines.select(_PRECEDENCE).limit(0)])
     accepted, rejected = _sort_out(lines, extract)
     winners = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.evaluation import compiled_apart
 from lapsewatch.operators.ordered import BLOCK, accumulate, row_number
+from lapsewatch.sources.files import Folder
 
 _WELL_FORMED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -66,21 +68,31 @@ ORDERS = ExtractFormat(
 )
 
 
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path of a row's file below ``folder``, or its name if ``folder`` is that very file."""
+    above_any_pattern = re.sub(r"[^/]*[*?[{].*", "", folder) or "."
+    escaped = F.regexp_replace("_metadata.file_path", "^[^/]*(?://[^/]*)?/", "")
+    steps = F.split(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), "/")
+    first = F.least(F.lit(Folder(spark, above_any_pattern).depth() + 1), F.size(steps))
+    return F.array_join(F.slice(steps, first, F.size(steps)), "/")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files as one row per line, like the tables of extract lines.
+    """The CSV files in and below a folder as one row per line, like the tables of extract lines.
 
-    ``exported_at`` is the file's modification time. A large file is read and numbered split by
-    split, and a line's ``line_id`` does not depend on which other files are in the folder.
+    ``file_name`` is the path below the folder and ``exported_at`` the file's modification time.
+    ``line_id`` follows from that path and the line's number alone, so a file that is delivered
+    again has the same ids. A large file is read and numbered split by split.
     """
-    splits = spark.read.text(folder).select(
-        F.col("_metadata.file_name"),
+    splits = spark.read.text(folder, recursiveFileLookup=True).select(
+        _relative_path(spark, folder).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.col("_metadata.file_block_start").alias(BLOCK),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("raw_line"),
     )
     lines = accumulate(splits, ["file_name"], ["read_order"], line_no=row_number())
-    file_id = F.shiftrightunsigned(F.xxhash64("file_name", "exported_at"), 2)
+    file_id = F.shiftrightunsigned(F.xxhash64("file_name"), 2)
     return lines.select(
         (file_id + F.col("line_no")).alias("line_id"),
         "file_name",

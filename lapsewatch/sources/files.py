@@ -24,12 +24,19 @@ class Folder:
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._as_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._child(name))
 
+    def depth(self) -> int:
+        """How many folders lie between the root of the file system and this one's entries."""
+        return self._files.makeQualified(self._as_path(self.path)).depth()
+
     def names(self) -> list[str]:
         entries = self._files.listStatus(self._as_path(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
@@ -76,12 +83,17 @@ class Journal:
         self._known_length = start + found
         return self._known_length
 
-    def last(self) -> Record | None:
+    def head(self) -> tuple[int, Record | None]:
+        """The number that the next record will have, and the last one."""
         length = self.length()
-        return self._folder.read(self._name(length - 1)) if length else None
+        return length, self._folder.read(self._name(length - 1)) if length else None
+
+    def last(self) -> Record | None:
+        return self.head()[1]
 
     def records(self) -> list[Record]:
         return [self._folder.read(self._name(number)) for number in range(self.length())]
 
-    def append(self, record: Record) -> None:
-        self._folder.create(self._name(self.length()), record)
+    def append(self, record: Record, number: int | None = None) -> None:
+        """Given the ``number`` from ``head``, fails if another writer has appended since."""
+        self._folder.create(self._name(self.length() if number is None else number), record)

@@ -1,14 +1,17 @@
 """Parquet tables that a job can change without ever leaving them half written.
 
 Every write goes to a new folder, a *part*, and counts only once the table's journal lists it. A
-stop before that leaves the earlier table as it was. Each table has one writer at a time and any
-number of readers. Nothing is deleted here; ``unused_folders`` names what housekeeping may remove.
+stop before that leaves the earlier table as it was. Of two writers that overlap, the later one fails
+with ``FileExistsError``. Nothing is deleted here; ``unused_folders`` names what housekeeping may
+remove.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from copy import copy
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,16 @@ class _StoredTable:
         self.spark = spark
         self.path = path
         self._journal = Journal(spark, f"{path}/_journal")
+        self._pin: Record | None = None
+
+    def pinned(self) -> Self:
+        """The table as it is now, for a writer whose rows depend on what it has read.
+
+        The result sees its own writes only, and fails to commit after anyone else has.
+        """
+        view = copy(self)
+        view._pin = self._state()
+        return view
 
     def loads(self) -> int:
         """How many writes have been committed."""
@@ -36,18 +49,22 @@ class _StoredTable:
     def exists(self) -> bool:
         return self.loads() > 0
 
-    def progress(self) -> int | None:
+    def progress(self) -> Any:
         """The bookmark that the writer committed together with its last rows."""
         return self._state()["progress"]
 
     def unused_folders(self) -> list[str]:
         """Folders left by stopped writes and earlier states. Ask while no job uses the table."""
-        in_use = {*self._state()["parts"], "_journal"}
+        in_use = {part.split("/")[0] for part in self._state()["parts"]} | {"_journal"}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name not in in_use]
 
     def _state(self) -> Record:
-        return self._journal.last() or _NEW_TABLE
+        return self._pin or self._journal.last() or _NEW_TABLE
+
+    def _commit(self, state: Record) -> None:
+        self._journal.append(state, number=state["loads"] - 1)
+        self._pin = self._pin and state
 
     def _scan(self, state: Record, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -60,13 +77,14 @@ class _StoredTable:
         rows.write.parquet(f"{self.path}/{part}")
         return part
 
-    def _stage(self, rows: DataFrame, progress: int | None, keep_earlier: bool) -> Record:
+    def _stage(self, rows: DataFrame, progress: Any, keep_earlier: bool) -> Record:
         """Write a load, and return the state that the table has once that is journalled."""
         state = self._state()
         numbered = rows.withColumn(_LOAD, F.lit(state["loads"]))
         return state | {
             "schema": numbered.schema.jsonValue(),
             "parts": [*(state["parts"] if keep_earlier else []), self._write(numbered)],
+            "base_parts": state.get("base_parts", 1) if keep_earlier else 1,
             "loads": state["loads"] + 1,
             "progress": progress,
         }
@@ -82,14 +100,14 @@ class AppendTable(_StoredTable):
         super().__init__(spark, path)
         self.fan_in = fan_in
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
         state = self._stage(rows, progress, keep_earlier=True)
         merged_loads = self.fan_in
         while state["loads"] % merged_loads == 0:
             older, newest = state["parts"][: -self.fan_in], state["parts"][-self.fan_in :]
             state["parts"] = [*older, self._write(self._scan(state, newest))]
             merged_loads *= self.fan_in
-        self._journal.append(state)
+        self._commit(state)
 
     def read(self, start: int = 0, stop: int | None = None) -> DataFrame:
         """The rows of the loads from ``start`` up to, but not including, ``stop``."""
@@ -102,7 +120,8 @@ class KeyedTable(_StoredTable):
     """A table in which an upserted row replaces all earlier rows with its key.
 
     An upsert writes only the changed rows, and readers lay them over the base. After
-    ``max_upserts`` of them the base is rewritten, which keeps reading cheap.
+    ``max_upserts`` of them, the files of the base that hold a replaced key are rewritten and all
+    others stay. With ``max_upserts=1`` that happens at once, and every read is a plain scan.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 32):
@@ -118,39 +137,59 @@ class KeyedTable(_StoredTable):
         state = self._stage(rows, None, keep_earlier=False)
         hashes = self._scan(state, state["parts"]).select(F.xxhash64(*self.key).alias("hash"))
         (state["hot_keys"],) = hashes.freqItems(["hash"], _HOT_SHARE).first()
-        self._journal.append(state)
+        self._commit(state)
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the whole table."""
-        self._journal.append(self._stage(rows, progress, keep_earlier=False))
+        self._commit(self._stage(rows, progress, keep_earlier=False))
 
-    def upsert(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, progress: Any = None) -> DataFrame:
         """Insert or replace ``rows``, and return them as stored. Keys are distinct and not null."""
         state = self._stage(rows, progress, keep_earlier=True)
-        self._journal.append(state)
-        if len(state["parts"]) > self.max_upserts:
-            self.replace(self.read(), progress)
+        is_due = len(state["parts"]) - state["base_parts"] >= self.max_upserts
+        self._commit(self._folded(state) if is_due else state)
         return self._scan(state, state["parts"][-1:]).drop(_LOAD)
 
     def read(self) -> DataFrame:
         state = self._state()
-        base, upserts = self._scan(state, state["parts"][:1]), state["parts"][1:]
-        if not upserts:
+        base, changes = self._layers(state)
+        if changes is None:
             return base.drop(_LOAD)
+        return changes.unionByName(self._against(base, changes, state, "left_anti")).drop(_LOAD)
+
+    def _layers(self, state: Record) -> tuple[DataFrame, DataFrame | None]:
+        """The base, and the newest row of each key that has been upserted since it was written."""
+        size = state.get("base_parts", 1)
+        base, upserts = self._scan(state, state["parts"][:size]), state["parts"][size:]
+        if not upserts:
+            return base, None
         changes = self._scan(state, upserts)
-        untouched = self._without_keys(base, changes.select(self.key), state["hot_keys"])
         if len(upserts) > 1:
             age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_LOAD)))
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return changes.unionByName(untouched).drop(_LOAD)
-
-    def _without_keys(self, base: DataFrame, keys: DataFrame, hot_keys: list[int]) -> DataFrame:
+        return base, changes
+
+    def _folded(self, state: Record) -> Record:
+        """The same table with its upserts taken into the base, whose parts may be single files."""
+        base, changes = self._layers(state)
+        located = base.withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+        replaced = self._against(located, changes, state, "left_semi")
+        affected = {file for (file,) in replaced.select("_file").distinct().collect()}
+        if affected:
+            others = self._against(self._scan(state, sorted(affected)), changes, state, "left_anti")
+            changes = changes.unionByName(others)
+        files = {"/".join(path.split("/")[-2:]) for path in base.inputFiles()}
+        parts = [*sorted(files - affected), self._write(changes)]
+        return state | {"parts": parts, "base_parts": len(parts)}
+
+    def _against(self, base: DataFrame, changes: DataFrame, state: Record, how: str) -> DataFrame:
         """The rows of a hot key are salted by their place in the file; its upsert goes to all."""
-        if not hot_keys:
-            return base.join(keys, self.key, "left_anti")
-        is_hot = F.xxhash64(*self.key).isin(hot_keys)
+        keys = changes.select(self.key)
+        if not state["hot_keys"]:
+            return base.join(keys, self.key, how)
+        is_hot = F.xxhash64(*self.key).isin(state["hot_keys"])
         place = F.hash("_metadata.file_name", "_metadata.row_index")
         salted = base.withColumn("_salt", F.when(is_hot, F.pmod(place, _SALTS)).otherwise(0))
         all_salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
         replaced = keys.withColumn("_salt", F.explode(all_salts))
-        return salted.join(replaced, [*self.key, "_salt"], "left_anti").drop("_salt")
+        return salted.join(replaced, [*self.key, "_salt"], how).drop("_salt")

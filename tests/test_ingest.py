@@ -54,6 +54,26 @@ def test_a_folder_of_files_gives_the_same_lines_as_the_table(spark, awkward, fol
     assert_same_rows(read_lines(spark, f"{folder}/extract-1.csv"), _file(read, 1))
 
 
+def test_files_are_told_apart_by_path_and_a_second_delivery_adds_only_changed_lines(spark, folder):
+    def deliver(week: str, *users: int) -> None:
+        path = Path(folder, "in box", week, "users.csv")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join([",".join(USERS.names), *(f"{user},,," for user in users)]))
+        os.utime(path, (max(users),) * 2)
+
+    def ingested() -> list:
+        stored = ingest(read_lines(spark, f"{folder}/in box"), USERS, f"{folder}/out")
+        return sorted(row.user_id for row in stored.collect())
+
+    deliver("week=1", 1, 2)
+    deliver("week 2+", 3)
+    names = read_lines(spark, f"{folder}/in box").select("file_name").distinct().collect()
+    assert sorted(names) == [("week 2+/users.csv",), ("week=1/users.csv",)]
+    assert ingested() == [1, 2, 3]
+    deliver("week=1", 1, 4)
+    assert ingested() == [1, 2, 3, 4]
+
+
 def test_clean_files_can_be_read_directly_and_dirty_ones_fail(spark, folder):
     path = Path(folder, "users.csv")
     path.write_text('user_id,signup_date,region,canal\n7,2024-02-29,"Sur, ""rural""",\n')

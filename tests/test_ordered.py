@@ -4,7 +4,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.history import numbered_history
-from lapsewatch.operators.ordered import BLOCK, accumulate, before, in_ranges, overall, through
+from lapsewatch.operators.layout import with_group_figures
+from lapsewatch.operators.ordered import (
+    BLOCK,
+    accumulate,
+    before,
+    in_ranges,
+    overall,
+    through,
+    with_rank,
+)
 from lapsewatch.operators.quantiles import Quantile, rank_values, value_counts
 from lapsewatch.queries.calendar import TRAINING
 from tests.helpers import assert_same_rows
@@ -70,3 +79,15 @@ def test_quantiles_equal_numpy(spark, as_if_large, size):
     ranked = rank_values(value_counts(rows, ["g"], "x"), ["g"])
     found = ranked.agg(*(Quantile(fraction).value for fraction in fractions)).first()
     assert list(found) == pytest.approx(np.quantile(values, fractions))
+
+
+def test_global_ranks_follow_the_order_across_partitions(spark, as_if_large):
+    ranked = with_rank(spark.range(500).selectExpr("id * 7 % 500 AS place"), "place")
+    assert sorted(ranked.collect()) == [(place, place) for place in range(500)]
+
+
+def test_group_figures_leave_a_hot_group_spread_out(spark, as_if_large):
+    rows = spark.range(4_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    result = with_group_figures(rows, ["key"], ["id"], first=F.min("id"))
+    assert result.where("first = key").count() == 4_000
+    assert max(size for _, size in result.groupBy(F.spark_partition_id()).count().collect()) < 1_500

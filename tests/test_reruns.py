@@ -58,6 +58,16 @@ def test_a_snapshot_table_takes_in_each_load_once(spark, awkward, folder):
         assert_same_rows(stored.changes_since(first_build), expected)
 
 
+def test_a_load_that_lands_across_two_refreshes_is_taken_in_whole(spark, awkward, folder):
+    stored = SnapshotTable(spark, folder, TRAINING)
+    stored.refresh(awkward.orders.where(F.hash("order_id") % 3 == 0))
+    for _ in range(2):
+        stored.refresh(awkward.orders)
+    customers = stored.customers().withColumn("spend_total", F.col("spend_total").cast("double"))
+    expected = stated_rows(awkward.folder, "incremental_feature_refresh")
+    assert_same_rows(customers, [{c: row[c] for c in customers.columns} for row in expected])
+
+
 def test_the_stored_history_is_sorted_across_its_files(awkward, folder, as_if_large):
     store_history(awkward.orders, TRAINING, folder)
     files = sorted(Path(folder, "history").glob("*.parquet"))
