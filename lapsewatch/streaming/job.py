@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapsewatch.sources.ledger import EventLedger, Periods
 from lapsewatch.sources.store import KeyedTable
 
 
@@ -52,21 +51,24 @@ def bounded_lateness(stream: DataFrame, time: str, late_limit: str | None) -> Da
     return stream.withWatermark(time, late_limit) if late_limit else stream
 
 
-def each_once(
-    stream: DataFrame, identifier: str, time: str, late_limit: str | None = None
-) -> DataFrame:
-    """Drop the copies of a row, also those that arrive in a later batch.
+def recomputing(
+    events: DataFrame,
+    ledger: EventLedger,
+    figures: Callable[[Periods], DataFrame],
+    key: Sequence[str],
+    folder: str,
+) -> StreamJob:
+    """A job that stores each event once, and upserts the ``figures`` of the periods it touched.
 
-    Streaming deduplication has no map-side step, so a storm of retries would all go to one task.
-    Copies that are read together are therefore dropped before the shuffle.
+    It has no stream state, and counts an event however late. A batch that is replayed after a stop
+    adds nothing to the ledger, and works out the same figures again.
     """
+    table = KeyedTable(events.sparkSession, f"{folder}/table", key)
 
-    def first_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.take(np.unique(chunk[identifier].to_numpy(False), return_index=True)[1])
+    def store(batch: DataFrame, number: int) -> None:
+        table.upsert(figures(ledger.add(batch)), number)
 
-    thinned = stream.mapInArrow(first_copies, stream.schema)
-    return bounded_lateness(thinned, time, late_limit).dropDuplicates([identifier, time])
+    return StreamJob(events.writeStream.foreachBatch(store), folder, table.read)
 
 
 def upserting(aggregates: DataFrame, key: Sequence[str], folder: str) -> StreamJob:

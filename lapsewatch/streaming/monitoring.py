@@ -7,15 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import utc_day
+from lapsewatch.functions.dates import MICROS_PER_DAY, utc_day
 from lapsewatch.functions.numeric import outside
 from lapsewatch.functions.risk import labelled_high_risk
 from lapsewatch.operators import drift
 from lapsewatch.operators.layout import union_all
 from lapsewatch.operators.outcomes import dated_predictions, with_outcome
 from lapsewatch.operators.snapshot import HORIZON_DAYS
+from lapsewatch.sources.ledger import EventLedger, Periods
 from lapsewatch.sources.store import AppendTable, KeyedTable
-from lapsewatch.streaming.job import StreamJob, each_once
+from lapsewatch.streaming.job import StreamJob, recomputing
 
 _DAY_AND_VERSION = ["predicted_on", "model_version"]
 _CONFUSION = {
@@ -31,7 +32,6 @@ def mean_drift(
     training: DataFrame,
     folder: str,
     limits: drift.DriftLimits = drift.DriftLimits(),
-    late_limit: str | None = None,
 ) -> StreamJob:
     """Per day and feature: the logged mean against the training table's.
 
@@ -39,28 +39,35 @@ def mean_drift(
     """
     spark = log.sparkSession
     baseline = KeyedTable(spark, f"{folder}/baseline", ["feature"])
-    days = KeyedTable(spark, f"{folder}/table", ["day", "feature"])
     if not baseline.exists():
         baseline.replace(drift.baseline_moments(training))
     one_row_per_feature = F.broadcast(baseline.read())
+    ledger = EventLedger(spark, f"{folder}/ledger", "prediction_id", "logged_at", MICROS_PER_DAY)
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def figures(days: Periods) -> DataFrame:
+        means = (
+            drift.numeric_values(ledger.during(days), "logged_at")
+            .groupBy(utc_day("logged_at").alias("day"), "feature")
+            .agg(F.count("*").alias("n"), F.avg("value").alias("current_mean"))
+        )
         shift = drift.mean_shift()
         drifted = outside(shift, -limits.mean_shift, limits.mean_shift)
-        assessed = changed.join(one_row_per_feature, "feature", "left").select(
-            *changed.columns, shift.alias("mean_shift"), drifted.alias("drifted")
+        return means.join(one_row_per_feature, "feature", "left").select(
+            *means.columns, shift.alias("mean_shift"), drifted.alias("drifted")
         )
-        days.upsert(assessed, batch)
 
     watched = log.select("prediction_id", "logged_at", *drift.NUMERIC_FEATURES)
-    predictions = each_once(watched, "prediction_id", "logged_at", late_limit)
-    means = (
-        drift.numeric_values(predictions, "logged_at")
-        .groupBy(F.window("logged_at", "1 day"), "feature")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("current_mean"))
-        .select(utc_day("window.start").alias("day"), "feature", "n", "current_mean")
-    )
-    return StreamJob(means.writeStream.outputMode("update").foreachBatch(store), folder, days.read)
+    return recomputing(watched, ledger, figures, ["day", "feature"], folder)
+
+
+def _ledger_entries(events: DataFrame, ledger: AppendTable) -> DataFrame:
+    """A batch's purchase days, and those of its predictions that their days do not hold yet."""
+    entries = events.distinct()
+    if not ledger.exists():
+        return entries
+    (days,) = events.where("prediction_id IS NOT NULL").agg(F.collect_set("day")).first()
+    known = ledger.read().where(F.col("day").isin(days))
+    return entries.join(known, ["user_id", "day", "prediction_id"], "left_anti")
 
 
 def _confusion(events: DataFrame, horizon_days: int, sign: int) -> DataFrame:
@@ -68,7 +75,7 @@ def _confusion(events: DataFrame, horizon_days: int, sign: int) -> DataFrame:
     is_order = F.col("model_version").isNull()
     orders = events.where(is_order).selectExpr("user_id", "day AS order_date")
     predictions = events.where(~is_order).withColumnRenamed("day", "predicted_on")
-    cells = [f"if({case}, {sign} * events, 0) AS {name}" for name, case in _CONFUSION.items()]
+    cells = [f"if({case}, {sign}L, 0) AS {name}" for name, case in _CONFUSION.items()]
     return with_outcome(predictions, orders, horizon_days).selectExpr(*_DAY_AND_VERSION, *cells)
 
 
@@ -79,30 +86,21 @@ def _affected(earlier: DataFrame, new: DataFrame, horizon_days: int) -> DataFram
 
 
 def flag_outcomes(
-    log: DataFrame,
-    orders: DataFrame,
-    folder: str,
-    horizon_days: int = HORIZON_DAYS,
-    late_limit: str | None = None,
+    log: DataFrame, orders: DataFrame, folder: str, horizon_days: int = HORIZON_DAYS
 ) -> StreamJob:
     """Per prediction day and model version: hits and misses of the risk flag so far.
 
     A stream-to-stream join cannot take back an outcome that a late order disproves. Both streams
-    are therefore counted into a ledger by customer and day. Each batch takes the customers that it
+    are therefore written to a ledger by customer and day. Each batch takes the customers that it
     touches, subtracts what they had added to the counts, and adds what they add now.
-    ``decided_days`` keeps the days whose horizon has ended. ``late_limit`` applies to predictions
-    only; orders always count.
+    ``decided_days`` keeps the days whose horizon has ended.
     """
     spark = log.sparkSession
     ledger = AppendTable(spark, f"{folder}/ledger")
     counts = KeyedTable(spark, f"{folder}/table", _DAY_AND_VERSION)
 
     def store(events: DataFrame, batch: int) -> None:
-        if ledger.progress() == batch:
-            # The rows of a replayed batch are stored already, but its state must still be built.
-            events.write.format("noop").mode("append").save()
-        else:
-            ledger.append(events.groupBy(events.columns).agg(F.count("*").alias("events")), batch)
+        ledger.append(_ledger_entries(events, ledger).sortWithinPartitions("day"), batch)
         applied, loads = counts.progress() or 0, ledger.loads()
         if applied == loads:
             return
@@ -116,11 +114,10 @@ def flag_outcomes(
         totals = changes.groupBy(_DAY_AND_VERSION).agg(*(F.sum(n).alias(n) for n in _CONFUSION))
         counts.replace(totals, loads)
 
-    logged = log.select("prediction_id", "logged_at", "user_id", "model_version", "riesgo")
-    once = each_once(logged, "prediction_id", "logged_at", late_limit)
-    predictions = dated_predictions(once).select(
+    predictions = dated_predictions(log).select(
         "user_id",
         F.col("predicted_on").alias("day"),
+        "prediction_id",
         "model_version",
         labelled_high_risk().alias("flagged"),
     )

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from lapsewatch.models.bundle import Bundle
+from lapsewatch.operators.layout import spread
 from lapsewatch.operators.scoring import score_sparse, score_typed, with_model_facts
-from lapsewatch.streaming.job import StreamJob, each_once
+from lapsewatch.sources.ledger import EventLedger
+from lapsewatch.streaming.job import StreamJob
 
 
-def _appending(answers: DataFrame, folder: str) -> StreamJob:
-    """Accepted and rejected requests are two partitions of one table, committed together."""
-    path = f"{folder}/answers"
-    writer = answers.writeStream.format("parquet").partitionBy("accepted").option("path", path)
-    reader = answers.sparkSession.read.schema(answers.schema)
-    return StreamJob(writer, folder, lambda: reader.parquet(path))
+def _answering(
+    requests: DataFrame, answer: Callable[[DataFrame], DataFrame], folder: str
+) -> StreamJob:
+    """The table of answers is itself the ledger that tells retries from new requests."""
+    answers = EventLedger(requests.sparkSession, f"{folder}/answers", "request_id", "received_at")
 
+    def store(batch: DataFrame, _number: int) -> None:
+        answers.add(batch, lambda rows: answer(spread(rows, ["request_id"])))
 
-def sparse_scoring(
-    requests: DataFrame, bundle: Bundle, folder: str, late_limit: str | None = None
-) -> StreamJob:
+    return StreamJob(requests.writeStream.foreachBatch(store), folder, answers.read)
+
+
+def sparse_scoring(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
     """Append the answers to sparse requests to ``folder/answers``."""
-    fresh = each_once(requests, "request_id", "received_at", late_limit)
-    return _appending(with_model_facts(score_sparse(fresh, bundle), bundle), folder)
+    return _answering(
+        requests, lambda rows: with_model_facts(score_sparse(rows, bundle), bundle), folder
+    )
 
 
-def typed_scoring(
-    requests: DataFrame, bundle: Bundle, folder: str, late_limit: str | None = None
-) -> StreamJob:
+def typed_scoring(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
     """Append the answers to typed requests to ``folder/answers``.
 
-    Its accepted partition is the prediction log; ``log_entries`` gives it the log's columns.
+    The accepted ones are the prediction log; ``log_entries`` gives them the log's columns.
     """
-    fresh = each_once(requests, "request_id", "received_at", late_limit)
-    return _appending(score_typed(fresh, bundle), folder)
+    return _answering(requests, lambda rows: score_typed(rows, bundle), folder)

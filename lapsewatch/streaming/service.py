@@ -16,8 +16,9 @@ from lapsewatch.operators.service import (
     is_error,
     is_timed_prediction,
 )
+from lapsewatch.sources.ledger import EventLedger, Periods
 from lapsewatch.sources.store import KeyedTable
-from lapsewatch.streaming.job import StreamJob, bounded_lateness, each_once, upserting
+from lapsewatch.streaming.job import StreamJob, bounded_lateness, recomputing
 
 
 def _by_start(windows: DataFrame) -> DataFrame:
@@ -58,35 +59,38 @@ def availability(probes: DataFrame, folder: str, late_limit: str | None = None)
     return StreamJob(writer, folder, hours.read)
 
 
-def latency(
-    log: DataFrame, folder: str, target_ms: float = LATENCY_TARGET_MS, late_limit: str | None = None
-) -> StreamJob:
+def latency(log: DataFrame, folder: str, target_ms: float = LATENCY_TARGET_MS) -> StreamJob:
     """Per hour: mean prediction latency, and a sketched 95th percentile against the target."""
-    timed = log.where(is_timed_prediction()).select("log_id", "ts", "latency_ms")
-    hours = (
-        each_once(timed, "log_id", "ts", late_limit)
-        .groupBy(F.window("ts", "1 hour"))
-        .agg(
+    calls = EventLedger(log.sparkSession, f"{folder}/ledger", "log_id", "ts")
+
+    def figures(hours: Periods) -> DataFrame:
+        windows = calls.during(hours).groupBy(F.window("ts", "1 hour"))
+        measured = windows.agg(
             F.count("*").alias("requests"),
             F.avg("latency_ms").alias("mean_ms"),
             F.percentile_approx("latency_ms", LATENCY_QUANTILE, RANK_ACCURACY).alias("p95_ms"),
         )
-        .withColumn("breach", F.col("p95_ms") >= target_ms)
-    )
-    return upserting(_by_start(hours), ["window_start"], folder)
+        return _by_start(measured).withColumn("breach", F.col("p95_ms") >= target_ms)
+
+    timed = log.where(is_timed_prediction()).select("log_id", "ts", "latency_ms")
+    return recomputing(timed, calls, figures, ["window_start"], folder)
 
 
 def error_rate(
-    log: DataFrame,
-    folder: str,
-    expected: Sequence[int] = EXPECTED_REFUSALS,
-    late_limit: str | None = None,
+    log: DataFrame, folder: str, expected: Sequence[int] = EXPECTED_REFUSALS
 ) -> StreamJob:
     """The share of calls that are errors, over an hour that slides by quarter hours."""
-    windows = (
-        each_once(log.select("log_id", "ts", "status"), "log_id", "ts", late_limit)
-        .groupBy(F.window("ts", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("requests"), F.count_if(is_error(expected)).alias("errors"))
-        .withColumn("error_rate", F.col("errors") / F.col("requests"))
-    )
-    return upserting(_by_start(windows), ["window_start"], folder)
+    calls = EventLedger(log.sparkSession, f"{folder}/ledger", "log_id", "ts")
+
+    def figures(hours: Periods) -> DataFrame:
+        # A call's windows start in its own hour or the one before, and reach into the next.
+        nearby = calls.during(hours.widened(before=1, after=1))
+        counted = nearby.groupBy(F.window("ts", "1 hour", "15 minutes")).agg(
+            F.count("*").alias("requests"), F.count_if(is_error(expected)).alias("errors")
+        )
+        is_whole = hours.widened(before=1).hold(calls.period_of("window_start"))
+        rate = F.col("errors") / F.col("requests")
+        return _by_start(counted).where(is_whole).withColumn("error_rate", rate)
+
+    outcomes = log.select("log_id", "ts", "status")
+    return recomputing(outcomes, calls, figures, ["window_start"], folder)

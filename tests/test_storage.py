@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.files import Folder, Journal
+from lapsewatch.sources.ledger import Periods
 from lapsewatch.sources.store import AppendTable, KeyedTable
 from lapsewatch.sources.workspace import CHECKPOINT_SETTING, run_folder, shared_folder
 from tests.helpers import stopped_at_commit
@@ -56,6 +57,34 @@ def test_a_key_with_half_of_the_rows_is_read_by_many_tasks(spark, folder, as_if_
     assert stored.read().count() == (4_001 if hot_key == "-1" else 8_001)
 
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, folder):
+    stored = KeyedTable(spark, folder, ["key"], max_upserts=1)
+    stored.start_from(spark.range(40, numPartitions=4).selectExpr("int(id) key", "'old' value"))
+    before = set(stored.read().inputFiles())
+    stored.upsert(_rows(spark, (3, "new"), (99, "new")))
+    assert len(before & set(stored.read().inputFiles())) == 3
+    expected = dict.fromkeys(range(40), "old") | {3: "new", 99: "new"}
+    assert sorted(stored.read().collect()) == sorted(expected.items())
+
+
+def test_of_two_interleaved_writers_the_later_fails_and_loses_nothing(spark, folder):
+    stored = KeyedTable(spark, folder, ["key"])
+    stored.replace(_rows(spark, (1, "a")))
+    slow = KeyedTable(spark, folder, ["key"]).pinned()
+    stored.upsert(_rows(spark, (2, "b")))
+    with pytest.raises(FileExistsError):
+        slow.upsert(_rows(spark, (3, "c")))
+    assert sorted(stored.read().collect()) == [(1, "a"), (2, "b")]
+
+
+def test_scattered_periods_are_covered_by_a_few_spans():
+    assert Periods.covering([]).spans == ()
+    assert Periods.covering([9, 1, 2, 3, 7]).spans == ((1, 3), (7, 7), (9, 9))
+    squares = [number**2 for number in range(100)]
+    spans = Periods.covering(squares).spans
+    assert len(spans) == 16 and all(any(a <= n <= b for a, b in spans) for n in squares)
+
+
 def test_an_unfinished_load_is_invisible(spark, folder):
     stored = AppendTable(spark, folder)
     with pytest.raises(FileNotFoundError):

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lapsewatch.models.releases import released_bundle
 from lapsewatch.operators.features import customer_features
@@ -137,48 +136,46 @@ def test_flag_outcomes_whichever_stream_runs_ahead(feed, ahead, behind):
     feed.assert_matches(monitoring.decided_days(catch_up(), AS_OF), "stream_prediction_outcomes")
 
 
-def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(feed):
-    copies = [{"log_id": 1, "ts": utc(2025, 1, 1)}] * 50_000
-    feed.put("service_log", 0, arrow_table("service_log", copies))
-    job = service.error_rate(feed.stream("service_log"), feed.job_folder)
+def _run(job):
     query = job.start("0 seconds")
     query.processAllAvailable()
     query.stop()
-    (dedupe,) = [s for s in query.recentProgress[0].stateOperators if s.operatorName == "dedupe"]
-    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 50
-    assert [row.requests for row in job.read().collect()] == [1] * 4
-
-
-def test_a_lateness_limit_releases_state_and_leaves_later_rows_out(feed):
-    def calls(*days: int):
-        return arrow_table("service_log", [{"log_id": d, "ts": utc(2025, 1, d)} for d in days])
-
-    for piece, rows in enumerate([calls(1, 20), calls(2, 19, 20)]):
-        feed.put("service_log", piece, rows)
-        job = service.error_rate(feed.stream("service_log"), feed.job_folder, late_limit="7 days")
-        query = job.start("0 seconds")
-        query.processAllAvailable()
-        query.stop()
+    return query
+
+
+def test_storms_and_sixty_day_late_copies_count_once_without_any_state(feed):
+    first, late, recent = (
+        {"log_id": number, "ts": instant}
+        for number, instant in enumerate([utc(2025, 1, 1), utc(2025, 1, 2), utc(2025, 3, 5)])
+    )
+    for piece, calls in enumerate([[first] * 50_000, [recent], [first, late, recent]]):
+        feed.put("service_log", piece, arrow_table("service_log", calls))
+        job = service.error_rate(feed.stream("service_log"), feed.job_folder)
+        assert not any(progress.stateOperators for progress in _run(job).recentProgress)
     windows_per_call = 4
-    assert job.read().agg(F.sum("requests")).first()[0] == 3 * windows_per_call
-    kept = sorted(state.numRowsTotal for state in query.lastProgress.stateOperators)
-    assert kept == [2, 2 * windows_per_call]
+    assert [row.requests for row in job.read().collect()] == [1] * 3 * windows_per_call
 
 
-def test_the_other_monitoring_streams_release_state_too(feed):
+def test_no_stream_keeps_state_per_event(feed):
     source, folder = feed.source, feed.job_folder
     training = customer_features(source.users, source.orders, TRAINING)
     log, orders = source.stream("prediction_log"), source.stream("shop_orders")
+    bundle = released_bundle(source.releases)
     jobs = [
-        service.availability(source.stream("health_probes"), f"{folder}/a", late_limit="1 day"),
-        service.latency(source.stream("service_log"), f"{folder}/b", late_limit="1 day"),
-        monitoring.mean_drift(log, training, f"{folder}/c", late_limit="1 day"),
-        monitoring.flag_outcomes(log, orders, f"{folder}/d", late_limit="1 day"),
+        scoring.sparse_scoring(source.stream("sparse_requests"), bundle, f"{folder}/a"),
+        service.latency(source.stream("service_log"), f"{folder}/b"),
+        monitoring.mean_drift(log, training, f"{folder}/c"),
+        monitoring.flag_outcomes(log, orders, f"{folder}/d"),
     ]
     for job in jobs:
-        query = job.start("0 seconds")
-        query.processAllAvailable()
-        query.stop()
-        first, last = query.recentProgress[0].stateOperators, query.lastProgress.stateOperators
-        assert all(end.numRowsTotal < start.numRowsTotal / 2 for start, end in zip(first, last))
+        assert not any(progress.stateOperators for progress in _run(job).recentProgress)
         assert not job.read().isEmpty()
+
+
+def test_a_lateness_limit_releases_the_hourly_state_of_availability(feed):
+    probes = feed.source.stream("health_probes")
+    job = service.availability(probes, feed.job_folder, late_limit="1 day")
+    query = _run(job)
+    (first,), (last,) = query.recentProgress[0].stateOperators, query.lastProgress.stateOperators
+    assert last.numRowsTotal < first.numRowsTotal / 2
+    assert not job.read().isEmpty()
