@@ -10,7 +10,7 @@ from lapsewatch.models.base import SingleClassError, mllib_vectors, ready_for_fi
 from lapsewatch.models.boosting import BoostingLearner
 from lapsewatch.models.forest import ForestLearner
 from lapsewatch.models.logistic import LinearModel, LogisticLearner
-from lapsewatch.operators.vocabulary import MAX_MODEL_FEATURES, STANDARD
+from lapsewatch.operators.vocabulary import STANDARD
 from lapsewatch.queries import training
 from tests import brute_force
 from tests.helpers import by_key, records, stated_rows
@@ -85,8 +85,8 @@ def test_without_any_variation_the_logistic_model_is_the_churn_odds(spark):
 
 
 def test_the_widest_linear_model_can_be_scored(spark):
-    model = LinearModel(0.5, [2.0] * MAX_MODEL_FEATURES, [1e-5] * MAX_MODEL_FEATURES)
-    fours = F.array_repeat(F.col("id").cast("double"), MAX_MODEL_FEATURES)
+    model = LinearModel(0.5, [2.0] * 1_100, [1e-5] * 1_100)
+    fours = F.array_repeat(F.col("id").cast("double"), 1_100)
     row = spark.range(4, 5).withColumn("features", fours)
     assert model.with_raw_score(row, "score").first().score == pytest.approx(0.52)
 
@@ -125,13 +125,23 @@ def test_trees_split_where_a_gini_classifier_does(planted):
     assert scores == pytest.approx(by_gini)
 
 
-def test_the_size_of_a_forest_is_bounded_on_large_data_only(noisy):
-    def most_leaves(fully_grown_rows: int) -> int:
-        learner = ForestLearner(trees=5, fully_grown_rows=fully_grown_rows, max_leaves=20)
-        trees = learner.fit(noisy).trees["feature"].to_pylist()
-        return max(sum(feature < 0 for feature in tree) for tree in trees)
+@pytest.mark.parametrize("max_fit_rows", [200, 599, 600, 601])
+def test_a_forest_is_fully_grown_on_a_bounded_sample_and_scores_everyone(noisy, max_fit_rows):
+    learner = ForestLearner(trees=5, max_fit_rows=max_fit_rows)
+    labels = [row.label for row in learner.fitting_sample(noisy).vectors.collect()]
+    assert len(labels) == min(max_fit_rows, 600)
+    assert abs(sum(labels) - len(labels) * noisy.agg(F.avg("churn_30d")).first()[0]) <= 0.5
 
-    assert 5 < most_leaves(599) <= 20 < most_leaves(600)
+    forest = learner.fit(noisy)
+    leaves = [sum(feature < 0 for feature in tree) for tree in forest.trees["feature"].to_pylist()]
+    assert max(leaves) > len(labels) / 20
+    assert forest.with_raw_score(noisy, "score").where("score BETWEEN 0 AND 1").count() == 600
+
+
+def test_a_forest_is_measured_before_it_is_broadcast(planted, monkeypatch):
+    monkeypatch.setattr("lapsewatch.models.forest.MAX_BROADCAST_BYTES", 10)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        ForestLearner(trees=1).fit(planted)
 
 
 def test_each_fold_is_fitted_on_the_others_and_calibrated_on_itself(spark, small_dir):
