@@ -27,22 +27,38 @@ def _score_blocks(scored: DataFrame, by: Sequence[str], score: str, label: str)
     return in_ranges(counts, *by, score)
 
 
+def _pool_edges(customers: np.ndarray, churners: np.ndarray) -> np.ndarray:
+    """Where the pools of some spans begin and end, given their running totals from 0.
+
+    Whole runs of falling rates are pooled at once for as long as that pays; a stack does the rest.
+    """
+    edges = np.arange(len(customers))
+    while True:
+        rates = np.diff(churners[edges]) / np.diff(customers[edges])
+        rising = np.concatenate(([True], rates[1:] > rates[:-1], [True]))
+        edges = edges[rising]
+        if rising.mean() > 0.95:
+            break
+
+    def rate(start: int, end: int) -> float:
+        return (churners[end] - churners[start]) / (customers[end] - customers[start])
+
+    cuts = [0]
+    for end in edges[1:]:
+        while len(cuts) > 1 and rate(cuts[-2], cuts[-1]) >= rate(cuts[-1], end):
+            cuts.pop()
+        cuts.append(end)
+    return np.array(cuts)
+
+
 def _fitted_spans(blocks: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """One row per pool and range that it touches: ``low`` and ``high`` score, and its ``rate``."""
 
     def pool(spans: pd.DataFrame) -> pd.DataFrame:
         spans = spans.sort_values("low", ignore_index=True)
-        customers, churners = ([0, *spans[n].cumsum().tolist()] for n in ("customers", "churners"))
-
-        def rate(start: int, end: int) -> float:
-            return (churners[end] - churners[start]) / (customers[end] - customers[start])
-
-        cuts = [0]
-        for end in range(1, len(spans) + 1):
-            while len(cuts) > 1 and rate(cuts[-2], cuts[-1]) >= rate(cuts[-1], end):
-                cuts.pop()
-            cuts.append(end)
-        spans["rate"] = np.repeat(list(map(rate, cuts, cuts[1:])), np.diff(cuts))
+        customers, churners = (np.append(0, spans[n].cumsum()) for n in ("customers", "churners"))
+        cuts = _pool_edges(customers, churners)
+        spans["rate"] = np.repeat(np.diff(churners[cuts]) / np.diff(customers[cuts]), np.diff(cuts))
         pooled = spans.groupby([*by, BLOCK, "rate"], as_index=False, dropna=False)
         return pooled.agg({"low": "min", "high": "max", "customers": "sum", "churners": "sum"})
 
