@@ -24,6 +24,10 @@ _STRING_MARK = "'"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 # Everything up to the next string that is not a member name, and then the rest of that string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
+_DECIMAL = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Everything up to the next member that is a number with a fraction or exponent, and that number.
+_NEXT_DECIMAL = rf'\G((?:[^":]++|"{_STRING_REST}|:(?!\s*+{_DECIMAL}))*+:\s*+)({_DECIMAL})'
+_NUMBER_PARTS = r"\A(-?[0-9]++)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?\z"
 _SPELT_NUMBER = rf"\A{_STRING_MARK}-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 # With no other braces and no escapes in it, an object ends where it seems to.
 _FLAT_OBJECT = r"\{[^{}\\]*+\}"
@@ -55,6 +59,8 @@ def _last_of_each_name(members: Column) -> Column:
 def _members(text: Column) -> Column:
     """The members of the object that ``text`` spells; null if it is anything but one object."""
     marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+    # The parser would round these numbers to doubles, but leaves the digits in a string alone.
+    marked = F.regexp_replace(marked, _NEXT_DECIMAL, '$1"$2"')
     # The parser reaches this closing element only if the text before it was exactly one value.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":"'), seal, F.lit('"}]'))
@@ -85,10 +91,16 @@ def _as_number(member: Column) -> Column:
 
 
 def _as_whole_number(member: Column) -> Column:
-    number = member.try_cast("double")
-    fits = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
-    # Plain digits are read directly, because a double cannot hold every 64-bit integer.
-    return F.coalesce(member.try_cast("bigint"), F.when(fits, number.cast("bigint")))
+    """Decided on the digits, because a double holds neither all integers nor all fractions."""
+    whole, fraction, exponent = (F.regexp_extract(member, _NUMBER_PARTS, n) for n in (1, 2, 3))
+
+    def shifted(digits: Column) -> Column:
+        zeros = F.length(whole) + F.zeroifnull(exponent.try_cast("double")) - F.length(digits)
+        padded = F.concat(digits, F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("bigint")
+        return F.when(digits.isin("", "-"), 0).when(zeros.between(0, 18), padded)
+
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    return F.coalesce(member.try_cast("bigint"), F.when(whole != "", bind(significant, shifted)))
 
 
 def _coerced(member: Column) -> Column:

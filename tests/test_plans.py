@@ -12,8 +12,10 @@ from lapsewatch.operators.features import churn_features, churn_labels
 from lapsewatch.operators.layout import lookup_table
 from lapsewatch.operators.retention import risk_summaries
 from lapsewatch.operators.scoring import replay_sparse, score_customers, score_sparse, score_typed
+from lapsewatch.plans.ingest import refresh_orders
 from lapsewatch.queries.calendar import BACKFILL_DAYS, TRAINING
 from lapsewatch.sources.extracts import ORDERS, parse_lines
+from lapsewatch.sources.ledger import EventLedger
 from tests.helpers import configured
 
 
@@ -49,7 +51,8 @@ def test_a_backfill_scans_the_orders_once_for_all_snapshots(small, as_if_large):
 )
 def test_scoring_decodes_each_body_once_in_the_jvm_without_a_shuffle(small, score, name):
     plan = _plan(score(small.read(name), released_bundle(small.releases)))
-    assert plan.count("regexp_replace") == 1
+    # One decoding rewrites a body twice: for its strings, and for its decimals.
+    assert plan.count("regexp_replace") == 2
     assert _count(plan, "Exchange") == 0 and "Python" not in plan
 
 
@@ -80,3 +83,14 @@ def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, as_if_large, li
     joined = spark.range(100).join(lookup_table(spark.range(10), limit), "id")
     assert ("BroadcastExchange" in _plan(joined)) == broadcast
     assert joined.count() == 10
+
+
+def test_merged_orders_are_read_by_a_plain_scan(small, folder, as_if_large):
+    plan = _plan(refresh_orders(small.orders, small.read("order_csv_lines"), folder))
+    assert (_count(plan, "Scan"), _count(plan, "Exchange")) == (1, 0)
+
+
+def test_a_ledger_pushes_the_periods_of_a_load_to_the_scan(spark, small, folder):
+    ledger = EventLedger(spark, folder, "prediction_id", "logged_at")
+    plan = _plan(ledger.during(ledger.add(small.predictions.limit(1))))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(logged_at_period", plan)
