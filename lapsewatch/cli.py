@@ -16,10 +16,19 @@ from lapsewatch.models.releases import released_bundle, released_bundles
 from lapsewatch.operators.features import LABEL, customer_features
 from lapsewatch.operators.signals import RetrainPolicy
 from lapsewatch.operators.snapshot import HORIZON_DAYS, Snapshot
-from lapsewatch.plans import feature_store, ingest, maintenance, monitoring, scoring, training
+from lapsewatch.plans import (
+    feature_store,
+    ingest,
+    lifecycle,
+    maintenance,
+    monitoring,
+    scoring,
+    training,
+)
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.session import build_session
 from lapsewatch.sources import extracts
+from lapsewatch.sources.sinks import read_prediction_log
 from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming import customers as live_customers
 from lapsewatch.streaming import monitoring as live_monitoring
@@ -107,6 +116,11 @@ def _roll_back(tables: Tables, args: Namespace) -> None:
     print(f"Version {registry.roll_back()} is current; it was {before}.")
 
 
+def _health(tables: Tables, args: Namespace) -> DataFrame:
+    """Load every version of a registry and run its smoke tests."""
+    return lifecycle.registry_health(ModelRegistry(tables.spark, args.registry))
+
+
 def _score_customers(tables: Tables, args: Namespace) -> DataFrame:
     """Score every customer as of a day."""
     bundle = _bundle(tables, args)
@@ -144,9 +158,14 @@ def _service_report(tables: Tables, args: Namespace) -> DataFrame:
 
 def _monitor(tables: Tables, args: Namespace) -> DataFrame:
     """Backtest the logged predictions, measure drift and decide on retraining."""
-    return monitoring.run_model_monitoring(
-        tables, Snapshot(args.snapshot), args.as_of, args.out, _policy(args), since=args.since
-    )
+    settings = dict(as_of=args.as_of, folder=args.out, policy=_policy(args), since=args.since)
+    if args.registry:
+        log = read_prediction_log(tables.spark, args.log) if args.log else tables.predictions
+        registry = ModelRegistry(tables.spark, args.registry)
+        return monitoring.run_registry_monitoring(tables, log, registry, **settings)
+    if args.log or not args.snapshot:
+        raise SystemExit("Give a --registry, or the --snapshot that the releases were trained on.")
+    return monitoring.run_model_monitoring(tables, Snapshot(args.snapshot), **settings)
 
 
 def _maintain(tables: Tables, args: Namespace) -> DataFrame:
@@ -156,30 +175,30 @@ def _maintain(tables: Tables, args: Namespace) -> DataFrame:
 
 
 def _stream_job(tables: Tables, args: Namespace) -> StreamJob:
-    stream, out, late = tables.stream, args.out, {"late_limit": args.late_limit}
+    stream, out = tables.stream, args.out
     match args.kind:
         case "sparse":
             bundle = _bundle(tables, args)
-            return live_scoring.sparse_scoring(stream("sparse_requests"), bundle, out, **late)
+            return live_scoring.sparse_scoring(stream("sparse_requests"), bundle, out)
         case "typed":
             bundle = _bundle(tables, args)
-            return live_scoring.typed_scoring(stream("typed_requests"), bundle, out, **late)
+            return live_scoring.typed_scoring(stream("typed_requests"), bundle, out)
         case "aggregates":
             return live_customers.aggregates(stream("shop_orders"), out)
         case "lapses":
             return live_customers.lapses(stream("shop_orders"), out)
         case "availability":
-            return live_service.availability(stream("health_probes"), out, **late)
+            return live_service.availability(stream("health_probes"), out, args.late_limit)
         case "latency":
-            return live_service.latency(stream("service_log"), out, **late)
+            return live_service.latency(stream("service_log"), out)
         case "errors":
-            return live_service.error_rate(stream("service_log"), out, **late)
+            return live_service.error_rate(stream("service_log"), out)
         case "outcomes":
             log, orders = stream("prediction_log"), stream("shop_orders")
-            return live_monitoring.flag_outcomes(log, orders, out, **late)
+            return live_monitoring.flag_outcomes(log, orders, out)
         case "drift" if args.snapshot:
             baseline = customer_features(tables.users, tables.orders, Snapshot(args.snapshot))
-            return live_monitoring.mean_drift(stream("prediction_log"), baseline, out, **late)
+            return live_monitoring.mean_drift(stream("prediction_log"), baseline, out)
     raise SystemExit("The drift stream needs the training day as --snapshot.")
 
 
@@ -227,7 +246,11 @@ def _parser() -> ArgumentParser:
     streams = "sparse typed aggregates lapses availability latency errors outcomes drift".split()
     pacing = [
         _option("--every", help='keep running at this interval, such as "1 minute"'),
-        _option("--late-limit", help='release state after this long, such as "7 days"'),
+        _option("--late-limit", help='release availability state after, say, "7 days"'),
+    ]
+    watched = [
+        _option("--registry", help="hold each version of this registry against its own profile"),
+        _option("--log", help="with --registry: a prediction log that a scoring job wrote"),
     ]
     resume = _option("--resume", action="store_true", help="skip the finished months")
     baseline = _day("--snapshot", required=False)
@@ -239,12 +262,13 @@ def _parser() -> ArgumentParser:
         _train: [*fitting, *csv],
         _retrain: [*fitting, *csv],
         _roll_back: [_option("--registry", required=True)],
+        _health: [_option("--registry", required=True)],
         _score_customers: [out, _day("--snapshot"), *model],
         _score_requests: [_option("kind", choices=["sparse", "typed"]), out, *model],
         _customer_risk: [out, since],
         _label_outcomes: [out, _day("--as-of"), since],
         _service_report: [out, _day("--first", required=False), _day("--last", required=False)],
-        _monitor: [out, _day("--snapshot"), _day("--as-of"), since, *policy],
+        _monitor: [out, baseline, _day("--as-of"), since, *watched, *policy],
         _maintain: [out, _day("--as-of"), *policy, candidates],
         _stream: [_option("kind", choices=streams), out, *pacing, *model, baseline],
         _query: [_option("name", nargs="?", choices=all_queries(), metavar="name")],

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +17,6 @@ def level_or_unknown(text: Column | str) -> Column:
     return F.coalesce(clean_level(text), F.lit(UNKNOWN))
 
 
-def respell(text: Column, levels: Sequence[str]) -> Column:
-    """The one of ``levels`` that the text is, apart from case and outer spaces; else the text."""
-    spellings = F.map_from_arrays(F.lit([level.lower() for level in levels]), F.lit(list(levels)))
-    return F.coalesce(spellings[F.lower(F.trim(text))], text)
-
-
 def one_hot(text: Column, level: str) -> Column:
     """1 where the text is exactly ``level``, else 0."""
     return text.eqNullSafe(level).cast("int")

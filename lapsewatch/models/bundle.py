@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from lapsewatch.models.boosting import BoostedModel
 from lapsewatch.models.calibration import CalibratedModel, Fold
 from lapsewatch.models.forest import ForestModel
 from lapsewatch.models.logistic import LinearModel
+from lapsewatch.operators.drift import PROFILE_SCHEMA
 from lapsewatch.operators.vocabulary import STANDARD, Vocabulary
 from lapsewatch.sources.files import Folder, Record
 
@@ -38,7 +39,9 @@ class BundleError(RuntimeError):
 @dataclass(frozen=True)
 class Bundle:
     """``vocabulary`` says how to build the features from orders. The baselines are the average
-    precision and the recall at the threshold that were measured on the holdout.
+    precision and the recall at the threshold that were measured on the holdout. ``profile``
+    describes the training customers, so that the version's drift can be measured without them.
+    ``deployed_at`` is in microseconds since the epoch.
     """
 
     model: CalibratedModel
@@ -50,6 +53,8 @@ class Bundle:
     trained_on: date | None = None
     baseline_pr_auc: float | None = None
     baseline_recall: float | None = None
+    deployed_at: int | None = None
+    profile: DataFrame | None = field(default=None, compare=False)
 
     def __post_init__(self):
         parts = {
@@ -69,12 +74,14 @@ class Bundle:
         """Replace the ``FEATURES`` of a table or stream by ``proba_churn``."""
         return self.model.with_probability(rows).drop(FEATURES)
 
-    def smoke_test(self, spark: SparkSession) -> float:
-        """Score an all-zero row, and fail unless that gives a probability."""
-        zero_row = spark.range(1, numPartitions=1).select(self.align({}).alias(FEATURES))
-        (score,) = self.score(zero_row).first()
+    def smoke_test(self, spark: SparkSession, values: Mapping[str, float] | None = None) -> float:
+        """Score a row that is 0 but for any ``values``, and fail unless it gets a probability."""
+        vector = self.align({name: F.lit(value) for name, value in (values or {}).items()})
+        row = spark.range(1, numPartitions=1).select(vector.alias(FEATURES))
+        (score,) = self.score(row).first()
         if score is None or not 0 <= score <= 1:
-            raise BundleError(f"Model bundle {self.model_version} scores a zero row as {score}.")
+            sent = values or "a zero row"
+            raise BundleError(f"Model bundle {self.model_version} scores {sent} as {score}.")
         return score
 
 
@@ -89,7 +96,11 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
         model = fold.model.save(spark, f"{path}/fold-{k}")
         return {"model": model, "knots_x": fold.knots_x, "knots_y": fold.knots_y}
 
+    if bundle.profile is not None:
+        bundle.profile.write.parquet(f"{path}/profile")
     manifest = {name: getattr(bundle, name) for name in _PLAIN_FIELDS} | {
+        "deployed_at": bundle.deployed_at,
+        "has_profile": bundle.profile is not None,
         "vocabulary": asdict(bundle.vocabulary),
         "trained_on": bundle.trained_on and bundle.trained_on.isoformat(),
         "folds": side_by_side(spark, save_fold, range(len(bundle.model.folds))),
@@ -97,15 +108,32 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
     folder.create(MANIFEST, manifest)
 
 
-def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Read what ``save_bundle`` wrote; raises ``BundleError`` if it is not all there."""
+def read_manifest(spark: SparkSession, path: str) -> Record:
+    """The facts of a saved bundle; raises ``BundleError`` if it is not all there."""
     folder = Folder(spark, path)
     if not folder.has(MANIFEST):
         raise BundleError(f"No model bundle was found at {path}. Train and save one first.")
     manifest = folder.read(MANIFEST)
     missing = sorted({*_PLAIN_FIELDS, "vocabulary", "trained_on", "folds"} - manifest.keys())
+    kinds = [fold["model"]["kind"] for fold in manifest.get("folds", [])]
+    parts = [f"fold-{k}" for k, kind in enumerate(kinds) if kind != LinearModel.kind]
+    parts += ["profile"] if manifest.get("has_profile") else []
+    missing += [part for part in parts if not folder.has(part)]
     if missing:
         raise BundleError(f"The model bundle at {path} lacks {', '.join(missing)}.")
+    return manifest
+
+
+def read_profile(spark: SparkSession, path: str) -> DataFrame | None:
+    """The training profile of a saved bundle, if it has one."""
+    if not read_manifest(spark, path).get("has_profile"):
+        return None
+    return spark.read.schema(PROFILE_SCHEMA).parquet(f"{path}/profile")
+
+
+def load_bundle(spark: SparkSession, path: str) -> Bundle:
+    """Read what ``save_bundle`` wrote; raises ``BundleError`` if it is not all there."""
+    manifest = read_manifest(spark, path)
 
     def load_fold(k: int) -> Fold:
         fold = manifest["folds"][k]
@@ -117,5 +145,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         model=CalibratedModel(side_by_side(spark, load_fold, range(len(manifest["folds"])))),
         vocabulary=Vocabulary(**levels),
         trained_on=manifest["trained_on"] and date.fromisoformat(manifest["trained_on"]),
+        deployed_at=manifest.get("deployed_at"),
+        profile=read_profile(spark, path),
         **{name: manifest[name] for name in _PLAIN_FIELDS},
     )

@@ -6,9 +6,20 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
-
-from lapsewatch.models.bundle import Bundle, BundleError, load_bundle, save_bundle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapsewatch.concurrency import side_by_side
+from lapsewatch.models.bundle import (
+    Bundle,
+    BundleError,
+    load_bundle,
+    read_manifest,
+    read_profile,
+    save_bundle,
+)
+from lapsewatch.operators.drift import PROFILE_SCHEMA
+from lapsewatch.operators.layout import union_all
 from lapsewatch.sources.files import Journal
 
 
@@ -16,7 +27,8 @@ class ModelRegistry:
     """A folder of bundles that are never overwritten or deleted.
 
     One journal record lists the complete versions and names the current one. A run that stops
-    before writing that record has published nothing.
+    before writing that record has published nothing, and one that another writer has overtaken
+    fails with ``FileExistsError``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -24,12 +36,16 @@ class ModelRegistry:
         self.path = path
         self._journal = Journal(spark, f"{path}/_journal")
 
-    def _state(self) -> tuple[dict[int, str], int | None]:
-        record = self._journal.last() or {"folders": [], "current": None}
-        return dict(record["folders"]), record["current"]
+    def _state(self) -> tuple[dict[int, str], int | None, int]:
+        """The folder of each version, the current version, and the number of the next record."""
+        number, record = self._journal.head()
+        return (dict(record["folders"]), record["current"], number) if record else ({}, None, 0)
+
+    def _commit(self, folders: dict[int, str], current: int, number: int) -> None:
+        self._journal.append({"folders": sorted(folders.items()), "current": current}, number)
 
-    def _commit(self, folders: dict[int, str], current: int) -> None:
-        self._journal.append({"folders": sorted(folders.items()), "current": current})
+    def _paths(self) -> dict[int, str]:
+        return {version: f"{self.path}/{folder}" for version, folder in self._state()[0].items()}
 
     def _save(self, bundle: Bundle) -> str:
         folder = f"v{bundle.model_version}-{uuid.uuid4().hex}"
@@ -48,47 +64,67 @@ class ModelRegistry:
 
     def load(self, version: int | None = None) -> Bundle:
         """The given version, or the current one."""
-        folders, current = self._state()
+        folders, current, _ = self._state()
         wanted = current if version is None else version
         if wanted not in folders:
             raise self._missing(version)
         return load_bundle(self.spark, f"{self.path}/{folders[wanted]}")
 
+    def facts(self) -> DataFrame:
+        """Each version's name, training day and baseline metrics, without loading its model."""
+        facts = self.spark.createDataFrame(
+            [read_manifest(self.spark, path) for path in self._paths().values()],
+            """model_version BIGINT, best_model_name STRING, baseline_pr_auc DOUBLE,
+               baseline_recall DOUBLE, trained_on STRING""",
+        )
+        return facts.withColumn("trained_on", F.to_date("trained_on"))
+
+    def profiles(self) -> DataFrame:
+        """The training profiles of all versions that have one, with their ``model_version``."""
+        stored = [
+            profile.withColumn("model_version", F.lit(version).cast("bigint"))
+            for version, path in self._paths().items()
+            if (profile := read_profile(self.spark, path)) is not None
+        ]
+        schema = f"{PROFILE_SCHEMA}, model_version BIGINT"
+        return union_all(stored) if stored else self.spark.createDataFrame([], schema)
+
     def adopt(self, bundles: Iterable[Bundle]) -> None:
         """Save bundles released elsewhere under their own versions, unless those are here already.
 
         A new highest version becomes current.
         """
-        folders, current = self._state()
-        added = {b.model_version: self._save(b) for b in bundles if b.model_version not in folders}
+        folders, current, number = self._state()
+        new = {each.model_version: each for each in bundles if each.model_version not in folders}
+        added = dict(zip(new, side_by_side(self.spark, self._save, new.values())))
         if added:
             highest = max(folders | added)
-            self._commit(folders | added, highest if highest in added else current)
+            self._commit(folders | added, highest if highest in added else current, number)
 
     def publish(self, bundle: Bundle) -> Bundle:
         """Make a bundle the next and current version, if it loads again and passes its smoke test.
 
         Returns the bundle as loaded from the registry.
         """
-        folders, _ = self._state()
+        folders, _, number = self._state()
         version = max(folders, default=0) + 1
         folder = self._save(replace(bundle, model_version=version))
         loaded = load_bundle(self.spark, f"{self.path}/{folder}")
         loaded.smoke_test(self.spark)
-        self._commit(folders | {version: folder}, version)
+        self._commit(folders | {version: folder}, version, number)
         return loaded
 
     def activate(self, version: int) -> None:
         """Make a saved version current."""
-        folders, current = self._state()
+        folders, current, number = self._state()
         if version not in folders:
             raise self._missing(version)
         if version != current:
-            self._commit(folders, version)
+            self._commit(folders, version, number)
 
     def roll_back(self) -> int:
         """Make the next lower version current and return it. The lowest one stays current."""
-        folders, current = self._state()
+        folders, current, _ = self._state()
         if current is None:
             raise self._missing(None)
         restored = max((version for version in folders if version < current), default=current)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -30,6 +31,7 @@ def _bundle(release: Row) -> Bundle:
         trained_on=release.trained_on,
         baseline_pr_auc=release.baseline_pr_auc,
         baseline_recall=release.baseline_recall,
+        deployed_at=release.deployed_at,
     )
 
 
@@ -75,13 +77,19 @@ class Deployment:
 
 
 def deployments(releases: DataFrame) -> list[Deployment]:
+    """The ``deployments_of`` all releases."""
+    return deployments_of(released_bundles(releases))
+
+
+def deployments_of(versions: Iterable[Bundle]) -> list[Deployment]:
     """All of time, cut at the deployments. The first stretch has no bundle.
 
     Of several versions deployed at the same instant, the highest is live.
     """
-    live_from = {row.deployed_at: row for row in _all_rows(releases)}
+    rising = sorted(versions, key=lambda bundle: bundle.model_version)
+    live_from = {each.deployed_at: each for each in rising if each.deployed_at is not None}
     instants = sorted(live_from)
-    bundles = [None, *(_bundle(live_from[instant]) for instant in instants)]
+    bundles = [None, *(live_from[instant] for instant in instants)]
     return list(map(Deployment, bundles, [None, *instants], [*instants, None]))
 
 

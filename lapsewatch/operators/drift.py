@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,10 @@ from lapsewatch.sources.workspace import materialize
 NUMERIC_FEATURES = ("freq_180", "spend_total", "recency_days", "tenure_days")
 CATEGORICAL_FEATURES = ("region", "canal")
 
+PROFILE_SCHEMA = """
+    feature STRING, base_n BIGINT, base_mean DOUBLE, base_std DOUBLE, level STRING,
+    base_share DOUBLE"""
+
 _MIX = ["month", "feature"]
 
 
@@ -51,14 +56,33 @@ def logged_values(log: DataFrame) -> DataFrame:
     return numeric_values(_monthly_predictions(log, *NUMERIC_FEATURES), "month")
 
 
-def baseline_moments(training: DataFrame) -> DataFrame:
-    """Mean and population deviation of each numeric feature of the training table."""
+def _moments(values: DataFrame, by: Sequence[str], count: str, side: str) -> DataFrame:
     value = F.col("value")
-    return (
-        numeric_values(training)
-        .groupBy("feature")
-        .agg(F.avg(value).alias("base_mean"), population_std(value).alias("base_std"))
+    return values.groupBy(*by).agg(
+        F.count("*").alias(count),
+        F.avg(value).alias(f"{side}_mean"),
+        population_std(value).alias(f"{side}_std"),
+    )
+
+
+def _level_counts(rows: DataFrame, *kept: str) -> DataFrame:
+    levels = rows.unpivot(list(kept), list(CATEGORICAL_FEATURES), "feature", "level")
+    return levels.groupBy(*kept, "feature", level_or_unknown("level").alias("level")).count()
+
+
+def baseline_moments(training: DataFrame) -> DataFrame:
+    """Count, mean and population deviation of each numeric feature of the training table."""
+    return _moments(numeric_values(training), ["feature"], "base_n", "base")
+
+
+def training_profile(training: DataFrame) -> DataFrame:
+    """All that drift is measured against: a row per numeric feature, and one per ``level``."""
+    counts = _level_counts(training)
+    one_row_per_feature = F.broadcast(counts.groupBy("feature").agg(F.sum("count").alias("base_n")))
+    shares = counts.join(one_row_per_feature, "feature").selectExpr(
+        "feature", "base_n", "level", "count / base_n AS base_share"
     )
+    return union_all([baseline_moments(training), shares])
 
 
 def mean_shift() -> Column:
@@ -66,38 +90,56 @@ def mean_shift() -> Column:
     return F.try_divide(F.col("current_mean") - F.col("base_mean"), F.col("base_std"))
 
 
+def _moment_verdict(limits: DriftLimits) -> list[Column]:
+    shift, ratio = mean_shift(), F.try_divide("current_std", "base_std")
+    moved = outside(shift, -limits.mean_shift, limits.mean_shift)
+    rescaled = outside(ratio, 1 / limits.std_ratio, limits.std_ratio)
+    drifted = moved | rescaled
+    return [shift.alias("mean_shift"), ratio.alias("std_ratio"), drifted.alias("drifted")]
+
+
 def moment_drift(
     training: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()
 ) -> DataFrame:
     """Monthly mean and deviation of each logged feature against the training table's."""
-    value = F.col("value")
-    current = (
-        logged_values(log)
-        .groupBy("month", "feature")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(value).alias("current_mean"),
-            population_std(value).alias("current_std"),
-        )
-    )
-    shift, ratio = mean_shift(), F.try_divide("current_std", "base_std")
-    moved = outside(shift, -limits.mean_shift, limits.mean_shift)
-    rescaled = outside(ratio, 1 / limits.std_ratio, limits.std_ratio)
+    current = _moments(logged_values(log), _MIX, "n", "current")
     one_row_per_feature = F.broadcast(baseline_moments(training))
     return current.join(one_row_per_feature, "feature", "left").select(
-        "month",
-        "feature",
-        "n",
-        "base_mean",
-        "base_std",
-        "current_mean",
-        "current_std",
-        shift.alias("mean_shift"),
-        ratio.alias("std_ratio"),
-        (moved | rescaled).alias("drifted"),
+        *_MIX, "n", "base_mean", "base_std", "current_mean", "current_std", *_moment_verdict(limits)
     )
 
 
+def version_drift(
+    profiles: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()
+) -> DataFrame:
+    """Each version's logged features, month by month, against its own ``training_profile``.
+
+    ``profiles`` has a ``model_version`` column, and versions that it lacks are left out. Numeric
+    features are judged as in ``moment_drift``, and categorical ones as in ``mix_drift``.
+    """
+    served, own = ["model_version", "month"], ["model_version", "feature"]
+    by = [*served, "feature"]
+    predictions = materialize(
+        _monthly_predictions(log, "model_version", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    )
+    moments = _moments(numeric_values(predictions, *served), by, "n", "current").join(profiles, own)
+    numeric = moments.select(*by, "base_n", "n", "base_mean", "base_std", *_moment_verdict(limits))
+
+    counts = _level_counts(predictions, *served)
+    sizes = counts.groupBy(by).agg(F.sum("count").alias("n"))
+    sizes = lookup_table(sizes.join(profiles.select(*own, "base_n").distinct(), own))
+    shares = profiles.select(*own, "level", "base_share")
+    compared = counts.join(shares, [*own, "level"], "left").join(sizes, by)
+    # Both mixes add up to 1, so what some levels have gained is the whole distance.
+    categorical = compared.groupBy(*by, "base_n", "n").agg(
+        F.expr("sum(greatest(count / n - zeroifnull(base_share), 0D)) AS distance"),
+        F.expr("sum(if(base_share IS NULL, count, 0)) / n AS unseen_share"),
+    )
+    drifted = exceeds(F.col("distance"), limits.mix_distance)
+    both = union_all([numeric, categorical.withColumn("drifted", drifted)])
+    return both.select(*both.drop("drifted").columns, "drifted")
+
+
 def mix_drift(
     training: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()
 ) -> DataFrame:
@@ -108,8 +150,7 @@ def mix_drift(
     """
     monthly = _monthly_predictions(log, *CATEGORICAL_FEATURES)
     both = union_all([monthly, training.select(*CATEGORICAL_FEATURES)])
-    levels = both.unpivot("month", list(CATEGORICAL_FEATURES), "feature", "level")
-    counts = materialize(levels.groupBy(*_MIX, level_or_unknown("level").alias("level")).count())
+    counts = materialize(_level_counts(both, "month"))
     baseline, current = counts.where("month IS NULL"), counts.where("month IS NOT NULL")
     (base_cells,) = baseline.agg(F.sum("count")).first()
     base_share = F.col("count") * len(CATEGORICAL_FEATURES) / F.lit(base_cells)

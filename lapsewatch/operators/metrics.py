@@ -17,6 +17,8 @@ from lapsewatch.operators.quantiles import Quantile, rank_values, value_counts
 
 # The candidate models, in the order in which they win a tie.
 CANDIDATE_ORDER = ("LogReg", "RandomForest", "GBM")
+# Freshly computed scores are rounded before they are ranked, so that float noise breaks no tie.
+RANKING_DECIMALS = 9
 
 
 def score_curve(

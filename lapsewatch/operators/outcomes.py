@@ -14,14 +14,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import on_utc_days, utc_day
+from lapsewatch.functions.dates import on_utc_days, utc_day, utc_month
 from lapsewatch.functions.levels import level_or_unknown
 from lapsewatch.functions.numeric import is_finite
 from lapsewatch.functions.risk import labelled_high_risk
 from lapsewatch.operators.drift import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lapsewatch.operators.features import feature_columns, join_profiles, merge_total, order_totals
 from lapsewatch.operators.layout import union_all
-from lapsewatch.operators.metrics import ranking_metrics, score_curve
+from lapsewatch.operators.metrics import RANKING_DECIMALS, ranking_metrics, score_curve
 from lapsewatch.operators.snapshot import HORIZON_DAYS
 from lapsewatch.operators.vocabulary import Vocabulary
 
@@ -119,6 +119,20 @@ def monthly_backtest(log: DataFrame, orders: DataFrame, as_of: date) -> DataFram
     return backtest(by_month, ["model_version", "month"])
 
 
+def log_backtest(log: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """``monthly_backtest`` for every version and month of a log that holds each prediction once.
+
+    ``logged`` counts all entries, also those that name no customer or have no outcome yet.
+    """
+    by_month = log.groupBy("model_version", utc_month("logged_at").alias("month"))
+    rounded = log.withColumn("proba_churn", F.round("proba_churn", RANKING_DECIMALS))
+    return (
+        by_month.agg(F.count("*").alias("logged"))
+        .join(monthly_backtest(rounded, orders, as_of), ["model_version", "month"], "left")
+        .fillna(0, ["predictions", "churners", "flagged"])
+    )
+
+
 def segment_backtest(log: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     """``backtest`` per model version and level of each categorical feature."""
     outcomes = label_outcomes(log, orders, as_of, kept=CATEGORICAL_FEATURES)

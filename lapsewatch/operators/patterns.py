@@ -1,12 +1,15 @@
 """Buying patterns that are common now and were absent or rare when the model was trained.
 
-Each active customer is described by a few coarse traits, over equally long windows at both dates.
-Every combination of traits is counted on both sides. A combination whose share has multiplied is
-an *emerging pattern* (Dong and Li, 1999), and only the most general ones are reported.
+Each active customer is described by a few coarse traits: now, and in every equally long period of
+the training history. Every combination of traits is counted in each. A combination whose share has
+multiplied, even against the period in which it was most common, is an *emerging pattern* (Dong and
+Li, 1999), and only the most general ones are reported.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from lapsewatch.sources.workspace import materialize
 
 TRAITS = ("main_category", "canal", "frequency", "basket", "coupon_use")
 
+_NOW = -1
+
 
 def _doubling_band(value: Column) -> Column:
     """'<1', '1-2', '2-4', '4-8' and so on; the upper end is not included."""
@@ -27,23 +32,32 @@ def _doubling_band(value: Column) -> Column:
 
 def buying_traits(users: DataFrame, orders: DataFrame, window: Snapshot) -> DataFrame:
     """The ``TRAITS`` and the spend of every customer who ordered in the window."""
-    by_category = (
-        order_history(orders, window)
-        .groupBy("user_id", level_or_unknown("category").alias("category"))
-        .agg(*order_totals())
-    )
-    totals = by_category.drop("user_id", "category").columns
-    customers = by_category.groupBy("user_id").agg(
+    in_one_period = order_history(orders, window).withColumn("period", F.lit(0))
+    return _traits(users, in_one_period).drop("period")
+
+
+def past_buying_traits(users: DataFrame, orders: DataFrame, day: date, days: int) -> DataFrame:
+    """``buying_traits`` for every ``period`` of so many ``days``, counted back from ``day``."""
+    period = F.floor(F.datediff(F.lit(day), "order_date") / days)
+    return _traits(users, order_history(orders, Snapshot(day)).withColumn("period", period))
+
+
+def _traits(users: DataFrame, orders: DataFrame) -> DataFrame:
+    category = level_or_unknown("category").alias("category")
+    by_category = orders.groupBy("user_id", "period", category).agg(*order_totals())
+    totals = by_category.drop("user_id", "period", "category").columns
+    customers = by_category.groupBy("user_id", "period").agg(
         F.max(F.struct("spend", "category"))["category"].alias("main_category"),
         *(merge_total(name).alias(name) for name in totals),
     )
     rate = F.col("coupon_rate")
     coupon_use = F.when(rate == 0, "never").when(rate < 0.5, "sometimes").otherwise("mostly")
     described = join_profiles(customers, users).select(
-        "user_id", "main_category", "canal", *spend_features()
+        "user_id", "period", "main_category", "canal", *spend_features()
     )
     return described.select(
         "user_id",
+        "period",
         "main_category",
         level_or_unknown("canal").alias("canal"),
         _doubling_band(F.col("freq_180")).alias("frequency"),
@@ -79,27 +93,36 @@ def emerging_patterns(
     """One row per emerging pattern of two tables of ``buying_traits``; an open trait is null.
 
     ``growth_at_least`` is a lower confidence bound on the current share of customers over the
-    training share, which keeps chance groups out. A pattern emerges if the bound reaches
-    ``min_growth``, or if nobody had it in training and the bound shows any growth at all.
+    training share, which keeps chance groups out. If ``training`` has several values of ``period``,
+    a pattern is compared with the one in which its share was highest. It emerges if the bound
+    reaches ``min_growth``, or if nobody ever had it and the bound shows any growth at all.
     """
-    customers = union_all([training, current.withColumn("now", F.lit(True))])
-    finest = customers.groupBy(*TRAITS).agg(
-        F.expr("count_if(now IS NULL) AS training_customers"),
-        F.expr("count_if(now) AS current_customers"),
-        F.expr("sum(if(now, spend_total, 0)) AS current_spend"),
+    customers = union_all([training, current.withColumn("period", F.lit(_NOW))])
+    finest = customers.groupBy(F.zeroifnull("period").alias("period"), *TRAITS).agg(
+        F.count("*").alias("customers"), F.sum("spend_total").alias("spend")
+    )
+    sums = [F.sum(name).alias(name) for name in ("customers", "spend")]
+    cube = materialize(finest.cube("period", *TRAITS).agg(*sums).dropna(subset="period"))
+    sizes = cube.groupBy("period").agg(F.max("customers").alias("size"))
+    is_now = F.col("period") == _NOW
+    totals = sizes.agg(*(F.sum(F.when(side, F.col("size"))) for side in (~is_now, is_now))).first()
+    all_before, all_after = (total or 1 for total in totals)
+
+    standing = F.struct(F.col("customers") / F.col("size"), "customers", "size")
+    compared = cube.join(F.broadcast(sizes), "period").groupBy(*TRAITS)
+    peak = F.max(F.when(~is_now, standing))
+    counted = compared.agg(
+        F.zeroifnull(peak["customers"]).alias("training_customers"),
+        F.sum(F.when(is_now, F.col("customers")).otherwise(0)).alias("current_customers"),
+        F.sum(F.when(is_now, F.col("spend")).otherwise(0)).alias("current_spend"),
+        F.coalesce(peak["size"], F.lit(all_before)).alias("size"),
     )
-    counts = finest.drop(*TRAITS).columns
-    combinations = finest.cube(*TRAITS).agg(*(F.sum(name).alias(name) for name in counts))
-    cube = materialize(combinations.withColumn("pattern", F.array(*TRAITS)))
     before, after = F.col("training_customers"), F.col("current_customers")
-    all_before, all_after = (size or 1 for size in cube.agg(F.max(before), F.max(after)).first())
-
-    growth = _least_odds(after, before, z_score) * all_before / all_after
-    emerging = cube.where((growth >= min_growth) | ((before == 0) & (growth > 1)))
-    return _most_general(emerging).select(
-        *TRAITS,
-        *counts,
-        (before / all_before).alias("training_share"),
+    growth = _least_odds(after, before, z_score) * F.col("size") / all_after
+    emerging = counted.where((growth >= min_growth) | ((before == 0) & (growth > 1)))
+    return _most_general(materialize(emerging.withColumn("pattern", F.array(*TRAITS)))).select(
+        *counted.drop("size").columns,
+        (before / F.col("size")).alias("training_share"),
         (after / all_after).alias("current_share"),
         growth.alias("growth_at_least"),
     )

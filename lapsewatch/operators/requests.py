@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.levels import one_hot, respell
+from lapsewatch.functions.levels import one_hot
 from lapsewatch.functions.numeric import sum_sql
 from lapsewatch.functions.strict_json import (
     LENIENT_NUMBER,
@@ -91,11 +91,14 @@ def align_sparse(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     return decoded.withColumn("aligned", aligned).withColumn("reject_reason", reason)
 
 
-def sparse_model_inputs(requests: DataFrame) -> DataFrame:
-    """The status and the standard features of each sparse request; null for a rejected one."""
-    aligned = align_sparse(decode_sparse(requests), STANDARD.names)
-    values = {name: F.get("aligned", at) for at, name in enumerate(STANDARD.names)}
-    return _model_inputs(aligned, values)
+def sparse_model_inputs(requests: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
+    """The status and the standard features of each sparse request, as a model would see them.
+
+    A feature is null for a rejected request, and if it is not among the model's ``feature_cols``.
+    """
+    seen = {name: F.get("aligned", at) for at, name in enumerate(feature_cols)}
+    values = {name: seen.get(name, F.lit(None)) for name in STANDARD.names}
+    return _model_inputs(align_sparse(decode_sparse(requests), feature_cols), values)
 
 
 def audit_feature_names(decoded: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
@@ -146,17 +149,29 @@ def validate_typed(requests: DataFrame) -> DataFrame:
     return decode_typed(requests).select(*status_columns(), "bad_fields")
 
 
+def _level_flags(
+    field: str, levels: Sequence[str], known: Sequence[str], usual_flags: Sequence[str]
+) -> dict[str, Column]:
+    """A flag per level. Of spellings that differ in case or outer spaces, only one is ever set."""
+    prefix = f"{field}_"
+    usual = [name.removeprefix(prefix) for name in usual_flags if name.startswith(prefix)]
+    # Later spellings are preferred.
+    chosen = {level.strip(" ").lower(): level for level in (*levels, *known, *usual)}
+    sent = F.lower(F.trim(field))
+    flags = {level: one_hot(sent, plain) for plain, level in chosen.items()}
+    return {prefix + level: flags.get(level, F.lit(0)) for level in levels}
+
+
 def encode_typed(vocabulary: Vocabulary = STANDARD) -> dict[str, Column]:
     """The features of a decoded typed request, by name.
 
-    The known regions and channels match in any case and with any outer spaces. A level that the
-    vocabulary lacks sets no flag, and so counts as the baseline.
+    Regions and channels match in any case and with any outer spaces, and set the flag of their
+    usual spelling. A level that the vocabulary lacks sets no flag, and so counts as the baseline.
     """
-    region, canal = respell(F.col("region"), REGIONS), respell(F.col("canal"), CANALS)
     return {
         **{name: F.col(name) for name, kind in TYPED_FIELDS.items() if kind is not TEXT},
-        **{f"region_{level}": one_hot(region, level) for level in vocabulary.regions},
-        **{f"canal_{level}": one_hot(canal, level) for level in vocabulary.canals},
+        **_level_flags("region", vocabulary.regions, REGIONS, vocabulary.usual_flags),
+        **_level_flags("canal", vocabulary.canals, CANALS, vocabulary.usual_flags),
     }
 
 

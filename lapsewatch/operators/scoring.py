@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,17 +69,33 @@ def score_typed(requests: DataFrame, bundle: Bundle) -> DataFrame:
         risk_label(F.col("proba_churn"), bundle.threshold_top10).alias("riesgo"),
         F.when(_accepted(), bundle.threshold_top10).alias("threshold_top10"),
         *LOGGED_FIELDS,
+        _version(bundle),
     )
 
 
 def log_entries(answers: DataFrame) -> DataFrame:
     """The prediction log's rows for the accepted answers of ``score_typed``."""
-    logged_at = whole_seconds("received_at").alias("logged_at")
     return answers.where("accepted").select(
-        logged_at, "proba_churn", "riesgo", *LOGGED_FIELDS, "user_id", "request_id"
+        whole_seconds("received_at").alias("logged_at"),
+        "proba_churn",
+        "riesgo",
+        *LOGGED_FIELDS,
+        "user_id",
+        "request_id",
+        F.col("request_id").alias("prediction_id"),
+        "model_version",
     )
 
 
+def replay_typed(requests: DataFrame, deployments: Sequence[Deployment]) -> DataFrame:
+    """Answer each request with the bundle that was live when it came in, if there was one."""
+    live = [deployment for deployment in deployments if deployment.bundle]
+    if not live:
+        raise BundleError("No model bundle has been deployed.")
+    received = F.col("received_at")
+    return union_all(score_typed(requests.where(d.covers(received)), d.bundle) for d in live)
+
+
 def replay_sparse(requests: DataFrame, deployments: Sequence[Deployment]) -> DataFrame:
     """Score each request with the bundle that was live when it came in.
 
@@ -106,16 +123,35 @@ def replay_sparse(requests: DataFrame, deployments: Sequence[Deployment]) -> Dat
     return union_all(map(replay, deployments))
 
 
-def _with_customer_score(features: DataFrame, bundle: Bundle) -> DataFrame:
+def with_model_inputs(features: DataFrame, bundle: Bundle) -> DataFrame:
+    """Add ``FEATURES`` to a feature table that was built with the bundle's vocabulary."""
     values = {name: F.col(column) for name, column in bundle.vocabulary.columns.items()}
-    return bundle.score(features.withColumn(FEATURES, bundle.align(values)))
+    return features.withColumn(FEATURES, bundle.align(values))
+
 
+def _with_customer_score(features: DataFrame, bundle: Bundle) -> DataFrame:
+    return bundle.score(with_model_inputs(features, bundle))
 
-def score_customers(features: DataFrame, bundle: Bundle) -> DataFrame:
+
+def score_customers(features: DataFrame, bundle: Bundle, kept: Sequence[str] = ()) -> DataFrame:
     """Score and label the rows of a feature table that was built with the bundle's vocabulary."""
     label = risk_label(F.col("proba_churn"), bundle.threshold_top10).alias("riesgo")
     scored = _with_customer_score(features, bundle)
-    return scored.select("user_id", _version(bundle), "proba_churn", label)
+    return scored.select("user_id", _version(bundle), "proba_churn", label, *kept)
+
+
+def customer_log_entries(features: DataFrame, bundle: Bundle, day: date) -> DataFrame:
+    """The prediction log's rows for scoring the ``customer_features`` of a day.
+
+    A prediction's id follows from its customer, day and version, so a rerun gives the same ids.
+    """
+    return score_customers(features, bundle, LOGGED_FIELDS).withColumns(
+        {
+            "logged_at": F.lit(datetime.combine(day, time.min, timezone.utc)),
+            "request_id": F.lit(None).cast("bigint"),
+            "prediction_id": F.xxhash64("user_id", F.lit(day), "model_version"),
+        }
+    )
 
 
 def compare_bundles(features: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:

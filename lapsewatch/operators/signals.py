@@ -85,6 +85,12 @@ def drifted_feature_counts(numeric_drift: DataFrame, categorical_drift: DataFram
     return marked.groupBy("month").agg(count.alias("drifted_features"))
 
 
+def drifted_counts_by_version(version_drift: DataFrame) -> DataFrame:
+    """Per version and month, how many features have left the version's own training profile."""
+    count = F.count_if("drifted").cast("int").alias("drifted_features")
+    return version_drift.groupBy("model_version", "month").agg(count)
+
+
 def retrain_decisions(
     backtest: DataFrame,
     releases: DataFrame,
@@ -95,7 +101,7 @@ def retrain_decisions(
     """Per released version and backtested month: whether to retrain, and why.
 
     Age, a drop that lasts two months running, and business change each call for it. Drift only
-    advises.
+    advises; ``drifted`` counts features per month, or per version and month.
     """
     month = F.col("month")
 
@@ -110,7 +116,7 @@ def retrain_decisions(
     reasons = (
         backtest.join(facts, "model_version")
         .join(changes.select("month", "business_change"), "month", "left")
-        .join(drifted, "month", "left")
+        .join(drifted, drifted.drop("drifted_features").columns, "left")
         .select(
             "model_version",
             month,

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.levels import clean_level
 from lapsewatch.operators.ordered import accumulate, in_ranges, through
 from lapsewatch.operators.snapshot import Snapshot, order_history
-from lapsewatch.sources.workspace import materialize
 
 # The features that every model starts with, in model order.
 BASE_FEATURES = (
@@ -29,17 +30,21 @@ CATEGORIES = ("Accesorio", "Cerveza", "Destilado", "Vino")
 REGIONS = ("Centro", "Norte", "Sur")
 CANALS = ("Tienda", "Web", "WhatsApp")
 
-MAX_MODEL_FEATURES = 1_000
 _PREFIXES = ("share_", "region_", "canal_")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The levels that get a share or a flag of their own."""
+    """The levels that get a share or a flag of their own.
+
+    Levels are kept as stored, so ``App`` and ``app`` have a flag each. ``usual_flags`` names the
+    one among such spellings that most customers had.
+    """
 
     categories: tuple[str, ...] = ()
     regions: tuple[str, ...] = ()
     canals: tuple[str, ...] = ()
+    usual_flags: tuple[str, ...] = ()
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -65,15 +70,20 @@ class Vocabulary:
             for position, name in enumerate(self.names)
         }
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The rows that ``learn_vocabulary`` gives for this vocabulary."""
+        levels = [*[None] * len(BASE_FEATURES), *self.categories, *self.regions, *self.canals]
+        columns = {
+            "position": pa.array(range(len(levels)), pa.int32()),
+            "feature": pa.array(self.names),
+            "level": pa.array(levels, pa.string()),
+        }
+        return spark.createDataFrame(pa.table(columns))
+
     @classmethod
-    def from_table(cls, table: DataFrame, max_features: int = MAX_MODEL_FEATURES) -> Vocabulary:
-        """Load the result of ``learn_vocabulary``; fails if it is too wide for a model."""
-        rows = table.orderBy("position").limit(max_features + 1).collect()
-        if len(rows) > max_features:
-            raise ValueError(
-                f"The data would give more than {max_features} features. "
-                "Look for free text in category, region and canal."
-            )
+    def from_table(cls, table: DataFrame) -> Vocabulary:
+        """Load the result of ``learn_vocabulary``, which becomes part of a model."""
+        rows = sorted(table.select("position", "feature", "level").collect())
         return cls(
             *(
                 tuple(row.level for row in rows if row.feature.startswith(prefix))
@@ -93,25 +103,6 @@ def _level_occurrences(users: DataFrame, orders: DataFrame, snapshot: Snapshot)
     return categories.union(buyers.selectExpr("stack(2, 1, region, 2, canal)")).dropna()
 
 
-def common_vocabulary(
-    users: DataFrame, orders: DataFrame, snapshot: Snapshot, min_share: float = 0.005
-) -> Vocabulary:
-    """Like ``learn_vocabulary``, but only of the levels that at least ``min_share`` of rows have.
-
-    New products and channels become features, while misspellings do not, and the share bounds the
-    number of levels whatever the data.
-    """
-    levels = _level_occurrences(users, orders, snapshot)
-    counts = materialize(levels.groupBy("kind", "level").count())
-    one_row_per_kind = F.broadcast(counts.groupBy("kind").agg(F.sum("count").alias("total")))
-    is_common = F.col("count") >= min_share * F.col("total")
-    rows = counts.join(one_row_per_kind, "kind").where(is_common).collect()
-    categories, regions, canals = (
-        tuple(sorted(row.level for row in rows if row.kind == kind)) for kind in range(3)
-    )
-    return Vocabulary(categories, regions[1:], canals[1:])
-
-
 def learn_vocabulary(users: DataFrame, orders: DataFrame, snapshot: Snapshot) -> DataFrame:
     """One row per feature, with its ``position`` and ``level``.
 
@@ -136,3 +127,14 @@ def learn_vocabulary(users: DataFrame, orders: DataFrame, snapshot: Snapshot) ->
     )
     fixed = orders.sparkSession.tvf.posexplode(F.lit(list(BASE_FEATURES)))
     return fixed.toDF("position", "feature").unionByName(learned, allowMissingColumns=True)
+
+
+def fit_vocabulary(users: DataFrame, orders: DataFrame, snapshot: Snapshot) -> Vocabulary:
+    """Every level in the data, however rare, with the usual spelling of each region and channel."""
+    flags = _level_occurrences(users, orders, snapshot).where("kind > 0")
+    spellings = flags.groupBy("kind", "level").count().groupBy("kind", clean_level("level"))
+    usual = spellings.agg(F.max_by("level", F.struct("count", "level"))).collect()
+    return replace(
+        Vocabulary.from_table(learn_vocabulary(users, orders, snapshot)),
+        usual_flags=tuple(sorted(_PREFIXES[kind] + level for kind, _, level in usual)),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 
 from lapsewatch.concurrency import side_by_side
 from lapsewatch.functions.dates import month_start, on_utc_days
+from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.operators import drift, signals
 from lapsewatch.operators.features import customer_features
 from lapsewatch.operators.health import availability_by_replica
+from lapsewatch.operators.layout import shuffle_partitions
 from lapsewatch.operators.outcomes import label_outcomes, monthly_backtest
 from lapsewatch.operators.service import EXPECTED_REFUSALS, LATENCY_TARGET_MS, daily_service_levels
 from lapsewatch.operators.snapshot import Snapshot
 from lapsewatch.sources.sinks import replace_partitions
 from lapsewatch.sources.tables import Tables
+from lapsewatch.sources.workspace import materialize
 
 
 def _by_time(rows: DataFrame, *order: str) -> DataFrame:
     """Ranges in which a short period becomes one file, and a busy one is written by many tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *order)
+    return rows.repartitionByRange(shuffle_partitions(rows), *order)
 
 
 def run_service_report(
@@ -51,6 +53,37 @@ def run_outcome_labelling(log: DataFrame, orders: DataFrame, as_of: date, folder
     return replace_partitions(outcomes, f"{folder}/outcomes", "predicted_on")
 
 
+def _monitor(
+    tables: Tables,
+    log: DataFrame,
+    releases: DataFrame,
+    drift_tables: Mapping[str, Callable[[DataFrame], DataFrame]],
+    count_drifted: Callable[..., DataFrame],
+    as_of: date,
+    folder: str,
+    policy: signals.RetrainPolicy,
+    since: date | None,
+) -> DataFrame:
+    first, month, dated = since and month_start(since), F.col("month"), F.col("order_date")
+    log = log.where(on_utc_days("logged_at", first, as_of))
+    orders = tables.orders.where(dated <= as_of)
+    recent_orders = orders.where(dated >= first) if first else orders
+    measures = {
+        "backtest": lambda entries: monthly_backtest(entries, recent_orders, as_of),
+        "business_change": lambda _: signals.business_changes(tables.users, orders, policy),
+        **drift_tables,
+    }
+
+    def write(name: str) -> DataFrame:
+        return replace_partitions(measures[name](log), f"{folder}/{name}", "month")
+
+    backtest, changes, *drifts = side_by_side(tables.spark, write, measures)
+    drifted = count_drifted(*drifts)
+    decisions = signals.retrain_decisions(backtest, releases, changes, drifted, policy)
+    covered = decisions.where(month.between(first or month, as_of))
+    return replace_partitions(covered, f"{folder}/decisions", "month")
+
+
 def run_model_monitoring(
     tables: Tables,
     baseline: Snapshot,
@@ -65,23 +98,30 @@ def run_model_monitoring(
     Each of these becomes a table in ``folder``, partitioned by month. With ``since``, only the
     months from that day's on are redone, on top of the stored ones. Returns the decisions.
     """
-    first, month, dated = since and month_start(since), F.col("month"), F.col("order_date")
-    log = tables.predictions.where(on_utc_days("logged_at", first, as_of))
-    orders = tables.orders.where(dated <= as_of)
-    recent_orders = orders.where(dated >= first) if first else orders
-    training = customer_features(tables.users, tables.orders, baseline)
-    measures = {
-        "backtest": lambda: monthly_backtest(log, recent_orders, as_of),
-        "numeric_drift": lambda: drift.moment_drift(training, log, limits),
-        "categorical_drift": lambda: drift.mix_drift(training, log, limits),
-        "business_change": lambda: signals.business_changes(tables.users, orders, policy),
+    customers = customer_features(tables.users, tables.orders, baseline)
+    training = materialize(customers.select(*drift.NUMERIC_FEATURES, *drift.CATEGORICAL_FEATURES))
+    drifts = {
+        "numeric_drift": lambda log: drift.moment_drift(training, log, limits),
+        "categorical_drift": lambda log: drift.mix_drift(training, log, limits),
     }
+    log, count = tables.predictions, signals.drifted_feature_counts
+    return _monitor(tables, log, tables.releases, drifts, count, as_of, folder, policy, since)
 
-    def write(name: str) -> DataFrame:
-        return replace_partitions(measures[name](), f"{folder}/{name}", "month")
 
-    backtest, numeric, categorical, changes = side_by_side(tables.spark, write, measures)
-    drifted = signals.drifted_feature_counts(numeric, categorical)
-    decisions = signals.retrain_decisions(backtest, tables.releases, changes, drifted, policy)
-    covered = decisions.where(month.between(first or month, as_of))
-    return replace_partitions(covered, f"{folder}/decisions", "month")
+def run_registry_monitoring(
+    tables: Tables,
+    log: DataFrame,
+    registry: ModelRegistry,
+    as_of: date,
+    folder: str,
+    policy: signals.RetrainPolicy = signals.RetrainPolicy(),
+    limits: drift.DriftLimits = drift.DriftLimits(),
+    since: date | None = None,
+) -> DataFrame:
+    """Like ``run_model_monitoring``, for any prediction ``log`` and the versions of a registry.
+
+    Each version is held against the baseline metrics and the training profile saved with it.
+    """
+    drifts = {"drift": lambda entries: drift.version_drift(registry.profiles(), entries, limits)}
+    count = signals.drifted_counts_by_version
+    return _monitor(tables, log, registry.facts(), drifts, count, as_of, folder, policy, since)

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models.bundle import Bundle
+from lapsewatch.models.registry import ModelRegistry
+from lapsewatch.models.releases import deployments_of
 from lapsewatch.operators import retention
 from lapsewatch.operators.features import customer_features
+from lapsewatch.operators.layout import union_all
 from lapsewatch.operators.requests import (
     answer_once,
     decode_sparse,
-    validate_typed,
     status_columns,
+    validate_typed,
     without_retries,
 )
 from lapsewatch.operators.scoring import (
+    customer_log_entries,
     log_entries,
+    replay_typed,
     score_customers,
     score_sparse,
     score_typed,
     with_model_facts,
 )
 from lapsewatch.operators.snapshot import Snapshot
+from lapsewatch.sources.ledger import EventLedger
 from lapsewatch.sources.sinks import log_predictions, replace_table
-from lapsewatch.sources.store import AppendTable, KeyedTable
+from lapsewatch.sources.store import KeyedTable
 from lapsewatch.sources.workspace import materialize
 
 
@@ -71,15 +78,38 @@ def run_sparse_scoring(requests: DataFrame, bundle: Bundle, folder: str) -> Data
     return answers
 
 
+def _record_typed(answers: DataFrame, folder: str) -> DataFrame:
+    stored = materialize(answers)
+    _quarantine(stored, folder, "bad_fields")
+    log_predictions(log_entries(stored), f"{folder}/prediction_log")
+    return stored
+
+
 def run_typed_scoring(requests: DataFrame, bundle: Bundle, folder: str) -> DataFrame:
     """Answer each typed request once, and return all answers.
 
-    Predictions are appended to ``folder/prediction_log``. Rejected requests are quarantined.
+    Predictions are appended to ``folder/prediction_log``, unless an earlier run has logged them.
+    Rejected requests are quarantined.
     """
-    answers = materialize(answer_once(requests, score_typed, bundle))
-    _quarantine(answers, folder, "bad_fields")
-    log_predictions(log_entries(answers), f"{folder}/prediction_log")
-    return answers
+    return _record_typed(answer_once(requests, score_typed, bundle), folder)
+
+
+def run_typed_replay(requests: DataFrame, registry: ModelRegistry, folder: str) -> DataFrame:
+    """Like ``run_typed_scoring``, with the version that was deployed when each request came in."""
+    deployments = deployments_of(map(registry.load, registry.versions()))
+    return _record_typed(answer_once(requests, replay_typed, deployments), folder)
+
+
+def log_customer_scores(
+    users: DataFrame, orders: DataFrame, days: Iterable[date], bundle: Bundle, folder: str
+) -> None:
+    """Score every customer as of each day, and add the scores to ``folder/prediction_log``."""
+
+    def entries(day: date) -> DataFrame:
+        features = customer_features(users, orders, Snapshot(day), bundle.vocabulary)
+        return customer_log_entries(features, bundle, day)
+
+    log_predictions(materialize(union_all(map(entries, days))), f"{folder}/prediction_log")
 
 
 def run_customer_scoring(
@@ -99,20 +129,18 @@ class CustomerRiskTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = AppendTable(spark, f"{folder}/ledger")
+        self._ledger = EventLedger(spark, f"{folder}/ledger", "prediction_id", "logged_at")
         self._summaries = KeyedTable(spark, f"{folder}/risk", ["user_id"])
 
     def apply(self, load: DataFrame) -> None:
         named = load.where(F.col("user_id").isNotNull())
-        unseen = named.select(*retention.PREDICTION_FIELDS, "user_id").distinct()
-        if self._ledger.exists():
-            unseen = unseen.join(self._ledger.read(), "prediction_id", "left_anti")
-        self._ledger.append(unseen)
-
-        summaries = retention.risk_summaries(self._ledger.read(self._summaries.progress() or 0))
-        if self._summaries.exists():
-            summaries = retention.merge_risk_summaries(summaries, self._summaries.read())
-        self._summaries.upsert(summaries, self._ledger.loads())
+        self._ledger.add(named.select(*retention.PREDICTION_FIELDS, "user_id"))
+
+        stored, loads = self._summaries.pinned(), self._ledger.loads()
+        summaries = retention.risk_summaries(self._ledger.read(stored.progress() or 0, loads))
+        if stored.exists():
+            summaries = retention.merge_risk_summaries(summaries, stored.read())
+        stored.upsert(summaries, loads)
 
     def read(self) -> DataFrame:
         return retention.current_risk(self._summaries.read())

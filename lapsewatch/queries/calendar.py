@@ -14,3 +14,5 @@ FIRST_BUILD = datetime(2025, 1, 1, tzinfo=timezone.utc)
 FIRST_TRADING_DAY = date(2024, 1, 1)
 BACKFILL_DAYS = month_starts(date(2024, 2, 1), date(2025, 5, 1))
 WALK_FORWARD_DAYS = (date(2024, 5, 1), date(2024, 8, 1), date(2024, 11, 1))
+# The days on which a version trained on ``TRAINING`` scores the customer base.
+SERVING_DAYS = month_starts(date(2025, 1, 1), date(2025, 5, 1))

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.models.logistic import LogisticLearner
+from lapsewatch.concurrency import side_by_side
+from lapsewatch.models.registry import ModelRegistry
+from lapsewatch.models.releases import released_bundle, released_bundles
 from lapsewatch.operators import approximate, drift, outcomes, patterns, signals
-from lapsewatch.operators.features import customer_features
+from lapsewatch.operators.explanations import permutation_importance
+from lapsewatch.operators.features import churn_features, customer_features
+from lapsewatch.operators.scoring import with_model_inputs
 from lapsewatch.operators.snapshot import Snapshot
+from lapsewatch.plans.lifecycle import follow_release, with_rebuilt_profile
 from lapsewatch.plans.maintenance import MaintenanceCycle
 from lapsewatch.plans.monitoring import run_model_monitoring, run_outcome_labelling
-from lapsewatch.queries.calendar import AS_OF, TRAINING
+from lapsewatch.plans.scoring import run_typed_replay
+from lapsewatch.queries.calendar import AS_OF, SERVING_DAYS, TRAINING
+from lapsewatch.sources.sinks import read_prediction_log, replace_table
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workspace import materialize, run_folder
 
@@ -78,24 +85,24 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.sketched_percentiles(values, ["month", "feature"], PROFILE_PERCENTILES)
 
 
-def _recent_traits(tables: Tables, day: date) -> DataFrame:
-    window = Snapshot(day, lookback_days=PATTERN_WINDOW_DAYS)
-    return patterns.buying_traits(tables.users, tables.orders, window)
+def _past_and_current_traits(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    users, orders, days = tables.users, tables.orders, PATTERN_WINDOW_DAYS
+    return (
+        patterns.past_buying_traits(users, orders, TRAINING.day, days),
+        patterns.buying_traits(users, orders, Snapshot(AS_OF, lookback_days=days)),
+    )
 
 
 def new_purchase_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of current customers whose buying pattern was absent or rare in training."""
-    tables = Tables(spark, data_dir)
-    training, current = _recent_traits(tables, TRAINING.day), _recent_traits(tables, AS_OF)
-    return patterns.emerging_patterns(training, current)
+    """Groups of current customers whose buying pattern was absent or rare all through training."""
+    return patterns.emerging_patterns(*_past_and_current_traits(Tables(spark, data_dir)))
 
 
 def new_pattern_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers in those groups, for whom the model's scores are the least trustworthy."""
-    tables = Tables(spark, data_dir)
-    current = materialize(_recent_traits(tables, AS_OF))
-    emerging = patterns.emerging_patterns(_recent_traits(tables, TRAINING.day), current)
-    return patterns.pattern_members(current, emerging)
+    past, current = _past_and_current_traits(Tables(spark, data_dir))
+    stored = materialize(current)
+    return patterns.pattern_members(stored, patterns.emerging_patterns(past, stored))
 
 
 def business_change_signal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +128,37 @@ def retrain_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_retrain_rollback_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the maintenance plan from the last release on; one row per month, with its action.
+    """Run the maintenance plan from the last release on; one row per month, with its action."""
+    return MaintenanceCycle(Tables(spark, data_dir), run_folder(spark, "maintenance")).run(AS_OF)
+
+
+def score_log_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the releases, answer and log the typed requests, and backtest that same log."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "serving")
+    registry = ModelRegistry(spark, f"{folder}/models")
+    registry.adopt(released_bundles(tables.releases))
+    run_typed_replay(tables.read("typed_requests"), registry, folder)
+    log = read_prediction_log(spark, f"{folder}/prediction_log")
+    return replace_table(outcomes.log_backtest(log, tables.orders, AS_OF), folder, "backtest")
+
 
-    It retrains the calibrated logistic model, which is the kind that all releases are.
-    """
-    tables, folder = Tables(spark, data_dir), run_folder(spark, "maintenance")
-    return MaintenanceCycle(tables, folder, learners=[LogisticLearner()]).run(AS_OF)
+def version_baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each release with its training profile, and measure its own calls' drift from that."""
+    tables, registry = Tables(spark, data_dir), ModelRegistry(spark, run_folder(spark, "registry"))
+    profiled = partial(with_rebuilt_profile, users=tables.users, orders=tables.orders)
+    registry.adopt(side_by_side(spark, profiled, released_bundles(tables.releases)))
+    return drift.version_drift(registry.profiles(), tables.predictions)
+
+
+def monitor_trained_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a version, score and log all customers monthly, and decide on its retraining."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "release")
+    return follow_release(tables, TRAINING, SERVING_DAYS, AS_OF, folder)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the current model's average precision on recent outcomes each feature carries."""
+    tables = Tables(spark, data_dir)
+    bundle, snapshot = released_bundle(tables.releases), Snapshot(SERVING_DAYS[-1])
+    features = churn_features(tables.users, tables.orders, snapshot, bundle.vocabulary)
+    return permutation_importance(with_model_inputs(features, bundle), bundle)

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from lapsewatch.models import releases
 from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.operators import requests, retention
+from lapsewatch.operators.explanations import risk_reasons
 from lapsewatch.operators.features import customer_features
-from lapsewatch.operators.scoring import compare_bundles, replay_sparse, score_customers
+from lapsewatch.operators.scoring import (
+    compare_bundles,
+    replay_sparse,
+    score_customers,
+    with_model_inputs,
+)
 from lapsewatch.operators.snapshot import Snapshot
 from lapsewatch.plans import scoring
 from lapsewatch.queries.calendar import AS_OF, FIRST_BUILD
@@ -31,9 +37,10 @@ def validate_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_sparse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 values that a model sees for each sparse request, to explain a surprising score."""
-    sparse = Tables(spark, data_dir).read("sparse_requests")
-    return requests.answer_once(sparse, requests.sparse_model_inputs)
+    """The values that the current model sees for each sparse request, to explain its score."""
+    tables = Tables(spark, data_dir)
+    names = releases.released_bundle(tables.releases).feature_cols
+    return requests.answer_once(tables.read("sparse_requests"), requests.sparse_model_inputs, names)
 
 
 def encode_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +104,14 @@ def score_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.run_customer_scoring(tables.users, tables.orders, AS_OF, bundle, folder)
 
 
+def explain_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each high-risk customer, the features ranked by how much they raise the score."""
+    tables = Tables(spark, data_dir)
+    bundle = releases.released_bundle(tables.releases)
+    features = customer_features(tables.users, tables.orders, Snapshot(AS_OF), bundle.vocabulary)
+    return risk_reasons(with_model_inputs(features, bundle), bundle)
+
+
 def compare_bundle_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many risk flags a switch from the current version to each released one would change."""
     tables = Tables(spark, data_dir)

@@ -1,24 +1,27 @@
-WITH aligned AS (
-    SELECT request_id, valid, sent,
-           coalesce(sent['freq_180'], 0) AS freq_180,
-           coalesce(sent['spend_total'], 0) AS spend_total,
-           coalesce(sent['spend_avg'], 0) AS spend_avg,
-           coalesce(sent['coupon_rate'], 0) AS coupon_rate,
-           coalesce(sent['recency_days'], 0) AS recency_days,
-           coalesce(sent['tenure_days'], 0) AS tenure_days,
-           coalesce(sent['arpu'], 0) AS arpu,
-           coalesce(sent['share_Accesorio'], 0) AS share_Accesorio,
-           coalesce(sent['share_Cerveza'], 0) AS share_Cerveza,
-           coalesce(sent['share_Destilado'], 0) AS share_Destilado,
-           coalesce(sent['share_Vino'], 0) AS share_Vino,
-           coalesce(sent['region_Norte'], 0) AS region_Norte,
-           coalesce(sent['region_Sur'], 0) AS region_Sur,
-           coalesce(sent['canal_Web'], 0) AS canal_Web,
-           coalesce(sent['canal_WhatsApp'], 0) AS canal_WhatsApp
-    FROM $decoded_sparse_requests
+WITH inputs AS (
+    SELECT *, map_from_entries([(name, coalesce(sent[name], 0)) FOR name IN feature_cols]) AS seen
+    FROM (
+        SELECT *, (SELECT feature_cols FROM $current_bundle) AS feature_cols
+        FROM $decoded_sparse_requests
+    )
 ), summed AS (
-    SELECT *, list_sum(list_value(*COLUMNS(* EXCLUDE (request_id, valid, sent)))) AS total
-    FROM aligned
+    SELECT request_id, valid, sent, list_sum(map_values(seen)) AS total,
+           seen['freq_180'] AS freq_180,
+           seen['spend_total'] AS spend_total,
+           seen['spend_avg'] AS spend_avg,
+           seen['coupon_rate'] AS coupon_rate,
+           seen['recency_days'] AS recency_days,
+           seen['tenure_days'] AS tenure_days,
+           seen['arpu'] AS arpu,
+           seen['share_Accesorio'] AS share_Accesorio,
+           seen['share_Cerveza'] AS share_Cerveza,
+           seen['share_Destilado'] AS share_Destilado,
+           seen['share_Vino'] AS share_Vino,
+           seen['region_Norte'] AS region_Norte,
+           seen['region_Sur'] AS region_Sur,
+           seen['canal_Web'] AS canal_Web,
+           seen['canal_WhatsApp'] AS canal_WhatsApp
+    FROM inputs
 ), assessed AS (
     SELECT * EXCLUDE (valid, sent, total),
            CASE WHEN NOT valid THEN 'invalid'

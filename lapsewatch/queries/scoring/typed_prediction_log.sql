@@ -5,6 +5,6 @@ SELECT date_trunc('second', received_at) AS logged_at, proba_churn, riesgo,
        wholes['tenure_days'] AS tenure_days,
        texts['region'] AS region,
        texts['canal'] AS canal,
-       user_id, request_id
+       user_id, request_id, request_id AS prediction_id, model_version
 FROM $typed_answers
 WHERE accepted

@@ -29,7 +29,7 @@ def stream_score_typed_requests(spark: SparkSession, data_dir: str) -> DataFrame
     tables, folder = Tables(spark, data_dir), run_folder(spark, "typed-stream")
     bundle = released_bundle(tables.releases)
     answers = scoring.typed_scoring(tables.stream("typed_requests"), bundle, folder).catch_up()
-    entries = log_entries(answers)
+    entries = log_entries(answers).drop("prediction_id", "model_version")
     return entries.select("request_id", *entries.drop("request_id").columns)
 
 

@@ -1 +1 @@
-SELECT request_id, * EXCLUDE (request_id) FROM $typed_prediction_log
+SELECT request_id, * EXCLUDE (request_id, prediction_id, model_version) FROM $typed_prediction_log

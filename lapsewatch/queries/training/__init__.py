@@ -12,8 +12,9 @@ from lapsewatch.models.bundle import load_bundle, save_bundle
 from lapsewatch.models.calibration import fit_calibrated
 from lapsewatch.models.forest import ForestLearner
 from lapsewatch.models.logistic import LogisticLearner
+from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.models.releases import released_bundles
-from lapsewatch.operators import sampling
+from lapsewatch.operators import metrics, sampling
 from lapsewatch.operators.features import LABEL, churn_features, churn_labels
 from lapsewatch.operators.layout import spread, union_all
 from lapsewatch.operators.requests import answer_once
@@ -22,6 +23,7 @@ from lapsewatch.operators.scoring import score_sparse, score_typed
 from lapsewatch.operators.vocabulary import STANDARD
 from lapsewatch.plans import training
 from lapsewatch.plans.feature_store import store_scales
+from lapsewatch.plans.lifecycle import registry_health
 from lapsewatch.queries.calendar import RETRAINING, TRAINING, WALK_FORWARD_DAYS
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workspace import materialize, run_folder
@@ -153,6 +155,21 @@ def train_then_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def registry_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the releases and all three trained candidates, and report every version's health."""
+    tables, registry = Tables(spark, data_dir), ModelRegistry(spark, run_folder(spark, "registry"))
+    registry.adopt(released_bundles(tables.releases))
+    trial = training.train_and_select(tables.users, tables.orders, TRAINING)
+    holdout, by = trial.examples.where("split = 'test'"), ["model_version"]
+    scored = union_all(
+        loaded.score(holdout).withColumn("model_version", F.lit(loaded.model_version))
+        for loaded in map(registry.publish, trial.candidates)
+    )
+    measured = metrics.ranking_metrics(metrics.score_curve(scored, by, label=LABEL), by)
+    tested = measured.select(*by, F.col("roc_auc").alias("test_roc_auc"))
+    return registry_health(registry).join(tested, by, "left")
+
+
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the logistic model ranks customers three and six months after its training."""
     tables = Tables(spark, data_dir)

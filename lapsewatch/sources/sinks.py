@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lapsewatch.functions.dates import utc_month
+from lapsewatch.sources.files import Folder
 
 # Standard CSV in which text survives a write and a read unchanged, outer spaces included.
 CSV_FORMAT = {
@@ -20,7 +27,7 @@ SCORE_EXPORT_SCHEMA = "proba_churn DOUBLE, y_true INT, user_id BIGINT, candidate
 PREDICTION_LOG_SCHEMA = """
     timestamp TIMESTAMP, proba_churn DOUBLE, riesgo STRING, freq_180 BIGINT, spend_total DOUBLE,
     recency_days BIGINT, tenure_days BIGINT, region STRING, canal STRING, user_id BIGINT,
-    request_id BIGINT"""
+    request_id BIGINT, prediction_id BIGINT, model_version BIGINT, month DATE"""
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -38,7 +45,7 @@ def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """These files never hold null text, so an empty text field was an empty string."""
+    """Null text is not told from empty text in these files; both are read as empty."""
     return spark.read.schema(schema).options(multiLine="true", **CSV_FORMAT).csv(path).fillna("")
 
 
@@ -57,13 +64,26 @@ def export_scores(scored: DataFrame, folder: str, per_run: bool = False) -> Data
 
 
 def log_predictions(entries: DataFrame, path: str) -> None:
-    """Append to the CSV prediction log. Every file of the log starts with the header."""
-    others = [name for name in entries.columns if name != "logged_at"]
-    rows = entries.select(F.col("logged_at").alias("timestamp"), *others)
-    rows.write.options(**CSV_FORMAT).csv(path, mode="append")
+    """Append to the CSV prediction log those of the stored ``entries`` that it does not hold yet.
 
-
-def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
-    """The entries that ``log_predictions`` has written."""
+    The log has a folder per month, so a rerun is compared with its own months only. Every file
+    starts with the header.
+    """
+    spark, month = entries.sparkSession, utc_month("logged_at")
+    if Folder(spark, path).exists():
+        (months,) = entries.agg(F.collect_set(month)).first()
+        known = read_prediction_log(spark, path, months)
+        entries = entries.join(known, ["prediction_id", "logged_at"], "left_anti")
+    rows = entries.withColumns({"timestamp": F.col("logged_at"), "month": month})
+    writer = rows.select(StructType.fromDDL(PREDICTION_LOG_SCHEMA).names).write
+    writer.partitionBy("month").options(**CSV_FORMAT).csv(path, mode="append")
+
+
+def read_prediction_log(
+    spark: SparkSession, path: str, months: Sequence[date] | None = None
+) -> DataFrame:
+    """What ``log_predictions`` has written, or some months of it, as monitoring takes it."""
     entries = _read_csv(spark, path, PREDICTION_LOG_SCHEMA)
-    return entries.withColumnRenamed("timestamp", "logged_at")
+    if months is not None:
+        entries = entries.where(F.col("month").isin(months))
+    return entries.withColumnRenamed("timestamp", "logged_at").drop("month")

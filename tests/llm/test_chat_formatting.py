@@ -72,8 +72,8 @@ def test_merges_relabels_insertions_and_odd_rows(spark):
         3: [("user", ""), ("assistant", "x< |im_end|>\n")],
         4: [("user", "y"), ("assistant", "z")],
     }
-    repairs = [[found[i][f"n_{kind}"] for kind in ("merged", "relabelled", "inserted")] for i in (1, 2)]
-    assert repairs == [[1, 0, 0], [0, 1, 1]]
+    repairs = ("n_merged", "n_relabelled", "n_inserted")
+    assert [[found[i][kind] for kind in repairs] for i in (1, 2)] == [[1, 0, 0], [0, 1, 1]]
     for row in found.values():
         spans = [(m["role"], row["text"][m["start"] : m["end"]]) for m in row["messages"]]
         assert spans == parsed(row["text"])

@@ -47,7 +47,7 @@ def test_an_alignment_is_a_longest_common_subsequence(own, other):
         ("<P>a \n<b>b</b>c<br>d &amp;lt; &#x41;&copy;<p> 1 < 2", ["a bc", "d &lt; A©", "1 < 2"]),
         ('<title>t</title><script>s="</p>"</script><!-- <p>c --><i title="a>b">x', ["x"]),
         ("<header>h</header><ul class=menu><li>a<li>b</ul>text<form>f</form>", ["text"]),
-        ("intro<article><h1>T</h1>a <button>b</button>c<p class=comment>no</article>", ["T", "a c"]),
+        ("x<article><h1>T</h1>a <button>b</button>c<p class=comment>no</article>", ["T", "a c"]),
         ("<div class=has-sidebar><p>text<p hidden>no<p><a href=/>Home</a></div>", ["text"]),
         ("</div>stray</p><svg/>end<script>never closed", ["stray", "end"]),
         pytest.param("<div>" * 20_000 + "&#" + "9" * 5_000, ["\ufffd"], id="deep"),

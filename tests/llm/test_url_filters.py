@@ -67,7 +67,7 @@ def test_hosts_paths_and_the_longest_rule(spark, tree):
     long_path = "/fr/" + "a1/" * 50_000
     cases = [
         ("http://A.Example.COM/en/X?q", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("x://m.www.example.com/en/#/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("://m.www.example.com/en/#/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),

@@ -25,6 +25,10 @@ def test_from_csv_files_to_scores_and_back_a_version(run, small, folder):
     assert "\n|2 " in run(score)
     assert "Version 1 is current" in run(f"roll-back {registry}")
     assert "\n|1 " in run(score)
+    assert "LogReg" in run(f"health {registry}")
+    run(f"score-requests typed --out {folder} {registry}")
+    monitor = f"monitor --out {folder}/watch --as-of 2025-06-30 --log {folder}/prediction_log"
+    assert "2025-05-01" in run(f"{monitor} {registry}")
     assert "NULL" in run(f"ingest user --csv {folder}/users --out {folder}/ingested")
 
 

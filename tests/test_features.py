@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.backfill import snapshot_series
 from lapsewatch.operators.features import churn_features
 from lapsewatch.operators.snapshot import Snapshot
-from lapsewatch.operators.vocabulary import (
-    STANDARD,
-    Vocabulary,
-    common_vocabulary,
-    learn_vocabulary,
-)
+from lapsewatch.operators.vocabulary import STANDARD, Vocabulary, fit_vocabulary, learn_vocabulary
 from lapsewatch.sources.tables import Tables
 from tests.helpers import assert_same_rows, by_key, records, stated_rows, table
 
@@ -122,15 +117,9 @@ def test_learned_columns_keep_apart_levels_that_differ_in_case_or_punctuation(aw
     assert_same_rows(cells, stated_rows(awkward.folder, "design_matrix"))
 
 
-def test_common_levels_follow_the_business_and_ignore_misspellings(spark, sample_dir):
+def test_a_fitted_vocabulary_keeps_rare_levels_and_knows_the_usual_spellings(spark, sample_dir):
     tables = Tables(spark, sample_dir)
-    assert common_vocabulary(tables.users, tables.orders, SNAPSHOT) == STANDARD
-    later = common_vocabulary(tables.users, tables.orders, Snapshot(date(2025, 6, 1)))
-    # The new channel App sorts first, and so takes over from Tienda as the baseline.
-    assert set(later.names) - set(STANDARD.names) == {"share_Espumante", "canal_Tienda"}
-
-
-def test_free_text_in_a_level_column_is_refused_as_a_model(awkward):
-    orders = awkward.orders.withColumn("category", F.col("order_id"))
-    with pytest.raises(ValueError, match="more than 100 features"):
-        Vocabulary.from_table(learn_vocabulary(awkward.users, orders, SNAPSHOT), max_features=100)
+    once = tables.orders.dropna().sort("order_date").limit(1).withColumn("category", F.lit("Té"))
+    fitted = fit_vocabulary(tables.users, tables.orders.union(once), Snapshot(date(2025, 6, 1)))
+    assert {*STANDARD.names, "share_Espumante", "share_Té"} <= set(fitted.names)
+    assert {"region_Norte", "canal_Web", "canal_App"} <= set(fitted.usual_flags)

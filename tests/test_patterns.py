@@ -3,7 +3,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.patterns import TRAITS, buying_traits, emerging_patterns, pattern_members
+from lapsewatch.operators.patterns import (
+    TRAITS,
+    buying_traits,
+    emerging_patterns,
+    past_buying_traits,
+    pattern_members,
+)
 from lapsewatch.operators.snapshot import Snapshot
 from lapsewatch.queries import monitoring
 from tests.helpers import by_key, records, stored_rows
@@ -34,6 +40,24 @@ def test_a_new_combination_of_known_traits_is_found_in_its_most_general_form(spa
     assert (pattern["training_customers"], pattern["current_customers"]) == (0, len(members))
 
 
+def test_a_pattern_of_one_early_season_is_not_new(spark):
+    seasonal = F.expr("basket = '2' AND canal = '1'")
+    past = _customers(spark, 0, 8_000).withColumn("period", F.col("user_id") % 8)
+    spring_only = past.where(~seasonal | (F.col("period") == 7))
+    assert emerging_patterns(spring_only, _customers(spark, 8_000, 12_000)).isEmpty()
+
+
+def test_past_traits_cover_the_whole_history(awkward):
+    day = date(2024, 12, 1)
+    expected = {
+        (order["user_id"], (day - order["order_date"]).days // 90)
+        for order in stored_rows(awkward.folder, "shop_orders")
+        if order["user_id"] is not None and order["order_date"] and order["order_date"] <= day
+    }
+    past = past_buying_traits(awkward.users, awkward.orders, day, 90)
+    assert sorted(past.select("user_id", "period").collect()) == sorted(expected)
+
+
 def test_traits_describe_the_window_only(awkward):
     day = date(2024, 12, 1)
     orders, spend = Counter(), defaultdict(float)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.strict_json import LENIENT_NUMBER, LENIENT_WHOLE_NUMBER, TEXT, json_record
 from lapsewatch.models.releases import released_bundle
-from lapsewatch.operators.requests import decode_sparse, encode_typed
+from lapsewatch.operators.requests import decode_sparse, encode_typed, sparse_model_inputs
 from lapsewatch.operators.scoring import score_sparse, score_typed
 from lapsewatch.operators.vocabulary import STANDARD, Vocabulary
 from lapsewatch.plans import scoring
@@ -123,6 +123,36 @@ def test_records_agree_with_python_on_randomly_damaged_bodies(spark, intact):
     assert 1_000 < sum(sent is not None for _, sent in decoded) < 19_000
 
 
+def test_whole_numbers_are_decided_on_their_digits(spark):
+    cases = {
+        "-9223372036854775808.0": -(2**63),
+        "9223372036854775808.0": None,
+        "9007199254740992.5": None,
+        "9007199254740993.0": 2**53 + 1,
+        '"9.007199254740993e15"': 2**53 + 1,
+        "5.000000000000000000001": None,
+        "1200e-2": 12,
+        "0.05E+2": 5,
+        "-0.0e-7": 0,
+        "1e-999": None,
+        "1e99999999999": None,
+    }
+    requests = _requests(spark, [f'{{"t": "a: 1.5", "n": {number}}}' for number in cases])
+    record = json_record(F.col("body"), {"n": LENIENT_WHOLE_NUMBER, "t": TEXT})
+    decoded = [tuple(sent) for (sent,) in requests.orderBy("request_id").select(record).collect()]
+    assert decoded == [(number, "a: 1.5") for number in cases.values()]
+
+
+def test_the_explained_inputs_agree_with_the_scorer_of_a_narrower_model(spark, small):
+    narrow = released_bundle(small.releases, version=1)
+    unused = min(set(STANDARD.names) - set(narrow.feature_cols))
+    requests = _requests(spark, [{"features": {unused: 1}}, {"features": RECORD | {unused: 1}}])
+    explained = by_key(sparse_model_inputs(requests, narrow.feature_cols), "request_id")
+    answers = by_key(score_sparse(requests, narrow), "request_id")
+    assert explained[0]["reject_reason"] == answers[0]["reject_reason"] == "zero_sum"
+    assert answers[1]["accepted"] and (explained[1]["freq_180"], explained[1][unused]) == (5, None)
+
+
 def test_sparse_requests_are_refused_for_the_first_reason_that_applies(spark, bundle):
     sent = {"freq_180": 5, "spend_total": 10_000, "recency_days": 20}
     cases = [
@@ -171,6 +201,13 @@ def test_each_level_sets_at_most_one_flag(spark, region, canal, flags):
     assert {name for name, value in zip(names, values) if value} == flags
 
 
+def test_every_spelling_of_a_learned_level_sets_the_flag_of_the_usual_one(spark):
+    learned = Vocabulary(canals=(" App ", "App", "app"), usual_flags=("canal_App",))
+    flags = F.array(*(encode_typed(learned)[name] for name in learned.names[7:]))
+    sent = spark.tvf.explode(F.lit([*learned.canals, "APP"])).toDF("canal")
+    assert [row[0] for row in sent.select(flags).collect()] == [[0, 1, 0]] * 4
+
+
 def test_the_sparse_job_writes_nested_responses_and_keeps_rejects_once(spark, awkward, folder):
     bundle = released_bundle(awkward.releases)
     for _ in range(2):
@@ -192,11 +229,12 @@ def test_the_sparse_job_writes_nested_responses_and_keeps_rejects_once(spark, aw
         assert request["body"] == bodies[request["request_id"]]
 
 
-def test_the_typed_job_appends_to_its_log(spark, bundle, folder):
+def test_the_typed_job_appends_each_prediction_to_its_log_once(spark, bundle, folder):
     record = RECORD | {"region": " sur, zona ", "canal": ""}
     scoring.run_typed_scoring(_requests(spark, [record, {"arpu": 1}]), bundle, folder)
     later = _requests(spark, [record]).withColumn("request_id", F.col("request_id") + 2)
-    scoring.run_typed_scoring(later, bundle, folder)
+    for _ in range(2):
+        scoring.run_typed_scoring(later, bundle, folder)
 
     entries = read_prediction_log(spark, f"{folder}/prediction_log").orderBy("request_id")
     logged = entries.select("request_id", "region", "canal").collect()
@@ -204,7 +242,8 @@ def test_the_typed_job_appends_to_its_log(spark, bundle, folder):
     header = (
         "timestamp,proba_churn,riesgo,freq_180,spend_total,recency_days,tenure_days,region,canal"
     )
-    assert all(path.read_text().startswith(header) for path in Path(folder).glob("pred*/*.csv"))
+    files = list(Path(folder).glob("prediction_log/*/*.csv"))
+    assert files and all(path.read_text().startswith(header) for path in files)
     (rejected,) = scoring.rejected_requests(spark, folder).read().collect()
     assert (rejected.body, rejected.reject_reason) == ('{"arpu": 1}', "bad_fields")
     assert "arpu" not in rejected.bad_fields and rejected.bad_fields.count(",") == 11
