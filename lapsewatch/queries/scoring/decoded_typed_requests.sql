@@ -8,11 +8,13 @@ expected AS (
     FROM $json_members
 ), fields AS (
     SELECT request_id, received_at, user_id, document IS NULL AS malformed, name, place,
-           members[list_position(names, name)] AS member
+           members[list_position(names, name)] AS member,
+           -- A number too small for a double is read as 0, but it is not whole.
+           name IN regexp_extract_all(body, '"(\w+)"\s*:\s*"?-?[1-9][\d.]*[eE]-\d{3}', 1) AS is_tiny
     FROM expected
 ), checked AS (
     SELECT *,
-           CASE WHEN number = floor(number) THEN coalesce(
+           CASE WHEN number = floor(number) AND NOT (number = 0 AND is_tiny) THEN coalesce(
                try_cast(spelling AS BIGINT),
                if(abs(number) < 1e18, try_cast(number AS BIGINT), NULL)
            ) END AS whole,
