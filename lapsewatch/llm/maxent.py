@@ -112,7 +112,9 @@ class Weights:
         features, hash_rows, width = self.architecture.shape
         counts = observed, expected = np.zeros((2, features, width, hash_rows), np.float32)
         for _, rows, probabilities, taken in self._choices(slots, sizes):
-            by_option = np.ascontiguousarray(probabilities.T)
+            # ``add.at`` is many times slower on arrays whose dtype object came out of a pickle.
+            by_option = np.empty(probabilities.shape[::-1], np.float32)
+            by_option[:] = probabilities.T
             for feature, active in enumerate(rows):
                 np.add.at(observed[feature].reshape(-1), taken * hash_rows + active, np.float32(1))
                 for sums, chances in zip(expected[feature], by_option):
