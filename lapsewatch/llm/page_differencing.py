@@ -77,6 +77,13 @@ def aligned_places(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return [places[place] for place in early] + [places[half + place] for place in late]
 
 
+def _at_fixed_places(page: dict, other: dict) -> set[int]:
+    """Where a page's text has the same line as the other's, counted from the start or the end."""
+    own, theirs = ([at for at, size in enumerate(one["sizes"]) if size] for one in (page, other))
+    facing = (*zip(own, theirs), *zip(own[::-1], theirs[::-1]))
+    return {at for at, opposite in facing if page["hashes"][at] == other["hashes"][opposite]}
+
+
 def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
     """Which of a page's lines outside its furniture belong to the template."""
     sizes, votes, witnesses = page["sizes"], Counter(), 0
@@ -86,6 +93,8 @@ def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
         same_title = page["title"] and page["title"] == other["title"]
         copy_from = 0.5 if same_title else 0.8 if page["is_marked"] else 1.0
         if sum(sizes[place] for place in places) < copy_from * sum(sizes):
+            if places and page["is_marked"]:
+                places = _at_fixed_places(page, other).intersection(places)
             votes.update(places)
             witnesses += 1
     needed = max(witnesses, _WITNESSES) if page["is_marked"] else witnesses // 2 + 1
@@ -158,8 +167,9 @@ def extract_main_text(
 
     ``text`` has one line per block, in page order, and is empty for a null or empty ``html``. A
     line is deleted if most of the page's ``neighbours`` share it; inside a marked article, only if
-    all of them do. Copies of the page do not count as neighbours, and equal URLs are ordered by a
-    hash of the row. A page without a host, or alone on it, is judged by its markup only.
+    all of them have it at the same place. Copies of the page do not count as neighbours, and equal
+    URLs are ordered by a hash of the row. A page without a host, or alone on it, is judged by its
+    markup only.
 
     Pages are parsed twice, which is cheaper than storing and sorting their text.
     """

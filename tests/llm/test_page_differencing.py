@@ -68,6 +68,10 @@ def test_templates_without_any_telling_markup_are_deleted(spark):
     for i in range(5):
         page = f"<article><p>{prose(i, 30)}<p>Follow us!</article>"
         cases.append((100 + i, "http://b.example/same", page, prose(i, 30)))
+        lines = [prose(10 * i + n, 20) for n in range(6)]
+        lines.insert(i + 1, "A saying that every article quotes somewhere.")
+        quoting = f"<article>{blocks(*lines)}</article>"
+        cases.append((150 + i, f"http://e.example/{i}", quoting, "\n".join(lines)))
         copy = blocks("Copied", "article")
         cases.append((200 + i, f"http://c.example/{i}", copy, "Copied\narticle"))
     many = [prose(i, 6) for i in range(1000, 9000)]
