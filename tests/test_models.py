@@ -84,11 +84,13 @@ def test_without_any_variation_the_logistic_model_is_the_churn_odds(spark):
     assert LogisticLearner().fit(examples) == LinearModel(math.log(3), [1, 1], [0, 0])
 
 
-def test_the_widest_linear_model_can_be_scored(spark):
-    model = LinearModel(0.5, [2.0] * 1_100, [1e-5] * 1_100)
-    fours = F.array_repeat(F.col("id").cast("double"), 1_100)
+def test_a_very_wide_linear_model_can_be_scored(spark):
+    width = 1_100
+    model = LinearModel(0.5, [2.0] * width, [1e-5] * width)
+    fours = F.array_repeat(F.col("id").cast("double"), width)
     row = spark.range(4, 5).withColumn("features", fours)
-    assert model.with_raw_score(row, "score").first().score == pytest.approx(0.52)
+    margin = 0.5 + width * 1e-5 * 4 / 2
+    assert model.with_raw_score(row, "score").first().score == pytest.approx(margin)
 
 
 @pytest.fixture(scope="module")
