@@ -1,4 +1,8 @@
-"""How far the logged features and scores have moved from a baseline, month by month."""
+"""How far the logged features and scores have moved from a baseline, month by month.
+
+Every prediction counts once, however often it was logged. With ``has_copies=False`` a caller
+promises that the log is free of copies already, which saves the shuffle that removes them.
+"""
 
 from __future__ import annotations
 
@@ -40,8 +44,11 @@ class DriftLimits:
     mix_distance: float = 0.1
 
 
-def _monthly_predictions(log: DataFrame, *columns: Column | str) -> DataFrame:
-    return log.select("prediction_id", utc_month("logged_at").alias("month"), *columns).distinct()
+def _monthly_predictions(
+    log: DataFrame, *columns: Column | str, has_copies: bool = True
+) -> DataFrame:
+    entries = log.select("prediction_id", utc_month("logged_at").alias("month"), *columns)
+    return entries.distinct() if has_copies else entries
 
 
 def numeric_values(rows: DataFrame, *kept: str) -> DataFrame:
@@ -51,9 +58,10 @@ def numeric_values(rows: DataFrame, *kept: str) -> DataFrame:
     return values.where(is_finite(F.col("value")))
 
 
-def logged_values(log: DataFrame) -> DataFrame:
+def logged_values(log: DataFrame, has_copies: bool = True) -> DataFrame:
     """The ``numeric_values`` of the prediction log by ``month``, each prediction once."""
-    return numeric_values(_monthly_predictions(log, *NUMERIC_FEATURES), "month")
+    monthly = _monthly_predictions(log, *NUMERIC_FEATURES, has_copies=has_copies)
+    return numeric_values(monthly, "month")
 
 
 def _moments(values: DataFrame, by: Sequence[str], count: str, side: str) -> DataFrame:
@@ -99,10 +107,13 @@ def _moment_verdict(limits: DriftLimits) -> list[Column]:
 
 
 def moment_drift(
-    training: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()
+    training: DataFrame,
+    log: DataFrame,
+    limits: DriftLimits = DriftLimits(),
+    has_copies: bool = True,
 ) -> DataFrame:
     """Monthly mean and deviation of each logged feature against the training table's."""
-    current = _moments(logged_values(log), _MIX, "n", "current")
+    current = _moments(logged_values(log, has_copies), _MIX, "n", "current")
     one_row_per_feature = F.broadcast(baseline_moments(training))
     return current.join(one_row_per_feature, "feature", "left").select(
         *_MIX, "n", "base_mean", "base_std", "current_mean", "current_std", *_moment_verdict(limits)
@@ -110,7 +121,10 @@ def moment_drift(
 
 
 def version_drift(
-    profiles: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()
+    profiles: DataFrame,
+    log: DataFrame,
+    limits: DriftLimits = DriftLimits(),
+    has_copies: bool = True,
 ) -> DataFrame:
     """Each version's logged features, month by month, against its own ``training_profile``.
 
@@ -119,9 +133,10 @@ def version_drift(
     """
     served, own = ["model_version", "month"], ["model_version", "feature"]
     by = [*served, "feature"]
-    predictions = materialize(
-        _monthly_predictions(log, "model_version", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-    )
+    logged = ("model_version", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    predictions = _monthly_predictions(log, *logged, has_copies=has_copies)
+    if has_copies:
+        predictions = materialize(predictions)
     moments = _moments(numeric_values(predictions, *served), by, "n", "current").join(profiles, own)
     numeric = moments.select(*by, "base_n", "n", "base_mean", "base_std", *_moment_verdict(limits))
 
@@ -141,14 +156,17 @@ def version_drift(
 
 
 def mix_drift(
-    training: DataFrame, log: DataFrame, limits: DriftLimits = DriftLimits()
+    training: DataFrame,
+    log: DataFrame,
+    limits: DriftLimits = DriftLimits(),
+    has_copies: bool = True,
 ) -> DataFrame:
     """Monthly shares of regions and channels against the training table's.
 
     ``distance`` is the total variation distance between the two mixes of a feature. Callers can
     send any text as a level, so not even the distinct levels are assumed to be few.
     """
-    monthly = _monthly_predictions(log, *CATEGORICAL_FEATURES)
+    monthly = _monthly_predictions(log, *CATEGORICAL_FEATURES, has_copies=has_copies)
     both = union_all([monthly, training.select(*CATEGORICAL_FEATURES)])
     counts = materialize(_level_counts(both, "month"))
     baseline, current = counts.where("month IS NULL"), counts.where("month IS NOT NULL")

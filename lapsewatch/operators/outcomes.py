@@ -83,12 +83,16 @@ def label_outcomes(
     as_of: date,
     horizon_days: int = HORIZON_DAYS,
     kept: Sequence[str] = (),
+    has_copies: bool = True,
 ) -> DataFrame:
-    """Each decided prediction once, with its outcome and any further ``kept`` log columns."""
+    """Each decided prediction once, with its outcome and any further ``kept`` log columns.
+
+    ``has_copies=False`` promises that no prediction was logged twice, which saves a shuffle.
+    """
     predictions = decided_predictions(log, as_of, horizon_days).select(
         "prediction_id", *_CUSTOMER_DAY, "model_version", "proba_churn", "riesgo", *kept
     )
-    return with_outcome(predictions.distinct(), orders, horizon_days)
+    return with_outcome(predictions.distinct() if has_copies else predictions, orders, horizon_days)
 
 
 def backtest(outcomes: DataFrame, by: Sequence[str], label: str = "churned") -> DataFrame:
@@ -112,9 +116,11 @@ def backtest(outcomes: DataFrame, by: Sequence[str], label: str = "churned") ->
     )
 
 
-def monthly_backtest(log: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+def monthly_backtest(
+    log: DataFrame, orders: DataFrame, as_of: date, has_copies: bool = True
+) -> DataFrame:
     """``backtest`` per model version and month of prediction."""
-    outcomes = label_outcomes(log, orders, as_of)
+    outcomes = label_outcomes(log, orders, as_of, has_copies=has_copies)
     by_month = outcomes.withColumn("month", F.trunc("predicted_on", "month"))
     return backtest(by_month, ["model_version", "month"])
 

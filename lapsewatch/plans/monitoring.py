@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ from lapsewatch.sources.sinks import replace_partitions
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workspace import materialize
 
+_MONITORED = (
+    *("prediction_id", "logged_at", "user_id", "model_version", "proba_churn", "riesgo"),
+    *drift.NUMERIC_FEATURES,
+    *drift.CATEGORICAL_FEATURES,
+)
+
 
 def _by_time(rows: DataFrame, *order: str) -> DataFrame:
     """Ranges in which a short period becomes one file, and a busy one is written by many tasks."""
@@ -64,18 +71,20 @@ def _monitor(
     policy: signals.RetrainPolicy,
     since: date | None,
 ) -> DataFrame:
+    """All measures read one stored log from which the copies have been removed."""
     first, month, dated = since and month_start(since), F.col("month"), F.col("order_date")
-    log = log.where(on_utc_days("logged_at", first, as_of))
+    in_period = log.where(on_utc_days("logged_at", first, as_of))
+    predictions = materialize(in_period.select(*_MONITORED).distinct())
     orders = tables.orders.where(dated <= as_of)
     recent_orders = orders.where(dated >= first) if first else orders
     measures = {
-        "backtest": lambda entries: monthly_backtest(entries, recent_orders, as_of),
+        "backtest": partial(monthly_backtest, orders=recent_orders, as_of=as_of, has_copies=False),
         "business_change": lambda _: signals.business_changes(tables.users, orders, policy),
         **drift_tables,
     }
 
     def write(name: str) -> DataFrame:
-        return replace_partitions(measures[name](log), f"{folder}/{name}", "month")
+        return replace_partitions(measures[name](predictions), f"{folder}/{name}", "month")
 
     backtest, changes, *drifts = side_by_side(tables.spark, write, measures)
     drifted = count_drifted(*drifts)
@@ -101,8 +110,8 @@ def run_model_monitoring(
     customers = customer_features(tables.users, tables.orders, baseline)
     training = materialize(customers.select(*drift.NUMERIC_FEATURES, *drift.CATEGORICAL_FEATURES))
     drifts = {
-        "numeric_drift": lambda log: drift.moment_drift(training, log, limits),
-        "categorical_drift": lambda log: drift.mix_drift(training, log, limits),
+        "numeric_drift": partial(drift.moment_drift, training, limits=limits, has_copies=False),
+        "categorical_drift": partial(drift.mix_drift, training, limits=limits, has_copies=False),
     }
     log, count = tables.predictions, signals.drifted_feature_counts
     return _monitor(tables, log, tables.releases, drifts, count, as_of, folder, policy, since)
@@ -122,6 +131,7 @@ def run_registry_monitoring(
 
     Each version is held against the baseline metrics and the training profile saved with it.
     """
-    drifts = {"drift": lambda entries: drift.version_drift(registry.profiles(), entries, limits)}
+    profiles = registry.profiles()
+    drifts = {"drift": partial(drift.version_drift, profiles, limits=limits, has_copies=False)}
     count = signals.drifted_counts_by_version
     return _monitor(tables, log, registry.facts(), drifts, count, as_of, folder, policy, since)

@@ -8,12 +8,14 @@ import pytest
 
 from lapsewatch.models.releases import deployments, released_bundle
 from lapsewatch.operators.backfill import snapshot_series
+from lapsewatch.operators.drift import logged_values
 from lapsewatch.operators.features import churn_features, churn_labels
 from lapsewatch.operators.layout import lookup_table
+from lapsewatch.operators.outcomes import label_outcomes
 from lapsewatch.operators.retention import risk_summaries
 from lapsewatch.operators.scoring import replay_sparse, score_customers, score_sparse, score_typed
 from lapsewatch.plans.ingest import refresh_orders
-from lapsewatch.queries.calendar import BACKFILL_DAYS, TRAINING
+from lapsewatch.queries.calendar import AS_OF, BACKFILL_DAYS, TRAINING
 from lapsewatch.sources.extracts import ORDERS, parse_lines
 from lapsewatch.sources.ledger import EventLedger
 from tests.helpers import configured
@@ -85,6 +87,16 @@ def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, as_if_large, li
     assert joined.count() == 10
 
 
+def test_a_log_without_copies_is_not_shuffled_to_remove_them(small, as_if_large):
+    log = small.predictions
+    assert _count(_plan(logged_values(log, has_copies=False)), "Exchange") == 0
+    cautious, trusting = (
+        _count(_plan(label_outcomes(log, small.orders, AS_OF, has_copies=flag)), "Exchange")
+        for flag in (True, False)
+    )
+    assert trusting < cautious
+
+
 def test_merged_orders_are_read_by_a_plain_scan(small, folder, as_if_large):
     plan = _plan(refresh_orders(small.orders, small.read("order_csv_lines"), folder))
     assert (_count(plan, "Scan"), _count(plan, "Exchange")) == (1, 0)
