@@ -8,14 +8,15 @@ with everything below them. A template is rejected if its smoothed share of bad
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.columns import ascii_lower, let
-from lapsewatch.operators.layout import with_group_figures
+from lapsewatch.llm.columns import ascii_lower, indices, let
+from lapsewatch.operators.layout import shuffle_partitions, with_group_figures
 from lapsewatch.sources.workspace import write_aside
 
 ALLOW, BLOCK = "allow", "block"
@@ -105,10 +106,34 @@ def _at_root(url: Column, settings: TreeSettings) -> dict[str, Column]:
     return {"template": host_of(url), "steps": steps}
 
 
-def _descend(rows: DataFrame, depth: int, branches: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Salting:
+    """Deals the rows of a busy node over tasks by ``draw``, about ``task_urls`` to each."""
+
+    task_urls: int
+    draw: Column
+
+    def join(self, rows: DataFrame, nodes: DataFrame, key: str, may_match: Column) -> DataFrame:
+        """Left-join ``nodes`` that count their ``urls``. Rows that cannot match are scattered."""
+        counted = nodes.withColumn("salts", F.ceil(F.col("urls") / self.task_urls).cast("int"))
+        # No URL counts for two of the nodes, so fewer of them are busy than there are tasks.
+        busy = counted.where("salts > 1").select(F.xxhash64(key).alias("node"), "salts")
+        marked = rows.withColumn("node", F.xxhash64(key)).join(F.broadcast(busy), "node", "left")
+        salt = F.when(may_match, F.pmod(self.draw, F.coalesce("salts", F.lit(1))))
+        salted = marked.withColumn("salt", salt.otherwise(self.draw)).drop("node", "salts")
+        per_salt = counted.withColumn("salt", F.explode(indices(0, F.col("salts"))))
+        return salted.join(per_salt.drop("salts", *_COUNTS), [key, "salt"], "left").drop("salt")
+
+
+def _has_host() -> Column:
+    return F.substring_index("template", "/", 1) != ""
+
+
+def _descend(rows: DataFrame, depth: int, branches: DataFrame, salting: _Salting) -> DataFrame:
     """Extend each row's ``template`` by the branch that its segment at ``depth`` belongs to."""
     step = F.get("steps", depth)
-    found = rows.withColumn("edge", F.xxhash64("template", step)).join(branches, "edge", "left")
+    at_edges = rows.withColumn("edge", F.xxhash64("template", step))
+    found = salting.join(at_edges, branches, "edge", _has_host() & step.isNotNull())
     branch = F.when(step.isNotNull(), F.coalesce("branch", F.lit("*")))
     return found.withColumn("template", F.concat_ws("/", "template", branch)).select(*rows.columns)
 
@@ -135,16 +160,21 @@ def _named_branches(paths: DataFrame, depth: int, settings: TreeSettings) -> Dat
     alike = Window.partitionBy("template", band, apart)
     first, last = F.min("step").over(alike), F.max("step").over(alike)
     branch = F.when(first == last, first).otherwise(F.format_string("{%s..%s}", first, last))
-    return named.select(F.xxhash64("template", "step").alias("edge"), branch.alias("branch"))
+    edge = F.xxhash64("template", "step").alias("edge")
+    return named.select(edge, branch.alias("branch"), "urls")
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The named branches of each level, and per ``template`` its counts, purity and verdict."""
+    """The named branches of each level, and per ``template`` its counts, purity and verdict.
+
+    ``task_urls`` is one task's share of the URLs. A node with more is joined in several tasks.
+    """
 
     levels: tuple[DataFrame, ...]
     templates: DataFrame
     settings: TreeSettings
+    task_urls: int
 
     @classmethod
     def fit(cls, labelled: DataFrame, settings: TreeSettings = TreeSettings()) -> TemplateTree:
@@ -159,28 +189,34 @@ class TemplateTree:
             F.count_if("is_bad").alias("bad"),
         )
         paths = write_aside(counted, "url-paths").where(F.col("template") != "")
-        overall = paths.agg(F.max(F.size("steps")), F.try_divide(F.sum("bad"), F.sum("labelled")))
-        depth, prior = (figure or 0 for figure in overall.first())
+        bad_rate = F.try_divide(F.sum("bad"), F.sum("labelled"))
+        overall = paths.agg(F.max(F.size("steps")), bad_rate, F.sum("urls"))
+        depth, prior, urls = (figure or 0 for figure in overall.first())
+        task_urls = max(1, math.ceil(urls / shuffle_partitions(paths)))
 
         levels = []
         for level in range(depth):
             levels.append(write_aside(_named_branches(paths, level, settings), "url-branches"))
-            paths = _descend(paths, level, levels[-1])
+            paths = _descend(paths, level, levels[-1], _Salting(task_urls, F.hash("steps")))
 
         weight = settings.prior_weight
         purity = (F.col("bad") + weight * prior) / (F.col("labelled") + weight)
         rejected = (F.col("bad") > 0) & (purity >= settings.min_purity)
         judged = _summed(paths, "template").withColumns({"purity": purity, "rejected": rejected})
-        return cls(tuple(levels), write_aside(judged, "url-templates"), settings)
+        return cls(tuple(levels), write_aside(judged, "url-templates"), settings, task_urls)
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Add each ``url``'s ``template``, with ``purity`` and ``rejected`` if the tree has it."""
+    def locate(self, rows: DataFrame, spread_by: Sequence[str] = ("url",)) -> DataFrame:
+        """Add each ``url``'s ``template``, with ``purity`` and ``rejected`` if the tree has it.
+
+        The rows of a busy host or template are dealt over tasks by the columns ``spread_by``.
+        """
+        salting = _Salting(self.task_urls, F.hash(*spread_by))
         rows = rows.withColumns(_at_root(F.col("url"), self.settings))
         for depth, branches in enumerate(self.levels):
-            rows = _descend(rows, depth, branches)
+            rows = _descend(rows, depth, branches, salting)
         deeper = F.repeat(F.lit("/*"), F.size("steps") - len(self.levels))
         rows = rows.withColumn("template", F.concat("template", deeper)).drop("steps")
-        return rows.join(self.templates.drop(*_COUNTS), "template", "left")
+        return salting.join(rows, self.templates, "template", _has_host())
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], tree: TemplateTree) -> DataFrame:
@@ -190,7 +226,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], tree: TemplateTree) -
     URL whose template the tree has not seen is allowed, and so is a null or malformed one.
     """
     url = F.col("url")
-    located = tree.locate(pages.select("page_id", "url"))
+    located = tree.locate(pages.select("page_id", "url"), spread_by=("page_id", "url"))
     parted = located.withColumns({"host": host_of(url), "path": path_of(url)})
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(rule["verdict"], F.when(F.col("rejected"), BLOCK).otherwise(ALLOW))

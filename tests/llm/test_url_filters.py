@@ -1,12 +1,14 @@
 """All hosts and pages in this file are made up for the test."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.url_filters import TemplateTree, judge_urls, looks_unwanted
-from tests.helpers import by_key, stored_rows
+from tests.helpers import by_key, configured, stored_rows
 from tests.llm.odd_texts import assert_no_python, assert_rows, frame, prose
 
 SITE = "https://site.example.org"
@@ -106,3 +108,20 @@ def test_the_report_judges_every_page(spark, sample_dir):
     report = by_key(queries.url_verdicts(spark, sample_dir), "page_id")
     assert report.keys() == {page["page_id"] for page in stored_rows(sample_dir, "pages")}
     assert {row["verdict"] for row in report.values()} == {"allow", "block"}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_url_and_missing_urls_are_judged_in_many_tasks(spark):
+    crawl = spark.range(3_000).selectExpr(
+        "id AS page_id",
+        """CASE id % 3
+            WHEN 0 THEN 'http://busy.example/ads/1'
+            WHEN 1 THEN concat('http://host', id, '.example/news') END AS url""",
+        "id % 3 = 0 AS is_bad",
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        judged = judge_urls(crawl, [], TemplateTree.fit(crawl))
+        rows = judged.select("page_id", "verdict", F.spark_partition_id().alias("task")).collect()
+    expected = [(number, "allow" if number % 3 else "block") for number in range(3_000)]
+    assert sorted(row[:2] for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 500
