@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import Groups, mix
 from lapsewatch.llm.blocks import grouped
+from lapsewatch.llm.busy_keys import BusyKeys
 from lapsewatch.operators.layout import shuffle_partitions
 from lapsewatch.sources.workspace import write_aside
 
@@ -57,5 +58,7 @@ def connected_components(links: DataFrame, cell_links: int = CELL_LINKS) -> Data
     disputed = local.join(chosen, "node").where(F.col("root") != F.col("chosen"))
     between = disputed.select(F.col("root").alias("a"), F.col("chosen").alias("b")).distinct()
     above = connected_components(write_aside(between, "root-links"), cell_links)
-    lifted = chosen.join(above.withColumnRenamed("node", "chosen"), "chosen", "left")
+    lifted = BusyKeys.of(chosen, "chosen").join(
+        chosen, above.withColumnRenamed("node", "chosen"), spread_by="node", how="left"
+    )
     return write_aside(lifted.select("node", F.coalesce("root", "chosen").alias("root")), "labels")

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.busy_keys import BusyKeys
 from lapsewatch.llm.columns import row_key
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.shingle_sets import FRAGMENT_SHIFT, shingle_sets
@@ -43,6 +44,7 @@ class JaccardJoin:
             copies.where(F.col("node") != F.col("original")).drop("digest"), "equal-sets"
         )
         self._postings = write_aside(self._prefix_postings(), "postings")
+        self._busy_ranks = BusyKeys.of(self._postings, "rank")
 
     def _prefix_postings(self) -> DataFrame:
         """A row per representative and prefix rank, with the ``leader`` of all that hold the rank.
@@ -80,10 +82,11 @@ class JaccardJoin:
             F.greatest(one["node"], other["node"]).alias("b"),
             (one["size"] + other["size"]).alias("sizes"),
         )
-        in_fragments = (
-            pairs.distinct()
-            .join(self._segments("a"), "a")
-            .join(self._segments("b"), ["b", "fragment"])
+        pairs = write_aside(pairs.distinct(), "candidates")
+        # The leader of a large group is one end of as many pairs as the group has members.
+        one_sided = BusyKeys.of(pairs, "a").join(pairs, self._segments("a"), spread_by="b")
+        in_fragments = BusyKeys.of(pairs, "b").join(
+            one_sided, self._segments("b"), spread_by="a", also_on=["fragment"]
         )
         partial_overlap = F.size(F.array_intersect("a_ranks", "b_ranks"))
         summed = in_fragments.groupBy("a", "b", "sizes").agg(F.sum(partial_overlap).alias("common"))
@@ -120,17 +123,19 @@ class JaccardJoin:
         with_leaders = self._postings.withColumnRenamed("leader", "partner")
         cores = connected_components(write_aside(self._similar(with_leaders), "leader-links"))
 
-        def with_core(rows: DataFrame, node: Column, name: str) -> DataFrame:
-            found = rows.withColumn("node", node).join(cores, "node", "left")
-            return found.select(*rows.columns, F.coalesce("root", "node").alias(name))
-
-        placed = with_core(self._postings, F.col("holder.node"), "core")
+        holders = self._postings.withColumn("node", F.col("holder.node"))
+        placed = holders.join(cores, "node", "left").select(
+            "rank", "holder", F.coalesce("root", "node").alias("core"), "leader.node"
+        )
+        leaders = BusyKeys.of(self._postings.select("leader.node"), "node")
+        led = leaders.join(placed, cores, spread_by="holder.node", how="left")
         # Of two holders in different components, at least one is not in the leader's.
-        outsiders = with_core(placed, F.col("leader.node"), "led_core").where("core != led_core")
+        outsiders = led.where("core != coalesce(root, node)").select("rank", "holder", "core")
         partners = placed.select(
             "rank", F.col("holder").alias("partner"), F.col("core").alias("partner_core")
         )
-        across = outsiders.join(partners, "rank").where("core != partner_core")
+        meetings = self._busy_ranks.join(partners, outsiders, spread_by="partner.node")
+        across = meetings.where("core != partner_core")
         bridges = write_aside(self._similar(across), "bridges").select("a", "b")
 
         links = union_all([cores.toDF("a", "b"), bridges, self._copies.toDF("a", "b")])
@@ -144,19 +149,39 @@ class JaccardJoin:
         """Per input row: ``doc_id`` and ``set_id``, the smallest id with an equal non-empty set."""
         return self._equal_sets().select("doc_id", "set_id")
 
+    def _links(self) -> DataFrame:
+        partners = self._postings.select("rank", F.col("holder").alias("partner"))
+        meetings = self._busy_ranks.join(self._postings, partners, spread_by="holder.node")
+        return write_aside(self._similar(meetings.where("holder.node < partner.node")), "links")
+
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``set_a`` <= ``set_b`` and their ``similarity``.
 
         This is as large as the links are many, which ``components`` is not.
         """
-        partners = self._postings.select("rank", F.col("holder").alias("partner"))
-        meetings = self._postings.join(partners, "rank").where("holder.node < partner.node")
+        links = self._links()
         names = write_aside(self._equal_sets().select("node", "set_id"), "set-names")
-        named = self._similar(meetings).join(names.toDF("a", "x"), "a")
-        return named.join(names.toDF("b", "y"), "b").select(
+        named = BusyKeys.of(links, "a").join(links, names.toDF("a", "x"), spread_by="b")
+        named = BusyKeys.of(links, "b").join(named, names.toDF("b", "y"), spread_by="a")
+        return named.select(
             F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b"), "similarity"
         )
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``doc_id`` and ``n_links``, the number of other rows it is linked with.
+
+        Rows with an equal set, repeated ones included, count without being expanded into pairs. A
+        text without words has no link. Like ``pairs``, this compares all different, similar sets.
+        """
+        rows = write_aside(self._equal_sets().select("node", "root", "doc_id"), "set-members")
+        sizes = rows.groupBy("root").count()
+        ends = self._links().selectExpr("stack(2, a, b, b, a) AS (own, root)")
+        others = BusyKeys.of(ends, "root").join(ends, sizes, spread_by="own")
+        within_reach = sizes.union(others.select("own", "count"))
+        counts = within_reach.groupBy("root").agg((F.sum("count") - 1).alias("n_links"))
+        counted = BusyKeys.of(rows, "root").join(rows, counts, spread_by="node")
+        return counted.select("doc_id", "n_links")
+
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD

@@ -69,6 +69,8 @@ def test_components_pairs_and_members_match_all_pairs_compared(spark):
         if share < 1
     }
     assert_rows(join.pairs(), between)
+    link_counts = [sum(i in pair for pair in links) for i in range(len(docs))]
+    assert_rows(join.link_counts(), zip(ids, link_counts))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -81,7 +83,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_an_empty_table_has_no_components(spark):
-    assert JaccardJoin(documents(spark, [])).components().isEmpty()
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().isEmpty() and join.link_counts().isEmpty()
 
 
 def test_components_across_many_cells(spark):
