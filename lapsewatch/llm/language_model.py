@@ -1,23 +1,24 @@
 """Training a maximum-entropy language model on a corpus, and scoring texts with it.
 
 Tokens are the words of a text, split at ASCII white space with A-Z in lower case, and then one end
-token. The vocabulary is open: every training token is counted, in a table that stays distributed.
-The most frequent tokens each have a slot of the softmax (``maxent``). All others share slots by
-their last letters, which carry language and word class, and divide a slot's probability by their
-counts. Each shared slot keeps a little for an unknown word. Tokens are identified by a 64-bit hash.
+token. The vocabulary is open: every training token has a word number of its own, in a table that
+stays distributed, and is both predicted and seen in contexts as itself. The softmax (``maxent``)
+first chooses a slot. The most frequent tokens are alone in theirs; all others are classed by their
+last letters, which carry language and word class, and the context goes on to choose among them.
+Each shared slot also holds one unknown word. Tokens are identified by a 64-bit hash.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import ArrowColumn, Groups, Words, edges, owners, pack, unpack
@@ -34,11 +35,12 @@ from lapsewatch.llm.blocks import (
     received,
 )
 from lapsewatch.llm.columns import ids_and_texts
-from lapsewatch.llm.maxent import Architecture, Weights
+from lapsewatch.llm.maxent import Architecture, WordWeights
+from lapsewatch.llm.word_tree import SMOOTHING, WordTree
 from lapsewatch.operators.layout import spread
+from lapsewatch.operators.ordered import with_rank
 from lapsewatch.sources.workspace import write_aside
 
-SMOOTHING = 0.5
 UPDATES = 6
 
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE"
@@ -81,6 +83,12 @@ class SlotMap:
         by_ending = len(self.frequent) + (keys & _ENDING).astype(np.int64) % self.shared
         return np.where(own >= 0, own, by_ending).astype(np.uint16)
 
+    def of_column(self, key: Column) -> Column:
+        frequent = self.frequent.view(np.int64).tolist()
+        own = F.array_position(F.lit(frequent).cast("array<bigint>"), key) - 1
+        by_ending = len(frequent) + key.bitwiseAND(_ENDING) % self.shared
+        return F.when(key.isin(frequent), own).otherwise(by_ending)
+
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,46 +100,96 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _assign_slots(vocabulary: DataFrame, slots: int) -> tuple[SlotMap, np.ndarray]:
-    """The map, and each slot's mass: the smoothed counts of its tokens."""
-    top = vocabulary.orderBy(F.desc("count"), "key").limit(slots // 2).collect()
-    slot_map = SlotMap(np.array([key for key, _ in top], np.int64).view(np.uint64), slots)
-    masses = np.full(slots, SMOOTHING)
-    masses[: len(top)] += [count for _, count in top]
-    others = vocabulary.where(~F.col("key").isin([key for key, _ in top]))
-    ending = F.col("key").bitwiseAND(_ENDING) % slot_map.shared
-    for slot, mass in others.groupBy(ending).agg(F.sum(F.col("count") + SMOOTHING)).collect():
-        masses[len(top) + slot] += mass
-    return slot_map, masses
+@dataclass(frozen=True)
+class Vocabulary:
+    """``entries`` has the ``key`` of each training token and its ``word`` number in the tree."""
 
+    entries: DataFrame
+    n_tokens: int
+    n_distinct: int
+    slot_map: SlotMap
+    tree: WordTree
 
-def _minibatches(texts: DataFrame, slot_map: SlotMap, updates: int) -> DataFrame:
-    """Every text as ``slots``, stored under the one ``update`` that will learn from it."""
+    @classmethod
+    def of(cls, texts: DataFrame, slots: int) -> Vocabulary:
+        counted = write_aside(_count_tokens(spread(texts, ["doc_id"])), "token-counts")
+        top = counted.orderBy(F.desc("count"), "key").limit(slots // 2).collect()
+        slot_map = SlotMap(np.array([key for key, _ in top], np.int64).view(np.uint64), slots)
+        placed = counted.withColumn("slot", slot_map.of_column(F.col("key")))
+        alike = placed.groupBy("slot", "count").agg(F.count("*").alias("words")).toArrow()
+        known = _, counts, words = np.array([part.to_numpy() for part in alike.columns], np.int64)
+        unknown = np.array([(slot, 0, 1) for slot in range(len(top), slots)]).T
+        tree = WordTree.of(*np.hstack([known, unknown]))
+
+        ranked = with_rank(placed.withColumn("count", -F.col("count")), "slot", "count", "key")
+        unknown_before = F.greatest(F.col("slot") - len(top), F.lit(0))
+        entries = ranked.select("key", (F.col("rank") + unknown_before).alias("word"))
+        return cls(entries, int(counts @ words), int(words.sum()), slot_map, tree)
+
+    def _word_numbers(self, blocks: Blocks) -> DataFrame:
+        """The ``ANSWERS`` that give each block the numbers of its distinct tokens, or -1."""
+        buckets = max(blocks.tasks, math.ceil(self.n_distinct / _TOKENS_PER_BUCKET))
+
+        def ask(block: pa.Table) -> pa.Table:
+            keys = Groups(_tokens(block["text"])[1]).keys
+            return question_rows(block, keys, None, buckets, np.uint64)
+
+        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+            keys, sizes = unpack(asked["keys"], np.int64)
+            words = _look_up(keys, known["key"].to_numpy(), known["word"].to_numpy(), default=-1)
+            return answer_rows(asked, words, sizes)
+
+        entries = self.entries.withColumn("bucket", bucket_of(F.col("key"), buckets))
+        questions = grouped(blocks.apply(ask, QUESTIONS), "bucket", buckets)
+        return questions.cogroup(grouped(entries, "bucket", buckets)).applyInArrow(answer, ANSWERS)
+
+    def apply(
+        self,
+        texts: DataFrame,
+        work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """``work`` on each block, with its word numbers end to end and how many each text has."""
+        slot_map, unknown = self.slot_map, self.tree.rarest_in(np.arange(self.slot_map.slots))
+
+        def numbered(block: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens, keys = _tokens(block["text"])
+            known = Groups(keys).spread(received(answers, np.int64))
+            words = np.where(known >= 0, known, unknown[slot_map.of(keys)])
+            return work(block, words[tokens.codes], tokens.counts)
+
+        blocks = Blocks.of(texts, BLOCK_BYTES)
+        return blocks.apply_with(self._word_numbers(blocks), numbered, schema)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            tokens, keys = _tokens(batch["text"])
-            slots = pack(slot_map.of(keys)[tokens.codes], edges(tokens.counts))
-            yield pa.record_batch({"slots": slots, "update": batch["update"]})
 
-    update = F.pmod(F.hash("doc_id", "text"), F.lit(updates)).alias("update")
-    encoded = texts.select("text", update).mapInArrow(encode, "slots BINARY, update INT")
+def _minibatches(texts: DataFrame, vocabulary: Vocabulary, updates: int) -> DataFrame:
+    """Every text as ``words``, stored under the one ``update`` that will learn from it."""
+
+    def encode(block: pa.Table, words: np.ndarray, sizes: np.ndarray) -> pa.Table:
+        return pa.table({"words": pack(words, edges(sizes)), "update": block["update"]})
+
+    dealt = texts.withColumn("update", F.pmod(F.hash("doc_id", "text"), F.lit(updates)))
+    encoded = vocabulary.apply(dealt, encode, "words BINARY, update INT")
     return write_aside(encoded, "minibatches", partition_by=["update"])
 
 
-def _feature_counts(minibatch: DataFrame, weights: Weights) -> np.ndarray:
-    """``Weights.count_features`` over a minibatch. The executors add up the tasks' results."""
-    shape = (2, *weights.architecture.shape)
-    bounds = np.linspace(0, math.prod(shape), _GRADIENT_SHARDS + 1).astype(np.int64)
+def _feature_counts(minibatch: DataFrame, weights: WordWeights) -> Iterator[tuple[int, np.ndarray]]:
+    """``count_features`` over a minibatch, as each shard's first weight and its counts.
+
+    The executors add up the tasks' results.
+    """
+    shape = (2, weights.size)
+    bounds = np.linspace(0, weights.size, _GRADIENT_SHARDS + 1).astype(np.int64)
     context = minibatch.sparkSession.sparkContext
     current = context.broadcast(weights)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, np.float32)
-        for batch in in_slices(batches, "slots", BLOCK_BYTES // 4):
-            totals += current.value.count_features(*unpack(batch["slots"], np.uint16))
-        shard = np.arange(_GRADIENT_SHARDS, dtype=np.int32)
-        yield pa.record_batch({"shard": shard, "counts": pack(totals.ravel(), bounds)})
+        for batch in in_slices(batches, "words"):
+            current.value.count_features(*unpack(batch["words"], np.int64), totals)
+        for shard, counts in enumerate(np.split(totals, bounds[1:-1], axis=1)):
+            packed = pack(counts.ravel(), edges([counts.size]))
+            yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "counts": packed})
 
     def add(shard: pa.Table) -> pa.Table:
         counts, sizes = unpack(shard["counts"], np.float32)
@@ -141,21 +199,23 @@ def _feature_counts(minibatch: DataFrame, weights: Weights) -> np.ndarray:
     schema = "shard INT, counts BINARY"
     tasks = min(_GRADIENT_SHARDS, context.defaultParallelism)
     shards = grouped(minibatch.mapInArrow(count, schema), "shard", tasks).applyInArrow(add, schema)
-    summed = b"".join(counts for _, counts in sorted(shards.collect()))
+    # Storing the sum releases the shuffle, which is as large again for every task.
+    summed = write_aside(shards, "gradient")
     current.destroy()
-    return np.frombuffer(summed, np.float32).reshape(shape) if summed else np.zeros(shape)
+    for shard, counts in summed.toLocalIterator():
+        yield bounds[shard], np.frombuffer(counts, np.float32).reshape(2, -1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has a ``key`` and ``count`` for each of ``n_distinct`` training tokens."""
+    """The words of a corpus, and the weights that predict each from those before it."""
 
-    vocabulary: DataFrame
-    n_tokens: int
-    n_distinct: int
-    slot_map: SlotMap
-    masses: np.ndarray
-    weights: Weights
+    vocabulary: Vocabulary
+    weights: WordWeights
+
+    @property
+    def n_tokens(self) -> int:
+        return self.vocabulary.n_tokens
 
     @classmethod
     def fit(
@@ -167,43 +227,23 @@ class LanguageModel:
         documents and divides it by the evidence so far, an estimate of the curvature, so that the
         same settings serve any corpus. Without documents, all slots are equally likely.
         """
-        texts = spread(ids_and_texts(docs), ["doc_id"])
-        vocabulary = write_aside(_count_tokens(texts), "token-counts")
-        totals = vocabulary.agg(F.sum("count"), F.count("*")).first()
-        n_tokens, n_distinct = (total or 0 for total in totals)
-        slot_map, masses = _assign_slots(vocabulary, architecture.slots)
-        minibatches = _minibatches(texts, slot_map, updates)
-
-        weights = Weights.of_unigrams(architecture, masses)
-        evidence = np.full(architecture.shape, _PRIOR_EVIDENCE)
+        texts = ids_and_texts(docs)
+        vocabulary = Vocabulary.of(texts, architecture.slots)
+        minibatches = _minibatches(texts, vocabulary, updates)
+
+        weights = WordWeights.of_unigrams(architecture, vocabulary.tree)
+        evidence = np.full(weights.size, _PRIOR_EVIDENCE, np.float32)
         # The features of a token tell much the same story, so each takes only part of the step.
         rate = min(1, 3 / len(architecture.features))
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, 1 + n_tokens // (updates * _TOKENS_PER_TASK))
+        tasks = min(cores, 1 + vocabulary.n_tokens // (updates * _TOKENS_PER_TASK))
         for update in range(updates):
             minibatch = minibatches.where(F.col("update") == update).coalesce(tasks)
-            observed, expected = _feature_counts(minibatch, weights)
-            evidence += (observed + expected) / 2
-            step = rate * (observed - expected) / evidence
-            weights = replace(weights, table=weights.table + step.astype(np.float32))
-        return cls(vocabulary, n_tokens, n_distinct, slot_map, masses, weights)
-
-    def _training_counts(self, blocks: Blocks) -> DataFrame:
-        """The ``ANSWERS`` that tell each block how often training saw its distinct tokens."""
-        buckets = max(blocks.tasks, math.ceil(self.n_distinct / _TOKENS_PER_BUCKET))
-
-        def ask(block: pa.Table) -> pa.Table:
-            keys = Groups(_tokens(block["text"])[1]).keys
-            return question_rows(block, keys, None, buckets, np.uint64)
-
-        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-            keys, sizes = unpack(asked["keys"], np.int64)
-            counts = _look_up(keys, known["key"].to_numpy(), known["count"].to_numpy(), default=0)
-            return answer_rows(asked, counts, sizes)
-
-        entries = self.vocabulary.withColumn("bucket", bucket_of(F.col("key"), buckets))
-        questions = grouped(blocks.apply(ask, QUESTIONS), "bucket", buckets)
-        return questions.cogroup(grouped(entries, "bucket", buckets)).applyInArrow(answer, ANSWERS)
+            for start, (observed, expected) in _feature_counts(minibatch, weights):
+                so_far = evidence[start : start + len(observed)]
+                so_far += (observed + expected) / 2
+                weights.move(rate * (observed - expected) / so_far, start)
+        return cls(vocabulary, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
@@ -212,29 +252,20 @@ class LanguageModel:
         the same under token counts with 0.5 added to each and to one unknown token. ``n_known``
         counts the tokens that training saw. A null or empty text is just the end token.
         """
-        slot_map, masses = self.slot_map, self.masses
-        all_mass = self.n_tokens + SMOOTHING * (self.n_distinct + 1)
+        all_mass = self.n_tokens + SMOOTHING * (self.vocabulary.n_distinct + 1)
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
 
-        def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens, keys = _tokens(block["text"])
-            counts, slots = Groups(keys).spread(received(answers, np.int64)), slot_map.of(keys)
-            text = owners(tokens.counts)
-
-            def per_text(per_distinct_token: np.ndarray) -> np.ndarray:
-                return np.bincount(text, per_distinct_token[tokens.codes])
-
-            of_slots = weights.value.log10_probabilities(slots[tokens.codes], tokens.counts)
-            within_slots = per_text(np.log10((counts + SMOOTHING) / masses[slots]))
+        def score_block(block: pa.Table, words: np.ndarray, sizes: np.ndarray) -> pa.Table:
+            distinct, text = Groups(words), owners(sizes)
+            counts = distinct.spread(weights.value.tree.counts_of(distinct.keys))
             return pa.table(
                 {
                     "doc_id": block["doc_id"],
-                    "n_tokens": tokens.counts,
-                    "n_known": per_text(counts > 0).astype(np.int64),
-                    "unigram_score": per_text(np.log10((counts + SMOOTHING) / all_mass)),
-                    "score": np.bincount(text, of_slots) + within_slots,
+                    "n_tokens": sizes,
+                    "n_known": np.bincount(text, counts > 0).astype(np.int64),
+                    "unigram_score": np.bincount(text, np.log10((counts + SMOOTHING) / all_mass)),
+                    "score": np.bincount(text, weights.value.log10_probabilities(words, sizes)),
                 }
             )
 
-        blocks = Blocks.of(ids_and_texts(docs), BLOCK_BYTES)
-        return blocks.apply_with(self._training_counts(blocks), score_block, _SCORES)
+        return self.vocabulary.apply(ids_and_texts(docs), score_block, _SCORES)

@@ -5,17 +5,21 @@ in the class, which takes ``2 * width`` scores instead of their product. Each fe
 is hashed to a row of ``width`` weights per step. See Goodman, "Classes for Fast Maximum Entropy
 Training" (2001), and Mikolov et al., "Strategies for Training Large Scale Neural Network Language
 Models" (2011).
+
+The word within a slot is then chosen by the turns of a ``WordTree``, where the same features are
+hashed to one weight per turn. In every step, a context is made of the words themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from lapsewatch.llm.arrays import ranges
+from lapsewatch.llm.arrays import GOLDEN, Groups, edges, mix, owners, ranges
+from lapsewatch.llm.word_tree import WordTree
 
 _TOKENS_AT_ONCE = 2**14
 
@@ -24,12 +28,16 @@ _TOKENS_AT_ONCE = 2**14
 class Architecture:
     """``features`` lists how far back each feature looks: a bigram, a trigram and two skips.
 
-    Each feature has ``hash_rows`` rows, a prime number of them, so the model's size is fixed.
+    They see whole words. ``slot_features`` help to choose the slot from the slots before it, which
+    tell something even after a word that training never saw. Weights are hashed into ``hash_rows``
+    rows and ``turn_cells`` cells per feature, a prime number of each, so their size is fixed.
     """
 
     width: int = 24
     hash_rows: int = 16_381
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    slot_features: tuple[tuple[int, ...], ...] = ((1,), (2,), (3,))
+    turn_cells: int = 1_048_573
 
     def __post_init__(self):
         if not 2 <= self.width <= 256:
@@ -41,7 +49,37 @@ class Architecture:
 
     @property
     def shape(self) -> tuple[int, int, int]:
-        return len(self.features), self.hash_rows, self.width
+        return len(self.features) + len(self.slot_features), self.hash_rows, self.width
+
+    @property
+    def turn_shape(self) -> tuple[int, int]:
+        return len(self.features), self.turn_cells
+
+
+def _wrapped(values: np.ndarray, places: int) -> np.ndarray:
+    """``values % places``, in place. NumPy divides many times faster than it takes remainders."""
+    values -= values // places * places
+    return values
+
+
+def _contexts(
+    features: Sequence[tuple[int, ...]], tokens: np.ndarray, sizes: np.ndarray, places: int
+) -> list[np.ndarray]:
+    """Per feature and token, a hash below ``places`` of the tokens that the feature looks at."""
+    place, tokens = ranges(0, sizes), tokens.astype(np.uint64) + 1
+    earlier = {
+        back: np.where(place >= back, np.roll(tokens, back), 0) for back in set().union(*features)
+    }
+    hashes = []
+    for distances in features:
+        context = np.zeros(len(tokens), np.uint64)
+        for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+            batch = slice(start, start + _TOKENS_AT_ONCE)
+            for back in distances:
+                context[batch] = mix(context[batch] + GOLDEN + earlier[back][batch])
+            _wrapped(context[batch], places)
+        hashes.append(context.view(np.int64))
+    return hashes
 
 
 class _Choice(NamedTuple):
@@ -69,27 +107,19 @@ class Weights:
         priors = np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(architecture, priors, np.zeros(architecture.shape, np.float32))
 
-    def _first_rows(self, slots: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """Per feature and token, the row that chooses the class. Those of the classes follow it."""
-        shape, place = self.architecture, ranges(0, sizes)
-        rows = []
-        for distances in shape.features:
-            context = np.zeros(len(slots), np.uint32)
-            for back in distances:
-                earlier = np.where(place >= back, np.roll(slots, back), shape.slots)
-                context = context * (shape.slots + 1) + earlier
-            rows.append(context * (shape.width + 1))
-        return rows
-
-    def _choices(self, slots: np.ndarray, sizes: np.ndarray) -> Iterator[_Choice]:
-        width, hash_rows = self.architecture.width, self.architecture.hash_rows
-        slots = slots.astype(np.uint32)
-        first_rows = self._first_rows(slots, sizes)
+    def _choices(
+        self, slots: np.ndarray, sizes: np.ndarray, words: np.ndarray | None
+    ) -> Iterator[_Choice]:
+        shape, slots = self.architecture, slots.astype(np.uint32)
+        width, hash_rows = shape.width, shape.hash_rows
+        # A context's first row chooses the class. Those of the classes follow it.
+        first_rows = _contexts(shape.features, slots if words is None else words, sizes, hash_rows)
+        first_rows += _contexts(shape.slot_features, slots, sizes, hash_rows)
         for start in range(0, len(slots), _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
             group, member = np.divmod(slots[batch], width)
             for step, taken in ((np.zeros_like(group), group), (group + 1, member)):
-                rows = [((first[batch] + step) % hash_rows).astype(np.intp) for first in first_rows]
+                rows = [_wrapped(first[batch] + step, hash_rows) for first in first_rows]
                 scores = self.priors.take(step, axis=0)
                 for weights, active in zip(self.table, rows):
                     scores += weights.take(active, axis=0)
@@ -97,26 +127,111 @@ class Weights:
                 scores /= np.einsum("ij->i", scores)[:, None]
                 yield _Choice(batch, rows, scores, taken)
 
-    def log10_probabilities(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Of each slot given those before it, for texts of ``sizes`` slots laid end to end."""
+    def log10_probabilities(
+        self, slots: np.ndarray, sizes: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Of each slot given the ``words`` before it, for texts of ``sizes`` laid end to end.
+
+        Without ``words``, each slot is one word.
+        """
         result = np.zeros(len(slots))
-        for batch, _, probabilities, taken in self._choices(slots, sizes):
+        for batch, _, probabilities, taken in self._choices(slots, sizes, words):
             result[batch] += np.log10(probabilities[np.arange(len(taken)), taken])
         return result
 
-    def count_features(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def count_features(
+        self, slots: np.ndarray, sizes: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
         """How often each weight's feature was observed, and how often the model expected it.
 
         The difference is the gradient of the log-likelihood.
         """
         features, hash_rows, width = self.architecture.shape
-        counts = observed, expected = np.zeros((2, features, width, hash_rows), np.float32)
-        for _, rows, probabilities, taken in self._choices(slots, sizes):
+        observed = np.zeros((features, hash_rows, width), np.float32)
+        # Two options are added at once, as the parts of a complex number.
+        expected = np.zeros((features, (width + 1) // 2, hash_rows), np.complex64)
+        for _, rows, probabilities, taken in self._choices(slots, sizes, words):
             # ``add.at`` is many times slower on arrays whose dtype object came out of a pickle.
-            by_option = np.empty(probabilities.shape[::-1], np.float32)
-            by_option[:] = probabilities.T
+            pairs = np.zeros((len(taken), expected.shape[1]), np.complex64)
+            pairs.view(np.float32)[:, :width] = probabilities
+            by_pair = pairs.T.copy()
             for feature, active in enumerate(rows):
-                np.add.at(observed[feature].reshape(-1), taken * hash_rows + active, np.float32(1))
-                for sums, chances in zip(expected[feature], by_option):
+                np.add.at(observed[feature].reshape(-1), active * width + taken, np.float32(1))
+                for sums, chances in zip(expected[feature], by_pair):
                     np.add.at(sums, active, chances)
-        return counts.swapaxes(2, 3)
+        return np.stack([observed, expected.swapaxes(1, 2).copy().view(np.float32)[..., :width]])
+
+
+class _Turns(NamedTuple):
+    """The turns of a batch of tokens: the active cells, the way taken, and the odds against it."""
+
+    batch: slice
+    depths: np.ndarray
+    cells: list[np.ndarray]
+    rightward: np.ndarray
+    odds: np.ndarray
+
+
+@dataclass(frozen=True)
+class WordWeights:
+    """The whole model: ``of_slots`` chooses a slot, and ``turns`` the way from there to a word."""
+
+    tree: WordTree
+    of_slots: Weights
+    turns: np.ndarray
+
+    @classmethod
+    def of_unigrams(cls, architecture: Architecture, tree: WordTree) -> WordWeights:
+        """The model that gives each word a probability in proportion to its smoothed count."""
+        of_slots = Weights.of_unigrams(architecture, tree.slot_masses)
+        return cls(tree, of_slots, np.zeros(architecture.turn_shape, np.float32))
+
+    @property
+    def size(self) -> int:
+        return self.of_slots.table.size + self.turns.size
+
+    def move(self, step: np.ndarray, start: int = 0) -> None:
+        """Add ``step`` to the weights from ``start`` on, in the order of ``count_features``."""
+        for table in (self.of_slots.table, self.turns):
+            part = table.reshape(-1)[start : start + len(step)]
+            part += step[: len(part)]
+            step, start = step[len(part) :], max(start - table.size, 0)
+
+    def _turns(self, words: np.ndarray, sizes: np.ndarray, distinct: Groups) -> Iterator[_Turns]:
+        turn_cells = self.of_slots.architecture.turn_cells
+        contexts = _contexts(self.of_slots.architecture.features, words, sizes, turn_cells)
+        paths = self.tree.paths(distinct.keys)
+        firsts, all_depths = map(distinct.spread, (edges(paths.depths)[:-1], paths.depths))
+        for start in range(0, len(words), _TOKENS_AT_ONCE):
+            batch = slice(start, start + _TOKENS_AT_ONCE)
+            depths = all_depths[batch]
+            turns = ranges(firsts[batch], depths)
+            nodes, scores, rightward = (column.take(turns) for column in paths[1:])
+            cells = [_wrapped(each[batch].repeat(depths) + nodes, turn_cells) for each in contexts]
+            for weights, active in zip(self.turns, cells):
+                scores += weights.take(active)
+            odds = np.exp(scores * (1.0 - 2.0 * rightward))
+            yield _Turns(batch, depths, cells, rightward, odds)
+
+    def log10_probabilities(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Of each word given those before it, for texts of ``sizes`` words laid end to end."""
+        distinct = Groups(words)
+        slots = distinct.spread(self.tree.slots_of(distinct.keys))
+        result = self.of_slots.log10_probabilities(slots, sizes, words)
+        for batch, depths, _, _, odds in self._turns(words, sizes, distinct):
+            result[batch] -= np.bincount(owners(depths), np.log10(1 + odds), len(depths))
+        return result
+
+    def count_features(self, words: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> None:
+        """Add what speaks for and against raising each weight to the two rows of ``totals``.
+
+        The difference is the gradient of the log-likelihood, and the mean estimates its curvature.
+        """
+        distinct, first_cell = Groups(words), self.of_slots.table.size
+        slots = distinct.spread(self.tree.slots_of(distinct.keys))
+        totals[:, :first_cell] += self.of_slots.count_features(slots, sizes, words).reshape(2, -1)
+        for _, _, cells, rightward, odds in self._turns(words, sizes, distinct):
+            missed, row = (odds / (1 + odds)).astype(np.float32), ~rightward * self.size
+            for feature, active in enumerate(cells):
+                own = totals.reshape(-1)[first_cell + feature * self.turns.shape[1] :]
+                np.add.at(own, row + active, missed)

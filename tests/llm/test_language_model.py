@@ -8,7 +8,8 @@ import pytest
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.language_model import LanguageModel
-from lapsewatch.llm.maxent import Architecture, Weights
+from lapsewatch.llm.maxent import Architecture, Weights, WordWeights
+from lapsewatch.llm.word_tree import WordTree
 from tests.helpers import by_key, records, stored_rows
 from tests.llm.odd_texts import ODD_DOCS, documents, lower, words_of
 
@@ -68,6 +69,51 @@ def test_word_order_and_skips_are_learned_and_odd_rows_scored(spark):
     assert np.array(found) == pytest.approx(np.array(expected), rel=1e-10)
 
 
+def test_rare_words_with_one_ending_predict_each_other(spark):
+    pairs = [(f"ask{n}ing", f"tell{n}ing") for n in range(30)]
+    train = [(i, " ".join(pairs[i % 30])) for i in range(3_000)]
+    train.append((-1, "a b c d e f g h " * 200))
+    model = LanguageModel.fit(documents(spark, train), TINY, updates=3)
+    seen = [f"{first} {second}" for first, second in pairs]
+    crossed = [f"{pairs[n - 1][0]} {second}" for n, (_, second) in enumerate(pairs)]
+    rows = by_key(model.score(documents(spark, enumerate(seen + crossed))), "doc_id")
+    assert all(rows[n]["score"] > rows[30 + n]["score"] + 0.5 for n in range(30))
+
+
+@pytest.fixture
+def word_weights():
+    draw = np.random.default_rng(2)
+    slots, counts = np.divmod(np.arange(TINY.slots * 3), 3)
+    tree = WordTree.of(slots, counts**5, draw.integers(1, 9, len(slots)))
+    return WordWeights.of_unigrams(TINY, tree)
+
+
+def test_all_words_start_at_their_counts_and_keep_a_total_probability_of_one(word_weights):
+    words = np.arange(word_weights.tree.bounds[-1])
+    texts = np.array([[30, 90, 10, last] for last in words]).ravel(), np.full(len(words), 4)
+    masses = word_weights.tree.counts_of(words) + 0.5
+    start = 10 ** word_weights.log10_probabilities(*texts)[3::4]
+    assert start == pytest.approx(masses / masses.sum(), rel=1e-4)
+    word_weights.move(np.random.default_rng(3).normal(0, 0.5, word_weights.size))
+    assert sum(10 ** word_weights.log10_probabilities(*texts)[3::4]) == pytest.approx(1, abs=1e-5)
+
+
+def test_feature_counts_give_the_gradient_for_whole_words(word_weights):
+    weights, draw = word_weights, np.random.default_rng(4)
+    weights.move(draw.normal(0, 0.5, weights.size))
+    text = draw.integers(0, weights.tree.bounds[-1], 200), np.array([1, 120, 79])
+    totals = np.zeros((2, weights.size), np.float32)
+    weights.count_features(*text, totals)
+    direction = draw.normal(0, 0.01, weights.size)
+    weights.move(direction)
+    up = weights.log10_probabilities(*text).sum()
+    for start in range(0, weights.size, 5_000):
+        weights.move(-2 * direction[start : start + 5_000], start)
+    down = weights.log10_probabilities(*text).sum()
+    slope = (totals[0] - totals[1]) @ direction
+    assert (up - down) / 2 * math.log(10) == pytest.approx(slope, rel=0.01)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), TINY, updates=1)
     assert model.score(documents(spark, [])).isEmpty()
