@@ -7,13 +7,17 @@ says what they are (``page_lines``).
 
 Only hashes of lines are sorted and compared. All pages form one sequence by host and path, which
 is cut into equal chunks that overlap a little, so a huge host is no larger a task than a small one.
+
+Copies say nothing about a template. A host's pages with equal lines take one place in the sequence
+and share its deletions. A page that stands among near copies looks further, as far as its host
+reaches, and there a run of near copies counts as one page.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -23,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapsewatch.llm.blocks import map_rows
+from lapsewatch.llm.busy_keys import BusyKeys
 from lapsewatch.llm.columns import indices, text_or_empty
 from lapsewatch.llm.page_lines import Zone, read_page
 from lapsewatch.llm.url_filters import host_of, path_of
-from lapsewatch.operators.layout import spread
-from lapsewatch.operators.ordered import with_rank
+from lapsewatch.operators.layout import spread, union_all
+from lapsewatch.operators.ordered import accumulate, in_ranges, through, with_rank
 from lapsewatch.sources.workspace import write_aside
 
 NEIGHBOURS = 6
@@ -35,6 +40,8 @@ CHUNK_PAGES = 250
 
 # Overruling a page's own mark on its article takes at least this many neighbours, all agreeing.
 _WITNESSES = 3
+# A search takes in at most this many further runs on each side per pass, to bound a task's memory.
+_RUNS_AT_ONCE = 4_096
 
 _OUTLINES = pa.schema(
     {
@@ -46,7 +53,18 @@ _OUTLINES = pa.schema(
         "is_marked": pa.bool_(),
     }
 )
-_DELETIONS = pa.schema({"key": pa.int64(), "shared": pa.list_(pa.int32())})
+# ``votes`` has a place for each witness that shares it. An open search needs more witnesses.
+_SEARCHES = pa.schema(
+    {
+        "outline": pa.int64(),
+        "rank": pa.int64(),
+        "starts_run": pa.bool_(),
+        "votes": pa.list_(pa.int32()),
+        "witnesses": pa.int32(),
+        "is_open": pa.bool_(),
+        "shared": pa.list_(pa.int32()),
+    }
+)
 _CANDIDATES = pa.schema(
     {"key": pa.int64(), "page_id": pa.int64(), "url": pa.string(), "lines": pa.list_(pa.string())}
 )
@@ -84,46 +102,89 @@ def _at_fixed_places(page: dict, other: dict) -> set[int]:
     return {at for at, opposite in facing if page["hashes"][at] == other["hashes"][opposite]}
 
 
-def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
+def _testimony(page: dict, other: dict) -> list[int] | None:
+    """The places of a page that another shows to be template, or None if that one is a copy."""
+    sizes, places = page["sizes"], aligned_places(page["hashes"], other["hashes"])
+    same_title = page["title"] and page["title"] == other["title"]
+    copy_from = 0.5 if same_title else 0.8 if page["is_marked"] else 1.0
+    if sum(sizes[place] for place in places) >= copy_from * sum(sizes):
+        return None
+    if places and page["is_marked"]:
+        return list(_at_fixed_places(page, other).intersection(places))
+    return places
+
+
+def _shared_lines(page: dict, votes: Counter, witnesses: int) -> list[int]:
     """Which of a page's lines outside its furniture belong to the template."""
-    sizes, votes, witnesses = page["sizes"], Counter(), 0
-    for other in neighbours:
-        places = aligned_places(page["hashes"], other["hashes"])
-        # Another copy of the same article says nothing about the template.
-        same_title = page["title"] and page["title"] == other["title"]
-        copy_from = 0.5 if same_title else 0.8 if page["is_marked"] else 1.0
-        if sum(sizes[place] for place in places) < copy_from * sum(sizes):
-            if places and page["is_marked"]:
-                places = _at_fixed_places(page, other).intersection(places)
-            votes.update(places)
-            witnesses += 1
     needed = max(witnesses, _WITNESSES) if page["is_marked"] else witnesses // 2 + 1
-    candidates = (place for place, size in enumerate(sizes) if size)
+    candidates = (place for place, size in enumerate(page["sizes"]) if size)
     return [number for number, place in enumerate(candidates) if votes[place] >= needed]
 
 
-def _nearest(pages: list[dict], at: int, count: int) -> list[dict]:
-    """The pages of the same host with the most leading folders in common, then the closest."""
-    page = pages[at]
-    around = range(max(at - count, 0), min(at + count + 1, len(pages)))
-    others = [i for i in around if i != at and pages[i]["host"] == page["host"]]
+def _search(page: dict, by_distance: Iterable[dict], neighbours: int, host_goes_on: bool) -> dict:
+    """Hear other pages, those with the most leading folders in common first, until enough count."""
+    folders = page["path"].split("/")[:-1]
+
+    def in_common(other: dict) -> int:
+        return len(commonprefix([folders, other["path"].split("/")[:-1]]))
+
+    votes, witnesses = list(page.get("votes", ())), page.get("witnesses", 0)
+    for other in sorted(by_distance, key=in_common, reverse=True):
+        if witnesses == neighbours:
+            break
+        if (places := _testimony(page, other)) is not None:
+            votes += places
+            witnesses += 1
+    is_open = witnesses < neighbours and host_goes_on and any(page["sizes"])
+    return page | {
+        "votes": votes if is_open else [],
+        "witnesses": witnesses,
+        "is_open": is_open,
+        "shared": [] if is_open else _shared_lines(page, Counter(votes), witnesses),
+    }
+
 
-    def distance(i: int) -> tuple[int, int]:
-        return -len(commonprefix([page["folders"], pages[i]["folders"]])), abs(i - at)
+def _around(pages: dict, host: str, at: int, distances: Iterable[int]) -> list[dict]:
+    """Of ``pages`` by host and position, those at some distances to either side."""
+    places = ((host, place) for away in distances for place in sorted({at - away, at + away}))
+    return [pages[place] for place in places if place in pages]
 
-    return [pages[i] for i in sorted(others, key=distance)[:count]]
 
+def _search_nearby(chunk: pa.Table, neighbours: int, chunk_pages: int) -> pa.Table:
+    pages, found = {(page["host"], page["rank"]): page for page in chunk.to_pylist()}, []
+    for (host, rank), page in pages.items():
+        if rank // chunk_pages != page["chunk"]:
+            continue
+        last = pages.get((host, rank - 1))
+        in_run = last and _testimony(page, last) is None and _testimony(last, page) is None
+        others = _around(pages, host, rank, range(1, neighbours + 1))
+        goes_on = bool(_around(pages, host, rank, [neighbours + 1]))
+        found.append(_search(page, others, neighbours, goes_on) | {"starts_run": not in_run})
+    return pa.Table.from_pylist(found, _SEARCHES)
 
-def _difference_chunk(chunk: pa.Table, neighbours: int, chunk_pages: int) -> pa.Table:
-    pages = chunk.sort_by("rank").to_pylist()
-    for page in pages:
-        page["folders"] = page["path"].split("/")[:-1]
-    found = (
-        {"key": page["key"], "shared": _shared_lines(page, _nearest(pages, at, neighbours))}
-        for at, page in enumerate(pages)
-        if page["rank"] // chunk_pages == page["chunk"]
+
+def _search_further(
+    pages: DataFrame, leaders: DataFrame, ring: range, neighbours: int
+) -> DataFrame:
+    """Go on with the first page of each run whose distance from a page's own run is in ``ring``."""
+
+    def search(chunk: pa.Table, offered: pa.Table) -> pa.Table:
+        runs, found = {(page["host"], page["run"]): page for page in offered.to_pylist()}, []
+        for page in chunk.to_pylist():
+            others = _around(runs, page["host"], page["run"], ring)
+            unheard = [other for other in others if abs(other["rank"] - page["rank"]) > neighbours]
+            goes_on = bool(_around(runs, page["host"], page["run"], [ring.stop]))
+            found.append(_search(page, unheard, neighbours, goes_on))
+        return pa.Table.from_pylist(found, _SEARCHES)
+
+    spans = pages.groupBy("chunk").agg(F.min("run").alias("first"), F.max("run").alias("last"))
+    earlier = F.sequence(F.col("first") - ring.stop, F.col("last") - ring.start)
+    later = F.sequence(F.col("first") + ring.start, F.col("last") + ring.stop)
+    wanted = spans.select(
+        F.col("chunk").alias("asker"), F.explode(F.array_union(earlier, later)).alias("run")
     )
-    return pa.Table.from_pylist([page for page in found if page["shared"]], _DELETIONS)
+    both = pages.groupBy("chunk").cogroup(wanted.join(leaders, "run").groupBy("asker"))
+    return write_aside(both.applyInArrow(search, from_arrow_schema(_SEARCHES)), "searches")
 
 
 def _outline(page: dict) -> dict:
@@ -142,22 +203,49 @@ def _candidates(page: dict) -> dict:
     return {"lines": [line.text for line in lines if line.zone != Zone.FURNITURE]}
 
 
-def _deletions(pages: DataFrame, neighbours: int, chunk_pages: int) -> DataFrame:
-    url = F.col("url")
-    outlines = map_rows(pages.where(host_of(url) != ""), _outline, _OUTLINES)
-    placed = outlines.withColumns({"host": host_of(url), "path": path_of(url)}).drop("url")
-    distinct = write_aside(placed.dropDuplicates(["key"]), "page-outlines")
-    ranked = with_rank(distinct, "host", "path", "key")
+def _searches(ranked: DataFrame, neighbours: int, chunk_pages: int) -> DataFrame:
+    """The state of the searches after each pass. Only a page's last one has ``shared`` lines."""
 
     def chunk_at(shift: int) -> Column:
         return F.floor((F.col("rank") + shift) / chunk_pages)
 
-    chunk = F.explode(F.sequence(chunk_at(-neighbours), chunk_at(neighbours)))
+    chunk = F.explode(F.sequence(chunk_at(-neighbours - 1), chunk_at(neighbours + 1)))
     chunks = ranked.withColumn("chunk", chunk).groupBy("chunk")
-    found = chunks.applyInArrow(
-        lambda rows: _difference_chunk(rows, neighbours, chunk_pages), from_arrow_schema(_DELETIONS)
+    nearby = chunks.applyInArrow(
+        lambda rows: _search_nearby(rows, neighbours, chunk_pages), from_arrow_schema(_SEARCHES)
     )
-    return write_aside(found, "shared-lines")
+    passes = [write_aside(nearby, "searches")]
+    if passes[0].where("is_open").isEmpty():
+        return passes[0]
+
+    needed = passes[0].where("starts_run OR is_open").select("rank", "starts_run")
+    run = through(F.col("starts_run").cast("long"))
+    runs = accumulate(in_ranges(needed, "rank"), [], ["rank"], run=run)
+    in_runs = write_aside(ranked.join(runs, "rank"), "page-runs")
+    # The two sides of a cogroup must not share columns of one origin.
+    leaders = in_runs.where("starts_run").toDF(*in_runs.columns)
+    ring = range(4 * neighbours)
+    while not (still_open := passes[-1].where("is_open")).isEmpty():
+        pages = in_runs.join(still_open.select("rank", "votes", "witnesses"), "rank")
+        pages = pages.withColumn("chunk", chunk_at(0))
+        passes.append(_search_further(pages, leaders, ring, neighbours))
+        ring = range(ring.stop, ring.stop + min(7 * ring.stop, _RUNS_AT_ONCE))
+    return union_all(passes)
+
+
+def _deletions(pages: DataFrame, neighbours: int, chunk_pages: int) -> DataFrame:
+    url, content = F.col("url"), ("host", "title", "hashes", "sizes", "is_marked")
+    outlines = map_rows(pages.where(host_of(url) != ""), _outline, _OUTLINES)
+    placed = outlines.withColumns({"host": host_of(url), "path": path_of(url)}).drop("url")
+    members = write_aside(placed.withColumn("outline", F.xxhash64(*content)), "page-outlines")
+    firsts = members.groupBy("outline").agg(F.min(F.struct("path", "key", *content)).alias("page"))
+    distinct = write_aside(firsts.select("outline", "page.*"), "distinct-outlines")
+    searches = _searches(with_rank(distinct, "host", "path", "key"), neighbours, chunk_pages)
+
+    found = searches.where(F.size("shared") > 0).select("outline", "shared")
+    keys = members.select("key", "outline")
+    per_key = BusyKeys.of(keys, "outline").join(keys.distinct(), found, spread_by="key")
+    return write_aside(per_key.select("key", "shared"), "shared-lines")
 
 
 def extract_main_text(
@@ -167,9 +255,9 @@ def extract_main_text(
 
     ``text`` has one line per block, in page order, and is empty for a null or empty ``html``. A
     line is deleted if most of the page's ``neighbours`` share it; inside a marked article, only if
-    all of them have it at the same place. Copies of the page do not count as neighbours, and equal
-    URLs are ordered by a hash of the row. A page without a host, or alone on it, is judged by its
-    markup only.
+    all of them have it at the same place. Copies of the page do not count as neighbours; the next
+    pages take their place. Equal URLs are ordered by a hash of the row. A page without a host, or
+    with only copies on it, is judged by its markup only.
 
     Pages are parsed twice, which is cheaper than storing and sorting their text.
     """

@@ -89,6 +89,32 @@ def test_templates_without_any_telling_markup_are_deleted(spark):
     assert_rows(texts.drop("n_shared"), [(number, url, text) for number, url, _, text in cases])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_among_many_copies_lose_their_template_too(spark):
+    cases = []
+
+    def add(url, title, own, wrap="{}"):
+        page = f"<title>{title}</title>" + wrap.format(blocks("Welcome", *own, "Imprint"))
+        cases.append((len(cases), url, page, "\n".join(own)))
+
+    for host, wrap in (("plain", "{}"), ("marked", "<article>{}</article>")):
+        for i in range(30):
+            add(f"http://{host}.example/copy?{i}", "Copy", [prose(1, 40)], wrap)
+            add(f"http://{host}.example/near/{i}", "Near", [prose(2, 40), f"Visit {i}"], wrap)
+        for i in range(3):
+            add(f"http://{host}.example/other/{i}", f"Other {i}", [prose(10 + i, 40)], wrap)
+    # An excerpt is a copy of each page that quotes it, though those are no copies of each other.
+    add("http://far.example/a", "Excerpt", ["A saying."])
+    for i in range(40):
+        own = prose(100 + i, 40)
+        page = blocks("Welcome", "A saying.", own, "Imprint")
+        cases.append((len(cases), f"http://far.example/b/{i}", page, own))
+    add("http://far.example/c", "Last", [prose(3, 40)])
+
+    texts = extract_main_text(pages(spark, [case[:3] for case in cases]), chunk_pages=4)
+    assert_rows(texts.drop("n_shared"), [(number, url, text) for number, url, _, text in cases])
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
