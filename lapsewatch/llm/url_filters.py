@@ -2,8 +2,9 @@
 
 Everything here is built-in functions. The tree has one root per host and one level per path
 segment. Numbers and ids in a segment become ``{n}`` and ``{id}``; segments too rare to be part of a
-site's layout become ``*``; and sibling branches whose labels are statistically alike are merged,
-with everything below them. A template is rejected if its smoothed share of bad labels is high.
+site's layout become ``*``, unless their labels set them apart; and sibling branches whose labels
+are statistically alike are merged, with everything below them. A template is rejected if its
+smoothed share of bad labels is high.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.columns import ascii_lower, indices, let
@@ -86,7 +87,8 @@ class TreeSettings:
     """How a tree generalises and when it rejects.
 
     ``max_depth``: levels of the tree; the last one takes all remaining segments as one.
-    ``min_urls``, ``min_share``: what a segment needs among its siblings to keep its name.
+    ``min_urls``, ``min_share``: what a segment needs among its siblings to keep its name. One
+    with ``min_urls`` labels that are unlike its siblings' keeps it at any share.
     ``max_z``: standard errors within which a branch's rate of bad labels is like its siblings'.
     ``prior_weight``: labels at the corpus-wide rate that are added to every template.
     ``min_purity``: the smoothed rate from which a template is rejected.
@@ -149,19 +151,21 @@ def _named_branches(paths: DataFrame, depth: int, settings: TreeSettings) -> Dat
     totals = {f"all_{name}": F.sum(name) for name in _COUNTS}
     siblings = with_group_figures(children, ["template"], ["step"], **totals)
     needed = F.greatest(F.col("all_urls") * settings.min_share, F.lit(settings.min_urls))
-    named = siblings.where(F.col("urls") >= needed)
-
     rate, usual = F.try_divide("bad", "labelled"), F.try_divide("all_bad", "all_labelled")
     is_usual = (rate - usual) ** 2 * F.col("labelled") <= settings.max_z**2 * usual * (1 - usual)
+    is_comparable = F.col("labelled") >= settings.min_urls
+    named = siblings.where((F.col("urls") >= needed) | (is_comparable & ~is_usual))
+
     band = F.when(is_usual, -1).otherwise(F.round(rate * _BANDS))
     # With too few labels to compare, a branch stays apart rather than share its siblings' fate.
-    apart = F.when(F.col("labelled") < settings.min_urls, F.col("step"))
-    # A node has at most 1 / min_share named children, so these windows are small.
-    alike = Window.partitionBy("template", band, apart)
-    first, last = F.min("step").over(alike), F.max("step").over(alike)
+    kind = F.when(is_comparable, band.cast("string")).otherwise(F.concat(F.lit("/"), "step"))
+    kinds = write_aside(named.select("template", "step", "urls", kind.alias("kind")), "url-kinds")
+    ends = {"first": F.min("step"), "last": F.max("step")}
+    alike = with_group_figures(kinds, ["template", "kind"], ["step"], **ends)
+    first, last = F.col("first"), F.col("last")
     branch = F.when(first == last, first).otherwise(F.format_string("{%s..%s}", first, last))
     edge = F.xxhash64("template", "step").alias("edge")
-    return named.select(edge, branch.alias("branch"), "urls")
+    return alike.select(edge, branch.alias("branch"), "urls")
 
 
 @dataclass(frozen=True)

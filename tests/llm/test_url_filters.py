@@ -86,6 +86,27 @@ def test_hosts_paths_and_the_longest_rule(spark, tree):
     assert_rows(judged, [(None, *expected) for _, *expected in cases * 2])
 
 
+def test_small_bad_sections_of_a_large_host_are_blocked(spark):
+    crawl = spark.range(30_000).selectExpr(
+        """CASE WHEN id < 20 THEN 'bets' WHEN id < 40 THEN 'pills'
+            WHEN id < 1000 THEN translate(string(id DIV 20), '0123456789', 'ghijklmnop')
+            ELSE 'news' END AS section""",
+        f"concat('{SITE}/', section, '/', id) AS url",
+        "id < 40 AS is_bad",
+    )
+    urls = [f"{SITE}/{section}/1" for section in ("bets", "pills", "hh", "news")]
+    judged = judge_urls(pages(spark, urls), [], TemplateTree.fit(crawl))
+    assert_rows(
+        judged.select("page_id", "verdict", "template"),
+        [
+            (0, "block", "site.example.org/{bets..pills}/{n}"),
+            (1, "block", "site.example.org/{bets..pills}/{n}"),
+            (2, "allow", "site.example.org/*/{n}"),
+            (3, "allow", "site.example.org/news/{n}"),
+        ],
+    )
+
+
 def test_weak_labels(spark):
     text = prose(1, 40)
     cases = [
