@@ -29,7 +29,7 @@ from lapsewatch.llm.columns import (
 )
 
 ALPHABET = ascii_letters + digits + "_+/-"
-MIN_TOKEN_CHARS = 16
+# The models learn ordinary tokens from this length on, and judge all such tokens.
 MIN_SAMPLE_CHARS = 10
 MIN_LOG_RATIO = math.log(10_000)
 PLACEHOLDER = "[REDACTED]"
@@ -174,7 +174,7 @@ def secret_spans(
     Places are code points from 0, without the end. Each kind is found on its own, so spans of
     different kinds may overlap. The span of an assignment is its value.
     """
-    tokens = Shape("random", f"{_TOKEN_CHAR}{{{MIN_TOKEN_CHARS},}}", MIN_TOKEN_CHARS)
+    tokens = Shape("random", f"{_TOKEN_CHAR}{{{MIN_SAMPLE_CHARS},}}", MIN_SAMPLE_CHARS)
     spans = F.concat(
         *(_spans(text, shape, shape.secret) for shape in SHAPES),
         _spans(text, tokens, lambda token: F.when(model.log_ratio(token) > min_log_ratio, token)),

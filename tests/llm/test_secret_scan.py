@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.secret_scan import (
+    MIN_LOG_RATIO,
     RandomnessModel,
     find_secrets,
     pattern_labelled_samples,
@@ -77,6 +78,21 @@ def test_the_models_tell_held_out_secrets_from_identifiers(spark, model):
     assert rates[0] == 0 and rates[1] > 0.97
 
 
+def test_short_keys_are_found_and_short_identifiers_are_not(spark, model):
+    short = [(text[:size], is_key) for size in range(10, 16) for text, is_key in samples(1, 200)]
+    docs = documents(spark, enumerate(text for text, _ in short))
+    ratios = dict(docs.select("doc_id", model.log_ratio(F.col("text"))).collect())
+    likely = {doc_id for doc_id, ratio in ratios.items() if ratio > MIN_LOG_RATIO}
+    keys = {doc_id for doc_id, (_, is_key) in enumerate(short) if is_key}
+    assert likely <= keys and len(likely) > 0.9 * len(keys)
+
+    texts = [(doc_id, text, doc_id in likely) for doc_id, (text, _) in enumerate(short)]
+    spans = [(doc_id, [("random", 0, len(text))] if hit else []) for doc_id, text, hit in texts]
+    assert_rows(find_secrets(docs, model), spans)
+    redacted = redact_secrets(docs, model, placeholder="#").select("doc_id", "text")
+    assert_rows(redacted, [(doc_id, "#" if hit else text) for doc_id, text, hit in texts])
+
+
 def test_redaction_replaces_each_secret_once_and_nothing_else(spark, model):
     clean = [doc for doc in ODD_DOCS if len(doc[1] or "") < 100] + [(3, "getUserNameFromBuffer")]
     texts = [f'😀 token = "{HEX}", use {UNSHAPED}.', " ü ".join([HEX] * 700)]
