@@ -58,6 +58,10 @@ class Shape:
         value = F.regexp_extract(match, self.pattern, self.group)
         return F.when(F.length(value) >= self.min_chars, value)
 
+    def whole(self, match: Column) -> Column:
+        """The match itself, or null if its secret is too short."""
+        return F.when(self.secret(match).isNotNull(), match)
+
 
 # A value assigned to a telling name, an access key id, and a long hexadecimal string.
 SHAPES = (
@@ -167,16 +171,20 @@ def _spans(text: Column, shape: Shape, secret: Callable[[Column], Column]) -> Co
 
 
 def secret_spans(
-    text: Column, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    text: Column,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> Column:
     """All findings (``kind``, ``start``, ``end``), by start and then in the order of ``KINDS``.
 
     Places are code points from 0, without the end. Each kind is found on its own, so spans of
-    different kinds may overlap. The span of an assignment is its value.
+    different kinds may overlap. The span of an assignment is its value; with ``whole_matches``
+    it starts at the name.
     """
     tokens = Shape("random", f"{_TOKEN_CHAR}{{{MIN_SAMPLE_CHARS},}}", MIN_SAMPLE_CHARS)
     spans = F.concat(
-        *(_spans(text, shape, shape.secret) for shape in SHAPES),
+        *(_spans(text, shape, shape.whole if whole_matches else shape.secret) for shape in SHAPES),
         _spans(text, tokens, lambda token: F.when(model.log_ratio(token) > min_log_ratio, token)),
     )
     return F.transform(
@@ -190,10 +198,13 @@ def secret_spans(
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Per input row: ``doc_id`` and its ``spans``, which are none for a null or empty text."""
-    spans = secret_spans(text_or_empty(), model, min_log_ratio)
+    spans = secret_spans(text_or_empty(), model, min_log_ratio, whole_matches)
     return docs.select("doc_id", settled(spans.alias("spans")))
 
 

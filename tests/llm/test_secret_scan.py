@@ -45,10 +45,10 @@ def model(spark):
     return RandomnessModel.fit(labelled(spark, [*samples(0, 2000), *odd]))
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     shapes = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole_matches else group))
         for kind, pattern, group, least in [*shapes, ("hex", "[0-9a-f]+", 0, 24)]
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -110,11 +110,19 @@ def test_without_samples_only_the_patterns_find_anything(spark):
     assert_rows(found, [(1, [("hex", 0, 32)])])
 
 
+def test_the_report_spans_an_assignment_from_its_name_on(spark, folder):
+    texts = [f'😀 Token = "{HEX}"', "password=short passwd:abcdef", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
+    report = by_key(queries.secret_findings(spark, folder), "doc_id")
+    for doc_id, listed in enumerate(["assign:2:43,hex:11:43", "assign:15:28", ""]):
+        assert report[doc_id]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_the_report_adds_no_span_to_clean_documents(spark, sample_dir):
     report = by_key(queries.secret_findings(spark, sample_dir), "doc_id")
     assert any(row["n_random"] for row in report.values())
     for doc in stored_rows(sample_dir, "documents"):
-        row, spans = report[doc["doc_id"]], pattern_spans(doc["text"])
+        row, spans = report[doc["doc_id"]], pattern_spans(doc["text"], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
