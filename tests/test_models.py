@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from lapsewatch.models.base import SingleClassError, mllib_vectors, ready_for_fitting
@@ -118,6 +118,29 @@ def test_flattened_trees_score_as_mllib_does(noisy, monkeypatch):
     assert scores == pytest.approx(votes.ravel() / 45)
 
 
+def test_trees_keep_every_node_exactly_without_being_saved(spark, noisy, folder, monkeypatch):
+    groves, fit = [], RandomForestRegressor.fit
+
+    def fit_and_keep(estimator, vectors):
+        groves.append(grove := fit(estimator, vectors))
+        return grove
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_keep)
+    monkeypatch.setattr(RandomForestRegressionModel, "save", lambda *_: pytest.fail("Saved."))
+    extreme = F.expr("array(features[0] / -7e12, features[1] * 1e20 / 3)")
+    forest = ForestLearner(trees=3).fit(noisy.withColumn("features", extreme))
+
+    groves[0].write().save(f"{folder}/grove")
+    saved = spark.read.parquet(f"{folder}/grove/data").select("treeID", "nodeData.*").collect()
+    trees = forest.trees.to_pylist()
+    assert sum(len(tree["value"]) for tree in trees) == len(saved)
+    for node in saved:
+        split, is_leaf = node.split, node.leftChild < 0
+        value = node.prediction if is_leaf else split.leftCategoriesOrThreshold[0]
+        kept = [trees[node.treeID][name][node.id] for name in ("feature", "value", "left", "right")]
+        assert kept == [split.featureIndex, value, node.leftChild, node.rightChild]
+
+
 def test_trees_split_where_a_gini_classifier_does(planted):
     stumps = ForestLearner(trees=20, depth=1).fit(planted)
     classifier = RandomForestClassifier(numTrees=20, maxDepth=1, featureSubsetStrategy="2", seed=42)
