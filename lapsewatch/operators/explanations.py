@@ -13,9 +13,10 @@ from lapsewatch.functions.numeric import double_array
 from lapsewatch.functions.risk import is_top_risk
 from lapsewatch.models.base import FEATURES
 from lapsewatch.models.bundle import Bundle
+from lapsewatch.operators.bulk_precision import average_precisions
 from lapsewatch.operators.features import LABEL
 from lapsewatch.operators.layout import spread, union_all
-from lapsewatch.operators.metrics import RANKING_DECIMALS, ranking_metrics, score_curve
+from lapsewatch.operators.metrics import RANKING_DECIMALS
 from lapsewatch.operators.ordered import with_rank
 from lapsewatch.operators.quantiles import Quantile, rank_values, value_counts
 from lapsewatch.operators.sampling import SEED
@@ -24,14 +25,14 @@ from lapsewatch.sources.workspace import materialize
 SHUFFLES = 8
 
 _UNCHANGED = -1
+_CUSTOMERS_PER_BAND = 250_000
 
 
 def _with_each_replaced(rows: DataFrame, others: Column) -> DataFrame:
     """One row per ``position``, in whose ``FEATURES`` the ``value`` there has become ``other``."""
     position = F.col("position")
-    altered = F.transform(
-        FEATURES, lambda value, at: F.when(at == position, F.col("other")).otherwise(value)
-    )
+    after = F.slice(FEATURES, position + 2, F.size(FEATURES))
+    altered = F.concat(F.slice(FEATURES, 1, position), F.array("other"), after)
     each = rows.select("*", F.posexplode(others).alias("position", "other"))
     return each.withColumns({"value": F.get(FEATURES, position), FEATURES: altered})
 
@@ -73,6 +74,12 @@ def risk_reasons(customers: DataFrame, bundle: Bundle) -> DataFrame:
     )
 
 
+def _band_cuts(scored: DataFrame, size: int) -> list[float]:
+    """Scores that have about ``_CUSTOMERS_PER_BAND`` of the ``size`` customers between them."""
+    shares = [place / size for place in range(_CUSTOMERS_PER_BAND, size, _CUSTOMERS_PER_BAND)]
+    return scored.approxQuantile("proba_churn", shares, shares[0] / 10) if shares else []
+
+
 def permutation_importance(
     customers: DataFrame, bundle: Bundle, shuffles: int = SHUFFLES, seed: int = SEED
 ) -> DataFrame:
@@ -87,18 +94,19 @@ def permutation_importance(
     circle = with_rank(drawn, "draw", "user_id").select("rank", FEATURES, LABEL)
     size = circle.count()
     steps = [size * (number + 1) // (shuffles + 1) for number in range(shuffles)]
-    takers = circle.select("*", F.posexplode(F.lit(steps)).alias("shuffle", "step"))
+    each_step = F.posexplode(F.lit(steps)).alias("shuffle", "step")
+    takers = spread(circle, ["rank"]).select("*", each_step)
     takers = takers.withColumn("rank", (F.col("rank") + F.col("step")) % max(size, 1))
     givers = circle.select("rank", F.col(FEATURES).alias("given"))
-    pairs = spread(materialize(takers.join(givers, "rank")), ["rank"])
-
-    trial = ["position", "shuffle"]
-    unchanged = circle.withColumns({"position": F.lit(_UNCHANGED), "shuffle": F.lit(0)})
-    variants = union_all([_with_each_replaced(pairs, F.col("given")), unchanged])
-    scored = bundle.score(variants.select(*trial, FEATURES, LABEL))
-    rounded = scored.withColumn("proba_churn", F.round("proba_churn", RANKING_DECIMALS))
-    measured = ranking_metrics(score_curve(rounded, trial, label=LABEL), trial)
-    means = materialize(measured.groupBy("position").agg(F.avg("pr_auc").alias("mean")))
+    altered = _with_each_replaced(takers.join(givers, "rank"), F.col("given"))
+
+    trial = (F.col("position") * shuffles + F.col("shuffle")).alias("trial")
+    shuffled = bundle.score(altered.select(trial, FEATURES, LABEL))
+    unchanged = bundle.score(circle.select(F.lit(_UNCHANGED).alias("trial"), FEATURES, LABEL))
+    scored = union_all([shuffled, unchanged])
+    measured = average_precisions(scored, "proba_churn", LABEL, _band_cuts(unchanged, size))
+    position = F.floor(F.col("trial") / shuffles).cast("int").alias("position")
+    means = materialize(measured.groupBy(position).agg(F.avg("pr_auc").alias("mean")))
 
     is_unchanged = F.col("position") == _UNCHANGED
     pr_auc = F.lit(means.where(is_unchanged).agg(F.max("mean")).first()[0]).cast("double")
