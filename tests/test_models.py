@@ -141,6 +141,22 @@ def test_trees_keep_every_node_exactly_without_being_saved(spark, noisy, folder,
         assert kept == [split.featureIndex, value, node.leftChild, node.rightChild]
 
 
+def test_groves_take_turns_on_a_small_heap_and_give_the_same_forest(planted, monkeypatch):
+    learner = ForestLearner(trees=90, depth=2)
+    roomy, events, fit = learner.fit(planted), [], RandomForestRegressor.fit
+
+    def fit_and_note(estimator, vectors):
+        events.append("start")
+        grove = fit(estimator, vectors)
+        events.append("end")
+        return grove
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_and_note)
+    monkeypatch.setattr("lapsewatch.models.forest._heap_bytes", lambda _: 2**20)
+    assert learner.fit(planted).trees.equals(roomy.trees)
+    assert events == ["start", "end"] * 3
+
+
 def test_trees_split_where_a_gini_classifier_does(planted):
     stumps = ForestLearner(trees=20, depth=1).fit(planted)
     classifier = RandomForestClassifier(numTrees=20, maxDepth=1, featureSubsetStrategy="2", seed=42)
