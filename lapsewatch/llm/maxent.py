@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ from lapsewatch.llm.arrays import GOLDEN, Groups, edges, mix, owners, ranges
 from lapsewatch.llm.word_tree import WordTree
 
 _TOKENS_AT_ONCE = 2**14
+# Scores are added up in parts that fit the CPU's cache. Sums per weight stay there for many choices.
+_SCORES_AT_ONCE = 2**12
+_CHOICES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -66,28 +70,41 @@ def _contexts(
     features: Sequence[tuple[int, ...]], tokens: np.ndarray, sizes: np.ndarray, places: int
 ) -> list[np.ndarray]:
     """Per feature and token, a hash below ``places`` of the tokens that the feature looks at."""
-    place, tokens = ranges(0, sizes), tokens.astype(np.uint64) + 1
-    earlier = {
-        back: np.where(place >= back, np.roll(tokens, back), 0) for back in set().union(*features)
-    }
-    hashes = []
-    for distances in features:
-        context = np.zeros(len(tokens), np.uint64)
-        for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+    firsts, tokens = edges(sizes)[:-1], tokens.astype(np.uint64) + 1
+
+    def earlier(values: np.ndarray, back: int, before_text: int = 0) -> np.ndarray:
+        shifted = np.roll(values, back)
+        shifted[ranges(firsts, np.minimum(sizes, back))] = before_text
+        return shifted
+
+    def hashed(count: int, parts: Sequence[np.ndarray]) -> np.ndarray:
+        context = np.zeros(count, np.uint64)
+        for start in range(0, count, _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
-            for back in distances:
-                context[batch] = mix(context[batch] + GOLDEN + earlier[back][batch])
+            for part in parts:
+                context[batch] = mix(context[batch] + GOLDEN + part[batch])
             _wrapped(context[batch], places)
-        hashes.append(context.view(np.int64))
-    return hashes
+        return context.view(np.int64)
+
+    # A single token has the same hash at every distance.
+    alone, (nothing,) = hashed(len(tokens), [tokens]), hashed(1, [np.zeros(1, np.uint64)])
+    return [
+        earlier(alone, distances[0], nothing)
+        if len(distances) == 1
+        else hashed(len(tokens), [earlier(tokens, back) for back in distances])
+        for distances in features
+    ]
 
 
 class _Choice(NamedTuple):
-    """One step for a batch of tokens: the active rows, each option's probability, and the truth."""
+    """One step for a batch of tokens: the active rows, the options' chances, and the truth.
+
+    ``chances`` gives, for one part of the batch after another, each option's mass and their total.
+    """
 
     batch: slice
     rows: list[np.ndarray]
-    probabilities: np.ndarray
+    chances: Iterator[tuple[slice, np.ndarray, np.ndarray]]
     taken: np.ndarray
 
 
@@ -115,17 +132,25 @@ class Weights:
         # A context's first row chooses the class. Those of the classes follow it.
         first_rows = _contexts(shape.features, slots if words is None else words, sizes, hash_rows)
         first_rows += _contexts(shape.slot_features, slots, sizes, hash_rows)
+        wrapped = np.arange(hash_rows + width) % hash_rows
         for start in range(0, len(slots), _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
             group, member = np.divmod(slots[batch], width)
-            for step, taken in ((np.zeros_like(group), group), (group + 1, member)):
-                rows = [_wrapped(first[batch] + step, hash_rows) for first in first_rows]
-                scores = self.priors.take(step, axis=0)
-                for weights, active in zip(self.table, rows):
-                    scores += weights.take(active, axis=0)
-                np.exp(scores, out=scores)
-                scores /= np.einsum("ij->i", scores)[:, None]
-                yield _Choice(batch, rows, scores, taken)
+            rows, step = [first[batch] for first in first_rows], group.astype(np.int64) + 1
+            yield _Choice(batch, rows, self._chances(np.zeros_like(step), rows), group)
+            rows = [wrapped.take(first + step) for first in rows]
+            yield _Choice(batch, rows, self._chances(step, rows), member)
+
+    def _chances(
+        self, step: np.ndarray, rows: list[np.ndarray]
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for start in range(0, len(step), _SCORES_AT_ONCE):
+            part = slice(start, start + _SCORES_AT_ONCE)
+            scores = self.priors.take(step[part], axis=0)
+            for weights, active in zip(self.table, rows):
+                scores += weights.take(active[part], axis=0)
+            np.exp(scores, out=scores)
+            yield part, scores, np.einsum("ij->i", scores)
 
     def log10_probabilities(
         self, slots: np.ndarray, sizes: np.ndarray, words: np.ndarray | None = None
@@ -135,8 +160,10 @@ class Weights:
         Without ``words``, each slot is one word.
         """
         result = np.zeros(len(slots))
-        for batch, _, probabilities, taken in self._choices(slots, sizes, words):
-            result[batch] += np.log10(probabilities[np.arange(len(taken)), taken])
+        for batch, _, chances, taken in self._choices(slots, sizes, words):
+            for part, masses, totals in chances:
+                own = masses[np.arange(len(totals)), taken[part]]
+                result[batch][part] += np.log10(own / totals)
         return result
 
     def count_features(
@@ -150,15 +177,22 @@ class Weights:
         observed = np.zeros((features, hash_rows, width), np.float32)
         # Two options are added at once, as the parts of a complex number.
         expected = np.zeros((features, (width + 1) // 2, hash_rows), np.complex64)
-        for _, rows, probabilities, taken in self._choices(slots, sizes, words):
-            # ``add.at`` is many times slower on arrays whose dtype object came out of a pickle.
-            pairs = np.zeros((len(taken), expected.shape[1]), np.complex64)
-            pairs.view(np.float32)[:, :width] = probabilities
-            by_pair = pairs.T.copy()
-            for feature, active in enumerate(rows):
+        # ``add.at`` is many times slower on arrays whose dtype object came out of a pickle.
+        pairs = np.zeros((_SCORES_AT_ONCE, expected.shape[1]), np.complex64)
+        choices = self._choices(slots, sizes, words)
+        while some := list(islice(choices, _CHOICES_AT_ONCE)):
+            _, rows, chances, truths = zip(*some)
+            taken, done = np.concatenate(truths), 0
+            by_pair = np.empty((expected.shape[1], len(taken)), np.complex64)
+            for _, masses, totals in chain(*chances):
+                filled = pairs[: len(totals)]
+                np.divide(masses, totals[:, None], out=filled.view(np.float32)[:, :width])
+                by_pair[:, done : done + len(filled)] = filled.T
+                done += len(filled)
+            for feature, active in enumerate(map(np.concatenate, zip(*rows))):
                 np.add.at(observed[feature].reshape(-1), active * width + taken, np.float32(1))
-                for sums, chances in zip(expected[feature], by_pair):
-                    np.add.at(sums, active, chances)
+                for sums, probabilities in zip(expected[feature], by_pair):
+                    np.add.at(sums, active, probabilities)
         return np.stack([observed, expected.swapaxes(1, 2).copy().view(np.float32)[..., :width]])
 
 
@@ -199,15 +233,19 @@ class WordWeights:
 
     def _turns(self, words: np.ndarray, sizes: np.ndarray, distinct: Groups) -> Iterator[_Turns]:
         turn_cells = self.of_slots.architecture.turn_cells
-        contexts = _contexts(self.of_slots.architecture.features, words, sizes, turn_cells)
+        hashes = _contexts(self.of_slots.architecture.features, words, sizes, turn_cells)
         paths = self.tree.paths(distinct.keys)
+        # Cells are worked out in the narrowest integers that hold them, which is much faster.
+        narrow, wrapped = np.min_scalar_type(2 * turn_cells), _wrapped(paths.nodes, turn_cells)
+        offsets, *contexts = (each.astype(narrow) for each in (wrapped, *hashes))
         firsts, all_depths = map(distinct.spread, (edges(paths.depths)[:-1], paths.depths))
         for start in range(0, len(words), _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
             depths = all_depths[batch]
-            turns = ranges(firsts[batch], depths)
-            nodes, scores, rightward = (column.take(turns) for column in paths[1:])
-            cells = [_wrapped(each[batch].repeat(depths) + nodes, turn_cells) for each in contexts]
+            turns, token = ranges(firsts[batch], depths), owners(depths)
+            nodes, scores, rightward = (column.take(turns) for column in (offsets, *paths[2:]))
+            sums = (each[batch].take(token) + nodes for each in contexts)
+            cells = [_wrapped(each, turn_cells).astype(np.intp) for each in sums]
             for weights, active in zip(self.turns, cells):
                 scores += weights.take(active)
             odds = np.exp(scores * (1.0 - 2.0 * rightward))

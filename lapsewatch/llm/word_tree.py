@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lapsewatch.llm.arrays import edges, run_edges
+from lapsewatch.llm.arrays import edges, ranges, run_edges
 
 SMOOTHING = 0.5
 
@@ -61,24 +61,29 @@ class WordTree:
         return np.interp(words, self.bounds, self.below)
 
     def paths(self, words: np.ndarray) -> Paths:
-        """From each word's slot down to the word. A word alone in its slot needs no turn."""
-        slots, depths, levels = self.slots_of(words), np.zeros(len(words), np.int64), []
-        going = np.arange(len(words))
-        low, high = self.slot_bounds[slots], self.slot_bounds[slots + 1]
-        while (forks := high - low > 1).any():
-            going, low, high = going[forks], low[forks], high[forks]
+        """From each word's slot down to the word. A word alone in its slot needs no turn.
+
+        ``words`` must rise. Those below a node then lie side by side, and it is cut only once.
+        """
+        low, high, levels = self.slot_bounds[:-1], self.slot_bounds[1:], []
+        first, last = np.searchsorted(words, low), np.searchsorted(words, high)
+        deeper = np.zeros(len(words) + 1, np.int64)
+        while len(forks := np.flatnonzero((high - low > 1) & (last > first))):
+            low, high, first, last = (each.take(forks) for each in (low, high, first, last))
             start, end = self._mass_below(low), self._mass_below(high)
             halfway = np.interp((start + end) / 2, self.below, self.bounds)
             cut = np.clip(halfway.round().astype(np.int64), low + 1, high - 1)
-            middle, right = self._mass_below(cut), words[going] >= cut
-            levels.append((going, cut, np.log((end - middle) / (middle - start)), right))
-            low, high = np.where(right, cut, low), np.where(right, high, cut)
-            depths[going] += 1
-
+            middle, parting = self._mass_below(cut), np.searchsorted(words, cut)
+            levels.append((first, last - first, cut, np.log((end - middle) / (middle - start))))
+            deeper[first] += 1
+            deeper[last] -= 1
+            sides = (low, cut), (cut, high), (first, parting), (parting, last)
+            low, high, first, last = (np.column_stack(both).ravel() for both in sides)
+
+        depths = np.cumsum(deeper[:-1])
         starts = edges(depths)
-        columns = [np.empty(starts[-1], kind) for kind in (np.int64, np.float32, bool)]
-        for level, (going, *values) in enumerate(levels):
-            places = starts[going] + level
-            for column, value in zip(columns, values):
-                column[places] = value
-        return Paths(depths, *columns)
+        nodes, priors = (np.empty(starts[-1], kind) for kind in (np.int64, np.float32))
+        for level, (first, sizes, cut, prior) in enumerate(levels):
+            places = starts.take(ranges(first, sizes)) + level
+            nodes[places], priors[places] = cut.repeat(sizes), prior.repeat(sizes)
+        return Paths(depths, nodes, priors, words.repeat(depths) >= nodes)

@@ -114,6 +114,34 @@ def test_feature_counts_give_the_gradient_for_whole_words(word_weights):
     assert (up - down) / 2 * math.log(10) == pytest.approx(slope, rel=0.01)
 
 
+def test_a_node_is_cut_once_however_many_words_lie_below_it(monkeypatch):
+    tree = WordTree.of(np.array([0]), np.array([1]), np.array([1024]))
+    asked, mass_below = [], WordTree._mass_below
+
+    def note_and_answer(self, words):
+        asked.append(len(words))
+        return mass_below(self, words)
+
+    monkeypatch.setattr(WordTree, "_mass_below", note_and_answer)
+    paths = tree.paths(np.arange(1024))
+    assert list(paths.rightward.reshape(-1, 10) @ 2 ** np.arange(10)[::-1]) == list(range(1024))
+    assert sum(asked) == 3 * 1023
+
+
+def test_batch_sizes_change_neither_scores_nor_counts(word_weights, monkeypatch):
+    weights, draw = word_weights, np.random.default_rng(5)
+    weights.move(draw.normal(0, 0.5, weights.size))
+    text = draw.integers(0, weights.tree.bounds[-1], 200), np.array([1, 2, 118, 79])
+    at_once, in_parts = np.zeros((2, 2, weights.size), np.float32)
+    scores = weights.log10_probabilities(*text)
+    weights.count_features(*text, at_once)
+    for name, size in (("_TOKENS_AT_ONCE", 11), ("_SCORES_AT_ONCE", 7), ("_CHOICES_AT_ONCE", 3)):
+        monkeypatch.setattr(f"lapsewatch.llm.maxent.{name}", size)
+    weights.count_features(*text, in_parts)
+    assert weights.log10_probabilities(*text) == pytest.approx(scores)
+    assert np.allclose(in_parts, at_once)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), TINY, updates=1)
     assert model.score(documents(spark, [])).isEmpty()
