@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.base import SingleClassError, mllib_vectors, ready_for_fitting
 from lapsewatch.models.boosting import BoostingLearner
-from lapsewatch.models.forest import ForestLearner
+from lapsewatch.models.forest import ForestLearner, _PackedForest
 from lapsewatch.models.logistic import LinearModel, LogisticLearner
 from lapsewatch.operators.vocabulary import STANDARD
 from lapsewatch.queries import training
@@ -141,6 +142,26 @@ def test_trees_keep_every_node_exactly_without_being_saved(spark, noisy, folder,
         assert kept == [split.featureIndex, value, node.leftChild, node.rightChild]
 
 
+def test_ranked_values_go_where_the_values_themselves_would():
+    forked = {
+        "feature": [2, 0, -1, -1, -1],
+        "value": [0.0, 1.5, 0.125, 0.25, 0.5],
+        "left": [1, 2, -1, -1, -1],
+        "right": [4, 3, -1, -1, -1],
+    }
+    bare = {"feature": [-1], "value": [1.0], "left": [-1], "right": [-1]}
+    edges = [-math.inf, -0.0, 0.0, 5e-324, 1.5, math.nextafter(1.5, 2), math.inf, math.nan]
+    vectors = np.array([[first, 7, last] for first in edges for last in edges])
+    shares = [(0.125 if first <= 1.5 else 0.25) if last <= 0 else 0.5 for first, _, last in vectors]
+
+    def scores(*trees):
+        forest = _PackedForest.of(pa.Table.from_pylist(trees))
+        return list(forest.mean_shares(vectors.ravel(), np.arange(0, vectors.size, 3)))
+
+    assert scores(forked, bare) == [(share + 1) / 2 for share in shares]
+    assert scores(bare) == [1] * len(vectors)
+
+
 def test_groves_take_turns_on_a_small_heap_and_give_the_same_forest(planted, monkeypatch):
     learner = ForestLearner(trees=90, depth=2)
     roomy, events, fit = learner.fit(planted), [], RandomForestRegressor.fit
