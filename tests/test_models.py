@@ -1,4 +1,5 @@
 import math
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.base import SingleClassError, mllib_vectors, ready_for_fitting
 from lapsewatch.models.boosting import BoostingLearner
-from lapsewatch.models.forest import ForestLearner, _PackedForest
+from lapsewatch.models.forest import ForestLearner, ForestModel, _PackedForest
 from lapsewatch.models.logistic import LinearModel, LogisticLearner
 from lapsewatch.operators.vocabulary import STANDARD
 from lapsewatch.queries import training
@@ -206,6 +207,15 @@ def test_a_forest_is_measured_before_it_is_broadcast(planted, monkeypatch):
         ForestLearner(trees=1).fit(planted)
 
 
+def test_workers_receive_a_forest_in_under_half_its_stored_size(spark, noisy, monkeypatch):
+    trees, sizes = ForestLearner(trees=10).fit(noisy).trees, []
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: sizes.append(len(pickle.dumps(value)))
+    )
+    ForestModel(spark, trees)
+    assert 0 < sum(sizes) < trees.nbytes / 2
+
+
 def test_each_fold_is_fitted_on_the_others_and_calibrated_on_itself(spark, small_dir):
     features = by_key(stated_rows(small_dir, "churn_features"), "user_id")
     scored = records(training.cross_validated_calibration(spark, small_dir))
