@@ -123,3 +123,19 @@ def test_a_fitted_vocabulary_keeps_rare_levels_and_knows_the_usual_spellings(spa
     fitted = fit_vocabulary(tables.users, tables.orders.union(once), Snapshot(date(2025, 6, 1)))
     assert {*STANDARD.names, "share_Espumante", "share_Té"} <= set(fitted.names)
     assert {"region_Norte", "canal_Web", "canal_App"} <= set(fitted.usual_flags)
+
+
+def test_fitting_a_vocabulary_reads_each_buyer_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    profiles = [{"user_id": user, "region": region, "canal": by} for user, _, region, by in USERS]
+    bought = [{"user_id": n, "order_date": SNAPSHOT.day, "category": "Vino"} for n in (1, 2)]
+    users, orders = table(spark, "shop_users", profiles), table(spark, "shop_orders", bought)
+    vocabulary = fit_vocabulary(users.mapInArrow(counted, users.schema), orders, SNAPSHOT)
+    assert vocabulary.names[-3:] == ("share_Vino", "region_Norte", "canal_Web")
+    assert reads.value == len(USERS)
