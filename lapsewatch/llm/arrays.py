@@ -52,19 +52,19 @@ class Groups:
     """The elements of an array grouped by value, in rising order of value."""
 
     def __init__(self, values: np.ndarray):
-        self._order = np.argsort(values)
-        ranked = values[self._order]
+        self.order = np.argsort(values)
+        ranked = values[self.order]
         bounds = run_edges(ranked)
         self._starts = bounds[:-1]
         self.sizes = np.diff(bounds)
         self.keys = ranked[self._starts]
 
     def reduce(self, combine: np.ufunc, per_element: np.ndarray) -> np.ndarray:
-        return combine.reduceat(per_element[self._order], self._starts)
+        return combine.reduceat(per_element[self.order], self._starts)
 
     def spread(self, per_group: np.ndarray) -> np.ndarray:
-        per_element = np.empty(len(self._order), per_group.dtype)
-        per_element[self._order] = np.repeat(per_group, self.sizes)
+        per_element = np.empty(len(self.order), per_group.dtype)
+        per_element[self.order] = np.repeat(per_group, self.sizes)
         return per_element
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,8 @@ from lapsewatch.llm.blocks import (
 from lapsewatch.llm.columns import ids_and_texts
 from lapsewatch.llm.maxent import Architecture, WordWeights
 from lapsewatch.llm.word_tree import SMOOTHING, WordTree
-from lapsewatch.operators.layout import spread
 from lapsewatch.operators.ordered import with_rank
-from lapsewatch.sources.workspace import write_aside
+from lapsewatch.sources.workspace import held_aside, write_aside
 
 UPDATES = 6
 
@@ -49,6 +48,8 @@ _ENDING = 0xFFF
 _TOKENS_PER_BUCKET = 2_000_000
 # A task sends a gradient of the model's size, so it should cover many tokens.
 _TOKENS_PER_TASK = 1_500_000
+# A slice works out the path of each distinct word once, however often the word occurs in it.
+_TRAINING_SLICE_BYTES = 2 * BLOCK_BYTES
 _GRADIENT_SHARDS = 64
 # Imagined occurrences that agree with the model, which keep rare features from overreacting.
 _PRIOR_EVIDENCE = 12.0
@@ -57,8 +58,39 @@ _PRIOR_EVIDENCE = 12.0
 def _tokens(texts: ArrowColumn) -> tuple[Words, np.ndarray]:
     """The tokens of some texts, and the key of each distinct one."""
     tokens = Words.of(pc.ascii_lower(texts)).with_ends()
-    endings = np.array([zlib.crc32(token[-3:]) for token in tokens.distinct], np.uint64)
-    return tokens, tokens.hashes() & ~np.uint64(_ENDING) | endings & _ENDING
+    last_bytes = pc.binary_replace_slice(pa.array(tokens.distinct, pa.binary()), 0, -3, b"")
+    endings = last_bytes.dictionary_encode()
+    sums = np.fromiter(map(zlib.crc32, endings.dictionary.to_numpy(False)), np.uint64)
+    low_bits = sums.take(endings.indices.to_numpy()) & _ENDING
+    return tokens, tokens.hashes() & ~np.uint64(_ENDING) | low_bits
+
+
+def _tokenized(texts: DataFrame) -> Blocks:
+    """Blocks in which each ``text`` is split once and for all, into ``codes``.
+
+    A code is a place among a block's rising ``keys``, which its first row has with ``counts``.
+    """
+    kept = texts.drop("text").dtypes
+
+    def split(block: pa.Table) -> pa.Table:
+        tokens, keys = _tokens(block["text"])
+        distinct = Groups(keys)
+        codes = distinct.spread(np.arange(len(distinct.keys), dtype=np.int32)).take(tokens.codes)
+        in_first_row = np.append(0, np.full(len(block), len(distinct.keys)))
+        return pa.table(
+            {
+                "place": np.arange(len(block)),
+                "block": block["block"],
+                "codes": pack(codes, edges(tokens.counts)),
+                "keys": pack(distinct.keys, in_first_row),
+                "counts": pack(np.bincount(codes).astype(np.int32), in_first_row),
+                **{name: block[name] for name, _ in kept},
+            }
+        )
+
+    coded = "place BIGINT, block INT, codes BINARY, keys BINARY, counts BINARY"
+    blocks = Blocks.of(texts, BLOCK_BYTES)
+    return replace(blocks, rows=blocks.apply(split, ", ".join([coded, *map(" ".join, kept)])))
 
 
 def _look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:
@@ -90,13 +122,14 @@ class SlotMap:
         return F.when(key.isin(frequent), own).otherwise(by_ending)
 
 
-def _count_tokens(texts: DataFrame) -> DataFrame:
+def _count_tokens(tokenized: Blocks) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            tokens, keys = _tokens(batch["text"])
-            yield pa.record_batch({"key": keys.view(np.int64), "count": np.bincount(tokens.codes)})
+        for batch in in_slices(batches, "keys"):
+            keys, counts = unpack(batch["keys"], np.int64)[0], unpack(batch["counts"], np.int32)[0]
+            yield pa.record_batch({"key": keys, "count": counts})
 
-    partial_counts = texts.select("text").mapInArrow(count, "key BIGINT, count BIGINT")
+    by_block = tokenized.rows.where("place = 0").select("keys", "counts")
+    partial_counts = by_block.mapInArrow(count, "key BIGINT, count INT")
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -111,8 +144,8 @@ class Vocabulary:
     tree: WordTree
 
     @classmethod
-    def of(cls, texts: DataFrame, slots: int) -> Vocabulary:
-        counted = write_aside(_count_tokens(spread(texts, ["doc_id"])), "token-counts")
+    def of(cls, tokenized: Blocks, slots: int) -> Vocabulary:
+        counted = write_aside(_count_tokens(tokenized), "token-counts")
         top = counted.orderBy(F.desc("count"), "key").limit(slots // 2).collect()
         slot_map = SlotMap(np.array([key for key, _ in top], np.int64).view(np.uint64), slots)
         placed = counted.withColumn("slot", slot_map.of_column(F.col("key")))
@@ -126,51 +159,57 @@ class Vocabulary:
         entries = ranked.select("key", (F.col("rank") + unknown_before).alias("word"))
         return cls(entries, int(counts @ words), int(words.sum()), slot_map, tree)
 
-    def _word_numbers(self, blocks: Blocks) -> DataFrame:
-        """The ``ANSWERS`` that give each block the numbers of its distinct tokens, or -1."""
-        buckets = max(blocks.tasks, math.ceil(self.n_distinct / _TOKENS_PER_BUCKET))
+    def _word_numbers(self, tokenized: Blocks) -> DataFrame:
+        """The ``ANSWERS`` that give each block the word numbers of its keys, known or unknown."""
+        buckets = max(tokenized.tasks, math.ceil(self.n_distinct / _TOKENS_PER_BUCKET))
+        slot_map, unknown = self.slot_map, self.tree.rarest_in(np.arange(self.slot_map.slots))
 
-        def ask(block: pa.Table) -> pa.Table:
-            keys = Groups(_tokens(block["text"])[1]).keys
-            return question_rows(block, keys, None, buckets, np.uint64)
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                keys, _ = unpack(block["keys"], np.uint64)
+                yield from question_rows(block, keys, None, buckets, np.uint64).to_batches()
 
         def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
             keys, sizes = unpack(asked["keys"], np.int64)
             words = _look_up(keys, known["key"].to_numpy(), known["word"].to_numpy(), default=-1)
+            unseen = words < 0
+            words[unseen] = unknown[slot_map.of(keys[unseen].view(np.uint64))]
             return answer_rows(asked, words, sizes)
 
         entries = self.entries.withColumn("bucket", bucket_of(F.col("key"), buckets))
-        questions = grouped(blocks.apply(ask, QUESTIONS), "bucket", buckets)
+        by_block = tokenized.rows.where("place = 0").select("block", "keys")
+        questions = grouped(by_block.mapInArrow(ask, QUESTIONS), "bucket", buckets)
         return questions.cogroup(grouped(entries, "bucket", buckets)).applyInArrow(answer, ANSWERS)
 
     def apply(
         self,
-        texts: DataFrame,
+        tokenized: Blocks,
         work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
         """``work`` on each block, with its word numbers end to end and how many each text has."""
-        slot_map, unknown = self.slot_map, self.tree.rarest_in(np.arange(self.slot_map.slots))
 
         def numbered(block: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens, keys = _tokens(block["text"])
-            known = Groups(keys).spread(received(answers, np.int64))
-            words = np.where(known >= 0, known, unknown[slot_map.of(keys)])
-            return work(block, words[tokens.codes], tokens.counts)
+            codes, sizes = unpack(block["codes"], np.int32)
+            return work(block, received(answers, np.int64).take(codes), sizes)
 
-        blocks = Blocks.of(texts, BLOCK_BYTES)
-        return blocks.apply_with(self._word_numbers(blocks), numbered, schema)
+        blocks = replace(tokenized, rows=tokenized.rows.drop("keys", "counts"))
+        return blocks.apply_with(self._word_numbers(tokenized), numbered, schema)
 
 
-def _minibatches(texts: DataFrame, vocabulary: Vocabulary, updates: int) -> DataFrame:
-    """Every text as ``words``, stored under the one ``update`` that will learn from it."""
+def _minibatches(texts: DataFrame, slots: int, updates: int) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary, and every text as ``words`` under the one ``update`` that learns from it."""
 
     def encode(block: pa.Table, words: np.ndarray, sizes: np.ndarray) -> pa.Table:
         return pa.table({"words": pack(words, edges(sizes)), "update": block["update"]})
 
     dealt = texts.withColumn("update", F.pmod(F.hash("doc_id", "text"), F.lit(updates)))
-    encoded = vocabulary.apply(dealt, encode, "words BINARY, update INT")
-    return write_aside(encoded, "minibatches", partition_by=["update"])
+    blocks = _tokenized(dealt)
+    with held_aside(blocks.rows, "tokens") as stored:
+        tokenized = replace(blocks, rows=stored)
+        vocabulary = Vocabulary.of(tokenized, slots)
+        encoded = vocabulary.apply(tokenized, encode, "words BINARY, update INT")
+        return vocabulary, write_aside(encoded, "minibatches", partition_by=["update"])
 
 
 def _feature_counts(minibatch: DataFrame, weights: WordWeights) -> Iterator[tuple[int, np.ndarray]]:
@@ -185,7 +224,7 @@ def _feature_counts(minibatch: DataFrame, weights: WordWeights) -> Iterator[tupl
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, np.float32)
-        for batch in in_slices(batches, "words"):
+        for batch in in_slices(batches, "words", _TRAINING_SLICE_BYTES):
             current.value.count_features(*unpack(batch["words"], np.int64), totals)
         for shard, counts in enumerate(np.split(totals, bounds[1:-1], axis=1)):
             packed = pack(counts.ravel(), edges([counts.size]))
@@ -200,10 +239,10 @@ def _feature_counts(minibatch: DataFrame, weights: WordWeights) -> Iterator[tupl
     tasks = min(_GRADIENT_SHARDS, context.defaultParallelism)
     shards = grouped(minibatch.mapInArrow(count, schema), "shard", tasks).applyInArrow(add, schema)
     # Storing the sum releases the shuffle, which is as large again for every task.
-    summed = write_aside(shards, "gradient")
-    current.destroy()
-    for shard, counts in summed.toLocalIterator():
-        yield bounds[shard], np.frombuffer(counts, np.float32).reshape(2, -1)
+    with held_aside(shards, "gradient") as summed:
+        current.destroy()
+        for shard, counts in summed.toLocalIterator():
+            yield bounds[shard], np.frombuffer(counts, np.float32).reshape(2, -1)
 
 
 @dataclass(frozen=True)
@@ -227,9 +266,7 @@ class LanguageModel:
         documents and divides it by the evidence so far, an estimate of the curvature, so that the
         same settings serve any corpus. Without documents, all slots are equally likely.
         """
-        texts = ids_and_texts(docs)
-        vocabulary = Vocabulary.of(texts, architecture.slots)
-        minibatches = _minibatches(texts, vocabulary, updates)
+        vocabulary, minibatches = _minibatches(ids_and_texts(docs), architecture.slots, updates)
 
         weights = WordWeights.of_unigrams(architecture, vocabulary.tree)
         evidence = np.full(weights.size, _PRIOR_EVIDENCE, np.float32)
@@ -258,14 +295,17 @@ class LanguageModel:
         def score_block(block: pa.Table, words: np.ndarray, sizes: np.ndarray) -> pa.Table:
             distinct, text = Groups(words), owners(sizes)
             counts = distinct.spread(weights.value.tree.counts_of(distinct.keys))
+            scores = weights.value.log10_probabilities(words, sizes, distinct)
             return pa.table(
                 {
                     "doc_id": block["doc_id"],
                     "n_tokens": sizes,
                     "n_known": np.bincount(text, counts > 0).astype(np.int64),
                     "unigram_score": np.bincount(text, np.log10((counts + SMOOTHING) / all_mass)),
-                    "score": np.bincount(text, weights.value.log10_probabilities(words, sizes)),
+                    "score": np.bincount(text, scores),
                 }
             )
 
-        return self.vocabulary.apply(ids_and_texts(docs), score_block, _SCORES)
+        blocks = _tokenized(ids_and_texts(docs))
+        tokenized = replace(blocks, rows=write_aside(blocks.rows.drop("counts"), "tokens"))
+        return self.vocabulary.apply(tokenized, score_block, _SCORES)

@@ -26,6 +26,9 @@ _TOKENS_AT_ONCE = 2**14
 # Scores are added up in parts that fit the CPU's cache. Sums per weight stay there for many choices.
 _SCORES_AT_ONCE = 2**12
 _CHOICES_AT_ONCE = 8
+# Turns are listed for a few tokens at a time. One feature's weights then serve many such batches.
+_PATHS_AT_ONCE = 2**12
+_BATCHES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,21 @@ def _wrapped(values: np.ndarray, places: int) -> np.ndarray:
     return values
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` by NumPy's fastest way, for places that are known to be in range."""
+    return values.take(places, axis=0, mode="wrap")
+
+
 def _contexts(
     features: Sequence[tuple[int, ...]], tokens: np.ndarray, sizes: np.ndarray, places: int
 ) -> list[np.ndarray]:
-    """Per feature and token, a hash below ``places`` of the tokens that the feature looks at."""
-    firsts, tokens = edges(sizes)[:-1], tokens.astype(np.uint64) + 1
+    """Per feature and token, a hash below ``places`` of the tokens that the feature looks at.
+
+    Hashes come in the narrowest integers that hold the sum of two, which are much faster.
+    """
+    firsts, narrow = edges(sizes)[:-1], np.min_scalar_type(2 * places)
+    tokens = tokens.astype(np.min_scalar_type(int(tokens.max(initial=0)) + 1))
+    tokens += 1
 
     def earlier(values: np.ndarray, back: int, before_text: int = 0) -> np.ndarray:
         shifted = np.roll(values, back)
@@ -78,13 +91,13 @@ def _contexts(
         return shifted
 
     def hashed(count: int, parts: Sequence[np.ndarray]) -> np.ndarray:
-        context = np.zeros(count, np.uint64)
+        context = np.empty(count, narrow)
         for start in range(0, count, _TOKENS_AT_ONCE):
-            batch = slice(start, start + _TOKENS_AT_ONCE)
+            batch, state = slice(start, start + _TOKENS_AT_ONCE), np.uint64(0)
             for part in parts:
-                context[batch] = mix(context[batch] + GOLDEN + part[batch])
-            _wrapped(context[batch], places)
-        return context.view(np.int64)
+                state = mix(state + GOLDEN + part[batch])
+            context[batch] = _wrapped(state, places) if parts else 0
+        return context
 
     # A single token has the same hash at every distance.
     alone, (nothing,) = hashed(len(tokens), [tokens]), hashed(1, [np.zeros(1, np.uint64)])
@@ -135,10 +148,11 @@ class Weights:
         wrapped = np.arange(hash_rows + width) % hash_rows
         for start in range(0, len(slots), _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
-            group, member = np.divmod(slots[batch], width)
-            rows, step = [first[batch] for first in first_rows], group.astype(np.int64) + 1
+            group = (slots[batch] // width).astype(np.intp)
+            member, step = slots[batch] - group * width, group + 1
+            rows = [first[batch].astype(np.intp) for first in first_rows]
             yield _Choice(batch, rows, self._chances(np.zeros_like(step), rows), group)
-            rows = [wrapped.take(first + step) for first in rows]
+            rows = [_at(wrapped, first + step) for first in rows]
             yield _Choice(batch, rows, self._chances(step, rows), member)
 
     def _chances(
@@ -146,9 +160,9 @@ class Weights:
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         for start in range(0, len(step), _SCORES_AT_ONCE):
             part = slice(start, start + _SCORES_AT_ONCE)
-            scores = self.priors.take(step[part], axis=0)
+            scores = _at(self.priors, step[part])
             for weights, active in zip(self.table, rows):
-                scores += weights.take(active[part], axis=0)
+                scores += _at(weights, active[part])
             np.exp(scores, out=scores)
             yield part, scores, np.einsum("ij->i", scores)
 
@@ -162,7 +176,7 @@ class Weights:
         result = np.zeros(len(slots))
         for batch, _, chances, taken in self._choices(slots, sizes, words):
             for part, masses, totals in chances:
-                own = masses[np.arange(len(totals)), taken[part]]
+                own = _at(masses.ravel(), np.arange(0, masses.size, masses.shape[1]) + taken[part])
                 result[batch][part] += np.log10(own / totals)
         return result
 
@@ -173,17 +187,25 @@ class Weights:
 
         The difference is the gradient of the log-likelihood.
         """
+        counts = np.zeros((2, self.table.size), np.float32)
+        self.add_counts(slots, sizes, words, counts)
+        return counts.reshape(2, *self.architecture.shape)
+
+    def add_counts(
+        self, slots: np.ndarray, sizes: np.ndarray, words: np.ndarray | None, counts: np.ndarray
+    ) -> None:
+        """Add the result of ``count_features`` to the start of the two rows of ``counts``."""
         features, hash_rows, width = self.architecture.shape
         observed = np.zeros((features, hash_rows, width), np.float32)
         # Two options are added at once, as the parts of a complex number.
         expected = np.zeros((features, (width + 1) // 2, hash_rows), np.complex64)
         # ``add.at`` is many times slower on arrays whose dtype object came out of a pickle.
         pairs = np.zeros((_SCORES_AT_ONCE, expected.shape[1]), np.complex64)
+        by_pair = np.empty((expected.shape[1], _CHOICES_AT_ONCE * _TOKENS_AT_ONCE), np.complex64)
         choices = self._choices(slots, sizes, words)
         while some := list(islice(choices, _CHOICES_AT_ONCE)):
             _, rows, chances, truths = zip(*some)
             taken, done = np.concatenate(truths), 0
-            by_pair = np.empty((expected.shape[1], len(taken)), np.complex64)
             for _, masses, totals in chain(*chances):
                 filled = pairs[: len(totals)]
                 np.divide(masses, totals[:, None], out=filled.view(np.float32)[:, :width])
@@ -191,19 +213,27 @@ class Weights:
                 done += len(filled)
             for feature, active in enumerate(map(np.concatenate, zip(*rows))):
                 np.add.at(observed[feature].reshape(-1), active * width + taken, np.float32(1))
-                for sums, probabilities in zip(expected[feature], by_pair):
+                for sums, probabilities in zip(expected[feature], by_pair[:, :done]):
                     np.add.at(sums, active, probabilities)
-        return np.stack([observed, expected.swapaxes(1, 2).copy().view(np.float32)[..., :width]])
+        for feature in range(features):
+            own = counts[:, feature * hash_rows * width :][:, : hash_rows * width]
+            own[0] += observed[feature].ravel()
+            own[1] += expected[feature].T.copy().view(np.float32)[:, :width].ravel()
 
 
 class _Turns(NamedTuple):
-    """The turns of a batch of tokens: the active cells, the way taken, and the odds against it."""
+    """The turns of a batch: each one's token, active cells, way taken, and log odds of right."""
 
-    batch: slice
-    depths: np.ndarray
+    batch: np.ndarray
+    token: np.ndarray
     cells: list[np.ndarray]
     rightward: np.ndarray
-    odds: np.ndarray
+    scores: np.ndarray
+
+    @property
+    def odds(self) -> np.ndarray:
+        """Against the way that was taken."""
+        return np.exp(self.scores * (1 - 2 * self.rightward.view(np.int8)), dtype=np.float64)
 
 
 @dataclass(frozen=True)
@@ -231,33 +261,49 @@ class WordWeights:
             part += step[: len(part)]
             step, start = step[len(part) :], max(start - table.size, 0)
 
-    def _turns(self, words: np.ndarray, sizes: np.ndarray, distinct: Groups) -> Iterator[_Turns]:
+    def _turns(
+        self, words: np.ndarray, sizes: np.ndarray, distinct: Groups, order: np.ndarray
+    ) -> Iterator[list[_Turns]]:
         turn_cells = self.of_slots.architecture.turn_cells
-        hashes = _contexts(self.of_slots.architecture.features, words, sizes, turn_cells)
+        contexts = _contexts(self.of_slots.architecture.features, words, sizes, turn_cells)
         paths = self.tree.paths(distinct.keys)
-        # Cells are worked out in the narrowest integers that hold them, which is much faster.
-        narrow, wrapped = np.min_scalar_type(2 * turn_cells), _wrapped(paths.nodes, turn_cells)
-        offsets, *contexts = (each.astype(narrow) for each in (wrapped, *hashes))
-        firsts, all_depths = map(distinct.spread, (edges(paths.depths)[:-1], paths.depths))
-        for start in range(0, len(words), _TOKENS_AT_ONCE):
-            batch = slice(start, start + _TOKENS_AT_ONCE)
-            depths = all_depths[batch]
-            turns, token = ranges(firsts[batch], depths), owners(depths)
-            nodes, scores, rightward = (column.take(turns) for column in (offsets, *paths[2:]))
-            sums = (each[batch].take(token) + nodes for each in contexts)
-            cells = [_wrapped(each, turn_cells).astype(np.intp) for each in sums]
-            for weights, active in zip(self.turns, cells):
-                scores += weights.take(active)
-            odds = np.exp(scores * (1.0 - 2.0 * rightward))
-            yield _Turns(batch, depths, cells, rightward, odds)
-
-    def log10_probabilities(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Of each word given those before it, for texts of ``sizes`` words laid end to end."""
-        distinct = Groups(words)
-        slots = distinct.spread(self.tree.slots_of(distinct.keys))
+        offsets = _wrapped(paths.nodes, turn_cells).astype(np.min_scalar_type(2 * turn_cells))
+        firsts, all_paths = edges(paths.depths), distinct.spread(np.arange(len(paths.depths)))
+
+        def listed(start: int) -> _Turns:
+            batch = order[start : start + _PATHS_AT_ONCE]
+            path = _at(all_paths, batch)
+            depths = _at(paths.depths, path)
+            token = owners(depths)
+            turns = _at(_at(firsts, path) - edges(depths)[:-1], token) + np.arange(len(token))
+            nodes, scores, rightward = (_at(column, turns) for column in (offsets, *paths[2:]))
+            sums = (_at(_at(each, batch), token) + nodes for each in contexts)
+            # An unsigned difference overflows unless the sum lies beyond the last cell.
+            cells = [np.minimum(each, each - turn_cells) for each in sums]
+            return _Turns(batch, token, cells, rightward, scores)
+
+        batches = map(listed, range(0, len(words), _PATHS_AT_ONCE))
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            for feature, weights in enumerate(self.turns):
+                for _, _, cells, _, scores in some:
+                    scores += _at(weights, cells[feature].astype(np.intp))
+            yield some
+            some.clear()
+
+    def log10_probabilities(
+        self, words: np.ndarray, sizes: np.ndarray, distinct: Groups | None = None
+    ) -> np.ndarray:
+        """Of each word given those before it, for texts of ``sizes`` words laid end to end.
+
+        A caller that has grouped the words already can pass them as ``distinct``.
+        """
+        distinct = distinct or Groups(words)
+        slots = distinct.spread(self.tree.slots_of(distinct.keys).astype(np.uint16))
         result = self.of_slots.log10_probabilities(slots, sizes, words)
-        for batch, depths, _, _, odds in self._turns(words, sizes, distinct):
-            result[batch] -= np.bincount(owners(depths), np.log10(1 + odds), len(depths))
+        # Taken in the order of their words, tokens find many of their weights in the CPU's cache.
+        for turns in chain.from_iterable(self._turns(words, sizes, distinct, distinct.order)):
+            losses = np.log10(1 + turns.odds)
+            result[turns.batch] -= np.bincount(turns.token, losses, len(turns.batch))
         return result
 
     def count_features(self, words: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> None:
@@ -266,10 +312,13 @@ class WordWeights:
         The difference is the gradient of the log-likelihood, and the mean estimates its curvature.
         """
         distinct, first_cell = Groups(words), self.of_slots.table.size
-        slots = distinct.spread(self.tree.slots_of(distinct.keys))
-        totals[:, :first_cell] += self.of_slots.count_features(slots, sizes, words).reshape(2, -1)
-        for _, _, cells, rightward, odds in self._turns(words, sizes, distinct):
-            missed, row = (odds / (1 + odds)).astype(np.float32), ~rightward * self.size
-            for feature, active in enumerate(cells):
+        slots = distinct.spread(self.tree.slots_of(distinct.keys).astype(np.uint16))
+        self.of_slots.add_counts(slots, sizes, words, totals)
+        for some in self._turns(words, sizes, distinct, np.arange(len(words))):
+            missed = [(odds / (1 + odds)).astype(np.float32) for odds in (t.odds for t in some)]
+            for feature in range(len(self.turns)):
                 own = totals.reshape(-1)[first_cell + feature * self.turns.shape[1] :]
-                np.add.at(own, row + active, missed)
+                for turns, amounts in zip(some, missed):
+                    active = (~turns.rightward).astype(np.intp) * self.size
+                    active += turns.cells[feature]
+                    np.add.at(own, active, amounts)

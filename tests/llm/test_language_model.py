@@ -2,11 +2,13 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import language_model, queries
 from lapsewatch.llm.language_model import LanguageModel
 from lapsewatch.llm.maxent import Architecture, Weights, WordWeights
 from lapsewatch.llm.word_tree import WordTree
@@ -142,6 +144,32 @@ def test_batch_sizes_change_neither_scores_nor_counts(word_weights, monkeypatch)
     assert np.allclose(in_parts, at_once)
 
 
+def test_texts_are_split_once_per_use_and_training_clears_its_own_scratch(
+    spark, folder, monkeypatch
+):
+    split, tokens = spark.sparkContext.accumulator(0), language_model._tokens
+
+    def count_and_split(texts):
+        split.add(len(texts))
+        return tokens(texts)
+
+    monkeypatch.setattr(language_model, "_tokens", count_and_split)
+    monkeypatch.setattr("lapsewatch.sources.workspace.shared_folder", lambda _: folder)
+    Path(folder, "earlier").mkdir()
+    docs = documents(spark, [(1, "left x right"), (1, "up x down"), (None, None)])
+    model = LanguageModel.fit(docs, TINY, updates=1)
+    assert split.value == 3
+    kept = {path.name.rsplit("-", 1)[0] for path in Path(folder).iterdir()}
+    assert kept == {"earlier", "token-counts", "ranked", "minibatches"}
+    assert sorted(row.n_known for row in model.score(docs).collect()) == [1, 4, 4]
+    assert split.value == 6
+
+
+def test_a_key_ends_in_the_checksum_of_the_last_three_bytes():
+    tokens, keys = language_model._tokens(pa.array(["a ab abc abcd xbcd añejo né", ""]))
+    assert list(keys & 0xFFF) == [zlib.crc32(token[-3:]) & 0xFFF for token in tokens.distinct]
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), TINY, updates=1)
     assert model.score(documents(spark, [])).isEmpty()
