language_model_scores: score training texts from their stored words

Symptom: Scoring a 0.51 GB corpus with a model of four fifths of it shuffled 8.7 times the input.
Evidence: Of 4,432 MB written and read, 1,367 MB went to dealing, splitting and looking up texts for scoring, though training had already numbered most of them.
Fix: The model keeps its numbered training texts and scores them where they lie. Only held-out texts are split and looked up, over as many tasks as training used.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1160 -> 1003 s, shuffle 6.14 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.97 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7551 -> 7133 s, shuffle 30.38 -> 19.06 GB, spill 0.00 -> 0.00 GB, read 41.24 -> 36.47 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 237 -> 202 MB; with hot keys, at 0.6 GB of input CPU 503 -> 468 s, shuffle 2.32 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.37 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -14,6 +14,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from lapsewatch.llm.columns import ids_and_texts
 from lapsewatch.llm.maxent import Architecture, WordWeights
 from lapsewatch.llm.word_tree import SMOOTHING, WordTree
 from lapsewatch.operators.ordered import with_rank
-from lapsewatch.sources.workspace import held_aside, write_aside
+from lapsewatch.sources.workspace import held_aside, materialize, write_aside
 
 UPDATES = 6
 
@@ -135,13 +136,17 @@ def _count_tokens(tokenized: Blocks) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``entries`` has the ``key`` of each training token and its ``word`` number in the tree."""
+    """``entries`` has the ``key`` of each training token and its ``word`` number in the tree.
+
+    A lookup spreads them over at least ``buckets`` tasks, however few texts are asking.
+    """
 
     entries: DataFrame
     n_tokens: int
     n_distinct: int
     slot_map: SlotMap
     tree: WordTree
+    buckets: int
 
     @classmethod
     def of(cls, tokenized: Blocks, slots: int) -> Vocabulary:
@@ -157,11 +162,12 @@ class Vocabulary:
         ranked = with_rank(placed.withColumn("count", -F.col("count")), "slot", "count", "key")
         unknown_before = F.greatest(F.col("slot") - len(top), F.lit(0))
         entries = ranked.select("key", (F.col("rank") + unknown_before).alias("word"))
-        return cls(entries, int(counts @ words), int(words.sum()), slot_map, tree)
+        buckets = max(tokenized.tasks, math.ceil(words.sum() / _TOKENS_PER_BUCKET))
+        return cls(entries, int(counts @ words), int(words.sum()), slot_map, tree, buckets)
 
     def _word_numbers(self, tokenized: Blocks) -> DataFrame:
         """The ``ANSWERS`` that give each block the word numbers of its keys, known or unknown."""
-        buckets = max(tokenized.tasks, math.ceil(self.n_distinct / _TOKENS_PER_BUCKET))
+        buckets = max(tokenized.tasks, self.buckets)
         slot_map, unknown = self.slot_map, self.tree.rarest_in(np.arange(self.slot_map.slots))
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,18 +204,18 @@ class Vocabulary:
 
 
 def _minibatches(texts: DataFrame, slots: int, updates: int) -> tuple[Vocabulary, DataFrame]:
-    """The vocabulary, and every text as ``words`` under the one ``update`` that learns from it."""
+    """The vocabulary, and each text's ``doc_id``, ``words`` and the ``update`` that learns it."""
 
     def encode(block: pa.Table, words: np.ndarray, sizes: np.ndarray) -> pa.Table:
-        return pa.table({"words": pack(words, edges(sizes)), "update": block["update"]})
+        return block.select(["doc_id", "update"]).append_column("words", pack(words, edges(sizes)))
 
     dealt = texts.withColumn("update", F.pmod(F.hash("doc_id", "text"), F.lit(updates)))
     blocks = _tokenized(dealt)
     with held_aside(blocks.rows, "tokens") as stored:
         tokenized = replace(blocks, rows=stored)
         vocabulary = Vocabulary.of(tokenized, slots)
-        encoded = vocabulary.apply(tokenized, encode, "words BINARY, update INT")
-        return vocabulary, write_aside(encoded, "minibatches", partition_by=["update"])
+        encoded = vocabulary.apply(tokenized, encode, "doc_id BIGINT, update INT, words BINARY")
+        return vocabulary, materialize(encoded)
 
 
 def _feature_counts(minibatch: DataFrame, weights: WordWeights) -> Iterator[tuple[int, np.ndarray]]:
@@ -247,10 +253,14 @@ def _feature_counts(minibatch: DataFrame, weights: WordWeights) -> Iterator[tupl
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The words of a corpus, and the weights that predict each from those before it."""
+    """The words of a corpus, and the weights that predict each from those before it.
+
+    ``training_texts`` has the ``doc_id`` and the numbered ``words`` of each text of that corpus.
+    """
 
     vocabulary: Vocabulary
     weights: WordWeights
+    training_texts: DataFrame
 
     @property
     def n_tokens(self) -> int:
@@ -266,7 +276,9 @@ class LanguageModel:
         documents and divides it by the evidence so far, an estimate of the curvature, so that the
         same settings serve any corpus. Without documents, all slots are equally likely.
         """
-        vocabulary, minibatches = _minibatches(ids_and_texts(docs), architecture.slots, updates)
+        vocabulary, texts = _minibatches(ids_and_texts(docs), architecture.slots, updates)
+        # File sizes decide the order of the rounded sums, so these files hold nothing but words.
+        minibatches = write_aside(texts.drop("doc_id"), "minibatches", partition_by=["update"])
 
         weights = WordWeights.of_unigrams(architecture, vocabulary.tree)
         evidence = np.full(weights.size, _PRIOR_EVIDENCE, np.float32)
@@ -280,7 +292,7 @@ class LanguageModel:
                 so_far = evidence[start : start + len(observed)]
                 so_far += (observed + expected) / 2
                 weights.move(rate * (observed - expected) / so_far, start)
-        return cls(vocabulary, weights)
+        return cls(vocabulary, weights, texts.drop("update"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
@@ -289,8 +301,25 @@ class LanguageModel:
         the same under token counts with 0.5 added to each and to one unknown token. ``n_known``
         counts the tokens that training saw. A null or empty text is just the end token.
         """
+        blocks = _tokenized(ids_and_texts(docs))
+        tokenized = replace(blocks, rows=write_aside(blocks.rows.drop("counts"), "tokens"))
+        return self.vocabulary.apply(tokenized, self._block_scorer, _SCORES)
+
+    def score_training_texts(self) -> DataFrame:
+        """``score`` for the rows that ``fit`` was given, without splitting or shuffling them."""
+        score_block = self._block_scorer
+
+        def score_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in map(pa.table, in_slices(batches, "words")):
+                yield from score_block(block, *unpack(block["words"], np.int64)).to_batches()
+
+        return self.training_texts.mapInArrow(score_slices, _SCORES)
+
+    @cached_property
+    def _block_scorer(self) -> Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]:
+        """Made once, so that a worker holds one copy of the weights."""
         all_mass = self.n_tokens + SMOOTHING * (self.vocabulary.n_distinct + 1)
-        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        weights = self.training_texts.sparkSession.sparkContext.broadcast(self.weights)
 
         def score_block(block: pa.Table, words: np.ndarray, sizes: np.ndarray) -> pa.Table:
             distinct, text = Groups(words), owners(sizes)
@@ -306,6 +335,4 @@ class LanguageModel:
                 }
             )
 
-        blocks = _tokenized(ids_and_texts(docs))
-        tokenized = replace(blocks, rows=write_aside(blocks.rows.drop("counts"), "tokens"))
-        return self.vocabulary.apply(tokenized, score_block, _SCORES)
+        return score_block

@@ -119,7 +119,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     model = LanguageModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    scores = model.score_training_texts().unionByName(model.score(docs.where(held_out)))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -165,6 +165,40 @@ def test_texts_are_split_once_per_use_and_training_clears_its_own_scratch(
     assert split.value == 6
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_training_texts_get_their_usual_scores_without_a_shuffle(spark):
+    rows = [(1, "left x right"), (1, "left x right"), (1, "up x down"), (None, None), *ODD_DOCS]
+    docs = documents(spark, rows)
+    model = LanguageModel.fit(docs, TINY, updates=2)
+    scored = model.score_training_texts()
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert Counter(scored.collect()) == Counter(model.score(docs).collect())
+
+
+def test_the_report_splits_each_text_once_and_scores_every_row(spark, folder, monkeypatch):
+    split, tokens = spark.sparkContext.accumulator(0), language_model._tokens
+
+    def count_and_split(texts):
+        split.add(len(texts))
+        return tokens(texts)
+
+    monkeypatch.setattr(language_model, "_tokens", count_and_split)
+    rows = [(i, text) for i in (None, *range(12)) for text in (None, "", "up x down", "up x down")]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    report = records(queries.language_model_scores(spark, folder))
+    assert split.value == len(rows)
+    assert {row["held_out"] for row in report} == {False, True}
+    found = Counter((row["doc_id"], row["n_tokens"]) for row in report)
+    assert found == Counter((doc_id, len(tokens_of(text))) for doc_id, text in rows)
+
+
+def test_a_few_texts_spread_the_vocabulary_as_widely_as_training_did(spark):
+    few = language_model._tokenized(documents(spark, [(1, "left x right")]).select("text"))
+    many = replace(few, tasks=few.tasks + 3)
+    vocabulary = language_model.Vocabulary.of(many, TINY.slots)
+    assert vocabulary._word_numbers(few).rdd.getNumPartitions() == many.tasks
+
+
 def test_a_key_ends_in_the_checksum_of_the_last_three_bytes():
     tokens, keys = language_model._tokens(pa.array(["a ab abc abcd xbcd añejo né", ""]))
     assert list(keys & 0xFFF) == [zlib.crc32(token[-3:]) & 0xFFF for token in tokens.distinct]
@@ -173,6 +207,7 @@ def test_a_key_ends_in_the_checksum_of_the_last_three_bytes():
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), TINY, updates=1)
     assert model.score(documents(spark, [])).isEmpty()
+    assert model.score_training_texts().isEmpty()
     [row] = records(model.score(documents(spark, [(1, "word")])))
     assert row["n_known"] == 0 and row["score"] == pytest.approx(2 * math.log10(1 / TINY.slots))
 
