decontamination: compare windows only around a matching anchor

Symptom: benchmark_overlap took 236 CPU seconds a GB, though little text is near a benchmark passage.
Evidence: The scan stage took 114 of 118 JVM seconds. It translated every character, split words by slow character ranges, and copied and hashed ten words at every word.
Fix: The scan now splits the text as written and looks up one short phrase that a run of overlapping windows shares. Only matching runs are lowered, hashed and verified, so no hit is lost.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 424 -> 273 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3300 -> 768 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 75 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 198 -> 196 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,9 +2,13 @@
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case, so that
 case and punctuation hide nothing. A *window* is ``window_words`` consecutive words of a benchmark
-item, or the whole item if it has fewer; an item without words has none. The windows' hashes are
-broadcast, the windows of every document are looked up as the scan passes, and each hit is verified
-word by word. Only hits and one row per document are shuffled.
+item, or the whole item if it has fewer; an item without words has none.
+
+Neighbouring windows of a document overlap, so a *run* of them has a few words in common, its
+*anchor*. If no benchmark window holds the anchor, no window of the run can be a hit. The hashes of
+the benchmark's anchors and windows are broadcast. As the scan passes, it looks up one anchor per
+run, then the windows of the runs that remain, and verifies each hit word by word. Only hits and one
+row per document are shuffled.
 """
 
 from __future__ import annotations
@@ -19,50 +23,103 @@ from lapsewatch.sources.workspace import write_aside
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 128 * 2**20
 
-# The ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-# What a window takes in a hash table beside its letters: in all, and for each word.
+# The ASCII characters that are neither letters nor digits. Java looks up characters that are listed
+# one by one in a table, which is several times faster than trying ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+# What a window and its anchors take in hash tables beside its letters: in all, and for each word.
 _WINDOW_BYTES, _WORD_BYTES = 96, 16
 
 
 def _words() -> Column:
-    lowered = ascii_lower(text_or_empty())
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0).alias("words")
+    """The words as they are spelled. Only those that get compared are put in lower case."""
+    return F.array_remove(F.split(text_or_empty(), f"[{_SEPARATORS}]+"), "").alias("words")
+
+
+def _phrase(words: Column) -> Column:
+    """``words`` joined by spaces, with A-Z in lower case. On pure ASCII, ``lower`` is faster."""
+    joined = F.concat_ws(" ", words)
+    is_ascii = F.length(joined) == F.octet_length(joined)
+    return F.when(is_ascii, F.lower(joined)).otherwise(ascii_lower(joined))
+
+
+def _run_shape(length: Column) -> tuple[Column, Column]:
+    """How many windows of ``length`` words make a run, and how many words they all share.
+
+    A third of a window is rare in unrelated text, and still leaves long runs.
+    """
+    anchor_words = F.ceil(length / 3).cast("int")
+    return length - anchor_words + 1, anchor_words
+
+
+def _anchor_hashes(windows: DataFrame) -> DataFrame:
+    """Every ``anchor_hash`` that a run can have if one of ``windows`` is among its own."""
+    split = windows.select(F.split("window", " ").alias("words"))
+    run_windows, anchor_words = _run_shape(F.size("words"))
+    places = split.withColumn("start", F.explode(F.sequence(F.lit(1), run_windows)))
+    anchor = F.concat_ws(" ", F.slice("words", "start", anchor_words))
+    return places.select(F.xxhash64(anchor).alias("anchor_hash")).distinct()
 
 
 def _benchmark_windows(
     benchmark: DataFrame, window_words: int, broadcast_bytes: int
-) -> tuple[DataFrame, list[int]]:
-    """The windows of each item, and the lengths that occur.
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The windows of each item, their anchors, and the lengths that occur.
 
     Windows that weigh more than ``broadcast_bytes`` together are joined by a shuffle instead.
     """
     items = benchmark.select("item_id", _words())
     last = F.greatest(F.size("words") - window_words + 1, F.lit(1))
     starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), last)))
-    windows = starts.select("item_id", F.slice("words", "start", window_words).alias("window"))
-    windows = windows.where(F.size("window") > 0).distinct()
+    window = _phrase(F.slice("words", "start", window_words)).alias("window")
+    windows = starts.select("item_id", window).where(F.col("window") != "").distinct()
     stored = write_aside(windows.withColumn("window_hash", F.xxhash64("window")), "windows")
+    anchors = _anchor_hashes(stored)
 
-    letters = F.octet_length(F.array_join("window", ""))
-    weight = F.sum(letters + F.size("window") * _WORD_BYTES + _WINDOW_BYTES)
-    size, lengths = stored.agg(weight, F.collect_set(F.size("window"))).first()
-    fits = (size or 0) <= broadcast_bytes
-    return F.broadcast(stored) if fits else stored, sorted(lengths) or [window_words]
+    length = F.size(F.split("window", " "))
+    letters = F.octet_length("window") - (length - 1)
+    weight = F.sum(letters + length * _WORD_BYTES + _WINDOW_BYTES)
+    size, lengths = stored.agg(weight, F.collect_set(length)).first()
+    if (size or 0) <= broadcast_bytes:
+        stored, anchors = F.broadcast(stored), F.broadcast(anchors)
+    return stored, anchors, sorted(lengths) or [window_words]
+
+
+def _candidate_windows(docs: DataFrame, anchors: DataFrame, lengths: list[int]) -> DataFrame:
+    """The ``start``, ``length`` and words ``seen`` of each window in a run with a known anchor.
+
+    A negative start is no window. It carries documents without hits into the result.
+    """
+    first, start, length, n_words = map(F.col, ("first", "start", "length", "n_words"))
+    run_windows, anchor_words = _run_shape(length)
+    firsts = F.sequence(-run_windows, F.greatest(F.size("words") - length, F.lit(-1)), run_windows)
+    places = docs.select(row_key(), _words()).withColumn("length", F.explode(F.lit(lengths)))
+    skipped = F.greatest(first, F.lit(0))
+    anchor = _phrase(F.slice("words", skipped + run_windows, anchor_words))
+    runs = places.withColumn("first", F.explode(firsts)).select(
+        "key",
+        F.size("words").alias("n_words"),
+        "first",
+        "length",
+        F.xxhash64(anchor).alias("own_anchor"),
+        F.slice("words", skipped + 1, run_windows + length - 1).alias("words"),
+    )
+
+    looked_up = runs.join(anchors, F.col("own_anchor") == F.col("anchor_hash"), "left")
+    kept = looked_up.where((first < 0) | F.col("anchor_hash").isNotNull())
+    lowered = kept.withColumn("words", F.split(_phrase(F.col("words")), " "))
+    last = F.when(first < 0, first).otherwise(F.least(first + run_windows - 1, n_words - length))
+    starts = lowered.withColumn("start", F.explode(F.sequence(first, last)))
+    seen = F.when(start >= 0, F.concat_ws(" ", F.slice("words", start - first + 1, length)))
+    return starts.select("key", "n_words", "start", "length", seen.alias("seen"))
 
 
 def _findings(
     docs: DataFrame, benchmark: DataFrame, window_words: int, broadcast_bytes: int
 ) -> DataFrame:
     """Per ``key``: ``copies``, ``n_words``, ``spans`` and ``item_ids``."""
-    windows, lengths = _benchmark_windows(benchmark, window_words, broadcast_bytes)
-    start, length, n_words = F.col("start"), F.col("length"), F.size("words")
-    # Start -1 is no window. It carries documents without hits into the result.
-    starts = F.sequence(F.lit(-1), F.greatest(n_words - length, F.lit(-1)))
-    places = docs.select(row_key(), _words()).withColumn("length", F.explode(F.lit(lengths)))
-    places = places.withColumn("start", F.explode(starts))
-    seen = F.when(start >= 0, F.slice("words", start + 1, length))
-    scanned = places.select("key", n_words.alias("n_words"), "start", "length", seen.alias("seen"))
+    windows, anchors, lengths = _benchmark_windows(benchmark, window_words, broadcast_bytes)
+    start, length = F.col("start"), F.col("length")
+    scanned = _candidate_windows(docs, anchors, lengths)
 
     looked_up = scanned.join(windows, F.xxhash64("seen") == F.col("window_hash"), "left")
     verified = looked_up.where((start < 0) | (F.col("seen") == F.col("window")))

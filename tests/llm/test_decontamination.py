@@ -3,7 +3,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import decontamination, queries
 from lapsewatch.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tests.helpers import assert_same_rows, run_sql
 from tests.llm.odd_texts import (
@@ -42,13 +42,13 @@ def items(spark, rows=ITEMS):
     return frame(spark, rows, item_id=pa.int64(), text=pa.string())
 
 
-def brute_force(docs):
+def brute_force(docs, benchmark=ITEMS):
     def words(text):
         return tuple(re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(text)))
 
     windows = [
         (item_id, item[i : i + 10])
-        for item_id, text in ITEMS
+        for item_id, text in benchmark
         if (item := words(text))
         for i in range(max(len(item) - 9, 1))
     ]
@@ -74,6 +74,31 @@ def test_hits_match_brute_force_with_and_without_a_broadcast(spark, broadcast_by
     assert_rows(found, brute_force(DOCS))
 
 
+def test_items_of_any_length_are_found_at_any_place_and_in_any_case(spark):
+    # These benchmark items are made up for the test.
+    benchmark = [(n, " ".join(f"{'wÉİΣ'[i % 4]}i{n}x{i}" for i in range(n))) for n in range(1, 13)]
+    benchmark += [(20 + n, " ".join(f"q{n}x{i}" for i in range(n))) for n in range(1, 13)]
+    texts = [
+        f"{'- pad ' * before}{passage.replace('x', 'X').replace('i', 'I')}{after}"
+        for _, item in benchmark
+        for passage in (item, item.lower(), item.rpartition(" ")[0])
+        for before in range(15)
+        for after in ("", ", more.")
+    ]
+    docs = [*enumerate(texts), (-1, "a".join(map(chr, range(300)))), *ODD_DOCS]
+    found = find_contamination(documents(spark, docs), items(spark, benchmark))
+    assert_rows(found, brute_force(docs, benchmark))
+
+
+def test_only_windows_around_a_benchmark_passage_are_looked_up(spark):
+    _, anchors, lengths = decontamination._benchmark_windows(items(spark), 10, 2**20)
+    clean, quoting = prose(1, 5_000), f"{prose(2, 500)} {QUESTION} {prose(3, 500)}"
+    docs = documents(spark, [(1, clean), (2, quoting)])
+    candidates = decontamination._candidate_windows(docs, anchors, lengths).where("start >= 0")
+    places = {(row.key.doc_id, row.start) for row in candidates.collect()}
+    assert {(2, i) for i in range(500, 506)} <= places <= {(2, i) for i in range(490, 515)}
+
+
 def test_dropping_keeps_clean_rows_whole(spark):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, items(spark))
