backtest_metrics: shuffle each customer's timeline once

Symptom: A backtest over 73 MB of predictions and orders wrote 114 MB of shuffle and read 134 MB.
Evidence: The timeline was shuffled by customer, day and lane (29 MB), then again by customer for its window (37 MB), and building it reread the deduplicated log (14 MB).
Fix: Fold the timeline straight from the scans into one set per customer, which the calendar bounds and the window can use in place. Lanes still spread busy customers; nothing is broadcast.
Effect: at 1 GB of input CPU 401 -> 380 s, shuffle 1.38 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.49 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 1582 -> 983 s, shuffle 8.32 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 456 -> 388 s, shuffle 1.23 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 164 MB.

@@ -37,11 +37,32 @@ def _in_lanes(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("lane", F.pmod(F.hash("prediction_id"), _LANES))
 
 
-def _timeline(predictions: DataFrame, orders: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """The ``totals`` of each order day, with a null lane, and an empty row per lane in use."""
+def _timeline(predictions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order, with a null lane, and an empty row per prediction, for the caller to fold."""
     dated = orders.dropna(subset=["user_id", "order_date"])
     bought = dated.withColumn("predicted_on", F.col("order_date"))
-    return union_all([bought, predictions.select(_SLOT)]).groupBy(_SLOT).agg(*totals)
+    return union_all([bought, predictions.select(_SLOT)])
+
+
+def _deciding_days(timeline: DataFrame) -> DataFrame:
+    """Once each: the lanes in use, and the first order day after each of them.
+
+    Like ``distinct``, the set drops repeats before the shuffle. Unlike it, it is shuffled by
+    customer alone, so a window over the result needs no second shuffle.
+    """
+    # A day takes this many positions on the timeline: one for its orders, then one per lane.
+    per_day = 1 + _LANES
+    day_start = F.unix_date("predicted_on").cast("long") * per_day
+    placed = timeline.withColumn("position", day_start + F.coalesce(F.col("lane") + 1, F.lit(0)))
+    customers = placed.groupBy("user_id").agg(F.sort_array(F.collect_set("position")).alias("used"))
+
+    def at_or_after_a_lane(position: Column, i: Column) -> Column:
+        return (position % per_day != 0) | (F.get("used", i - 1) % per_day != 0)
+
+    kept = customers.withColumn("position", F.explode(F.filter("used", at_or_after_a_lane)))
+    day = F.date_from_unix_date(F.floor(F.col("position") / per_day).cast("int"))
+    lane = F.nullifzero(F.pmod("position", per_day)).cast("int") - 1
+    return kept.select("user_id", day.alias("predicted_on"), lane.alias("lane"))
 
 
 def _so_far(*order: Column) -> WindowSpec:
@@ -61,18 +82,26 @@ def decided_predictions(log: DataFrame, as_of: date, horizon_days: int = HORIZON
 
 
 def with_outcome(
-    predictions: DataFrame, orders: DataFrame, horizon_days: int = HORIZON_DAYS
+    predictions: DataFrame,
+    orders: DataFrame,
+    horizon_days: int = HORIZON_DAYS,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """Add the ``first_rebuy_date`` in the horizon after ``predicted_on``, and ``churned``."""
-    asking = _in_lanes(predictions)
-    timeline = _timeline(asking, orders, [F.max("order_date").alias("order_date")])
+    """Add the ``first_rebuy_date`` in the horizon after ``predicted_on``, and ``churned``.
+
+    ``drop_copies`` keeps one of equal predictions. The timeline is the same with or without them,
+    so it is built straight from the scan.
+    """
+    timeline = _deciding_days(_timeline(_in_lanes(predictions), orders))
+    order_day = F.when(F.col("lane").isNull(), F.col("predicted_on"))
     later_days = _so_far(F.desc("predicted_on"), F.asc_nulls_last("lane"))
     answers = (
-        timeline.select(*_SLOT, F.min("order_date").over(later_days).alias("first_rebuy_date"))
+        timeline.select(*_SLOT, F.min(order_day).over(later_days).alias("first_rebuy_date"))
         .where("lane IS NOT NULL")
         .where(F.datediff("first_rebuy_date", "predicted_on") <= horizon_days)
     )
     churned = F.col("first_rebuy_date").isNull().cast("int").alias("churned")
+    asking = _in_lanes(predictions.distinct() if drop_copies else predictions)
     answered = asking.join(answers, _SLOT, "left")
     return answered.select(*predictions.columns, "first_rebuy_date", churned)
 
@@ -92,7 +121,7 @@ def label_outcomes(
     predictions = decided_predictions(log, as_of, horizon_days).select(
         "prediction_id", *_CUSTOMER_DAY, "model_version", "proba_churn", "riesgo", *kept
     )
-    return with_outcome(predictions.distinct() if has_copies else predictions, orders, horizon_days)
+    return with_outcome(predictions, orders, horizon_days, drop_copies=has_copies)
 
 
 def backtest(outcomes: DataFrame, by: Sequence[str], label: str = "churned") -> DataFrame:
@@ -154,7 +183,7 @@ def serving_skew(
     """Per month and feature: how often callers sent another value than training would compute."""
     logged = dated_predictions(log).select("prediction_id", *_CUSTOMER_DAY, *NUMERIC_FEATURES)
     predictions = _in_lanes(logged)
-    timeline = _timeline(predictions, orders, order_totals())
+    timeline = _timeline(predictions, orders).groupBy(_SLOT).agg(*order_totals())
     history = _so_far(F.asc("predicted_on"), F.asc_nulls_first("lane"))
     totals = timeline.drop(*_SLOT).columns
     running = timeline.withColumns({name: merge_total(name).over(history) for name in totals})

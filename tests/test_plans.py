@@ -97,6 +97,14 @@ def test_a_log_without_copies_is_not_shuffled_to_remove_them(small, as_if_large)
     assert trusting < cautious
 
 
+def test_outcomes_shuffle_the_timeline_once_and_fold_it_first(small, as_if_large):
+    plan = _plan(label_outcomes(small.predictions, small.orders, AS_OF, has_copies=False))
+    # One shuffle for the timeline, and one for each side of the join back to the predictions.
+    assert _count(plan, "Exchange") == 3
+    assert "partial_collect_set" in plan
+    assert "ReadSchema: struct<user_id:bigint,order_date:date>" in plan
+
+
 def test_merged_orders_are_read_by_a_plain_scan(small, folder, as_if_large):
     plan = _plan(refresh_orders(small.orders, small.read("order_csv_lines"), folder))
     assert (_count(plan, "Scan"), _count(plan, "Exchange")) == (1, 0)
